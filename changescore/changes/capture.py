@@ -12,7 +12,8 @@ from changescore.changes.embedded_schema import describe, wire_row, wrap
 from changescore.changes.envelope import RECORD_ID, deliveries, distinct_records, with_payload
 from changescore.functions.json_text import nested_literal, row_json
 from changescore.schemas import CAPTURED_TABLES, SourceTable
-from changescore.sinks.topics import FolderTopic, Messages
+from changescore.sinks.tables import StoredTable
+from changescore.sinks.topics import FolderTopic, Messages, Topic
 
 INCLUDED_TABLES = tuple(table.qualified_name for table in CAPTURED_TABLES)
 
@@ -72,6 +73,28 @@ def publish_snapshots(
     return topics
 
 
+def capture_dump(rows: DataFrame, table: SourceTable, folder: str, topic: Topic) -> DataFrame:
+    """Publish a table's newest dump: as a snapshot the first time, then as what changed since.
+
+    The dump is kept in `folder` before it is published, so a call after a failure completes the
+    interrupted capture instead of starting another. Returns the log of finished captures.
+    """
+    spark = rows.sparkSession
+    finished = StoredTable(spark, f"{folder}/captures")
+    number = finished.commit_count()
+    tag = f"dump-{number}"
+    new = StoredTable(spark, f"{folder}/{tag}").append(rows, tag)
+    if number == 0:
+        topic.publish(snapshot_messages(new, table), tag)
+    else:
+        old = StoredTable(spark, f"{folder}/dump-{number - 1}").read()
+        topic.publish(change_messages(old, new, table), tag)
+    finished.append(
+        new.selectExpr(f"{number} AS capture_no", "count(*) AS table_rows", "now() AS finished_at")
+    )
+    return finished.read()
+
+
 def route_changes(
     records: DataFrame, server: str, include: Collection[str] = INCLUDED_TABLES
 ) -> DataFrame:

@@ -165,7 +165,8 @@ def _typed_row(table: SourceTable, texts: str, image: str) -> Column:
         if field.type in ("int", "bigint"):
             # Spark spells very large and very small numbers with an exponent; text may not.
             is_number = f"contains({text}, 'E') AND NOT contains({image}, '\"' || {text} || '\"')"
-            value = f"if({is_number}, try_cast(try_cast({text} AS double) AS {field.type}), {value})"
+            number = f"try_cast(try_cast({text} AS double) AS {field.type})"
+            value = f"if({is_number}, {number}, {value})"
         fields.append(f"{value} AS `{field.name}`")
     return F.expr(f"if({texts} IS NULL, NULL, struct({', '.join(fields)}))")
 

@@ -76,9 +76,8 @@ def key_lineage(delivered: DataFrame) -> DataFrame:
     )
     moves = materialize(moves.where("changes = 2 AND old_id != new_id"), "moves")
     # Moves without a later delete look up themselves; as nulls they would share one task.
-    links = moves.join(
-        moves.selectExpr("lsn AS next_move"), F.expr("coalesce(next_delete, lsn) = next_move"), "left"
-    ).selectExpr(
+    is_next = F.expr("coalesce(next_delete, lsn) = next_move")
+    links = moves.join(moves.selectExpr("lsn AS next_move"), is_next, "left").selectExpr(
         "lsn AS node",
         "nullif(next_move, lsn) AS successor",
         "struct(new_id AS final_id, next_delete IS NOT NULL AS is_deleted) AS tail",

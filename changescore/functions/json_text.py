@@ -50,7 +50,7 @@ def object_member(document: Column | str, path: Column, parsed: Column) -> Colum
     text as a value, it was sent compact and needs no second look.
     """
     opening = F.lit("{")
-    verbatim = F.contains(document, F.concat(F.lit('":'), parsed))
+    verbatim = F.contains(document, F.concat(F.lit(":"), parsed))
     exact = F.regexp_substr(member_json(document, path), F.lit(r"(?s)\A\{.*"))
     return F.when(F.startswith(parsed, opening), F.when(verbatim, parsed).otherwise(exact))
 

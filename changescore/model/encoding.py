@@ -7,11 +7,14 @@ no customer is ever refused.
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changescore.functions.json_text import nested_literal
 from changescore.model.attributes import CATEGORIES, CHARGES, CODED, ONE_HOT, levels
+from changescore.operators.ordered import scan_evenly, sum_before
+from changescore.operators.picking import top_per_key
+from changescore.workspace import materialize
 
 INLINE_LEVELS = 1000
 
@@ -23,9 +26,15 @@ def count_levels(customers: DataFrame, columns: Sequence[str], *per: str) -> Dat
 
 
 def assign_codes(counts: DataFrame, *per: str) -> DataFrame:
-    """Number each column's counted levels from 0 by falling count, ties by their text."""
-    by_count = Window.partitionBy(*per, "column_name").orderBy(F.desc("row_count"), "level_text")
-    return counts.withColumn("code", F.row_number().over(by_count) - 1)
+    """Number each column's counted levels from 0 by falling count, ties by their text.
+
+    A column that has filled with free text has as many levels as rows, so the numbering is an
+    ordered scan.
+    """
+    ranked = materialize(counts.withColumn("rarity", -F.col("row_count")), "level-counts")
+    keys, order = [*per, "column_name"], ["rarity", "level_text"]
+    coded = scan_evenly(ranked, keys, order, code=sum_before(F.lit(1)))
+    return coded.selectExpr(*counts.columns, "int(code) AS code")
 
 
 def category_codes(customers: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -33,6 +42,13 @@ def category_codes(customers: DataFrame, columns: Sequence[str] = CATEGORIES) ->
     return assign_codes(count_levels(customers, columns))
 
 
+def commonest_levels(counts: DataFrame, max_levels: int) -> list[Row]:
+    """Fetch the rows of the code table that have a code below `max_levels`."""
+    order = [F.desc("row_count"), "level_text"]
+    top = top_per_key(counts, ["column_name"], order, max_levels, "code")
+    return top.withColumn("code", F.col("code") - 1).collect()
+
+
 @dataclass(frozen=True)
 class Encoding:
     """The commonest levels of each category in code order, small enough to be part of a plan."""
@@ -40,13 +56,13 @@ class Encoding:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def from_codes(cls, codes: DataFrame, max_levels: int) -> "Encoding":
-        """Fetch the first `max_levels` levels of each category from a code table."""
-        found = codes.where(F.col("code") < max_levels).select("code", "column_name", "level_text")
-        rows = sorted(found.collect())
-        return cls(
-            {name: [row.level_text for row in rows if row.column_name == name] for name in CATEGORIES}
-        )
+    def from_codes(cls, codes: Iterable[Row], max_levels: int) -> "Encoding":
+        """The first `max_levels` levels of each category among the rows of a code table."""
+        known = {name: [] for name in CATEGORIES}
+        for row in sorted(codes, key=lambda row: row.code):
+            if row.column_name in known and row.code < max_levels:
+                known[row.column_name].append(row.level_text)
+        return cls(known)
 
     @property
     def sizes(self) -> dict[str, int]:
@@ -86,7 +102,8 @@ def encode_with_table(
     """
     counted = codes.where(F.col("column_name").isin(*CATEGORIES)).groupBy("column_name").count()
     sizes = dict.fromkeys(CATEGORIES, 0) | dict(counted.collect())
-    coded = Encoding.from_codes(codes, inline_levels).with_codes(customers)
+    inlined = codes.where(F.col("code") < inline_levels).collect()
+    coded = Encoding.from_codes(inlined, inline_levels).with_codes(customers)
     for name in (name for name, size in sizes.items() if size > inline_levels):
         own = codes.where(F.col("column_name") == name).selectExpr(
             "level_text AS _level", "code AS _code"

@@ -9,10 +9,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changescore.model.attributes import ATTRIBUTES, LABEL, label_index, labelled
-from changescore.model.encoding import Encoding, category_codes
+from changescore.model.attributes import ATTRIBUTES, CATEGORIES, LABEL, label_index, labelled
+from changescore.model.encoding import Encoding, commonest_levels, count_levels
 from changescore.workspace import cached, matching_paths
 
+_FEWEST_TASK_ROWS = 6_000
+_MOST_TASK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -36,10 +39,11 @@ class ChurnModel:
 
     @classmethod
     def train(cls, customers: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> "ChurnModel":
-        """Learn encoding and forest from the labelled rows."""
-        with cached(labelled(customers).select(LABEL, *ATTRIBUTES)) as rows:
-            encoding = learn_encoding(rows, rows.count(), settings.bins)
-            return cls(encoding, fit_forest(with_vectors(rows, encoding), settings))
+        """Learn encoding and forest from the labelled rows, which are read twice."""
+        rows = labelled(customers).select(LABEL, *ATTRIBUTES)
+        encoding, row_count = learn_encoding(rows, settings.bins)
+        with cached(training_vectors(rows, encoding, row_count)) as vectors:
+            return cls(encoding, fit_forest(vectors, settings))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "ChurnModel":
@@ -65,9 +69,7 @@ class ChurnModel:
 
     def score(self, customers: DataFrame, output: str = "probability_yes") -> DataFrame:
         """Add the probability that each customer leaves. Needs no shuffle and works on streams."""
-        scored = self.forest.transform(with_vectors(customers, self.encoding))
-        probability = vector_to_array("_votes")[1]
-        return scored.withColumn(output, probability).drop("features", "_votes")
+        return score_vectors(self.forest, with_vectors(customers, self.encoding), output)
 
     def importances(self) -> dict[str, float]:
         """Each attribute's share of the forest's fall in Gini impurity."""
@@ -78,15 +80,29 @@ class ChurnModel:
         return shares
 
 
-def learn_encoding(rows: DataFrame, row_count: int, bins: int) -> Encoding:
-    """The encoding for a forest that will learn from at least `row_count` of the rows.
+def learn_encoding(rows: DataFrame, bins: int) -> tuple[Encoding, int]:
+    """The encoding for a forest on these labelled rows, and their number, from one pass.
 
     A tree tells apart no more values of a feature than it has bins or rows, so any rarer levels
     share the code of the unseen ones. This also bounds the encoding's size.
     """
+    codes = commonest_levels(count_levels(rows, [*CATEGORIES, LABEL]), bins)
+    row_count = sum(code.row_count for code in codes if code.column_name == LABEL)
     if not row_count:
         raise ValueError("no row is labelled Yes or No")
-    return Encoding.from_codes(category_codes(rows), min(bins, row_count) - 1)
+    return Encoding.from_codes(codes, min(bins, row_count) - 1), row_count
+
+
+def training_vectors(rows: DataFrame, encoding: Encoding, row_count: int) -> DataFrame:
+    """Rows with `features` in place of their attributes, dealt evenly for a forest's many passes.
+
+    Bagging draws by position, so each partition is sorted: one that is lost and computed again
+    then gets the same draws.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, row_count // _FEWEST_TASK_ROWS), row_count // _MOST_TASK_ROWS + 1)
+    dealt = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
+    return with_vectors(dealt, encoding).drop(*ATTRIBUTES)
 
 
 def with_vectors(customers: DataFrame, encoding: Encoding) -> DataFrame:
@@ -116,6 +132,14 @@ def fit_forest(vectors: DataFrame, settings: ForestSettings) -> RandomForestClas
     return forest.setRawPredictionCol("").setPredictionCol("")
 
 
+def score_vectors(
+    forest: RandomForestClassificationModel, vectors: DataFrame, output: str = "probability_yes"
+) -> DataFrame:
+    """Replace `features` by the probability of Yes."""
+    scored = forest.transform(vectors).withColumn(output, vector_to_array("_votes")[1])
+    return scored.drop("features", "_votes")
+
+
 def predicted_label(probability_yes: str = "probability_yes") -> Column:
     """Yes if leaving is more likely than staying, else No."""
     return F.expr(f"if({probability_yes} > 0.5, 'Yes', 'No')")

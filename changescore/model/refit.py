@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from changescore.functions.times import utc_day
 from changescore.model.attributes import CATEGORIES
-from changescore.model.encoding import Encoding, assign_codes, category_codes, count_levels
+from changescore.model.encoding import (
+    Encoding,
+    assign_codes,
+    category_codes,
+    commonest_levels,
+    count_levels,
+)
 from changescore.model.forest import ChurnModel
 from changescore.schemas import CUSTOMERS
 from changescore.workspace import materialize
@@ -30,7 +36,9 @@ def refitted(model: ChurnModel, padded: DataFrame) -> ChurnModel:
     levels count as unseen, and missing ones leave their slots unused.
     """
     sizes = model.encoding.sizes
-    learned = Encoding.from_codes(category_codes(padded), max(sizes.values())).levels
+    most = max(sizes.values())
+    codes = commonest_levels(count_levels(padded, CATEGORIES), most)
+    learned = Encoding.from_codes(codes, most).levels
     levels = {name: [*learned[name], *[None] * size][:size] for name, size in sizes.items()}
     return replace(model, encoding=Encoding(levels))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changescore.functions.json_text import nested_literal
+from changescore.workspace import materialize
 
 MIN_CHUNK_ROWS_SETTING = "spark.changescore.minChunkRows"
 _MIN_CHUNK_ROWS = 25_000
@@ -123,15 +124,29 @@ def scan(
     return inside.join(carried.hint("merge"), chunk_keys, "left").withColumns(whole).drop(*helpers)
 
 
+def scan_evenly(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """`scan` for stored rows whose order, such as that of texts, offers no natural chunks.
+
+    Spark's range partitioning cuts them. It samples anew on each run, so its outcome is stored.
+    """
+    chunks = min(rows.count() // _least_chunk_rows(rows), _MAX_CHUNKS)
+    if chunks <= 2:
+        return scan(rows, keys, order, None, **measures)
+    ranged = rows.repartitionByRange(chunks, *keys, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    return scan(ranged, keys, order, F.col("_range"), **measures).drop("_range")
+
+
 def balanced_chunks(rows: DataFrame, keys: Sequence[str], position: str) -> Column | None:
     """A `chunk` for `scan` where the leading order column, an integer, is spread unevenly.
 
     A sample finds the hot groups and cut points that fill their chunks evenly. Its expected size
     is at most 81,920 rows whatever the input, and it affects only the speed of the scan.
     """
-    least = int(rows.sparkSession.conf.get(MIN_CHUNK_ROWS_SETTING, str(_MIN_CHUNK_ROWS)))
     total = rows.count()
-    chunk_rows = max(least, total / _MAX_CHUNKS)
+    chunk_rows = max(_least_chunk_rows(rows), total / _MAX_CHUNKS)
     if total <= 2 * chunk_rows:
         return None
     fraction = min(1.0, _SAMPLES_PER_CHUNK / chunk_rows)
@@ -152,6 +167,10 @@ def balanced_chunks(rows: DataFrame, keys: Sequence[str], position: str) -> Colu
     return F.when(group.isin([row.group for row in hot]), _cuts_reached(F.col(position), cuts))
 
 
+def _least_chunk_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_CHUNK_ROWS_SETTING, str(_MIN_CHUNK_ROWS)))
+
+
 def _cuts_reached(position: Column, cuts: list[int]) -> Column:
     """How many of the sorted cuts are at most `position`, by binary search."""
     table = nested_literal(cuts, "array<bigint>")

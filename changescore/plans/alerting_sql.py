@@ -25,7 +25,8 @@ def _rendered(template: str) -> str:
             WHEN starts_with(piece, '{{{{ $labels.') THEN coalesce(labels[piece[12:-4]], '')
             ELSE piece
         END
-        FOR piece IN regexp_extract_all({template}, '(?s){{{{ \$(value|labels\.\w+) }}}}|.')], '')"""
+        FOR piece IN regexp_extract_all({template}, '(?s){{{{ \$(value|labels\.\w+) }}}}|.')
+    ], '')"""
 
 
 RUNS = f"""{TICKS},

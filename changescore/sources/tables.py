@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changescore.schemas import TABLE_SCHEMAS
+from changescore.schemas import RECORD_SCHEMA, TABLE_SCHEMAS
 
 BATCH_BYTES_PER_CORE = 128 << 20
 
@@ -22,6 +22,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_folder(spark, f"{data_dir}/{{{name}}}.parquet", TABLE_SCHEMAS[name])
 
 
+def stream_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the broker records archived as Parquet files in a folder, or under a glob."""
+    return stream_folder(spark, folder, RECORD_SCHEMA)
+
+
 def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Stream Parquet files; a backlog is worked off in batches sized to the cluster."""
     _split_dense_files(spark)

@@ -19,11 +19,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def release_work_folders(spark: SparkSession) -> None:
-    """Remove the work folders this process made, once their DataFrames are no longer needed."""
-    while _work_folders:
-        file_system, path = _locate(spark, _work_folders.pop())
-        file_system.delete(path, True)
+@contextmanager
+def own_work_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made during a block when it ends; results may depend on them."""
+    earlier = len(_work_folders)
+    try:
+        yield
+    finally:
+        while len(_work_folders) > earlier:
+            file_system, path = _locate(spark, _work_folders.pop())
+            file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
