@@ -18,6 +18,11 @@ def present_labels(labels: str = "label_map") -> Column:
     return F.expr(_present(labels))
 
 
+def label_pairs(labels: str = "label_map") -> Column:
+    """The set as an array of key and value, sorted by name."""
+    return F.expr(_sorted_entries(labels))
+
+
 def label_text(labels: str = "label_map") -> Column:
     """The name=value pairs sorted by name and joined by commas."""
     pairs = f"transform({_sorted_entries(labels)}, pair -> concat(pair.key, '=', pair.value))"

@@ -11,37 +11,34 @@ from pyspark.sql import functions as F
 
 from changescore.functions.labels import label_key, label_text, labels_of
 from changescore.metrics.rules import RuleSet, render
-from changescore.metrics.series import sliding_counts, tick_states
+from changescore.metrics.series import SERIES_ID, SeriesSet, sliding_counts, tick_states
 from changescore.metrics.timeline import Clock, Timeline
-from changescore.operators.projection import computed_once
 
 STATE_KEY = ("tick", "alert", "labels")
 RECEIVER = "slack"
 
-_SERIES = ["labels", "uses"]
 _PASSES = """
-    CASE rule.comparison
-        WHEN '>' THEN value > rule.threshold AND NOT isnan(value)
-        WHEN '>=' THEN value >= rule.threshold AND NOT isnan(value)
-        WHEN '<' THEN value < rule.threshold
-        WHEN '<=' THEN value <= rule.threshold
-        WHEN '==' THEN value = rule.threshold
-        WHEN '!=' THEN value != rule.threshold
+    CASE comparison
+        WHEN '>' THEN value > threshold AND NOT isnan(value)
+        WHEN '>=' THEN value >= threshold AND NOT isnan(value)
+        WHEN '<' THEN value < threshold
+        WHEN '<=' THEN value <= threshold
+        WHEN '==' THEN value = threshold
+        WHEN '!=' THEN value != threshold
     END
 """
 _HIT_LABELS = """
     CASE
-        WHEN rule.shape IN ('threshold', 'ratio') THEN labels
-        WHEN rule.shape = 'sum' AND rule.by_label != '' THEN to_json(map_filter(
-            from_json(labels, 'map<string,string>'), (name, text) -> name = rule.by_label))
-        ELSE rule.fixed_labels
+        WHEN shape IN ('threshold', 'ratio', 'changes') THEN label_map
+        WHEN shape = 'sum' AND by_label != '' THEN map(by_label, label_map[by_label])
+        ELSE from_json(fixed_labels, 'map<string,string>')
     END
 """
 _HIT_VALUE = """
-    CASE rule.shape
+    CASE shape
         WHEN 'ratio' THEN try_divide(total * 100, other_total)
         WHEN 'absent' THEN if(total IS NULL, 1D, NULL)
-        WHEN 'turnover' THEN if(others > 0 AND seen > rule.threshold * others, double(seen), NULL)
+        WHEN 'turnover' THEN if(others > 0 AND seen > threshold * others, double(seen), NULL)
         ELSE total
     END
 """
@@ -74,12 +71,11 @@ def alert_states(timeline: Timeline, rules: RuleSet, carried: DataFrame | None =
     linked = hits.withColumns(
         {"earlier": F.lag("tick").over(in_time), "later": F.lead("tick").over(in_time)}
     )
-    runs = linked.withColumns(
-        {
-            "since": F.max(F.expr("if(earlier = tick - 1, NULL, since)")).over(in_time),
-            "for_s": rules.settings_of_alert()["for_s"],
-        }
-    ).withColumn("fires_at", F.expr(f"since + ceil(for_s / {timeline.clock.step_s})"))
+    runs = (
+        linked.withColumn("since", F.expr("max(if(earlier = tick - 1, NULL, since))").over(in_time))
+        .join(rules.settings(hits.sparkSession), "alert")
+        .withColumn("fires_at", F.expr(f"since + ceil(for_s / {timeline.clock.step_s})"))
+    )
     resolves = "tick >= fires_at AND NOT later <=> tick + 1"
     states = runs.selectExpr(
         "*", f"explode(if({resolves}, array(false, true), array(false))) AS is_over"
@@ -101,7 +97,7 @@ def state_table(states: DataFrame, rules: RuleSet, clock: Clock) -> DataFrame:
         "alert",
         "label_text",
         clock.time_of("tick").alias("eval_ts"),
-        "rule.severity",
+        "severity",
         "state",
         F.expr("if(state = 'resolved', NULL, value) AS alert_value"),
         clock.time_of("since").alias("active_since"),
@@ -127,14 +123,14 @@ def episodes(states: DataFrame, rules: RuleSet, clock: Clock) -> DataFrame:
         "alert",
         "label_text",
         clock.time_of("since").alias("active_since"),
-        "rule.severity",
+        "severity",
         clock.time_of("fired").alias("fired_at"),
         clock.time_of("last_hit").alias("last_hit_at"),
         clock.time_of("resolved").alias("resolved_at"),
         "min_value",
         "max_value",
-        render("rule.summary").alias("summary"),
-        render("rule.description").alias("description"),
+        render("summary").alias("summary"),
+        render("description").alias("description"),
     )
 
 
@@ -149,8 +145,8 @@ def digests(states: DataFrame, rules: RuleSet, clock: Clock, receiver: str = REC
     line = F.struct(
         "alert",
         "label_text",
-        render("rule.summary").alias("summary"),
-        render("rule.description").alias("description"),
+        render("summary").alias("summary"),
+        render("description").alias("description"),
     )
     messages = listed.groupBy("tick").agg(
         F.expr("count_if(state = 'firing') AS firing"),
@@ -168,61 +164,58 @@ def digests(states: DataFrame, rules: RuleSet, clock: Clock, receiver: str = REC
 
 
 def _described(rows: DataFrame, rules: RuleSet) -> DataFrame:
-    known = rows.withColumns({"label_map": labels_of("labels"), "rule": rules.settings_of_alert()})
-    return known.withColumn("label_text", label_text())
-
-
-def _selected(timeline: Timeline, rules: RuleSet) -> DataFrame:
-    used = computed_once(timeline.samples.where(rules.reads_metric()), uses=rules.uses())
-    return used.where("size(uses) > 0").withColumn("labels", label_key())
+    known = rows.join(rules.settings(rows.sparkSession), "alert")
+    return known.withColumn("label_map", labels_of("labels")).withColumn("label_text", label_text())
 
 
-def _per_rule(series: DataFrame, rules: RuleSet) -> DataFrame:
-    used = series.selectExpr("* EXCEPT (uses)", "explode(uses) AS use").selectExpr(
-        "* EXCEPT (use)", "shiftright(use, 1) AS rule_no", "use & 1 = 0 AS is_own"
-    )
-    return used.withColumn("rule", rules.settings(F.col("rule_no")))
+def _series_of(timeline: Timeline, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
+    """The points of the rules' metrics, and the part that each series plays in each rule."""
+    series = SeriesSet.of(timeline.samples.where(rules.reads_metric()))
+    parts = rules.selected(series.names).withColumn("label_map", F.expr(_HIT_LABELS))
+    settings = ("alert", "shape", "is_own", "window_s", "comparison", "threshold")
+    parts = parts.withColumn("labels", label_key()).selectExpr(*SERIES_ID, "labels", *settings)
+    return series.points, parts
 
 
 def _instant_hits(timeline: Timeline, rules: RuleSet) -> DataFrame:
     """Sums, ratios, counts and absences all come from one aggregate per rule, labels and tick."""
-    states = tick_states(_selected(timeline, rules), _SERIES, timeline, rules.longest_window_s)
+    points, parts = _series_of(timeline, rules)
+    settings = rules.settings(points.sparkSession)
     terms = (
-        _per_rule(states, rules)
-        .where(f"rule.shape != 'threshold' OR {_PASSES}")
-        .selectExpr(
-            "tick",
-            "rule_no",
-            f"{_HIT_LABELS} AS labels",
-            "is_own",
-            "value",
-            "age_s < rule.window_s AS is_seen",
-        )
+        tick_states(points, timeline, rules.longest_window_s)
+        .join(parts, list(SERIES_ID))
+        .where(f"shape != 'threshold' OR {_PASSES}")
+        .selectExpr("tick", "alert", "labels", "is_own", "value", "age_s < window_s AS is_seen")
     )
-    if watching := [number for number, rule in enumerate(rules.rules) if rule.shape == "absent"]:
-        blanks = timeline.ticks().withColumn("rule_no", F.explode(F.lit(watching)))
-        blanks = blanks.withColumn("labels", rules.settings(F.col("rule_no"))["fixed_labels"])
+    if watching := [rule.alert for rule in rules.of_shape("absent").rules]:
+        blanks = (
+            timeline.ticks.withColumn("alert", F.explode(F.lit(watching)))
+            .join(settings, "alert")
+            .selectExpr("tick", "alert", "fixed_labels AS labels")
+        )
         terms = terms.unionByName(blanks, allowMissingColumns=True)
-    groups = terms.groupBy("tick", "rule_no", "labels").agg(
+    groups = terms.groupBy("tick", "alert", "labels").agg(
         F.expr("sum(value) FILTER (WHERE is_own) AS total"),
         F.expr("count_if(is_own AND is_seen) AS seen"),
         F.expr("sum(value) FILTER (WHERE NOT is_own) AS other_total"),
         F.expr("count(value) FILTER (WHERE NOT is_own) AS others"),
     )
     hits = (
-        groups.withColumn("rule", rules.settings(F.col("rule_no")))
+        groups.join(settings, "alert")
         .withColumn("value", F.expr(_HIT_VALUE))
-        .where(f"if(rule.shape IN ('absent', 'turnover'), value IS NOT NULL, {_PASSES})")
-        .select("tick", "rule.alert", "labels", "value")
+        .where(f"if(shape IN ('absent', 'turnover'), value IS NOT NULL, {_PASSES})")
+        .select("tick", "alert", "labels", "value")
     )
     outlasts_ticks = rules.longest_window_s > timeline.clock.lookback_s
     return timeline.keep_ticks(hits) if outlasts_ticks else hits
 
 
 def _change_hits(timeline: Timeline, rules: RuleSet) -> DataFrame:
-    counts = sliding_counts(_selected(timeline, rules), _SERIES, timeline, rules.longest_window_s)
+    points, parts = _series_of(timeline, rules)
     return (
-        _per_rule(counts.withColumn("value", F.expr("double(changes)")), rules)
+        sliding_counts(points, timeline, rules.longest_window_s)
+        .join(parts, list(SERIES_ID))
+        .withColumn("value", F.expr("double(changes)"))
         .where(_PASSES)
-        .select("tick", "rule.alert", "labels", "value")
+        .select("tick", "alert", "labels", "value")
     )

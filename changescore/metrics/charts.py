@@ -1,17 +1,13 @@
 """Dashboard panels: figures per series or group at every tick of a timeline."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changescore.functions.labels import label
-from changescore.metrics.rules import Matcher, Selector
-from changescore.metrics.series import (
-    SERIES,
-    named_series,
-    sliding_counts,
-    tick_states,
-    tick_values,
-)
+from changescore.metrics.rules import Matcher, matching
+from changescore.metrics.series import SeriesSet, sliding_counts, tick_states, tick_values
 from changescore.metrics.timeline import Timeline
 from changescore.workspace import materialize
 
@@ -29,17 +25,16 @@ USER_TOPICS = Matcher("topic", "!=", "__consumer_offsets")
 def side_by_side(timeline: Timeline, *matchers: Matcher, **metrics: str) -> DataFrame:
     """Per label set and tick, one column with the value of each metric; null where it has none.
 
-    Matching by one aggregate instead of a join reads and shuffles the samples once.
+    Matching by one aggregate instead of a join evaluates all metrics in a single pass.
     """
-    rows = timeline.samples.where(F.col("metric").isin(*metrics.values()))
-    for matcher in matchers:
-        rows = rows.where(matcher.passes())
+    series = _series(timeline, list(metrics.values()), *matchers)
+    values = series.named(tick_values(series.points, timeline), "metric", "label_text")
     columns = (
         F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(name)
         for name, metric in metrics.items()
     )
     at = timeline.clock.time_of("tick").alias("eval_ts")
-    return tick_values(named_series(rows), SERIES, timeline).groupBy("label_text", at).agg(*columns)
+    return values.groupBy("label_text", at).agg(*columns)
 
 
 def free_space(timeline: Timeline, volumes: Matcher = BROKER_VOLUMES) -> DataFrame:
@@ -62,14 +57,15 @@ def with_fallback(timeline: Timeline, preferred: str, fallback: str) -> DataFram
 
 def consumer_lag(timeline: Timeline, topics: str = ".*", groups: str = ".*") -> DataFrame:
     """The lag of each matching consumer group on each matching topic, and its share of all lag."""
-    matchers = (
+    series = _series(
+        timeline,
+        [CONSUMER_LAG],
         Matcher("topic", "=~", f"(?s){topics}"),
         Matcher("consumergroup", "=~", f"(?s){groups}"),
     )
-    names = ["consumergroup", "topic", "partition"]
-    rows = _with_labels(timeline, Selector(CONSUMER_LAG, matchers), *names)
+    values = tick_values(series.points, timeline)
     lags = (
-        tick_values(rows, ["label_text", *names], timeline)
+        series.named(values, *_labels("consumergroup", "topic", "partition"))
         .groupBy("tick", "consumergroup", "topic")
         .agg(
             F.count("*").alias("series_count"),
@@ -89,8 +85,8 @@ def consumer_lag(timeline: Timeline, topics: str = ".*", groups: str = ".*") ->
 
 def partition_activity(timeline: Timeline, window_s: int = 600) -> DataFrame:
     """How often each topic partition's offset was read and moved within a sliding window."""
-    rows = _with_labels(timeline, Selector(PARTITION_OFFSET, (USER_TOPICS,)))
-    return sliding_counts(rows, ["label_text"], timeline, window_s).select(
+    series = _series(timeline, [PARTITION_OFFSET], USER_TOPICS)
+    return series.named(sliding_counts(series.points, timeline, window_s), "label_text").select(
         "label_text",
         timeline.clock.time_of("tick").alias("eval_ts"),
         "samples",
@@ -101,11 +97,11 @@ def partition_activity(timeline: Timeline, window_s: int = 600) -> DataFrame:
 
 def overdue_containers(timeline: Timeline, limit_s: int = 90) -> DataFrame:
     """Containers still reported but last seen `limit_s` ago or more, and their fresh namesakes."""
-    rows = _with_labels(timeline, Selector(CONTAINER_SEEN), "container")
+    series = _series(timeline, [CONTAINER_SEEN])
     now = f"tick * {timeline.clock.step_s}"
     # Fresh series lose their identity here and so collapse into one count per name and tick.
     grouped = (
-        tick_values(rows, ["label_text", "container"], timeline)
+        series.named(tick_values(series.points, timeline), "label_text", *_labels("container"))
         .selectExpr(
             "tick",
             "container",
@@ -129,9 +125,9 @@ def overdue_containers(timeline: Timeline, limit_s: int = 90) -> DataFrame:
 def container_incarnations(timeline: Timeline) -> DataFrame:
     """Containers seen as several series within the lookback, which means they restarted."""
     names = ["namespace", "pod", "container"]
-    rows = _with_labels(timeline, Selector(CONTAINER_SEEN), *names)
+    series = _series(timeline, [CONTAINER_SEEN])
     return (
-        tick_states(rows, ["label_text", *names], timeline)
+        series.named(tick_states(series.points, timeline), *_labels(*names))
         .groupBy(*names, timeline.clock.time_of("tick").alias("eval_ts"))
         .agg(
             F.expr(f"count_if(age_s < {timeline.clock.lookback_s}) AS incarnations"),
@@ -141,6 +137,10 @@ def container_incarnations(timeline: Timeline) -> DataFrame:
     )
 
 
-def _with_labels(timeline: Timeline, selector: Selector, *names: str) -> DataFrame:
-    selected = named_series(timeline.samples.where(selector.selects()))
-    return selected.select("*", *(label(name).alias(name) for name in names))
+def _series(timeline: Timeline, metrics: Sequence[str], *matchers: Matcher) -> SeriesSet:
+    series = SeriesSet.of(timeline.samples.where(F.col("metric").isin(*metrics)))
+    return SeriesSet(series.points, matching(series.names, matchers)) if matchers else series
+
+
+def _labels(*names: str) -> list[Column]:
+    return [label(name).alias(name) for name in names]

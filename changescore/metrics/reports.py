@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changescore.functions.labels import label_key, labels_of
 from changescore.functions.sketches import distinct_sketch, percentiles
 from changescore.functions.times import period_no, period_start
-from changescore.metrics.series import SERIES, USABLE_READING, distinct_samples, named_series
+from changescore.metrics.series import SERIES_ID, USABLE_READING, SeriesSet, distinct_samples
 from changescore.metrics.targets import discovered
 from changescore.operators.ordered import previous, scan, sum_before
 
@@ -17,9 +16,9 @@ _CHUNK_S = 1800
 
 def series_profiles(samples: DataFrame) -> DataFrame:
     """Every series with its lifetime, longest gap, repeated rows and conflicting readings."""
+    series = SeriesSet.of(samples)
     instants = (
-        named_series(samples)
-        .groupBy("sample_ts", *SERIES)
+        series.points.groupBy(*SERIES_ID, "sample_ts")
         .agg(
             F.count("*").alias("row_count"),
             F.expr(f"min({USABLE_READING}) AS low"),
@@ -33,10 +32,10 @@ def series_profiles(samples: DataFrame) -> DataFrame:
         )
     )
     # Gaps are measured inside each chunk of time first, and then between the chunks.
-    in_chunk = "OVER (PARTITION BY chunk, label_text, metric ORDER BY sampled)"
+    in_chunk = f"OVER (PARTITION BY {', '.join(SERIES_ID)}, chunk ORDER BY sampled)"
     chunks = (
         instants.selectExpr("*", f"sampled - lag(sampled) {in_chunk} AS gap")
-        .groupBy("chunk", *SERIES)
+        .groupBy(*SERIES_ID, "chunk")
         .agg(
             F.count("sampled").alias("samples"),
             F.expr("count_if(sampled IS NULL) AS stale_markers"),
@@ -47,11 +46,11 @@ def series_profiles(samples: DataFrame) -> DataFrame:
             F.max("gap").alias("gap"),
         )
     )
-    in_series = "OVER (PARTITION BY label_text, metric ORDER BY opened)"
+    in_series = f"OVER (PARTITION BY {', '.join(SERIES_ID)} ORDER BY opened)"
     counts = ("samples", "stale_markers", "extra_rows", "conflicts")
-    return (
+    profiles = (
         chunks.selectExpr("*", f"opened - lag(closed) {in_series} AS gap_before")
-        .groupBy("metric", "label_text")
+        .groupBy(*SERIES_ID)
         .agg(
             *(F.sum(name).alias(name) for name in counts),
             F.expr("timestamp_micros(min(opened)) AS first_ts"),
@@ -59,6 +58,7 @@ def series_profiles(samples: DataFrame) -> DataFrame:
             F.expr("max(greatest(gap, gap_before)) div 1000 AS longest_gap_ms"),
         )
     )
+    return series.named(profiles, "metric", "label_text")
 
 
 def label_cardinalities(samples: DataFrame) -> DataFrame:
@@ -66,24 +66,24 @@ def label_cardinalities(samples: DataFrame) -> DataFrame:
 
     Rows are folded into series first, so only those are split into their labels.
     """
-    series = samples.groupBy("metric", label_key().alias("labels")).count()
     return (
-        series.select("metric", "count", F.explode(labels_of("labels")).alias("label_name", "text"))
+        SeriesSet.of(samples)
+        .names.selectExpr("metric", "row_count", "explode(label_map) AS (label_name, text)")
         .groupBy("metric", "label_name")
         .agg(
-            F.sum("count").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.hll_sketch_estimate(distinct_sketch("text")).alias("est_values"),
             F.count("*").alias("est_series"),
         )
     )
 
 
-def rollup(rows: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
-    """Count, extremes, mean and newest sample per window of rows that have the series columns."""
+def rollup(points: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
+    """Count, extremes, mean and newest sample per series id and window."""
     window = period_start("sample_ts", window_s).alias("window_start")
     return (
-        distinct_samples(rows)
-        .groupBy("metric", "label_text", window)
+        distinct_samples(points)
+        .groupBy(*SERIES_ID, window)
         .agg(
             F.count("*").alias("samples"),
             F.min("reading").alias("min_reading"),
@@ -96,23 +96,25 @@ def rollup(rows: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
 
 def counter_increases(samples: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """The growth of each counter per window. A fall is a reset, after which it grew from zero."""
-    counters = distinct_samples(named_series(samples.where(F.col("metric").endswith("_total"))))
-    chunk = period_no("sample_ts", _CHUNK_S)
-    steps = scan(counters, SERIES, ["sample_ts"], chunk, prior=previous("reading"))
-    return (
-        steps.where("prior IS NOT NULL")
-        .groupBy("metric", "label_text", period_start("sample_ts", window_s).alias("window_start"))
+    series = SeriesSet.of(samples.where(F.col("metric").endswith("_total")))
+    counters, chunk = distinct_samples(series.points), period_no("sample_ts", _CHUNK_S)
+    increases = (
+        scan(counters, SERIES_ID, ["sample_ts"], chunk, prior=previous("reading"))
+        .where("prior IS NOT NULL")
+        .groupBy(*SERIES_ID, period_start("sample_ts", window_s).alias("window_start"))
         .agg(
             F.expr("sum(reading - if(reading < prior.reading, 0, prior.reading)) AS increase"),
             F.expr("count_if(reading < prior.reading) AS resets"),
         )
         .withColumn("per_second", F.col("increase") / window_s)
     )
+    return series.named(increases, "metric", "label_text")
 
 
 def latency_distribution(samples: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Fleet-wide percentiles of every latency metric per window."""
-    latencies = distinct_samples(named_series(samples.where(F.col("metric").contains("latency"))))
+    series = SeriesSet.of(samples.where(F.col("metric").contains("latency")))
+    latencies = series.named(distinct_samples(series.points), "metric")
     window = period_start("sample_ts", window_s).alias("window_start")
     return latencies.groupBy("metric", window).agg(
         F.count("*").alias("samples"),

@@ -1,35 +1,41 @@
-"""Alert rules, read from their table and turned into expressions."""
+"""Alert rules: which series they select, when they have a hit, and what they then say."""
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changescore.functions.json_text import nested_literal
-from changescore.functions.labels import constant_label_key, label
+from changescore.functions.labels import constant_label_key
 from changescore.functions.patterns import whole
-from changescore.operators.bounded import collect_settings
+from changescore.operators.bounded import collect_settings, settings_table
 
 SHAPES = ("threshold", "ratio", "sum", "changes", "absent", "turnover")
 COMPARISONS = (">", "<", ">=", "<=", "==", "!=")
 
 _PLACEHOLDER = re.compile(r"\{\{ \$(?:labels\.(\w+)|(value)) \}\}")
 _TEMPLATE = "array<struct<text string, label string, is_value boolean>>"
+_TESTS = "array<struct<label string, pattern string, is_negated boolean>>"
 _SETTINGS = (
-    "array<struct<alert string, shape string, by_label string, fixed_labels string, "
-    "window_s int, comparison string, threshold double, for_s int, severity string, "
-    f"summary {_TEMPLATE}, description {_TEMPLATE}>>"
+    "alert string, shape string, by_label string, fixed_labels string, window_s int, "
+    "comparison string, threshold double, for_s int, severity string, "
+    f"summary {_TEMPLATE}, description {_TEMPLATE}, "
+    f"selections array<struct<is_own boolean, metric string, tests {_TESTS}>>"
 )
+_PASSES_TESTS = """
+    forall(tests, test -> rlike(coalesce(label_map[test.label], ''), test.pattern)
+                          != test.is_negated)
+"""
 
 
 @dataclass(frozen=True)
 class Matcher:
-    """A test of one label: `=`, `!=`, or `=~` and `!~` with a pattern for the whole value."""
+    """A test of one label: `=`, `!=`, or `=~` and `!~` with a pattern for the whole value.
+
+    An absent label reads as empty.
+    """
 
     label_name: str
     op: str
@@ -39,12 +45,6 @@ class Matcher:
         if self.op not in ("=", "!=", "=~", "!~"):
             raise ValueError(f"unknown matcher {self.op!r}")
 
-    def passes(self) -> Column:
-        """Whether a row's `label_map` passes; an absent label reads as empty."""
-        value = label(self.label_name)
-        test = value.rlike(whole(self.operand)) if "~" in self.op else value == self.operand
-        return ~test if self.op.startswith("!") else test
-
 
 @dataclass(frozen=True)
 class Selector:
@@ -53,11 +53,6 @@ class Selector:
     metric: str
     matchers: tuple[Matcher, ...] = ()
 
-    def selects(self) -> Column:
-        """Whether a row of samples belongs to one of these series."""
-        tests = (matcher.passes() for matcher in self.matchers)
-        return reduce(and_, tests, F.col("metric") == self.metric)
-
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -110,7 +105,7 @@ class AlertRule:
 
 
 class RuleSet:
-    """Rules that are evaluated together. They become constants of the plan, so need no join."""
+    """Rules that are evaluated together, by one plan whose size does not grow with them."""
 
     def __init__(self, rules: Iterable[AlertRule]) -> None:
         self.rules = sorted(rules, key=lambda rule: rule.alert)
@@ -130,32 +125,23 @@ class RuleSet:
 
     def reads_metric(self) -> Column:
         """Whether any rule reads a row's metric; simple enough to reach the file scan."""
-        return F.col("metric").isin(sorted({selector.metric for selector in self._uses()}))
+        metrics = {each["metric"] for rule in self.rules for each in _selections(rule)}
+        return F.col("metric").isin(sorted(metrics))
 
-    def uses(self) -> Column:
-        """The selections that a row belongs to: 2 * n for rule n's own, 2 * n + 1 for its other."""
-        found = (
-            F.when(selector.selects(), F.lit(uses)).otherwise(F.array())
-            for selector, uses in self._uses().items()
-        )
-        return F.concat(F.expr("cast(array() AS array<int>)"), *found)
+    def settings(self, spark: SparkSession) -> DataFrame:
+        """One row per `alert` with the fields of its rule, ready to be joined."""
+        return settings_table(spark, [_settings(rule) for rule in self.rules], _SETTINGS)
 
-    def settings(self, rule_no: Column) -> Column:
-        """A struct with the settings of the rule of that number."""
-        return F.get(nested_literal([_settings(rule) for rule in self.rules], _SETTINGS), rule_no)
+    def selected(self, names: DataFrame) -> DataFrame:
+        """Each series with the settings of each rule whose own or other selection takes it."""
+        selections = self.settings(names.sparkSession).selectExpr("*", "inline(selections)")
+        return names.join(selections, "metric").where(_PASSES_TESTS)
 
-    def settings_of_alert(self) -> Column:
-        """`settings` for the rule that a row's `alert` names."""
-        names = nested_literal([rule.alert for rule in self.rules], "array<string>")
-        return self.settings((F.array_position(names, F.col("alert")) - 1).cast("int"))
 
-    def _uses(self) -> dict[Selector, list[int]]:
-        uses = defaultdict(list)
-        for number, rule in enumerate(self.rules):
-            uses[rule.selector].append(2 * number)
-            if rule.shape in ("ratio", "turnover"):
-                uses[rule.other].append(2 * number + 1)
-        return uses
+def matching(names: DataFrame, matchers: Iterable[Matcher]) -> DataFrame:
+    """The series whose `label_map` passes all matchers."""
+    tests = nested_literal([_test(matcher) for matcher in matchers], _TESTS)
+    return names.withColumn("tests", tests).where(_PASSES_TESTS).drop("tests")
 
 
 def render(template: str, labels: str = "label_map", value: str = "value") -> Column:
@@ -183,6 +169,25 @@ def _settings(rule: AlertRule) -> dict:
         "severity": rule.severity,
         "summary": _template_parts(rule.summary),
         "description": _template_parts(rule.description),
+        "selections": _selections(rule),
+    }
+
+
+def _selections(rule: AlertRule) -> list[dict]:
+    sides = {True: rule.selector}
+    if rule.shape in ("ratio", "turnover"):
+        sides[False] = rule.other
+    return [
+        {"is_own": is_own, "metric": side.metric, "tests": [_test(each) for each in side.matchers]}
+        for is_own, side in sides.items()
+    ]
+
+
+def _test(matcher: Matcher) -> dict:
+    return {
+        "label": matcher.label_name,
+        "pattern": whole(matcher.operand if "~" in matcher.op else re.escape(matcher.operand)),
+        "is_negated": matcher.op.startswith("!"),
     }
 
 

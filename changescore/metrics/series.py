@@ -1,8 +1,7 @@
 """From stored rows to samples, and from samples to a series' state at each tick.
 
 A series' rows with one `sample_ts` make one sample, worth their greatest reading. If all of
-them are null or NaN they make a stale marker, which says that the series has ended. Callers
-name the columns that identify a series.
+them are null or NaN they make a stale marker, which says that the series has ended.
 
 Rows are never joined with ticks: each row works out which ticks it speaks for. Series are cut
 into blocks of time, and rows near the end of a block are repeated in the next, so no window
@@ -10,35 +9,76 @@ holds more than one block of one series.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changescore.functions.labels import label_text
+from changescore.functions.labels import label_pairs, label_text
 from changescore.functions.times import MICROS
 from changescore.metrics.timeline import Timeline, each_tick
 
-SERIES = ("label_text", "metric")
+SERIES_ID = ("series_high", "series_low")
 USABLE_READING = "nanvl(reading, NULL)"
 
 # A block is at least this many times a row's reach, which bounds the share of repeated rows.
 _BLOCK_REACHES = 12
 
 
-def named_series(rows: DataFrame) -> DataFrame:
-    """Add `label_text`, which completes the `SERIES` columns."""
-    return rows.withColumn("label_text", label_text())
+def with_series_id(rows: DataFrame, *columns: str) -> DataFrame:
+    """Set `SERIES_ID` to a 128-bit hash of the given columns, which must not hold nulls.
 
+    Among ten billion series, the chance that any two share an id is below one in 10**18.
+    """
+    hashes = (F.expr(f"xxhash64('{half}', {', '.join(columns)})") for half in SERIES_ID)
+    return rows.withColumns(dict(zip(SERIES_ID, hashes, strict=True)))
+
+
+@dataclass(frozen=True)
+class SeriesSet:
+    """Rows of samples, taken apart into narrow `points` and one row of `names` per series.
+
+    Labels are most of a row, and the same thousands of times a day. So only `SERIES_ID`,
+    sample_ts and reading are sorted and shuffled, patterns run once per series, and the labels
+    join the outcome at the end.
+    """
+
+    points: DataFrame
+    names: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, identity: Sequence[str] = ("metric",)) -> "SeriesSet":
+        """A series is one value of the `identity` columns with one label set.
+
+        `names` has those columns, label_map without absent labels, label_text and row_count.
+        """
 
-def distinct_samples(rows: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+        def identified(labelled: DataFrame) -> DataFrame:
+            return with_series_id(labelled.withColumn("pairs", label_pairs()), *identity, "pairs")
+
+        spellings = rows.groupBy(*identity, F.expr("map_entries(label_map) AS spelling")).count()
+        names = (
+            identified(spellings.withColumn("label_map", F.map_from_entries("spelling")))
+            .groupBy(*SERIES_ID, *identity, "pairs")
+            .agg(F.expr("sum(count) AS row_count"))
+            .selectExpr("* EXCEPT (pairs)", "map_from_entries(pairs) AS label_map")
+            .withColumn("label_text", label_text())
+        )
+        return cls(identified(rows).selectExpr(*SERIES_ID, "sample_ts", "reading"), names)
+
+    def named(self, figures: DataFrame, *columns: Column | str) -> DataFrame:
+        """Put columns computed from `names` in place of the series ids of `figures`."""
+        chosen = self.names.select(*SERIES_ID, *columns)
+        return chosen.join(figures, list(SERIES_ID)).drop(*SERIES_ID)
+
+
+def distinct_samples(points: DataFrame, series: Sequence[str] = SERIES_ID) -> DataFrame:
     """One `reading` per series and `sample_ts`, without stale markers."""
-    usable = rows.where(f"{USABLE_READING} IS NOT NULL")
-    return usable.groupBy("sample_ts", *series).agg(F.max("reading").alias("reading"))
+    usable = points.where(f"{USABLE_READING} IS NOT NULL")
+    return usable.groupBy(*series, "sample_ts").agg(F.expr("max(reading) AS reading"))
 
 
-def tick_states(
-    rows: DataFrame, series: Sequence[str], timeline: Timeline, reach_s: int = 0
-) -> DataFrame:
+def tick_states(points: DataFrame, timeline: Timeline, reach_s: int = 0) -> DataFrame:
     """Each series at each tick within the lookback, or `reach_s` if longer, of one of its rows.
 
     `value` is its newest sample within the lookback, and null if there is none or a stale marker
@@ -47,46 +87,42 @@ def tick_states(
     """
     clock = timeline.clock
     reach_s = max(reach_s, clock.lookback_s)
-    timed = rows.selectExpr(
-        *series, "unix_micros(sample_ts) AS micros", f"{USABLE_READING} AS reading"
-    ).withColumn("slot", F.expr(clock.tick_sql("micros")))
-    # This aggregate sorts its input, and a leading hash spares it comparing long label sets.
-    slots = timed.groupBy(F.xxhash64("slot", *series), "slot", *series).agg(
+    timed = points.selectExpr(
+        *SERIES_ID,
+        "unix_micros(sample_ts) AS micros",
+        f"{USABLE_READING} AS reading",
+        f"{clock.tick_sql('unix_micros(sample_ts)')} AS slot",
+    )
+    slots = timed.groupBy(*SERIES_ID, "slot").agg(
         F.expr("max(struct(micros, reading)) AS newest"),
         F.expr("max(micros) FILTER (WHERE reading IS NOT NULL) AS sampled"),
     )
     slots = slots.selectExpr(
-        *series,
-        "slot",
-        "newest.*",
-        "sampled",
-        f"{clock.tick_sql('newest.micros', reach_s)} AS expiry",
+        "* EXCEPT (newest)", "newest.*", f"{clock.tick_sql('newest.micros', reach_s)} AS expiry"
     )
     blocks = _Blocks(timeline, reach_s)
-    in_time = Window.partitionBy("block", *series).orderBy("slot")
+    in_time = Window.partitionBy(*SERIES_ID, "block").orderBy("slot")
     spans = blocks.spread(slots).withColumns(
         {"next_slot": F.lead("slot").over(in_time), "sampled": F.max("sampled").over(in_time)}
     )
     ticks = blocks.each_tick(
-        spans, "slot", "least(next_slot, expiry) - 1", *series, "micros", "reading", "sampled"
+        spans, "slot", "least(next_slot, expiry) - 1", *SERIES_ID, "micros", "reading", "sampled"
     )
     now = f"tick * {clock.step_s * MICROS}"
     return ticks.selectExpr(
-        *series,
+        *SERIES_ID,
         "tick",
         f"if({now} - micros < {clock.lookback_s * MICROS}, reading, NULL) AS value",
         f"({now} - sampled) / {MICROS} AS age_s",
     )
 
 
-def tick_values(rows: DataFrame, series: Sequence[str], timeline: Timeline) -> DataFrame:
+def tick_values(points: DataFrame, timeline: Timeline) -> DataFrame:
     """Each series' `value` at each tick at which it has one."""
-    return tick_states(rows, series, timeline).where("value IS NOT NULL").drop("age_s")
+    return tick_states(points, timeline).where("value IS NOT NULL").drop("age_s")
 
 
-def sliding_counts(
-    rows: DataFrame, series: Sequence[str], timeline: Timeline, window_s: int
-) -> DataFrame:
+def sliding_counts(points: DataFrame, timeline: Timeline, window_s: int) -> DataFrame:
     """Per series and tick with samples in the `window_s` before it: `samples` and `changes`.
 
     A change is a sample that differs from the previous one, both inside the window. Each sample
@@ -94,13 +130,13 @@ def sliding_counts(
     give the counts, at a cost that does not depend on the window's length.
     """
     clock = timeline.clock
-    samples = distinct_samples(rows, series).selectExpr(
+    samples = distinct_samples(points).selectExpr(
         "*",
         f"{clock.tick_sql('unix_micros(sample_ts)')} AS slot",
         f"{clock.tick_sql('unix_micros(sample_ts)', window_s)} AS expiry",
     )
     blocks = _Blocks(timeline, window_s)
-    block = Window.partitionBy("block", *series)
+    block = Window.partitionBy(*SERIES_ID, "block")
     neighbours = blocks.spread(samples).withColumns(
         {
             "earlier": F.lag("reading").over(block.orderBy("sample_ts")),
@@ -108,8 +144,8 @@ def sliding_counts(
         }
     )
     events = neighbours.selectExpr(
+        *SERIES_ID,
         "block",
-        *series,
         """stack(2, slot, 1, if(reading != earlier, 1, 0), expiry, -1, if(reading != later, -1, 0))
            AS (since, samples, changes)""",
     )
@@ -121,7 +157,7 @@ def sliding_counts(
             "until": F.lead("since").over(in_time),
         }
     ).where("samples > 0")
-    counts = blocks.each_tick(spans, "since", "until - 1", *series, "samples", "changes")
+    counts = blocks.each_tick(spans, "since", "until - 1", *SERIES_ID, "samples", "changes")
     return timeline.keep_ticks(counts) if window_s > clock.lookback_s else counts
 
 

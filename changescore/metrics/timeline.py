@@ -1,6 +1,7 @@
 """The instants at which series are evaluated."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ class Timeline:
             return cls(clock, samples, 0, -1)
         return cls(clock, samples, clock.tick_from(span[0]), clock.tick_until(span[1]))
 
+    @cached_property
     def ticks(self) -> DataFrame:
         """One row per `tick`. Only the latest row between any two ticks matters for that."""
         slot = F.expr(self.clock.tick_sql("unix_micros(sample_ts)")).alias("slot")
@@ -76,7 +78,7 @@ class Timeline:
 
     def keep_ticks(self, rows: DataFrame) -> DataFrame:
         """The rows whose `tick` is one of the timeline's."""
-        ticks = broadcast_if_small(self.ticks(), self.last - self.first + 1)
+        ticks = broadcast_if_small(self.ticks, self.last - self.first + 1)
         return rows.join(ticks, "tick", "semi")
 
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from changescore.functions.json_text import nested_literal
+
 BROADCAST_ROWS = 500_000
 SETTINGS_ROWS = 10_000
 
@@ -39,3 +41,11 @@ def collect_settings(table: DataFrame, what: str) -> list[Row]:
     if len(rows) > SETTINGS_ROWS:
         raise ValueError(f"more than {SETTINGS_ROWS} {what}; divide them among several jobs")
     return rows
+
+
+def settings_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+    """Settings as a table for a broadcast join; the opposite of `collect_settings`."""
+    table = spark.range(1, numPartitions=1).select(
+        F.inline(nested_literal(rows, f"array<struct<{schema}>>"))
+    )
+    return F.broadcast(table) if len(rows) <= SETTINGS_ROWS else table

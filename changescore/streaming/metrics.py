@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changescore.functions.labels import label_text
 from changescore.functions.times import period_start
 from changescore.metrics.alerts import STATE_KEY, alert_states, digests, state_table
 from changescore.metrics.ingest import ingest
 from changescore.metrics.naming import NamingRule
 from changescore.metrics.reports import WINDOW_S, rollup
 from changescore.metrics.rules import RuleSet
-from changescore.metrics.series import SERIES, USABLE_READING, named_series
+from changescore.metrics.series import SERIES_ID, USABLE_READING, SeriesSet
 from changescore.metrics.targets import SCRAPE_JOBS, ScrapeJob
 from changescore.metrics.timeline import DEFAULT_CLOCK, Clock, Timeline, time_span
 from changescore.operators.bounded import lookup
@@ -33,14 +34,12 @@ class LatestSamplesJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.latest = KeyedTable(spark, f"{folder}/latest", SERIES)
+        self.latest = KeyedTable(spark, f"{folder}/latest", ["metric", "label_text"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sample = f"if({USABLE_READING} IS NULL, NULL, struct(sample_ts, reading))"
-        newest = (
-            named_series(stream)
-            .groupBy(*SERIES)
-            .agg(F.expr(f"max({sample}) AS newest"), F.max("sample_ts").alias("last_heard"))
+        newest = stream.groupBy(label_text().alias("label_text"), "metric").agg(
+            F.expr(f"max({sample}) AS newest"), F.max("sample_ts").alias("last_heard")
         )
         return newest.where("newest IS NOT NULL").selectExpr(
             "metric", "label_text", "newest.*", "last_heard > newest.sample_ts AS has_ended"
@@ -60,24 +59,28 @@ class RollupJob(StreamJob):
     added up. Samples are stored, and a batch computes anew the windows that it touches.
     """
 
-    _WINDOW = ("window_start", *SERIES)
+    _WINDOW = (*SERIES_ID, "window_start")
 
     def __init__(self, spark: SparkSession, folder: str, window_s: int = WINDOW_S) -> None:
         super().__init__(spark, folder)
         self.window_s = window_s
-        self.figures = KeyedTable(spark, f"{folder}/rollup", self._WINDOW)
+        self.figures = KeyedTable(
+            spark, f"{folder}/rollup", ["metric", "label_text", "window_start"]
+        )
         self._samples = StoredTable(spark, f"{folder}/samples")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        window = period_start("sample_ts", self.window_s).alias("window_start")
-        return named_series(stream).select(window, *SERIES, "sample_ts", "reading")
+        return stream.where(f"{USABLE_READING} IS NOT NULL").select("sample_ts", *_SAMPLE_COLUMNS)
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
-        rows = self._samples.append(batch, tag)
+        series = SeriesSet.of(batch)
+        window = period_start("sample_ts", self.window_s)
+        points = self._samples.append(series.points.withColumn("window_start", window), tag)
         if self._samples.commit_count() > 1:
-            touched = rows.select(*self._WINDOW).distinct()
-            rows = lookup(self._samples.read(), touched, self._WINDOW, "window_start")
-        self.figures.upsert(rollup(rows, self.window_s), tag)
+            touched = points.select(*self._WINDOW).distinct()
+            points = lookup(self._samples.read(), touched, self._WINDOW, "window_start")
+        figures = series.named(rollup(points, self.window_s), "metric", "label_text")
+        self.figures.upsert(figures, tag)
 
 
 class AlertJob(StreamJob):
