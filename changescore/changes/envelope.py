@@ -9,8 +9,8 @@ database's log. A producer that retries sends the same change again under a new
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changescore.functions.json_text import STRICT, member_json, object_member
-from changescore.functions.rows import typed_sql
+from changescore.functions.json_text import leading_member_sql, member_sql, object_sql, parse_sql
+from changescore.functions.rows import text_sql, typed_sql
 from changescore.operators.picking import first_per_key
 from changescore.operators.projection import computed_once, with_json_object
 from changescore.schemas import CAPTURED_TABLES, SourceTable
@@ -23,10 +23,21 @@ RECORD_ID = ("record_offset", "partition_no", "topic")
 CHANGE_ID = ("lsn", "row_key", "op", "topic")
 LOG_ORDER = ("lsn", "partition_no", "record_offset")
 
+# Whether the object in column `text` has an object as its schema; as a rule, that comes first.
+HAS_SCHEMA = f"""
+    startswith(text, '{{"schema":{{')
+    OR {parse_sql("text", "schema struct<type string>")}.schema IS NOT NULL
+"""
+
 _PAYLOAD = (
     "before string, after string, op string, ts_ms bigint, "
     "source struct<lsn bigint, ts_ms bigint, txId bigint, schema string, `table` string>"
 )
+# A null payload reads like a missing one, so only then are the member names looked up.
+_IS_WRAPPED = """
+    envelope.payload IS NOT NULL
+    OR envelope IS NOT NULL AND array_contains(json_object_keys(text), 'payload')
+"""
 _MAX_MILLIS = (2**63 - 1) // 1000
 _PROBLEM = f"""
     CASE
@@ -48,41 +59,35 @@ def parse_records(
     JSON objects or null), row_key (the primary key as text) and problem, which is null for a
     usable change. Topics of other tables than `tables` are taken to be keyed by `id`.
     """
-    texts = records.where("record_value IS NOT NULL").withColumn("text", _value_text())
-    opened = with_json_object(texts, "envelope", "text", f"payload struct<{_PAYLOAD}>, {_PAYLOAD}")
-    opened = opened.withColumn("is_wrapped", _is_wrapped(F.col("envelope.payload")))
-    bare = F.col("envelope").dropFields("payload")
-    opened = opened.withColumn(
-        "payload", F.when(F.col("is_wrapped"), F.col("envelope.payload")).otherwise(bare)
+    opened = _open(
+        records.where("record_value IS NOT NULL"), f"payload struct<{_PAYLOAD}>, {_PAYLOAD}"
+    )
+    bare = "struct(envelope.before, envelope.after, envelope.op, envelope.ts_ms, envelope.source)"
+    key_image = object_sql(
+        "text",
+        _image_path("if(payload.op = 'd', 'before', 'after')"),
+        "if(payload.op = 'd', payload.before, payload.after)",
+    )
+    payloads = opened.selectExpr("*", f"if(is_wrapped, envelope.payload, {bare}) AS payload")
+    keyed = computed_once(
+        payloads.selectExpr("*", f"{key_image} AS key_image"), row_key=_row_key(tables)
     )
-    images = {
-        image: object_member(
-            "text",
-            F.expr(f"if(is_wrapped, '.payload.{image}', '.{image}')"),
-            F.col(f"payload.{image}"),
-        )
-        for image in ("before", "after")
-    }
-    keyed = computed_once(opened, row_key=_row_key(tables)).withColumns(images)
-    return (
-        keyed.selectExpr(
-            *records.columns,
-            "payload.op",
-            "payload.source.lsn",
-            f"if(payload.source.ts_ms BETWEEN -{_MAX_MILLIS} AND {_MAX_MILLIS}, "
-            "timestamp_millis(payload.source.ts_ms), NULL) AS commit_ts",
-            "payload.ts_ms",
-            "payload.source.txId AS tx_id",
-            "concat(payload.source.schema, '.', payload.source.table) AS source_table",
-            "before",
-            "after",
-            "row_key",
-            "envelope IS NOT NULL AS is_object",
-            "payload IS NOT NULL AS has_payload",
-        )
-        .withColumn("problem", F.expr(_PROBLEM))
-        .drop("is_object", "has_payload")
+    flat = keyed.selectExpr(
+        *records.columns,
+        "payload.op",
+        "payload.source.lsn",
+        f"if(payload.source.ts_ms BETWEEN -{_MAX_MILLIS} AND {_MAX_MILLIS}, "
+        "timestamp_millis(payload.source.ts_ms), NULL) AS commit_ts",
+        "payload.ts_ms",
+        "payload.source.txId AS tx_id",
+        "concat(payload.source.schema, '.', payload.source.table) AS source_table",
+        _image("before"),
+        _image("after"),
+        "row_key",
+        "envelope IS NOT NULL AS is_object",
+        "payload IS NOT NULL AS has_payload",
     )
+    return flat.selectExpr("* EXCEPT (is_object, has_payload)", f"{_PROBLEM} AS problem")
 
 
 def parse_topic(records: DataFrame, table: SourceTable) -> DataFrame:
@@ -127,17 +132,15 @@ def with_payload(records: DataFrame) -> DataFrame:
     `payload` is null unless the value is one JSON object with an object as payload, and
     `has_schema` says whether an object describes it.
     """
-    opened = with_json_object(
-        records.withColumn("text", _value_text()), "envelope", "text", "payload string"
-    )
-    parsed = F.col("envelope.payload")
-    is_wrapped = _is_wrapped(parsed)
-    payload = F.when(is_wrapped, object_member("text", F.lit(".payload"), parsed)).when(
-        F.isnotnull("envelope"), member_json("text", F.lit(""))
-    )
-    schema = F.from_json("text", "schema struct<type string>", STRICT)["schema"]
-    has_schema = is_wrapped & (F.col("text").startswith('{"schema":{') | F.isnotnull(schema))
-    return computed_once(opened, payload=payload, has_schema=has_schema).drop("text", "envelope")
+    payload = f"""
+        CASE
+            WHEN is_wrapped THEN {object_sql("text", "'.payload'", "envelope.payload")}
+            WHEN envelope IS NOT NULL THEN {member_sql("text", "''")}
+        END
+    """
+    opened = _open(records, "payload string")
+    described = computed_once(opened, payload=payload, has_schema=f"is_wrapped AND ({HAS_SCHEMA})")
+    return described.select(*records.columns, "payload", "has_schema")
 
 
 def with_rows(changes: DataFrame, table: SourceTable, **images: str) -> DataFrame:
@@ -147,7 +150,7 @@ def with_rows(changes: DataFrame, table: SourceTable, **images: str) -> DataFram
     struct is null where the image is.
     """
     as_text = ", ".join(f"`{name}` string" for name in table.columns)
-    texts = {f"_{name}": F.from_json(image, as_text, STRICT) for name, image in images.items()}
+    texts = {f"_{name}": parse_sql(image, as_text) for name, image in images.items()}
     rows = {name: _typed_row(table, f"_{name}", image) for name, image in images.items()}
     return computed_once(changes, **texts).withColumns(rows).drop(*texts)
 
@@ -171,23 +174,26 @@ def _typed_row(table: SourceTable, texts: str, image: str) -> Column:
     return F.expr(f"if({texts} IS NULL, NULL, struct({', '.join(fields)}))")
 
 
-def _value_text() -> Column:
-    return F.expr("string(record_value)")
+def _open(records: DataFrame, members: str) -> DataFrame:
+    """Add the value's `text`, its `envelope` with the given members, and `is_wrapped`."""
+    texts = records.selectExpr("*", "string(record_value) AS text")
+    opened = with_json_object(texts, "envelope", "text", members)
+    return opened.selectExpr("*", f"{_IS_WRAPPED} AS is_wrapped")
+
+
+def _image_path(name: str) -> str:
+    return f"if(is_wrapped, '.payload.', '.') || {name}"
 
 
-def _is_wrapped(parsed_payload: Column) -> Column:
-    """A null payload reads like a missing one, so only then are the member names looked up."""
-    named = "envelope IS NOT NULL AND array_contains(json_object_keys(text), 'payload')"
-    return F.isnotnull(parsed_payload) | F.expr(named)
+def _image(name: str) -> str:
+    path = _image_path(f"'{name}'")
+    return f"{object_sql('text', path, f'payload.{name}')} AS {name}"
 
 
-def _row_key(tables: tuple[SourceTable, ...]) -> Column:
-    image = F.expr("if(payload.op = 'd', payload.before, payload.after)")
-    path = F.expr("if(is_wrapped, '.payload', '') || if(payload.op = 'd', '.before', '.after')")
-    image = object_member("text", path, image)
-    key = F.get_json_object(image, f"$.{DEFAULT_KEY}")
+def _row_key(tables: tuple[SourceTable, ...]) -> str:
+    key = leading_member_sql("key_image", DEFAULT_KEY)
     for table in tables:
         if table.key.name != DEFAULT_KEY:
-            own_key = F.get_json_object(image, f"$['{table.key.name}']")
-            key = F.when(F.col("topic") == table.topic, own_key).otherwise(key)
+            own_key = leading_member_sql("key_image", table.key.name)
+            key = f"if(topic = {text_sql(table.topic)}, {own_key}, {key})"
     return key

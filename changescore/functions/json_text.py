@@ -2,6 +2,8 @@
 
 Compact JSON has no white space between tokens, keeps the order of members and the spelling of
 numbers, and escapes only quotes, backslashes and control characters.
+
+Functions whose names end in `_sql` take and return SQL expressions.
 """
 
 import json
@@ -9,7 +11,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
@@ -31,36 +33,54 @@ def row_json(row: Column | str) -> Column:
     return F.to_json(row, {"ignoreNullFields": "false"})
 
 
-def member_json(document: Column | str, path: Column) -> Column:
-    """The value at `path` (such as `.payload.after`, or empty for all) as compact JSON.
+def parse_sql(document: str, members: str) -> str:
+    """`from_json` without its tolerance for single quotes and NaN.
+
+    A string member named `_damaged` receives the document if anything in it was unreadable.
+    """
+    options = f"map({_STRICT}, 'columnNameOfCorruptRecord', '_damaged')"
+    return f"from_json({document}, '{members}', {options})"
+
+
+def member_sql(document: str, path: str) -> str:
+    """The value at `path` (such as `'.payload.after'`, or `''` for all) as compact JSON.
 
     Spark's JSON writer passes numbers through doubles, so they travel as marked strings.
     """
-    guarded = F.regexp_replace(document, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    guarded = f"""regexp_replace({document}, r'{_NEXT_NUMBER}', r'$1"{_NUMBER_MARK}$2"')"""
     # Below a wildcard, strings keep their quotes and so cannot pass for objects.
-    listed = F.concat(F.lit("["), guarded, F.lit("]"))
-    member = F.call_function("get_json_object", listed, F.concat(F.lit("$[*]"), path))
-    return _unescape_surrogates(F.regexp_replace(member, f'"{_NUMBER_MARK}([^"]*)"', "$1"))
+    member = f"get_json_object('[' || {guarded} || ']', '$[*]' || {path})"
+    return _unescape_surrogates(f"""regexp_replace({member}, r'"{_NUMBER_MARK}([^"]*)"', '$1')""")
 
 
-def object_member(document: Column | str, path: Column, parsed: Column) -> Column:
-    """Like `member_json`, but null unless the member is an object, and nearly free as a rule.
+def object_sql(document: str, path: str, parsed: str) -> str:
+    """Like `member_sql`, but null unless the member is an object, and nearly free as a rule.
 
     `parsed` is the text that `from_json` gave for the member. If the document holds that very
     text as a value, it was sent compact and needs no second look.
     """
-    opening = F.lit("{")
-    verbatim = F.contains(document, F.concat(F.lit(":"), parsed))
-    exact = F.regexp_substr(member_json(document, path), F.lit(r"(?s)\A\{.*"))
-    return F.when(F.startswith(parsed, opening), F.when(verbatim, parsed).otherwise(exact))
+    return rf"""
+        CASE WHEN startswith({parsed}, '{{') THEN
+            CASE WHEN contains({document}, ':' || {parsed}) THEN {parsed}
+            ELSE regexp_substr({member_sql(document, path)}, r'(?s)\A\{{.*') END
+        END
+    """
+
+
+def leading_member_sql(compact_object: str, name: str) -> str:
+    """A member as text. If it comes first, as a row's key does, the rest is not parsed."""
+    first_member = f"substring_index({compact_object}, ',', 1) || '}}'"
+    path = f"\"$['{name}']\""
+    lookups = (f"get_json_object({text}, {path})" for text in (first_member, compact_object))
+    return f"coalesce({', '.join(lookups)})"
 
 
-def _unescape_surrogates(text: Column) -> Column:
+def _unescape_surrogates(text: str) -> str:
     """Turn escaped surrogate pairs into their characters and leave other escapes alone.
 
     The whole text is decoded as one JSON string after all that must survive has been escaped.
     """
-    text = F.replace(text, F.lit(r"\\"), F.lit(r"\u005C\u005C"))
-    text = F.regexp_replace(text, r"\\(?!u005C|uD[89A-F])", r"\\u005C")
-    text = F.replace(text, F.lit('"'), F.lit(r"\u0022"))
-    return F.get_json_object(F.concat(F.lit('["'), text, F.lit('"]')), "$[0]")
+    text = rf"replace({text}, r'\\', r'\u005C\u005C')"
+    text = rf"regexp_replace({text}, r'\\(?!u005C|uD[89A-F])', r'\\u005C')"
+    text = rf"""replace({text}, '"', r'\u0022')"""
+    return f"""get_json_object('["' || {text} || '"]', '$[0]')"""

@@ -6,16 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changescore.functions.json_text import compact
+from changescore.functions.rows import text_sql
 
 
 def label(name: str, labels: str = "label_map") -> Column:
     """A label's value; the empty string if it is absent."""
-    return F.coalesce(F.try_element_at(labels, F.lit(name)), F.lit(""))
+    return F.expr(label_sql(name, labels))
+
+
+def label_sql(name: str, labels: str = "label_map") -> str:
+    """`label` as SQL."""
+    return f"coalesce({labels}[{text_sql(name)}], '')"
 
 
 def present_labels(labels: str = "label_map") -> Column:
     """The map without its absent labels; empty rather than null."""
-    return F.expr(_present(labels))
+    return F.expr(f"map_from_entries({_present_entries(labels)})")
 
 
 def label_pairs(labels: str = "label_map") -> Column:
@@ -44,13 +50,18 @@ def labels_of(key: Column | str) -> Column:
     return F.from_json(key, "map<string,string>")
 
 
-def _present(labels: str) -> str:
-    # Lambdas are interpreted, so the usual map without absent labels takes a shortcut.
+def _present_entries(labels: str) -> str:
+    # This runs for every sample. A lambda would take its whole projection out of generated code.
+    def all_named(value: str) -> str:
+        values = f"array_repeat(string({value}), size({labels}))"
+        return f"map_entries(map_from_arrays(map_keys({labels}), {values}))"
+
+    absent = f"concat({all_named('NULL')}, {all_named(text_sql(''))})"
     return f"""
-        CASE WHEN NOT array_contains(map_values({labels}), '') THEN {labels}
-        ELSE coalesce(map_filter({labels}, (name, text) -> text != ''), map()) END
+        CASE WHEN NOT array_contains(map_values({labels}), '') THEN map_entries({labels})
+        ELSE coalesce(array_except(map_entries({labels}), {absent}), array()) END
     """
 
 
 def _sorted_entries(labels: str) -> str:
-    return f"sort_array(map_entries({_present(labels)}))"
+    return f"sort_array({_present_entries(labels)})"

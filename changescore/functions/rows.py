@@ -10,6 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def text_sql(value: str) -> str:
+    """Any text as a SQL literal."""
+    # Spark would take `${name}` for a variable, even inside quotes.
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", r"$\u007B")
+    return f"'{escaped}'"
+
+
 def typed_sql(text: str, data_type: str) -> str:
     """SQL that converts the text expression `text`, giving null for what does not fit.
 

@@ -29,7 +29,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     """
     opened = with_json_object(lines, "entry", "raw_line", _MEMBERS)
     return (
-        computed_once(opened, entry_ts=F.expr(_ENTRY_TIME), log=F.expr("string(entry.log)"))
+        computed_once(opened, entry_ts=_ENTRY_TIME, log="string(entry.log)")
         .withColumns(
             {"log_stream": F.expr("string(entry.stream)"), "message": without_line_feed("log")}
         )

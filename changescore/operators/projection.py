@@ -1,22 +1,21 @@
 """Costly columns that are computed once per row."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from changescore.functions.json_text import STRICT
+from changescore.functions.json_text import parse_sql
 
 _END_MARK = "_end_of_parsed_text"
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace columns such that later filters use their values.
+def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace columns, given as SQL, such that later filters use their values.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which would parse a document once per condition. It cannot push one below a generator.
     """
-    kept = [f"`{name}`" for name in rows.columns if name not in columns]
-    generator = f"inline(array(struct({', '.join(columns)})))"
-    return rows.withColumns(columns).selectExpr(*kept, generator)
+    kept = [f"`{name}`" for name in rows.columns if name not in expressions]
+    computed = rows.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in expressions.items()))
+    return computed.selectExpr(*kept, f"inline(array(struct({', '.join(expressions)})))")
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
@@ -26,20 +25,25 @@ def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> Dat
     that ignores whatever follows the first value and recovers from some syntax errors. A member
     of the wrong type is null and leaves the others alone; only such texts are parsed again.
     """
-    parsed = F.col(name)
-    whole = F.when(_is_whole(parsed), F.get(parsed["items"], 0).dropFields(_END_MARK)).when(
-        _is_whole(_parse_enclosed(text)), F.from_json(text, members, STRICT)
-    )
-    return computed_once(rows.withColumn(name, _parse_enclosed(text, members)), **{name: whole})
+    whole = f"""
+        CASE
+            WHEN {_is_whole("_enclosed")} THEN get(_enclosed.items, 0)
+            WHEN {_is_whole(_parse_enclosed(text))} THEN {parse_sql(text, _marked(members))}
+        END
+    """
+    enclosed = rows.selectExpr("*", f"{_parse_enclosed(text, members)} AS _enclosed")
+    return computed_once(enclosed, **{name: whole}).drop("_enclosed")
 
 
-def _parse_enclosed(text: str, *members: str) -> Column:
+def _parse_enclosed(text: str, *members: str) -> str:
     """Parse the text as the first item of a list whose second item marks the end."""
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    item = ", ".join([*members, f"{_END_MARK} boolean"])
-    schema = f"items array<struct<{item}>>, damaged string"
-    return F.from_json(enclosed, schema, {**STRICT, "columnNameOfCorruptRecord": "damaged"})
+    enclosed = f"""concat('{{"items":[', {text}, ',{{"{_END_MARK}":true}}]}}')"""
+    return parse_sql(enclosed, f"items array<struct<{_marked(*members)}>>, _damaged string")
+
+
+def _marked(*members: str) -> str:
+    return ", ".join([*members, f"{_END_MARK} boolean"])
 
 
-def _is_whole(parsed: Column) -> Column:
-    return F.isnull(parsed["damaged"]) & F.get(parsed["items"], 1)[_END_MARK]
+def _is_whole(parsed: str) -> str:
+    return f"{parsed}._damaged IS NULL AND get({parsed}.items, 1).{_END_MARK}"

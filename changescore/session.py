@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even if the next aggregation must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch generates more classes than the default of 100, and would compile all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a session of its own, which could not share compiled classes if isolated.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

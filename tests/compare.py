@@ -41,7 +41,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     if actual and expected:
         assert list(actual[0]) == list(expected[0])
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=False):
-        assert all(map(_close, got.values(), wanted.values())), f"{got} != {wanted}"
+        differing = {name: wanted[name] for name in got if not _close(got[name], wanted[name])}
+        assert not differing, f"expected {differing} in {got}"
     assert len(actual) == len(expected)
 
 

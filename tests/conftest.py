@@ -1,10 +1,20 @@
-"""One Spark session for all tests, and the folders of sample tables."""
+"""One Spark session for all tests, and the folders of input tables."""
 
 import os
+from random import Random
 
 import pytest
 
-from changescore.session import build_session
+from changescore.operators.ordered import MIN_CHUNK_ROWS_SETTING
+from changescore.session import build_session, default_settings
+from tests.builders import add_file
+from tests.odd_changes import odd_change_tables
+from tests.odd_monitoring import odd_monitoring_tables
+
+pytest.register_assert_rewrite("tests.compare")
+
+# Tiny inputs run no code long enough to repay the optimising compiler.
+_QUICK_START = "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -12,23 +22,45 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _QUICK_START,
+        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Results are in UTC whatever the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("changescore-tests", "local[*]", settings)
+    session = build_session("changescore-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.fixture
+def tiny_chunks(spark):
+    """Makes a few dozen rows count as a hot group, so that small tests take the path for those."""
+    with default_settings(spark, {MIN_CHUNK_ROWS_SETTING: "10"}):
+        yield
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def sample_dir():
+    """The sample tables, at a size that is enough to train a good model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables():
+    """The rows of all input tables by name, as odd as the tables allow and in no order."""
+    random = Random(0)
+    tables = odd_change_tables(random) | odd_monitoring_tables(random)
+    return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, odd_tables, tmp_path_factory):
+    """`odd_tables` as a data folder with two files per table."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables.items():
+        add_file(folder, name, rows[::2])
+        add_file(folder, name, rows[1::2])
+    return str(folder)

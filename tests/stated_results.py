@@ -92,3 +92,26 @@ STATED_RESULTS = {
     logs.search_logs: logs_sql.TIMEOUT_HITS,
     logs.logs_during_alerts: logs_sql.INCIDENT_LOGS,
 }
+
+# The streaming jobs among them that can be run again on new files, with the table they follow.
+FOLLOWED_TABLES = {
+    change_streams.stream_identity_history: "change_records",
+    change_streams.index_change_documents: "change_records",
+    change_streams.stream_drop_redeliveries: "change_records",
+    change_streams.stream_match_tombstones: "change_records",
+    change_streams.stream_change_rates: "change_records",
+    change_streams.stream_upsert_churn_replica: "change_records",
+    change_streams.stream_contract_totals: "change_records",
+    features.stream_unseen_levels: "change_records",
+    monitoring.stream_latest_samples: "metric_samples",
+    monitoring.stream_metric_rollup: "metric_samples",
+    alerting.stream_threshold_alerts: "metric_samples",
+    alerting.stream_absence_alerts: "metric_samples",
+    logs.ship_logs_to_index: "container_logs",
+    logs.stream_log_volume: "container_logs",
+}
+
+
+def job_name(job) -> str:
+    """The id of a test case that runs a job."""
+    return job.__name__
