@@ -102,12 +102,18 @@ def route_changes(
 
     The table is the one that the payload names, whichever topic carried it.
     """
-    included = deliveries(records).where(F.col("source_table").isin(list(include)))
-    routed = with_payload(included).select(
+    # With the schema cut off first, only the far shorter payload is parsed a second time.
+    stripped = with_payload(records).selectExpr(
+        "* EXCEPT (record_value, payload)",
+        """binary('{"payload":' || payload || '}') AS record_value""",
+        "payload AS bare_value",
+    )
+    included = deliveries(stripped).where(F.col("source_table").isin(list(include)))
+    routed = included.select(
         *reversed(RECORD_ID),
         F.concat(F.lit(f"{server}."), "source_table").alias("target_topic"),
         "row_key",
-        F.col("payload").alias("bare_value"),
+        "bare_value",
         "record_key",
     )
     return distinct_records(routed)

@@ -8,6 +8,10 @@ from changescore.operators.search import first_page
 _REFUSAL = """
     CASE WHEN payload IS NULL THEN 'no_payload' WHEN NOT has_schema THEN 'no_schema' END
 """
+_PREDICTION = (
+    "customerID string, operation string, ts_ms bigint, recorded_ts string, "
+    "previous_data string, Prediction string, ProbabilityYes float"
+)
 
 
 def as_documents(records: DataFrame) -> DataFrame:
@@ -32,3 +36,24 @@ def match_all(records: DataFrame) -> DataFrame:
     hits = documents.selectExpr("index_name", "doc_id", "get_json_object(document, '$.op') AS op")
     page = first_page(hits.distinct(), "index_name", ["doc_id"])
     return page.select("index_name", "hit_no", "doc_id", "op", "total_hits", "relation")
+
+
+def prediction_fields(documents: DataFrame) -> DataFrame:
+    """What dashboards read from the prediction index, with the record behind each document."""
+    opened = documents.selectExpr(
+        "*",
+        "from_json(doc_key, 'partition_no int, record_offset bigint') AS origin",
+        f"from_json(document, '{_PREDICTION}') AS doc",
+    )
+    return opened.selectExpr(
+        "origin.*",
+        "index_name",
+        "doc_id",
+        "doc.customerID",
+        "doc.operation",
+        "doc.ts_ms",
+        "doc.recorded_ts",
+        "doc.previous_data IS NOT NULL AS has_previous_data",
+        "doc.Prediction",
+        "doc.ProbabilityYes",
+    )

@@ -38,6 +38,11 @@ _IS_WRAPPED = """
     envelope.payload IS NOT NULL
     OR envelope IS NOT NULL AND array_contains(json_object_keys(text), 'payload')
 """
+_IMAGE_PATH = "if(is_wrapped, '.payload.', '.') || name"
+_IMAGES = f"""
+    zip_with(array('before', 'after'), array(payload.before, payload.after),
+             (name, parsed) -> {object_sql("text", _IMAGE_PATH, "parsed")}) AS images
+"""
 _MAX_MILLIS = (2**63 - 1) // 1000
 _PROBLEM = f"""
     CASE
@@ -63,15 +68,8 @@ def parse_records(
         records.where("record_value IS NOT NULL"), f"payload struct<{_PAYLOAD}>, {_PAYLOAD}"
     )
     bare = "struct(envelope.before, envelope.after, envelope.op, envelope.ts_ms, envelope.source)"
-    key_image = object_sql(
-        "text",
-        _image_path("if(payload.op = 'd', 'before', 'after')"),
-        "if(payload.op = 'd', payload.before, payload.after)",
-    )
     payloads = opened.selectExpr("*", f"if(is_wrapped, envelope.payload, {bare}) AS payload")
-    keyed = computed_once(
-        payloads.selectExpr("*", f"{key_image} AS key_image"), row_key=_row_key(tables)
-    )
+    keyed = computed_once(payloads.selectExpr("*", _IMAGES), row_key=_row_key(tables))
     flat = keyed.selectExpr(
         *records.columns,
         "payload.op",
@@ -81,8 +79,8 @@ def parse_records(
         "payload.ts_ms",
         "payload.source.txId AS tx_id",
         "concat(payload.source.schema, '.', payload.source.table) AS source_table",
-        _image("before"),
-        _image("after"),
+        "images[0] AS before",
+        "images[1] AS after",
         "row_key",
         "envelope IS NOT NULL AS is_object",
         "payload IS NOT NULL AS has_payload",
@@ -181,19 +179,11 @@ def _open(records: DataFrame, members: str) -> DataFrame:
     return opened.selectExpr("*", f"{_IS_WRAPPED} AS is_wrapped")
 
 
-def _image_path(name: str) -> str:
-    return f"if(is_wrapped, '.payload.', '.') || {name}"
-
-
-def _image(name: str) -> str:
-    path = _image_path(f"'{name}'")
-    return f"{object_sql('text', path, f'payload.{name}')} AS {name}"
-
-
 def _row_key(tables: tuple[SourceTable, ...]) -> str:
-    key = leading_member_sql("key_image", DEFAULT_KEY)
+    image = "images[if(payload.op = 'd', 0, 1)]"
+    key = leading_member_sql(image, DEFAULT_KEY)
     for table in tables:
         if table.key.name != DEFAULT_KEY:
-            own_key = leading_member_sql("key_image", table.key.name)
+            own_key = leading_member_sql(image, table.key.name)
             key = f"if(topic = {text_sql(table.topic)}, {own_key}, {key})"
     return key

@@ -4,7 +4,7 @@ All rules share one pass over the samples, plus one per window length of the `ch
 Inside this module a label set is its `label_key`, in column `labels`, and time is a tick number.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,6 +163,27 @@ def digests(states: DataFrame, rules: RuleSet, clock: Clock, receiver: str = REC
     )
 
 
+def rule_coverage(timeline: Timeline, rules: RuleSet) -> DataFrame:
+    """Per rule: the series it selects, its hits and runs, and how many runs fired.
+
+    A rule that selects nothing guards nothing, and one with many runs that never fire is flapping.
+    """
+    _, parts = _series_of(timeline, rules)
+    hits = alert_states(timeline, rules).where("state != 'resolved'")
+    findings = (
+        rules.settings(parts.sparkSession).select("alert"),
+        parts.select("alert", "is_own"),
+        hits.selectExpr("alert", "tick = since AS opens_run", "is_news"),
+    )
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+    return united.groupBy("alert").agg(
+        F.count_if("is_own").alias("selected_series"),
+        F.count("opens_run").alias("hits"),
+        F.count_if("opens_run").alias("runs"),
+        F.count_if("is_news").alias("fired_runs"),
+    )
+
+
 def _described(rows: DataFrame, rules: RuleSet) -> DataFrame:
     known = rows.join(rules.settings(rows.sparkSession), "alert")
     return known.withColumn("label_map", labels_of("labels")).withColumn("label_text", label_text())

@@ -17,7 +17,7 @@ COMPARISONS = (">", "<", ">=", "<=", "==", "!=")
 
 _PLACEHOLDER = re.compile(r"\{\{ \$(?:labels\.(\w+)|(value)) \}\}")
 _TEMPLATE = "array<struct<text string, label string, is_value boolean>>"
-_TESTS = "array<struct<label string, pattern string, is_negated boolean>>"
+_TESTS = "array<struct<label string, operand string, is_pattern boolean, is_negated boolean>>"
 _SETTINGS = (
     "alert string, shape string, by_label string, fixed_labels string, window_s int, "
     "comparison string, threshold double, for_s int, severity string, "
@@ -25,8 +25,10 @@ _SETTINGS = (
     f"selections array<struct<is_own boolean, metric string, tests {_TESTS}>>"
 )
 _PASSES_TESTS = """
-    forall(tests, test -> rlike(coalesce(label_map[test.label], ''), test.pattern)
-                          != test.is_negated)
+    forall(tests, test -> test.is_negated != if(
+        test.is_pattern,
+        coalesce(label_map[test.label], '') RLIKE test.operand,
+        coalesce(label_map[test.label], '') = test.operand))
 """
 
 
@@ -45,6 +47,10 @@ class Matcher:
         if self.op not in ("=", "!=", "=~", "!~"):
             raise ValueError(f"unknown matcher {self.op!r}")
 
+    @property
+    def is_pattern(self) -> bool:
+        return self.op in ("=~", "!~")
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -140,7 +146,7 @@ class RuleSet:
 
 def matching(names: DataFrame, matchers: Iterable[Matcher]) -> DataFrame:
     """The series whose `label_map` passes all matchers."""
-    tests = nested_literal([_test(matcher) for matcher in matchers], _TESTS)
+    tests = nested_literal(_tests(matchers), _TESTS)
     return names.withColumn("tests", tests).where(_PASSES_TESTS).drop("tests")
 
 
@@ -178,17 +184,22 @@ def _selections(rule: AlertRule) -> list[dict]:
     if rule.shape in ("ratio", "turnover"):
         sides[False] = rule.other
     return [
-        {"is_own": is_own, "metric": side.metric, "tests": [_test(each) for each in side.matchers]}
+        {"is_own": is_own, "metric": side.metric, "tests": _tests(side.matchers)}
         for is_own, side in sides.items()
     ]
 
 
-def _test(matcher: Matcher) -> dict:
-    return {
-        "label": matcher.label_name,
-        "pattern": whole(matcher.operand if "~" in matcher.op else re.escape(matcher.operand)),
-        "is_negated": matcher.op.startswith("!"),
-    }
+def _tests(matchers: Iterable[Matcher]) -> list[dict]:
+    """Patterns are compiled anew for each series, so the plain comparisons get to fail first."""
+    return [
+        {
+            "label": matcher.label_name,
+            "operand": whole(matcher.operand) if matcher.is_pattern else matcher.operand,
+            "is_pattern": matcher.is_pattern,
+            "is_negated": matcher.op.startswith("!"),
+        }
+        for matcher in sorted(matchers, key=lambda matcher: matcher.is_pattern)
+    ]
 
 
 def _template_parts(template: str) -> list[dict]:

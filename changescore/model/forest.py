@@ -93,13 +93,16 @@ def learn_encoding(rows: DataFrame, bins: int) -> tuple[Encoding, int]:
     return Encoding.from_codes(codes, min(bins, row_count) - 1), row_count
 
 
-def training_vectors(rows: DataFrame, encoding: Encoding, row_count: int) -> DataFrame:
+def training_vectors(
+    rows: DataFrame, encoding: Encoding, row_count: int, concurrent_fits: int = 1
+) -> DataFrame:
     """Rows with `features` in place of their attributes, dealt evenly for a forest's many passes.
 
+    Every task sends statistics for every open node, so there are no more than keep the cores busy.
     Bagging draws by position, so each partition is sorted: one that is lost and computed again
     then gets the same draws.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism // concurrent_fits
     tasks = max(min(cores, row_count // _FEWEST_TASK_ROWS), row_count // _MOST_TASK_ROWS + 1)
     dealt = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
     return with_vectors(dealt, encoding).drop(*ATTRIBUTES)

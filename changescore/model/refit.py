@@ -19,7 +19,7 @@ from changescore.model.encoding import (
     commonest_levels,
     count_levels,
 )
-from changescore.model.forest import ChurnModel
+from changescore.model.forest import ChurnModel, predicted_label
 from changescore.schemas import CUSTOMERS
 from changescore.workspace import materialize
 
@@ -43,6 +43,20 @@ def refitted(model: ChurnModel, padded: DataFrame) -> ChurnModel:
     return replace(model, encoding=Encoding(levels))
 
 
+def prediction_flips(model: ChurnModel, refit_history: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: how a history scored with refitted codes departs from the model."""
+    written = refit_history.where("operation != 'd'")
+    both = model.score(written).withColumn("saved", predicted_label())
+    labelled = "FILTER (WHERE churn IN ('Yes', 'No'))"
+    return both.groupBy(utc_day("recorded_ts").alias("recorded_day")).agg(
+        F.count("*").alias("scored"),
+        F.expr("count_if(Prediction != saved) AS flipped"),
+        F.expr("avg(abs(ProbabilityYes - float(probability_yes))) AS mean_shift"),
+        F.expr(f"avg(int(Prediction = churn)) {labelled} AS refit_accuracy"),
+        F.expr(f"avg(int(saved = churn)) {labelled} AS saved_accuracy"),
+    )
+
+
 def code_drift(history: DataFrame, padding: DataFrame, training: DataFrame) -> DataFrame:
     """Per UTC day of arrival and level: its code in that day's padded rows and in training."""
     daily = history.withColumn("batch_day", utc_day("recorded_ts")).withColumn("marker", F.lit(""))

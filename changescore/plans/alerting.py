@@ -32,6 +32,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(states, rules, DEFAULT_CLOCK)
 
 
+def alert_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each alert rule selects and raises, exposing blind and flapping rules."""
+    return alerts.rule_coverage(timeline(spark, data_dir), alert_rules(spark, data_dir))
+
+
 def notify_alert_digest(
     spark: SparkSession,
     data_dir: str,

@@ -105,6 +105,14 @@ SELECT alert, label_text, active_since, severity, eval_ts AS fired_at,
 FROM states WHERE is_news AND state = 'firing'
 """
 
+RULE_ACTIVITY = f"""
+WITH {RUNS}
+SELECT alert, (SELECT count(*) FROM own WHERE own.alert = alert_rules.alert) AS selected_series,
+    count(tick) AS hits, count(*) FILTER (tick = since) AS runs,
+    count(*) FILTER (fires) AS fired_runs
+FROM alert_rules LEFT JOIN run_hits USING (alert) GROUP BY alert
+"""
+
 DIGESTS = f"""
 WITH {RUNS}
 SELECT eval_ts, 'slack' AS receiver, count(*) FILTER (state = 'firing') AS firing,

@@ -35,7 +35,8 @@ def insert_csv_customers(
     """Insert the incoming customers into a copy of the dump, and give each line's verdict."""
     output_dir = output_dir or work_folder(spark, "csv-insert")
     customers = StoredTable(spark, f"{output_dir}/customers")
-    customers.append(read_table(spark, data_dir, "churn_base"), "dump")
+    if not customers.exists():
+        customers.append(read_table(spark, data_dir, "churn_base"))
     rows = sound_rows(parse_lines(inputs.incoming_lines(spark, data_dir), CUSTOMERS))
     judged = insert_rows(customers, StoredTable(spark, f"{output_dir}/rejected"), rows, CUSTOMERS)
     return judged.select("file_name", "line_no", "customerid", "verdict", "long_column")

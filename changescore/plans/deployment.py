@@ -4,13 +4,15 @@ Unlike the other jobs they need no folder of input tables. Addresses and credent
 the environment; see `changescore.settings`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changescore.changes.capture import capture_dump
 from changescore.changes.history import DATABASE_KEY
 from changescore.model import training
 from changescore.model.forest import DEFAULT_FOREST, ChurnModel, ForestSettings
-from changescore.schemas import CAPTURED_TABLES
+from changescore.schemas import CAPTURED_TABLES, SourceTable
 from changescore.settings import ScoringSettings, database_from_environment
 from changescore.sinks.database import DatabaseTable
 from changescore.sinks.topics import open_topic
@@ -22,7 +24,12 @@ from changescore.streaming.scoring import ScoringJob
 
 
 def capture(
-    spark: SparkSession, table: str, output_dir: str, kafka_servers: str | None = None
+    spark: SparkSession,
+    table: str,
+    output_dir: str,
+    kafka_servers: str | None = None,
+    server: str = SourceTable.server,
+    namespace: str = SourceTable.namespace,
 ) -> DataFrame:
     """Publish a database table: all its rows the first time, then what changed since."""
     known = {each.name: each for each in CAPTURED_TABLES}
@@ -31,7 +38,7 @@ def capture(
     database = database_from_environment()
     if database is None:
         raise ValueError("set CHANGESCORE_JDBC_URL")
-    source = known[table]
+    source = replace(known[table], server=server, namespace=namespace)
     topic = open_topic(spark, source.topic, f"{output_dir}/topics", kafka_servers)
     return capture_dump(database.dump(spark, source), source, f"{output_dir}/{table}", topic)
 

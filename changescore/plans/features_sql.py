@@ -43,7 +43,7 @@ SELECT concat_ws(',', if(grouping(contract) = 0, 'contract', NULL),
     count(*) FILTER (churn IN ('Yes', 'No')) AS labelled,
     count(*) FILTER (churn = 'Yes') AS churned,
     churned / nullif(labelled, 0) AS churn_rate, avg(monthlycharges) AS mean_monthly
-FROM churn_live GROUP BY CUBE (contract, internetservice, paymentmethod)
+FROM churn_live GROUP BY CUBE (contract, internetservice, paymentmethod) HAVING customers > 0
 """
 
 LEVEL_CODES = _codes("churn_train", [*CATEGORIES, LABEL])
@@ -125,3 +125,10 @@ SELECT column_name, split_value, left_rows, left_churned,
         * (left_churned / left_rows - (yes - left_churned) / (n - left_rows)) ** 2) AS gain
 FROM sides
 """
+
+# The exact values among which the approximate cut points are chosen.
+SORTED_CHARGES = """
+SELECT column_name, list_sort(list(amount)) AS amounts
+FROM churn_train UNPIVOT (amount FOR column_name IN (monthlycharges, totalcharges))
+GROUP BY column_name
+"""

@@ -5,11 +5,12 @@ on the training table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from changescore.changes.capture import change_messages
+from changescore.changes.documents import prediction_fields
 from changescore.changes.replay import latest_state
 from changescore.changes.updates import typed_updates
-from changescore.model import risk, training
+from changescore.model import refit, risk, training
 from changescore.model.forest import ChurnModel
 from changescore.plans import inputs
 from changescore.schemas import CUSTOMERS, PREDICTION_TOPIC
@@ -77,6 +78,14 @@ def evaluate_churn_model(
     return risk.threshold_table(_model(spark, data_dir, model_dir), live)
 
 
+def score_calibration(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, bands: int = 10
+) -> DataFrame:
+    """Compare expected with observed churn among live customers, per band of scores."""
+    live = read_table(spark, data_dir, "churn_live")
+    return risk.calibration(_model(spark, data_dir, model_dir), live, bands)
+
+
 def feature_importance(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -110,52 +119,46 @@ def stream_score_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score the stream of customer changes, keep its history and publish the predictions."""
-    return _score_stream(spark, data_dir, output_dir, model_dir).history.read()
+    records = inputs.record_stream(spark, data_dir)
+    return _score_stream(records, data_dir, output_dir, model_dir).history.read()
 
 
 def index_prediction_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Carry scored changes through the prediction topic into the index that dashboards read."""
-    scorer = _score_stream(spark, data_dir, output_dir, model_dir)
-    indexer = IndexJob(spark, f"{scorer.folder}/index").catch_up(scorer.predictions.stream())
-    members = (
-        "customerID string, operation string, ts_ms bigint, recorded_ts string, "
-        "previous_data string, Prediction string, ProbabilityYes float"
-    )
-    documents = indexer.indexes.read().withColumns(
-        {
-            "origin": F.from_json("doc_key", "partition_no int, record_offset bigint"),
-            "doc": F.from_json("document", members),
-        }
-    )
-    return documents.selectExpr(
-        "origin.*",
-        "index_name",
-        "doc_id",
-        "doc.customerID",
-        "doc.operation",
-        "doc.ts_ms",
-        "doc.recorded_ts",
-        "doc.previous_data IS NOT NULL AS has_previous_data",
-        "doc.Prediction",
-        "doc.ProbabilityYes",
-    )
+    records = inputs.record_stream(spark, data_dir)
+    return _index_predictions(_score_stream(records, data_dir, output_dir, model_dir))
+
+
+def capture_score_and_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Go the whole way from table to dashboard: capture, score and index what changed.
+
+    The differences between the two customer dumps are published, the scoring stream reads that
+    topic, and its predictions become documents.
+    """
+    output_dir = output_dir or work_folder(spark, "capture-scoring")
+    topic = FolderTopic(spark, f"{output_dir}/topics", CUSTOMERS.topic)
+    old, new = (read_table(spark, data_dir, name) for name in ("churn_base", "churn_live"))
+    topic.publish(change_messages(old, new, CUSTOMERS), "dumps")
+    return _index_predictions(_score_stream(topic.stream(), data_dir, output_dir, model_dir))
 
 
 def stream_score_with_batch_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score the change stream the legacy way, with codes learned anew on each padded batch."""
-    output_dir = output_dir or work_folder(spark, "refit-scoring")
-    job = scoring.RefitScoringJob(
-        spark,
-        output_dir,
-        _model(spark, data_dir, model_dir),
-        FolderTopic(spark, f"{output_dir}/topics", PREDICTION_TOPIC),
-        materialize(inputs.padding_rows(spark, data_dir), "padding"),
-    )
-    return job.catch_up(inputs.record_stream(spark, data_dir)).history.read()
+    return _refit_history(spark, data_dir, output_dir, _model(spark, data_dir, model_dir))
+
+
+def refit_prediction_flips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Count per day the predictions that the legacy way gets differently from the saved codes."""
+    model = _model(spark, data_dir, model_dir)
+    return refit.prediction_flips(model, _refit_history(spark, data_dir, output_dir, model))
 
 
 def stream_current_risk(
@@ -177,13 +180,28 @@ def stream_daily_accuracy(
 
 
 def _score_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None
+    records: DataFrame, data_dir: str, output_dir: str | None, model_dir: str | None
 ) -> scoring.ScoringJob:
+    spark = records.sparkSession
     output_dir = output_dir or work_folder(spark, "stream-scoring")
     predictions = FolderTopic(spark, f"{output_dir}/topics", PREDICTION_TOPIC)
     model = _saved_model(spark, data_dir, model_dir)
-    job = scoring.ScoringJob(spark, output_dir, model, predictions)
-    return job.catch_up(inputs.record_stream(spark, data_dir))
+    return scoring.ScoringJob(spark, output_dir, model, predictions).catch_up(records)
+
+
+def _index_predictions(scorer: scoring.ScoringJob) -> DataFrame:
+    indexer = IndexJob(scorer.spark, f"{scorer.folder}/index")
+    return prediction_fields(indexer.catch_up(scorer.predictions.stream()).indexes.read())
+
+
+def _refit_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None, model: ChurnModel
+) -> DataFrame:
+    output_dir = output_dir or work_folder(spark, "refit-scoring")
+    predictions = FolderTopic(spark, f"{output_dir}/topics", PREDICTION_TOPIC)
+    padding = materialize(inputs.padding_rows(spark, data_dir), "padding")
+    job = scoring.RefitScoringJob(spark, output_dir, model, predictions, padding)
+    return job.catch_up(inputs.record_stream(spark, data_dir)).history.read()
 
 
 def _model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ChurnModel:

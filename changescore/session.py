@@ -5,13 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These affect only speed, and can be applied to a session that is already running.
+TUNING = {
+    # Messages and label sets compress fifty to one, so Spark's smallest pieces of input and of
+    # shuffled data would each hold many seconds of parsing.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Split a hot join partition even if the next aggregation must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so such a stage is faster in separate pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join partition even if the next aggregation must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A micro-batch generates more classes than the default of 100, and would compile all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Each stream runs in a session of its own, which could not share compiled classes if isolated.
@@ -30,7 +37,13 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply those of the `TUNING` settings for which the session has no choice of its own."""
+    _set_if_unset(spark, TUNING)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -42,11 +55,16 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those SQL settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = _set_if_unset(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changescore.sinks.tables import StoredTable
+from changescore.workspace import matching_paths
 
 _SOURCE_MEMBER = ',"_source":'
 
@@ -36,9 +37,12 @@ class DocumentIndexes:
         """All documents of all indexes."""
         head = f"substring_index(value, '{_SOURCE_MEMBER}', 1)"
         rest = f"substring(value, length({head}) + {len(_SOURCE_MEMBER) + 1})"
-        parts = self._lines.read().selectExpr(
-            "index_name", f"{head} || '}}' AS head", f"{rest} AS rest"
-        )
+        lines = self._lines.read()
+        patterns = (f"{commit}/index_name=*" for commit in self._lines.folders())
+        if not any(matching_paths(lines.sparkSession, pattern) for pattern in patterns):
+            # Without any index folder, Spark would look for `index_name` inside the files.
+            lines = lines.limit(0)
+        parts = lines.selectExpr("index_name", f"{head} || '}}' AS head", f"{rest} AS rest")
         return parts.selectExpr(
             "index_name",
             "get_json_object(head, '$._id') AS doc_id",

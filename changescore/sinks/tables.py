@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,19 +153,28 @@ class StoredTable:
         return self.spark.read.load(folders, self._format, self._schema, **options).drop("commit")
 
 
-class PartitionedTable(StoredTable):
-    """A table with one folder per value of a column; a commit replaces the values it holds."""
+class DailyTable(StoredTable):
+    """A table with one folder per value of a date column; a commit replaces a range of days."""
 
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
-        super().__init__(spark, path, partition_by=[column], fan_in=None)
+        super().__init__(spark, path, partition_by=[column])
+
+    def replace_days(self, rows: DataFrame, first: date | None, last: date | None) -> None:
+        """Put `rows` in place of all days from `first` to `last`; None leaves that end open."""
+        self._schema = rows.schema
+        number = self.commit_count()
+        # Without this, every task would write a small file into every day's folder.
+        by_day = rows.hint("rebalance", *self._partition_by)
+        self._write(by_day, number, number, f"{first or date.min}_{last or date.max}")
 
     def folders(self) -> list[str]:
-        newest = {
-            partition.rsplit("/", 1)[1]: partition
-            for folder in super().folders()
-            for partition in matching_paths(self.spark, f"{folder}/*=*")
-        }
-        return list(newest.values())
+        days: dict[str, str] = {}
+        for commit in self._live():
+            first, _, last = commit.tag.partition("_")
+            days = {day: folder for day, folder in days.items() if not first <= day <= last}
+            for folder in matching_paths(self.spark, f"{commit.folder}/*=*"):
+                days[folder.rsplit("=", 1)[1]] = folder
+        return list(days.values())
 
 
 class MergedTable(StoredTable):

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changescore.schemas import RECORD_SCHEMA, TABLE_SCHEMAS
+from changescore.session import tuned
 
 BATCH_BYTES_PER_CORE = 128 << 20
 
-_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
-_OPEN_COST = "256k"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
-    _split_dense_files(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return tuned(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,16 +26,6 @@ def stream_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Stream Parquet files; a backlog is worked off in batches sized to the cluster."""
-    _split_dense_files(spark)
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
-
-
-def _split_dense_files(spark: SparkSession) -> None:
-    """Lower Spark's smallest input split, unless the session has its own choice.
-
-    Messages and label sets compress fifty to one, so the default of 4 MB would leave 200 MB of
-    parsing to a single task.
-    """
-    if spark.conf.get(_OPEN_COST_SETTING, None) is None:
-        spark.conf.set(_OPEN_COST_SETTING, _OPEN_COST)
+    reader = tuned(spark).readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)

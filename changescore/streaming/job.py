@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changescore.operators.bounded import lookup
 from changescore.session import default_settings
 from changescore.sinks.tables import MergedTable, StoredTable
-from changescore.workspace import cached
+from changescore.workspace import cached, own_work_folders
 
 _STATE_OFF_HEAP = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,7 +67,8 @@ class StreamJob(ABC):
         # The query's id lasts across restarts but changes with the progress folder, so batch
         # numbers that start over are not mistaken for ones already written.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write_batch(batch, f"{query_id[:8]}.{batch_id}")
+        with own_work_folders(self.spark):
+            self.write_batch(batch, f"{query_id[:8]}.{batch_id}")
 
 
 class DedupedJob(StreamJob):

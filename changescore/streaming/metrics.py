@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changescore.functions.labels import label_text
+from changescore.functions.labels import label_pairs, label_text
 from changescore.functions.times import period_start
 from changescore.metrics.alerts import STATE_KEY, alert_states, digests, state_table
 from changescore.metrics.ingest import ingest
 from changescore.metrics.naming import NamingRule
 from changescore.metrics.reports import WINDOW_S, rollup
 from changescore.metrics.rules import RuleSet
-from changescore.metrics.series import SERIES_ID, USABLE_READING, SeriesSet
+from changescore.metrics.series import SERIES_ID, USABLE_READING, SeriesSet, with_series_id
 from changescore.metrics.targets import SCRAPE_JOBS, ScrapeJob
 from changescore.metrics.timeline import DEFAULT_CLOCK, Clock, Timeline, time_span
 from changescore.operators.bounded import lookup
@@ -38,11 +38,18 @@ class LatestSamplesJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sample = f"if({USABLE_READING} IS NULL, NULL, struct(sample_ts, reading))"
-        newest = stream.groupBy(label_text().alias("label_text"), "metric").agg(
-            F.expr(f"max({sample}) AS newest"), F.max("sample_ts").alias("last_heard")
+        series = with_series_id(stream.withColumn("pairs", label_pairs()), "metric", "pairs")
+        states = series.groupBy(*SERIES_ID).agg(
+            F.expr("any_value(metric) AS metric"),
+            F.expr("map_from_entries(any_value(pairs)) AS label_map"),
+            F.expr(f"max({sample}) AS newest"),
+            F.expr("max(sample_ts) AS last_heard"),
         )
-        return newest.where("newest IS NOT NULL").selectExpr(
-            "metric", "label_text", "newest.*", "last_heard > newest.sample_ts AS has_ended"
+        return states.where("newest IS NOT NULL").select(
+            "metric",
+            label_text().alias("label_text"),
+            "newest.*",
+            F.expr("last_heard > newest.sample_ts AS has_ended"),
         )
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:

@@ -4,30 +4,36 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changescore.session import runs_in_one_process
 
-_work_folders: list[str] = []
+_owned_folders: ContextVar[list[str]] = ContextVar("owned_folders")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared one that `spark.checkpoint.dir` points to."""
     folder = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    _work_folders.append(folder)
+    _owned_folders.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def own_work_folders(spark: SparkSession) -> Iterator[None]:
-    """Remove the work folders made during a block when it ends; results may depend on them."""
-    earlier = len(_work_folders)
+    """Remove the work folders that this thread makes during a block when the block ends.
+
+    DataFrames made inside the block may read from them, so use or write those before it ends.
+    """
+    folders: list[str] = []
+    token = _owned_folders.set(folders)
     try:
         yield
     finally:
-        while len(_work_folders) > earlier:
-            file_system, path = _locate(spark, _work_folders.pop())
+        _owned_folders.reset(token)
+        for folder in folders:
+            file_system, path = _locate(spark, folder)
             file_system.delete(path, True)
 
 

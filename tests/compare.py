@@ -1,8 +1,11 @@
 """Running SQL in DuckDB and comparing its rows with a DataFrame's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -36,6 +39,13 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=_natural_order)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal columns and equal rows in any order, allowing for floating-point noise."""
     if actual and expected:
@@ -46,6 +56,17 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
 
 
+def only(rows: list[dict], *columns: str) -> list[dict]:
+    """The rows with just these columns."""
+    return [{name: row[name] for name in columns} for row in rows]
+
+
+def roc_area(rows: list[dict], score: str, label: str = "churn") -> float:
+    """The chance that a Yes row outscores a No row, by comparing all pairs; ties count half."""
+    yes, no = ([row[score] for row in rows if row[label] == side] for side in ("Yes", "No"))
+    return fmean((high > low) + (high == low) / 2 for high in yes for low in no)
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 

@@ -5,16 +5,17 @@ from random import Random
 
 import pytest
 
+from changescore.model.forest import ChurnModel
 from changescore.operators.ordered import MIN_CHUNK_ROWS_SETTING
 from changescore.session import build_session, default_settings
+from changescore.sources.tables import read_table
 from tests.builders import add_file
 from tests.odd_changes import odd_change_tables
 from tests.odd_monitoring import odd_monitoring_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
-# Tiny inputs run no code long enough to repay the optimising compiler.
-_QUICK_START = "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": _QUICK_START,
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Results are in UTC whatever the session's zone, so the tests run in an awkward one.
@@ -64,3 +65,23 @@ def odd_dir(spark, odd_tables, tmp_path_factory):
         add_file(folder, name, rows[::2])
         add_file(folder, name, rows[1::2])
     return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    """Runs a test on the sample tables and on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def model(spark, sample_dir):
+    """A model of the sample training table."""
+    return ChurnModel.train(read_table(spark, sample_dir, "churn_train"))
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark, model, tmp_path_factory):
+    """A folder in which `model` is saved."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    model.save(spark, folder)
+    return folder

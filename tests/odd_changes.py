@@ -43,9 +43,10 @@ def odd_change_tables(random: Random) -> dict[str, list]:
         _topic(random, archive, _log(random, archive, {}, IDENTITY_KEYS, _person, 10)),
     )
     training = [_customer(random, random.choice([*CUSTOMER_KEYS, None])) for _ in range(80)]
+    live = [_customer(random, key) for key in CUSTOMER_KEYS[4:]]
     return {
         "churn_base": [*base.values(), customer("untouched")],
-        "churn_live": [customer("untouched"), *(_customer(random, k) for k in CUSTOMER_KEYS[4:])],
+        "churn_live": [*live, customer("untouched"), customer("new", churn="Yes")],
         "churn_train": training + training[:10],
         "identity_base": [*persons.values(), _person(random, 99)],
         "churn_csv": list(_csv_lines(random)),
@@ -166,7 +167,8 @@ def _csv_lines(random: Random) -> Iterator[tuple]:
         lines = [header, "", "\r", "short,line", "," * 20, "," * 21, '"open' + "," * 20]
         for _ in range(25):
             row = _customer(random, random.choice([*CUSTOMER_KEYS, "é" * 20, "é" * 21]))
-            row |= {"tenure": random.choice(_ODD_INTEGERS), "churn": random.choice(["No", "N" * 11])}
+            row["tenure"] = random.choice(_ODD_INTEGERS)
+            row["churn"] = random.choice(["No", "N" * 11])
             text = io.StringIO()
             quoting = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
             csv.writer(text, quoting=quoting, lineterminator="").writerow(row.values())

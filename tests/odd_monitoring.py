@@ -32,7 +32,8 @@ _SERIES = [
         for group in ("g", "")
         for part in ("10", "9")
     ),
-    *((charts.PARTITION_OFFSET, {"topic": name}, [1, 2]) for name in ("__consumer_offsets", "", "t")),
+    *((charts.PARTITION_OFFSET, {"topic": name}, [1, 2]) for name in ("", "t")),
+    (charts.PARTITION_OFFSET, {"topic": "__consumer_offsets"}, [1, 2]),
     *((charts.CONTAINER_SEEN, {"container": "kafka", "id": name}, [0, 89, 90]) for name in "abc"),
     (charts.CONTAINER_SEEN, {"id": "d"}, [0, 200]),
 ]
@@ -140,8 +141,8 @@ def _reading(random: Random) -> tuple:
             {"container": "pod", "instance": "own", "exported_instance": "older", "job": "own"},
         ]
     )
-    reading = random.choice([1.0, 2.0, nan, None])
-    return random.randrange(64), at(random.choice([0, 30])), is_bean, random.choice(names), labels, reading
+    read_ts, reading = at(random.choice([0, 30])), random.choice([1.0, 2.0, nan, None])
+    return random.randrange(64), read_ts, is_bean, random.choice(names), labels, reading
 
 
 def _log_file(random: Random, file_id: int) -> Iterator[tuple]:
@@ -152,7 +153,8 @@ def _log_file(random: Random, file_id: int) -> Iterator[tuple]:
     for _ in range(200 if file_id == 0 else 60):
         seconds = random.randrange(0, _WATCHED_S, 30) + random.choice([0, 0.0009, 0.001, -0.001])
         text = random.choice(["TimeOut!", "read_timeout", "timeouts", "ütimeout", "", "😀\t\n"])
-        line = log_line(text + random.choice(["\n", ""]), seconds, random.choice(["stdout", "stderr"]))
+        text += random.choice(["\n", ""])
+        line = log_line(text, seconds, random.choice(["stdout", "stderr"]))
         if random.random() < 0.2:
             times = ["", "2024-02-30T00:00:00Z", "2024-03-01T00:00:00.999999999Z", "2024-03-01"]
             timed = to_json({"log": "timeout\n", "stream": "", "time": random.choice(times)})

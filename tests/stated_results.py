@@ -82,6 +82,7 @@ STATED_RESULTS = {
     monitoring.stream_metric_rollup: monitoring_sql.FIVE_MINUTE_FIGURES,
     alerting.evaluate_alert_rules: alerting_sql.ALERT_STATES,
     alerting.alert_episodes: alerting_sql.INCIDENTS,
+    alerting.alert_rule_coverage: alerting_sql.RULE_ACTIVITY,
     alerting.notify_alert_digest: alerting_sql.DIGESTS,
     alerting.stream_threshold_alerts: alerting_sql.THRESHOLD_TRANSITIONS,
     alerting.stream_absence_alerts: alerting_sql.ABSENCE_TRANSITIONS,
