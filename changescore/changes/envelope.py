@@ -6,6 +6,8 @@ The payload names an operation, the row before and after it, and its position (`
 database's log. A producer that retries sends the same change again under a new offset.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,10 +95,21 @@ def parse_topic(records: DataFrame, table: SourceTable) -> DataFrame:
     return parse_records(records.where(F.col("topic") == table.topic), (table,))
 
 
-def deliveries(records: DataFrame, table: SourceTable | None = None) -> DataFrame:
-    """The parsed records that carry a change, of one table or all, with copies and repeats."""
+def deliveries(
+    records: DataFrame, table: SourceTable | None = None, only: Collection[str] | None = None
+) -> DataFrame:
+    """The parsed records that carry a change, of one table or all, with copies and repeats.
+
+    If `only` some operations are wanted, values that cannot name them are not even parsed.
+    """
+    wanted = F.isnull("problem")
+    if only is not None:
+        spellings = [spelling for op in only for spelling in (f'"{op}"', rf"\u{ord(op):04x}")]
+        mentions = (f"contains(string(record_value), {text_sql(each)})" for each in spellings)
+        records = records.where(" OR ".join(mentions))
+        wanted &= F.col("op").isin(*only)
     parsed = parse_records(records) if table is None else parse_topic(records, table)
-    return parsed.where("problem IS NULL").drop("problem")
+    return parsed.where(wanted).drop("problem")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from changescore.functions.labels import label_key, label_text, labels_of
 from changescore.metrics.rules import RuleSet, render
-from changescore.metrics.series import SERIES_ID, SeriesSet, sliding_counts, tick_states
+from changescore.metrics.series import SERIES_ID
+from changescore.metrics.ticks import sliding_counts, tick_states
 from changescore.metrics.timeline import Clock, Timeline
 
 STATE_KEY = ("tick", "alert", "labels")
@@ -191,7 +192,7 @@ def _described(rows: DataFrame, rules: RuleSet) -> DataFrame:
 
 def _series_of(timeline: Timeline, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
     """The points of the rules' metrics, and the part that each series plays in each rule."""
-    series = SeriesSet.of(timeline.samples.where(rules.reads_metric()))
+    series = timeline.series.where(rules.reads_metric())
     parts = rules.selected(series.names).withColumn("label_map", F.expr(_HIT_LABELS))
     settings = ("alert", "shape", "is_own", "window_s", "comparison", "threshold")
     parts = parts.withColumn("labels", label_key()).selectExpr(*SERIES_ID, "labels", *settings)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from changescore.functions.labels import label
 from changescore.metrics.rules import Matcher, matching
-from changescore.metrics.series import SeriesSet, sliding_counts, tick_states, tick_values
+from changescore.metrics.series import SeriesSet
+from changescore.metrics.ticks import sliding_counts, tick_states, tick_values
 from changescore.metrics.timeline import Timeline
 from changescore.workspace import materialize
 
@@ -138,7 +139,7 @@ def container_incarnations(timeline: Timeline) -> DataFrame:
 
 
 def _series(timeline: Timeline, metrics: Sequence[str], *matchers: Matcher) -> SeriesSet:
-    series = SeriesSet.of(timeline.samples.where(F.col("metric").isin(*metrics)))
+    series = timeline.series.where(F.col("metric").isin(*metrics))
     return SeriesSet(series.points, matching(series.names, matchers)) if matchers else series
 
 

@@ -1,29 +1,20 @@
-"""From stored rows to samples, and from samples to a series' state at each tick.
+"""Series and their samples.
 
 A series' rows with one `sample_ts` make one sample, worth their greatest reading. If all of
 them are null or NaN they make a stale marker, which says that the series has ended.
-
-Rows are never joined with ticks: each row works out which ticks it speaks for. Series are cut
-into blocks of time, and rows near the end of a block are repeated in the next, so no window
-holds more than one block of one series.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changescore.functions.labels import label_pairs, label_text
-from changescore.functions.times import MICROS
-from changescore.metrics.timeline import Timeline, each_tick
 
 SERIES_ID = ("series_high", "series_low")
 USABLE_READING = "nanvl(reading, NULL)"
 
-# A block is at least this many times a row's reach, which bounds the share of repeated rows.
-_BLOCK_REACHES = 12
-
 
 def with_series_id(rows: DataFrame, *columns: str) -> DataFrame:
     """Set `SERIES_ID` to a 128-bit hash of the given columns, which must not hold nulls.
@@ -50,7 +41,8 @@ class SeriesSet:
     def of(cls, rows: DataFrame, identity: Sequence[str] = ("metric",)) -> "SeriesSet":
         """A series is one value of the `identity` columns with one label set.
 
-        `names` has those columns, label_map without absent labels, label_text and row_count.
+        Both parts have those columns. `names` adds label_map without absent labels, label_text
+        and row_count.
         """
 
         def identified(labelled: DataFrame) -> DataFrame:
@@ -64,7 +56,11 @@ class SeriesSet:
             .selectExpr("* EXCEPT (pairs)", "map_from_entries(pairs) AS label_map")
             .withColumn("label_text", label_text())
         )
-        return cls(identified(rows).selectExpr(*SERIES_ID, "sample_ts", "reading"), names)
+        return cls(identified(rows).select(*SERIES_ID, *identity, "sample_ts", "reading"), names)
+
+    def where(self, condition: Column) -> "SeriesSet":
+        """The series whose identity columns satisfy a condition, which reaches the file scan."""
+        return SeriesSet(self.points.where(condition), self.names.where(condition))
 
     def named(self, figures: DataFrame, *columns: Column | str) -> DataFrame:
         """Put columns computed from `names` in place of the series ids of `figures`."""
@@ -76,108 +72,3 @@ def distinct_samples(points: DataFrame, series: Sequence[str] = SERIES_ID) -> Da
     """One `reading` per series and `sample_ts`, without stale markers."""
     usable = points.where(f"{USABLE_READING} IS NOT NULL")
     return usable.groupBy(*series, "sample_ts").agg(F.expr("max(reading) AS reading"))
-
-
-def tick_states(points: DataFrame, timeline: Timeline, reach_s: int = 0) -> DataFrame:
-    """Each series at each tick within the lookback, or `reach_s` if longer, of one of its rows.
-
-    `value` is its newest sample within the lookback, and null if there is none or a stale marker
-    follows. `age_s` is the age of its newest sample, whether or not a marker follows; beyond the
-    reach it may be null.
-    """
-    clock = timeline.clock
-    reach_s = max(reach_s, clock.lookback_s)
-    timed = points.selectExpr(
-        *SERIES_ID,
-        "unix_micros(sample_ts) AS micros",
-        f"{USABLE_READING} AS reading",
-        f"{clock.tick_sql('unix_micros(sample_ts)')} AS slot",
-    )
-    slots = timed.groupBy(*SERIES_ID, "slot").agg(
-        F.expr("max(struct(micros, reading)) AS newest"),
-        F.expr("max(micros) FILTER (WHERE reading IS NOT NULL) AS sampled"),
-    )
-    slots = slots.selectExpr(
-        "* EXCEPT (newest)", "newest.*", f"{clock.tick_sql('newest.micros', reach_s)} AS expiry"
-    )
-    blocks = _Blocks(timeline, reach_s)
-    in_time = Window.partitionBy(*SERIES_ID, "block").orderBy("slot")
-    spans = blocks.spread(slots).withColumns(
-        {"next_slot": F.lead("slot").over(in_time), "sampled": F.max("sampled").over(in_time)}
-    )
-    ticks = blocks.each_tick(
-        spans, "slot", "least(next_slot, expiry) - 1", *SERIES_ID, "micros", "reading", "sampled"
-    )
-    now = f"tick * {clock.step_s * MICROS}"
-    return ticks.selectExpr(
-        *SERIES_ID,
-        "tick",
-        f"if({now} - micros < {clock.lookback_s * MICROS}, reading, NULL) AS value",
-        f"({now} - sampled) / {MICROS} AS age_s",
-    )
-
-
-def tick_values(points: DataFrame, timeline: Timeline) -> DataFrame:
-    """Each series' `value` at each tick at which it has one."""
-    return tick_states(points, timeline).where("value IS NOT NULL").drop("age_s")
-
-
-def sliding_counts(points: DataFrame, timeline: Timeline, window_s: int) -> DataFrame:
-    """Per series and tick with samples in the `window_s` before it: `samples` and `changes`.
-
-    A change is a sample that differs from the previous one, both inside the window. Each sample
-    makes one event when it enters the window and one when it leaves, and running sums of these
-    give the counts, at a cost that does not depend on the window's length.
-    """
-    clock = timeline.clock
-    samples = distinct_samples(points).selectExpr(
-        "*",
-        f"{clock.tick_sql('unix_micros(sample_ts)')} AS slot",
-        f"{clock.tick_sql('unix_micros(sample_ts)', window_s)} AS expiry",
-    )
-    blocks = _Blocks(timeline, window_s)
-    block = Window.partitionBy(*SERIES_ID, "block")
-    neighbours = blocks.spread(samples).withColumns(
-        {
-            "earlier": F.lag("reading").over(block.orderBy("sample_ts")),
-            "later": F.lead("reading").over(block.orderBy("sample_ts")),
-        }
-    )
-    events = neighbours.selectExpr(
-        *SERIES_ID,
-        "block",
-        """stack(2, slot, 1, if(reading != earlier, 1, 0), expiry, -1, if(reading != later, -1, 0))
-           AS (since, samples, changes)""",
-    )
-    in_time = block.orderBy("since")
-    spans = events.withColumns(
-        {
-            "samples": F.sum("samples").over(in_time),
-            "changes": F.sum("changes").over(in_time),
-            "until": F.lead("since").over(in_time),
-        }
-    ).where("samples > 0")
-    counts = blocks.each_tick(spans, "since", "until - 1", *SERIES_ID, "samples", "changes")
-    return timeline.keep_ticks(counts) if window_s > clock.lookback_s else counts
-
-
-class _Blocks:
-    """Equal stretches of ticks that can be worked on independently."""
-
-    def __init__(self, timeline: Timeline, reach_s: int) -> None:
-        self._timeline = timeline
-        self._bits = (_BLOCK_REACHES * reach_s // timeline.clock.step_s).bit_length()
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row in every `block` that its ticks from `slot` to `expiry` touch."""
-        blocks = f"sequence(shiftright(slot, {self._bits}), shiftright(expiry, {self._bits}))"
-        return rows.selectExpr("*", f"explode({blocks}) AS block")
-
-    def each_tick(self, rows: DataFrame, first: str, last: str, *kept: str) -> DataFrame:
-        """`each_tick`, confined to the row's block and to the timeline."""
-        return each_tick(
-            rows,
-            f"greatest({first}, shiftleft(block, {self._bits}), {self._timeline.first})",
-            f"least({last}, shiftleft(block + 1, {self._bits}) - 1, {self._timeline.last})",
-            *kept,
-        )

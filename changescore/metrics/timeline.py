@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changescore.functions.times import MICROS
+from changescore.metrics.series import SeriesSet
 from changescore.operators.bounded import broadcast_if_small
 
 
@@ -31,7 +32,7 @@ class Clock:
         return f"(({instant} + pmod(-{instant}, {step})) div {step})"
 
     def time_of(self, tick: str) -> Column:
-        """The timestamp of the tick in a column."""
+        """The timestamp of the tick that a SQL expression gives."""
         return F.expr(f"timestamp_seconds({tick} * {self.step_s})")
 
     def tick_from(self, micros: int) -> int:
@@ -50,28 +51,29 @@ DEFAULT_CLOCK = Clock()
 class Timeline:
     """The ticks from `first` to `last` at which monitoring was alive.
 
-    It was alive if `samples` has any row within the lookback. During a longer outage there are
-    no ticks, so that silence is not mistaken for the absence of every series.
+    It was alive if any of the `series` has a row within the lookback. During a longer outage there
+    are no ticks, so that silence is not mistaken for the absence of every series.
     """
 
     clock: Clock
-    samples: DataFrame
+    series: SeriesSet
     first: int
     last: int
 
     @classmethod
     def of(cls, samples: DataFrame, clock: Clock = DEFAULT_CLOCK) -> "Timeline":
         """The ticks of a whole table of samples, up to its latest row."""
-        span = time_span(samples)
+        series, span = SeriesSet.of(samples), time_span(samples)
         if span is None:
-            return cls(clock, samples, 0, -1)
-        return cls(clock, samples, clock.tick_from(span[0]), clock.tick_until(span[1]))
+            return cls(clock, series, 0, -1)
+        return cls(clock, series, clock.tick_from(span[0]), clock.tick_until(span[1]))
 
     @cached_property
     def ticks(self) -> DataFrame:
         """One row per `tick`. Only the latest row between any two ticks matters for that."""
         slot = F.expr(self.clock.tick_sql("unix_micros(sample_ts)")).alias("slot")
-        beats = self.samples.groupBy(slot).agg(F.expr("unix_micros(max(sample_ts)) AS micros"))
+        latest = F.expr("unix_micros(max(sample_ts)) AS micros")
+        beats = self.series.points.groupBy(slot).agg(latest)
         expiry = self.clock.tick_sql("micros", self.clock.lookback_s)
         first, last = f"greatest(slot, {self.first})", f"least({expiry} - 1, {self.last})"
         return each_tick(beats, first, last).distinct()

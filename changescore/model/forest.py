@@ -129,6 +129,7 @@ def fit_forest(vectors: DataFrame, settings: ForestSettings) -> RandomForestClas
         maxDepth=settings.max_depth,
         maxBins=settings.bins,
         seed=settings.seed,
+        cacheNodeIds=True,
         probabilityCol="_votes",
     )
     forest = classifier.fit(vectors.select("features", label))

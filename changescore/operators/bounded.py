@@ -17,6 +17,15 @@ def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(keys) if row_count <= BROADCAST_ROWS else keys
 
 
+def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, where they are read, the rows that a later join with `keys` would drop.
+
+    If there are too many keys to broadcast, this leaves all the work to that join.
+    """
+    is_small = keys.count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(keys), keys.columns, "semi") if is_small else rows
+
+
 def lookup(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """The rows of a large table that share their keys with a row of a batch.
 

@@ -1,5 +1,7 @@
 """Views of the input tables that several jobs start from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,11 @@ def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "change_records")
 
 
-def customer_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived records that carry a change of a customer."""
-    return deliveries(records(spark, data_dir), CUSTOMERS)
+def customer_deliveries(
+    spark: SparkSession, data_dir: str, only: Collection[str] | None = None
+) -> DataFrame:
+    """The archived records that carry a change of a customer, by any or `only` some operations."""
+    return deliveries(records(spark, data_dir), CUSTOMERS, only)
 
 
 def incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def risk_shift_on_update(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Score both images of each update, to see which changes raise or lower the risk."""
-    updates = typed_updates(inputs.customer_deliveries(spark, data_dir), CUSTOMERS)
+    updates = typed_updates(inputs.customer_deliveries(spark, data_dir, only=["u"]), CUSTOMERS)
     return risk.risk_shifts(_model(spark, data_dir, model_dir), updates)
 
 

@@ -11,6 +11,8 @@ TUNING = {
     # shuffled data would each hold many seconds of parsing.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Let a small cached batch shrink to few partitions, or it would be written as many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Split a hot join partition even if the next aggregation must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so such a stage is faster in separate pieces.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changescore.functions.labels import label_pairs, label_text
-from changescore.functions.times import period_start
+from changescore.functions.times import HOUR_S, MICROS, period_start
 from changescore.metrics.alerts import STATE_KEY, alert_states, digests, state_table
 from changescore.metrics.ingest import ingest
 from changescore.metrics.naming import NamingRule
@@ -90,6 +90,33 @@ class RollupJob(StreamJob):
         self.figures.upsert(figures, tag)
 
 
+class _SampleArchive:
+    """The samples so far as narrow points; a series' labels are stored once per hour of input."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._points = StoredTable(spark, f"{folder}/points")
+        self._names = StoredTable(spark, f"{folder}/names")
+
+    def append(self, samples: DataFrame, tag: str) -> tuple[int, int] | None:
+        """Store a batch and give its `time_span`."""
+        series = SeriesSet.of(samples)
+        span = time_span(self._points.append(series.points, tag))
+        hour = F.lit(span[1] // MICROS // HOUR_S if span else 0)
+        names = series.names.select(*SERIES_ID, "metric", "label_map", hour.alias("hour"))
+        if self._names.exists():
+            known = self._names.read().where(F.col("hour") == hour)
+            names = names.join(known, list(SERIES_ID), "anti")
+        self._names.append(names, tag)
+        return span
+
+    def after(self, seconds: int) -> SeriesSet:
+        """The points after an instant, and at least the names of their series."""
+        points = self._points.read().where(f"sample_ts > timestamp_seconds({seconds})")
+        names = self._names.read().where(f"hour >= {seconds // HOUR_S}")
+        may_repeat = self._names.commit_count() > 1
+        return SeriesSet(points, names.dropDuplicates(list(SERIES_ID)) if may_repeat else names)
+
+
 class AlertJob(StreamJob):
     """Keeps the states of alert rules current over a stream of samples.
 
@@ -105,12 +132,12 @@ class AlertJob(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         self.clock = clock
-        self.samples = StoredTable(spark, f"{folder}/samples")
         self.transitions = KeyedTable(
             spark, f"{folder}/transitions", ["eval_ts", "alert", "label_text"]
         )
+        self._samples = _SampleArchive(spark, f"{folder}/samples")
         self._states = KeyedTable(spark, f"{folder}/states", STATE_KEY)
-        self._horizon = StoredTable(spark, f"{folder}/horizon", condense=_latest_time)
+        self._horizon = StoredTable(spark, f"{folder}/horizon", condense=_last_tick)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Rows that no rule reads still show that monitoring is alive, so they keep their time."""
@@ -121,8 +148,8 @@ class AlertJob(StreamJob):
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         if self._horizon.has(tag):
             return
-        arrived = self.samples.append(batch, tag)
-        timeline = self._affected_ticks(arrived)
+        span = self._samples.append(batch, tag)
+        timeline = self._affected_ticks(span)
         carried = None
         if self._states.exists():
             carried = self._states.read().where(F.col("tick") == timeline.first - 1)
@@ -133,27 +160,27 @@ class AlertJob(StreamJob):
         )
         revised = F.col("eval_ts").between(self._time(timeline.first), self._time(timeline.last))
         self.report(states, revised, tag)
-        self._horizon.append(_latest_time(arrived), tag)
+        if span:
+            self._horizon.append(self.spark.sql(f"SELECT {timeline.last}L AS tick"), tag)
 
     def report(self, states: DataFrame, revised: Column, tag: str) -> None:
         """Write what readers see of the new states, in place of the rows that are `revised`."""
         news = state_table(states.where("is_news"), self.rules, self.clock)
         self.transitions.upsert(news, tag, replacing=revised)
 
-    def _affected_ticks(self, arrived: DataFrame) -> Timeline:
-        span = time_span(arrived)
+    def _affected_ticks(self, span: tuple[int, int] | None) -> Timeline:
         if span is None:
-            return Timeline(self.clock, arrived, 0, -1)
+            return Timeline(self.clock, self._samples.after(0).where(F.lit(False)), 0, -1)
         first, last = self.clock.tick_from(span[0]), self.clock.tick_until(span[1])
-        if known := self._horizon.exists() and time_span(self._horizon.read()):
-            evaluated = self.clock.tick_until(known[1])
+        if self._horizon.exists():
+            evaluated = _last_tick(self._horizon.read()).first().tick
             first, last = min(first, evaluated + 1), max(last, evaluated)
         reach_s = max(self.clock.lookback_s, self.rules.longest_window_s)
-        within_reach = self.samples.read().where(F.col("sample_ts") > self._time(first, -reach_s))
+        within_reach = self._samples.after(first * self.clock.step_s - reach_s)
         return Timeline(self.clock, within_reach, first, last)
 
-    def _time(self, tick: int, later_s: int = 0) -> Column:
-        return F.timestamp_seconds(F.lit(tick * self.clock.step_s + later_s))
+    def _time(self, tick: int) -> Column:
+        return self.clock.time_of(f"{tick}L")
 
 
 class MonitorJob(AlertJob):
@@ -198,5 +225,5 @@ class MonitorJob(AlertJob):
         self.outbox.upsert(digests(states, self.rules, self.clock), tag, replacing=revised)
 
 
-def _latest_time(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.max("sample_ts").alias("sample_ts"))
+def _last_tick(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("tick").alias("tick"))

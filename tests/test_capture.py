@@ -52,6 +52,29 @@ def test_an_embedded_schema_gives_back_the_row_type(spark):
         describe(StructType.fromDDL("time timestamp"))
 
 
+def test_values_are_checked_against_their_own_declaration(spark):
+    cases = {
+        "first": ({"type": "string", "optional": "true"}, None, "missing"),
+        "second": ({"type": "string", "optional": {"odd": [True]}}, None, "missing"),
+        "unset": ({"type": "string", "optional": True}, None, None),
+        "quoted": ({"type": "int32"}, "7", "wrong_type"),
+        "fraction": ({"type": "int64"}, 7.0, "wrong_type"),
+        "wide": ({"type": "int32"}, 2**31, "out_of_range"),
+        "wider": ({"type": "int64"}, 2**63, "out_of_range"),
+        "whole": ({"type": "double"}, 7, None),
+        "flag": ({"type": "boolean"}, 1, "wrong_type"),
+        "other": ({"type": "bytes"}, [], None),
+    }
+    declared = [declaration | {"field": name} for name, (declaration, _, _) in cases.items()]
+    message = {
+        "schema": {"type": "struct", "fields": [{"field": "after", "fields": declared}]},
+        "payload": {"after": {name: value for name, (_, value, _) in cases.items()}},
+    }
+    found = schema_violations(frame(spark, [record(0, message)], "change_records"))
+    expected = {name: problem for name, (_, _, problem) in cases.items() if problem}
+    assert dict(tuples_of(found, "field_name", "problem")) == expected
+
+
 def test_a_redelivered_delete_does_not_overtake_the_insert_at_its_position(spark):
     delete, insert = payload("d", 5, before=customer("k")), payload("c", 5, after=customer("k"))
     older = payload("u", 4, after=customer("k", tenure=1), commit_s=99)

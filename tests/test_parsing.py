@@ -4,7 +4,7 @@ import csv
 import io
 from random import Random
 
-from changescore.changes.envelope import parse_records, with_payload, with_rows
+from changescore.changes.envelope import deliveries, parse_records, with_payload, with_rows
 from changescore.functions.csv_text import csv_fields_sql
 from changescore.functions.labels import constant_label_key, label_key, label_text
 from changescore.functions.rows import text_sql
@@ -69,6 +69,13 @@ def test_the_key_is_found_wherever_it_stands(spark):
     assert in_order(parsed, "row_key") == [('a","b',), ("outer",), ("12",)]
 
 
+def test_skipping_other_operations_misses_no_spelling(spark):
+    delete = to_json(payload("d", 1, before={"customerid": "k"}))
+    escaped = delete.replace('"d"', f'"\\u{ord("d"):04x}"')
+    records = records_of(spark, [delete, escaped, payload("c", 2, after={"customerid": "d"})])
+    assert in_order(deliveries(records, only=["d"]), "op") == [("d",), ("d",)]
+
+
 def test_images_become_compact_but_keep_their_numbers(spark):
     escapes = "".join(f"\\u{unit:04x}" for unit in (0xE9, 0xD83D, 0xDE00))
     sent = f'{{ "n": [1.50, 1e3, -0, {10**30}], "s": "{escapes} 1.50 \\/ \\\\ \\" \\n" }}'
