@@ -11,6 +11,7 @@ from changescore.functions.json_text import nested_literal
 from changescore.functions.labels import constant_label_key
 from changescore.functions.patterns import whole
 from changescore.operators.bounded import collect_settings, settings_table
+from changescore.operators.projection import computed_once
 
 SHAPES = ("threshold", "ratio", "sum", "changes", "absent", "turnover")
 COMPARISONS = (">", "<", ">=", "<=", "==", "!=")
@@ -145,9 +146,9 @@ class RuleSet:
 
 
 def matching(names: DataFrame, matchers: Iterable[Matcher]) -> DataFrame:
-    """The series whose `label_map` passes all matchers."""
-    tests = nested_literal(_tests(matchers), _TESTS)
-    return names.withColumn("tests", tests).where(_PASSES_TESTS).drop("tests")
+    """The series whose `label_map` passes all matchers; each is tested once, not once per row."""
+    tested = names.withColumn("tests", nested_literal(_tests(matchers), _TESTS))
+    return computed_once(tested, passes=_PASSES_TESTS).where("passes").select(names.columns)
 
 
 def render(template: str, labels: str = "label_map", value: str = "value") -> Column:

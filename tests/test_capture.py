@@ -11,9 +11,10 @@ from changescore.changes.embedded_schema import describe, schema_violations, spa
 from changescore.changes.envelope import deliveries
 from changescore.changes.replay import latest_state
 from changescore.plans import capture, change_log
-from changescore.schemas import CUSTOMERS, IDENTITIES
+from changescore.schemas import CUSTOMERS, IDENTITIES, Field, SourceTable
 from changescore.sinks.tables import StoredTable
 from changescore.sinks.topics import FolderTopic
+from changescore.sources.database import Database
 from changescore.sources.tables import read_table
 from tests.builders import add_file, customer, frame, payload, record
 from tests.compare import rows_of, tuples_of
@@ -35,6 +36,15 @@ def test_replaying_successive_captures_gives_the_newest_dump(spark, odd_dir, tmp
     assert tombstones == [(partition, offset + 1, key) for partition, offset, key in deletes]
 
 
+def test_a_dump_by_ranges_of_a_text_key_has_each_row_once(spark, tmp_path):
+    table = SourceTable("notes", (Field("code"), Field("amount", "int")), namespace="app")
+    rows = [(code, 1) for code in ("", "-", "0000", "1250", "1250-A", "5", "9999", "a", "é")]
+    database = Database.embedded(spark, f"{tmp_path}/database")
+    writer = frame(spark, rows, table.schema).write
+    writer.option("createTableColumnTypes", "code VARCHAR(9)").jdbc(database.url, table.name)
+    assert tuples_of(database.dump(spark, table)) == rows
+
+
 def test_a_snapshot_covers_only_included_tables_and_says_what_it_is(spark, odd_dir, tmp_path):
     capture.capture_table_snapshot(spark, odd_dir, str(tmp_path), [IDENTITIES.qualified_name])
     assert [folder.name for folder in tmp_path.iterdir()] == [IDENTITIES.topic]
