@@ -18,7 +18,11 @@ def evaluate_alert_rules(
     step_s: int = DEFAULT_CLOCK.step_s,
     lookback_s: int = DEFAULT_CLOCK.lookback_s,
 ) -> DataFrame:
-    """Write every alert's pending, firing and resolved states over the stored samples."""
+    """Write the state of every alert at every tick of the stored samples.
+
+    An alert is pending while its condition has held for less than its rule's waiting time, then
+    firing, and resolved on the tick after it ends. One row per alert, label set and tick.
+    """
     rules, clock = alert_rules(spark, data_dir), Clock(step_s, lookback_s)
     states = alerts.alert_states(timeline(spark, data_dir, clock), rules)
     table = StoredTable(spark, output_dir or work_folder(spark, "alert-states"))
@@ -26,14 +30,21 @@ def evaluate_alert_rules(
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every incident once, with its times, extremes and rendered message."""
+    """List the incidents, for reviews after the fact.
+
+    One row per run of an alert that fired, with its times, its extreme values and its message as it
+    read when it fired.
+    """
     rules = alert_rules(spark, data_dir)
     states = alerts.alert_states(timeline(spark, data_dir), rules)
     return alerts.episodes(states, rules, DEFAULT_CLOCK)
 
 
 def alert_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each alert rule selects and raises, exposing blind and flapping rules."""
+    """Count per alert rule the series that it selects, its hits, its runs and those that fired.
+
+    A rule that selects nothing guards nothing, and one with many runs that never fire is flapping.
+    """
     return alerts.rule_coverage(timeline(spark, data_dir), alert_rules(spark, data_dir))
 
 
@@ -43,7 +54,11 @@ def notify_alert_digest(
     output_dir: str | None = None,
     receiver: str = alerts.RECEIVER,
 ) -> DataFrame:
-    """Write to an outbox the digest due whenever alerts start firing or are resolved."""
+    """Write to an outbox one message for each tick at which an alert fires or is resolved.
+
+    A message lists all that is firing and all that was just resolved, so a wide outage does not
+    flood the receiver. Nothing is sent.
+    """
     rules = alert_rules(spark, data_dir)
     states = materialize(alerts.alert_states(timeline(spark, data_dir), rules), "alert-states")
     outbox = StoredTable(spark, output_dir or work_folder(spark, "outbox"))
@@ -53,7 +68,10 @@ def notify_alert_digest(
 def stream_threshold_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise and resolve the per-series threshold alerts from the sample stream."""
+    """Keep a table of when each series' threshold alerts fired and were resolved.
+
+    Waiting times carry over batches and restarts, and late samples correct the table.
+    """
     return _transitions(spark, data_dir, output_dir, "threshold").select(
         "alert", "label_text", "eval_ts", "state", "active_since", "alert_value"
     )
@@ -62,7 +80,11 @@ def stream_threshold_alerts(
 def stream_absence_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise and resolve alerts from the sample stream when a kind of container falls silent."""
+    """Keep a table of when alerts on missing series fired and were resolved.
+
+    A series counts as missing only while other samples still arrive, so an outage of monitoring
+    itself raises none of them.
+    """
     return _transitions(spark, data_dir, output_dir, "absent").select(
         "alert", "eval_ts", "state", "severity", "active_since"
     )
@@ -71,9 +93,10 @@ def stream_absence_alerts(
 def monitor_scrapes_to_digests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Run monitoring as one stream, from raw readings and stored samples to the digest outbox.
+    """Run all of monitoring as one stream, from raw readings to the outbox of digests.
 
-    With an `interval` such as "30 seconds" it keeps running.
+    Readings are named and relabelled, united with the stored samples, and checked against all
+    rules. Gives the outbox. With an `interval` such as "30 seconds" it keeps running.
     """
     job = MonitorJob(
         spark,

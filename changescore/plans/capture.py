@@ -20,7 +20,11 @@ from changescore.workspace import materialize, work_folder
 
 
 def load_churn_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the customer CSV files into a typed table, setting broken lines aside."""
+    """Turn the lines of customer CSV files into a typed table.
+
+    Gives one row per data line. A line with an open quote or the wrong number of fields is not
+    `well_formed`; it goes to a quarantine, so that one bad line does not stop a load.
+    """
     output_dir = output_dir or work_folder(spark, "csv-load")
     lines = read_table(spark, data_dir, "churn_csv")
     parsed = materialize(parse_lines(lines, CUSTOMERS), "csv-lines")
@@ -32,7 +36,11 @@ def load_churn_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def insert_csv_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Insert the incoming customers into a copy of the dump, and give each line's verdict."""
+    """Add the incoming customers to a copy of the dump, under the table's constraints.
+
+    Gives each well-formed line's verdict: inserted, no_key, too_long, exists or repeat. Refused
+    lines are stored too, and a second run inserts nothing.
+    """
     output_dir = output_dir or work_folder(spark, "csv-insert")
     customers = StoredTable(spark, f"{output_dir}/customers")
     if not customers.exists():
@@ -48,7 +56,11 @@ def capture_table_snapshot(
     output_dir: str | None = None,
     include: Collection[str] = capture.INCLUDED_TABLES,
 ) -> DataFrame:
-    """Publish the included tables as snapshot messages, and read the topics back."""
+    """Send every row of the included tables as a snapshot message.
+
+    This is how a new consumer gets its starting state. Each table has its own topic; the result is
+    the messages as read back, with their keys and rows as JSON.
+    """
     dumps = {
         CUSTOMERS: read_table(spark, data_dir, "churn_live"),
         IDENTITIES: read_table(spark, data_dir, "identity_base"),
@@ -69,7 +81,11 @@ def capture_table_snapshot(
 def capture_table_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the changes between the two customer dumps, and read the topic back."""
+    """Send what changed between the two customer dumps as change messages.
+
+    This stands in for log-based capture where only dumps are at hand. The result has one row per
+    inserted, updated or deleted customer, read back from the topic.
+    """
     topic = FolderTopic(spark, output_dir or work_folder(spark, "capture"), CUSTOMERS.topic)
     old, new = (read_table(spark, data_dir, name) for name in ("churn_base", "churn_live"))
     topic.publish(capture.change_messages(old, new, CUSTOMERS))
@@ -85,7 +101,11 @@ def route_included_tables(
     server: str = "replica",
     include: Collection[str] = capture.INCLUDED_TABLES,
 ) -> DataFrame:
-    """Write the included tables' changes without their schema, one folder per target topic."""
+    """Forward the included tables' changes to another server's topics, without schemas.
+
+    The embedded schema is most of a message, and consumers that know the table do not need it.
+    Gives one row per record and writes one folder per target topic.
+    """
     output_dir = output_dir or work_folder(spark, "routing")
     routed = capture.route_changes(inputs.records(spark, data_dir), server, include)
     table = StoredTable(spark, output_dir, partition_by=["target_topic"])
@@ -95,7 +115,10 @@ def route_included_tables(
 def publish_identity_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the identity history as self-describing messages, and give both their members."""
+    """Send the identity history as flat messages that carry their own schema.
+
+    Sinks such as document indexes take no others. Gives each record's schema and payload as JSON.
+    """
     name = f"{IDENTITIES.name}_captured"
     delivered = deliveries(inputs.records(spark, data_dir), IDENTITIES)
     history = materialize(history_rows(distinct_records(delivered), IDENTITIES), "history")

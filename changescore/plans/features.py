@@ -19,18 +19,30 @@ from changescore.workspace import materialize, work_folder
 
 
 def churn_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give customers, churn rate and mean charge by contract, service and payment method."""
+    """Give the figures of the churn dashboard, for every combination of its three filters.
+
+    One row per subset of contract, internet service and payment method and per levels of these,
+    with customers, churn rate and mean monthly charge.
+    """
     return risk.churn_cube(read_table(spark, data_dir, "churn_live"))
 
 
 def category_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn and save the code of every level of the categories and the label."""
+    """Number the levels of each category and of the label, and save these codes.
+
+    One row per column and level of the training table. The commonest level is 0. Saved codes keep
+    their meaning when other rows are scored.
+    """
     codes = category_codes(read_table(spark, data_dir, "churn_train"), [*CATEGORIES, LABEL])
     return StoredTable(spark, output_dir or work_folder(spark, "codes")).replace(codes)
 
 
 def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn live customers into feature vectors by the saved codes of the training table."""
+    """Give each live customer's feature vector under the saved codes of the training table.
+
+    Null and unseen levels share one extra code, so all vectors have the same length and nobody is
+    left out.
+    """
     codes = category_index(spark, data_dir, output_dir)
     encoded = encode_with_table(read_table(spark, data_dir, "churn_live"), codes)
     return encoded.select("customerid", "features", label_index().alias("churn_index"))
@@ -39,7 +51,11 @@ def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 def split_train_test(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Split the training customers 75 to 25 into two tables, with nobody on both sides."""
+    """Write a training table and a test table that share no customer.
+
+    Gives each id's side, which depends only on the id and the seed; about three quarters train.
+    Repeated rows can thus never leak into the test.
+    """
     output_dir = output_dir or work_folder(spark, "split")
     rows = split_by_customer(read_table(spark, data_dir, "churn_train"), seed=seed)
     for side in ("train", "test"):
@@ -49,12 +65,20 @@ def split_train_test(
 
 
 def pad_changes_with_fixed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite the padding file with the customers' changes, so that every usual level occurs."""
+    """Give the input of legacy scoring: the inserted and updated rows plus the padding file.
+
+    The padding makes every usual level occur even in a tiny batch. Its rows are those without a
+    `recorded_ts`.
+    """
     return refit.pad(_written_rows(spark, data_dir).drop(*ORIGIN), padding_rows(spark, data_dir))
 
 
 def refit_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where codes learned anew on each day's changes disagree with the trained ones."""
+    """Compare the codes that legacy scoring would learn each day with those of training.
+
+    One row per day, category and level. Where a code has `drifted`, the forest mistakes that level
+    for another.
+    """
     training = read_table(spark, data_dir, "churn_train")
     return refit.code_drift(_written_rows(spark, data_dir), padding_rows(spark, data_dir), training)
 
@@ -62,7 +86,11 @@ def refit_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unseen_levels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch the change stream for category levels that never occurred in training."""
+    """Keep a list of the levels in the changes that never occurred in training.
+
+    One row per category and level, with its records and when it was first and last seen. The model
+    knows nothing about these, so a growing list calls for retraining.
+    """
     training = read_table(spark, data_dir, "churn_train")
     known = materialize(count_levels(training, CATEGORIES), "levels")
     job = UnseenLevelsJob(spark, output_dir or work_folder(spark, "unseen-levels"), known)
@@ -70,7 +98,11 @@ def stream_unseen_levels(
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each category of the live customers has moved from the training data."""
+    """Compare the live customers with the training rows, category by category.
+
+    Each row has the number of levels, of new ones, and the population stability index, which is 0
+    if the shares of all levels are unchanged.
+    """
     training, live = (read_table(spark, data_dir, name) for name in ("churn_train", "churn_live"))
     return profiling.population_drift(training, live)
 
@@ -78,12 +110,20 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_split_bins(
     spark: SparkSession, data_dir: str, bins: int = DEFAULT_FOREST.bins
 ) -> DataFrame:
-    """Find the cut points that divide each charge into equally filled bins."""
+    """Give the thresholds among which a forest can choose when it splits on a charge.
+
+    One row per charge and cut; the cuts are approximate quantiles that divide the training rows
+    into `bins` equal parts.
+    """
     return profiling.charge_bins(read_table(spark, data_dir, "churn_train"), bins)
 
 
 def feature_gini_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every single split of the training customers by how well it separates the leavers."""
+    """Tell how far each single question about a customer separates leavers from the rest.
+
+    One row per attribute and value, with the fall in Gini impurity. It explains the data without
+    training a model.
+    """
     return profiling.split_gains(read_table(spark, data_dir, "churn_train"))
 
 

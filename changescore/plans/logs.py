@@ -15,7 +15,11 @@ from changescore.workspace import work_folder
 def ship_logs_to_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the stream of log lines as documents to dated indexes, and read those back."""
+    """Write the stream of container log lines as documents, one index per day.
+
+    Gives one row per entry, read back from the indexes. Lines that are no entries go to a
+    quarantine.
+    """
     job = LogIndexJob(spark, output_dir or work_folder(spark, "log-index"))
     job.catch_up(stream_table(spark, data_dir, "container_logs"))
     return shipping.flatten_documents(job.indexes.read())
@@ -24,7 +28,11 @@ def ship_logs_to_index(
 def ship_logs_to_topic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str = "container-logs"
 ) -> DataFrame:
-    """Publish the log entries as JSON messages, dealt in turn over a topic's partitions."""
+    """Send each container log entry as a JSON message, for other consumers.
+
+    Every agent deals its entries to the three partitions in turn, so a busy host does not overload
+    one. Gives the messages with their partitions.
+    """
     output_dir = output_dir or work_folder(spark, "log-topic")
     return shipping.publish_entries(
         read_table(spark, data_dir, "container_logs"),
@@ -36,28 +44,44 @@ def ship_logs_to_topic(
 def stream_log_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track log volume and error output per container and five minutes."""
+    """Keep counts of how much each container logs, to find noisy and failing ones.
+
+    One row per container and five minutes, with its entries, those on stderr, and their bytes.
+    """
     job = LogVolumeJob(spark, output_dir or work_folder(spark, "log-volume"))
     return job.catch_up(stream_table(spark, data_dir, "container_logs")).totals.read()
 
 
 def join_split_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put long messages that the container runtime split over several lines back together."""
+    """Give whole log messages, where the container runtime cut long ones into pieces.
+
+    One row per message. It is not complete if a later piece was lost or broken.
+    """
     return repair.whole_messages(read_table(spark, data_dir, "container_logs"))
 
 
 def log_shipping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the byte ranges of log files that never reached the log store."""
+    """List the parts of log files that are missing from the store.
+
+    One row per stretch of bytes between two stored lines. A search cannot find what lay there.
+    """
     return repair.missing_ranges(read_table(spark, data_dir, "container_logs"))
 
 
 def search_logs(spark: SparkSession, data_dir: str, word: str = "timeout") -> DataFrame:
-    """Search all log messages for a word: the first page of hits, with a capped total."""
+    """Give the ten newest log entries that hold a word, in any case.
+
+    Every row also has the number of all such entries, counted up to 10,000.
+    """
     return analysis.search_word(read_table(spark, data_dir, "container_logs"), word)
 
 
 def logs_during_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each pod's threshold incident what the pod logged just before and during it."""
+    """Sum up what a pod logged around each of its threshold incidents, as a start for diagnosis.
+
+    One row per incident, with the entries from five minutes before it to its last hit, and the
+    first error among them.
+    """
     ticks = timeline(spark, data_dir)
     runs = fired_runs(alert_states(ticks, alert_rules(spark, data_dir).of_shape("threshold")))
     return analysis.incident_logs(runs, read_table(spark, data_dir, "container_logs"), ticks.clock)

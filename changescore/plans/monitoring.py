@@ -15,25 +15,40 @@ from changescore.workspace import work_folder
 
 
 def select_pod_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which discovered pod ports each monitor scrapes."""
+    """List the pod ports that each monitor scrapes.
+
+    One row per monitor and target whose namespace, labels and port it asks for. A pod that is not
+    listed is not watched.
+    """
     return targets.monitored_pods(read_table(spark, data_dir, "scrape_targets"))
 
 
 def relabel_node_targets(
     spark: SparkSession, data_dir: str, jobs: Sequence[targets.ScrapeJob] = targets.NODE_JOBS
 ) -> DataFrame:
-    """Rewrite discovered nodes into scrape addresses, proxy paths and public labels."""
+    """Work out where each node is scraped and which labels it publishes.
+
+    One row per target of the node jobs, after their relabelling rules. Nodes are reached through
+    the cluster's API server.
+    """
     return targets.scrape_addresses(read_table(spark, data_dir, "scrape_targets"), jobs)
 
 
 def name_bean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Translate raw bean names into metric names, types and labels."""
+    """Show the metric and labels under which each management bean is stored.
+
+    One row per bean, with the first naming rule that matches it, or nulls if none does and its
+    readings are dropped.
+    """
     readings = read_table(spark, data_dir, "raw_readings")
     return naming.bean_names(readings, naming_rules(spark, data_dir))
 
 
 def naming_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each naming rule matches and wins, exposing unused and shadowed ones."""
+    """Count the beans that each naming rule matches and those for which it comes first.
+
+    A rule that matches nothing can go, and one that is `shadowed_by` another may stand too late.
+    """
     readings = read_table(spark, data_dir, "raw_readings")
     return naming.rule_coverage(readings, read_table(spark, data_dir, "naming_rules"))
 
@@ -44,7 +59,11 @@ def ingest_pod_metrics(
     output_dir: str | None = None,
     job: targets.ScrapeJob = targets.BROKER_PODS,
 ) -> DataFrame:
-    """Store the broker pods' readings as samples, and report those that cannot be placed."""
+    """Store the broker pods' readings as samples, with beans named and the pod's labels added.
+
+    One row per target, series and time. Readings of unknown targets and beans without a rule are
+    counted in a quarantine.
+    """
     output_dir = output_dir or work_folder(spark, "ingest")
     rules = naming_rules(spark, data_dir)
     readings = read_table(spark, data_dir, "raw_readings")
@@ -59,7 +78,11 @@ def ingest_container_metrics(
     output_dir: str | None = None,
     job: targets.ScrapeJob = targets.CONTAINERS,
 ) -> DataFrame:
-    """Store the containers' readings as samples; their own labels win over the node's."""
+    """Store the containers' readings as samples, without those that nobody needs.
+
+    One row per target, series and time. A reading's own labels win over its node's, since they
+    describe the container.
+    """
     return _store_samples(spark, data_dir, output_dir or work_folder(spark, "ingest"), job)
 
 
@@ -69,43 +92,72 @@ def ingest_kubelet_metrics(
     output_dir: str | None = None,
     job: targets.ScrapeJob = targets.KUBELETS,
 ) -> DataFrame:
-    """Store node and volume readings as samples; the node's labels win over their own."""
+    """Store the readings of nodes and volumes as samples.
+
+    One row per target, series and time. The node's labels win, and a reading's clashing label is
+    kept under the prefix `exported_`.
+    """
     return _store_samples(spark, data_dir, output_dir or work_folder(spark, "ingest"), job)
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every stored series with its lifetime, gaps, repeats and conflicting samples."""
+    """Take stock of the sample store.
+
+    One row per series, with its first and last sample, longest gap, stale markers, surplus rows and
+    instants with conflicting readings.
+    """
     return reports.series_profiles(read_table(spark, data_dir, "metric_samples"))
 
 
 def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the values and series that each label brings, to find what inflates the store."""
+    """Find the labels that multiply the number of series, and with it the cost of the store.
+
+    One row per metric and label, with its rows, its series and an estimate of its distinct values.
+    """
     return reports.label_cardinalities(read_table(spark, data_dir, "metric_samples"))
 
 
 def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn counters into increases and rates per five minutes, allowing for resets."""
+    """Give how much each counter grew per five minutes, and its rate per second.
+
+    A counter's level means little, as it starts again from zero with its process; such resets are
+    counted and allowed for.
+    """
     return reports.counter_increases(read_table(spark, data_dir, "metric_samples"))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate fleet-wide percentiles of every latency metric per five minutes."""
+    """Give the typical and the worst latencies across all series of each latency metric.
+
+    One row per metric and five minutes, with approximate percentiles and the exact maximum.
+    """
     return reports.latency_distribution(read_table(spark, data_dir, "metric_samples"))
 
 
 def target_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how reliably each target answered its scrapes, with its pod and node."""
+    """Give each target's share of answered scrapes and its longest streak of failures.
+
+    The target's pod and node are added, so that failures can be traced to a place.
+    """
     samples = read_table(spark, data_dir, "metric_samples")
     return reports.scrape_availability(samples, read_table(spark, data_dir, "scrape_targets"))
 
 
 def volume_free_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the free share of every broker volume."""
+    """Chart how much room is left on the brokers' volumes.
+
+    One row per volume and 30-second tick at which both its available bytes and its capacity are
+    known.
+    """
     return charts.free_space(timeline(spark, data_dir))
 
 
 def volume_bytes_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart every volume's available bytes, or else its capacity as an upper bound."""
+    """Chart the available bytes of all volumes without gaps.
+
+    One row per volume and 30-second tick. Where that series has no value, the capacity stands in as
+    an upper bound, and `metric` says so.
+    """
     ticks = timeline(spark, data_dir)
     return charts.with_fallback(ticks, charts.VOLUME_AVAILABLE, charts.VOLUME_CAPACITY)
 
@@ -113,29 +165,49 @@ def volume_bytes_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag_by_group(
     spark: SparkSession, data_dir: str, topics: str = ".*", groups: str = ".*"
 ) -> DataFrame:
-    """Chart how far each consumer group is behind on each topic."""
+    """Chart the backlog of each consumer group on each topic.
+
+    One row per 30-second tick, group and topic that match the patterns, with the worst partition
+    and the share of all lag.
+    """
     return charts.consumer_lag(timeline(spark, data_dir), topics, groups)
 
 
 def partition_offset_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each topic partition's offset changes over a sliding ten minutes."""
+    """Chart whether topic partitions still receive messages.
+
+    One row per partition and 30-second tick, with how often its offset was read and moved in the
+    ten minutes before. It is idle if it never moved.
+    """
     return charts.partition_activity(timeline(spark, data_dir))
 
 
 def containers_not_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find containers that are still reported but were last seen 90 seconds ago or more."""
+    """List the containers that are still reported although last seen 90 seconds ago or more.
+
+    One row per series and 30-second tick. `fresh_peers` tells whether others of that name are still
+    alive.
+    """
     return charts.overdue_containers(timeline(spark, data_dir))
 
 
 def container_restart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point to restarting pods by counting each container's recent incarnations."""
+    """List the containers that restarted in the last five minutes, to explain a restart alert.
+
+    A restart begins a new series. One row per container and 30-second tick with several, and how
+    many of them are running.
+    """
     return charts.container_incarnations(timeline(spark, data_dir))
 
 
 def stream_latest_samples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the newest value of every series, and whether the series has ended."""
+    """Keep the current value of every series, for status pages.
+
+    One row per series with its newest sample, and whether a stale marker has ended the series
+    since.
+    """
     job = LatestSamplesJob(spark, output_dir or work_folder(spark, "latest-samples"))
     return job.catch_up(stream_table(spark, data_dir, "metric_samples")).latest.read()
 
@@ -143,7 +215,10 @@ def stream_latest_samples(
 def stream_metric_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Condense the sample stream into five-minute figures per series."""
+    """Keep five-minute figures per series, which are cheaper to chart and retain than samples.
+
+    Each row has the count, extremes, mean and last value. Late samples correct their own window.
+    """
     job = RollupJob(spark, output_dir or work_folder(spark, "rollup"))
     return job.catch_up(stream_table(spark, data_dir, "metric_samples")).figures.read()
 

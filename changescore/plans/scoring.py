@@ -25,7 +25,11 @@ from changescore.workspace import materialize, work_folder
 def train_churn_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Export the training table as the training file; train on it, test and save the model."""
+    """Train the churn model on the training table, test it and save it.
+
+    The table is first exported as the CSV files that training reads. Gives, and writes as CSV, the
+    predictions for the held-out quarter of the labelled rows, each with the overall accuracy.
+    """
     output_dir = output_dir or work_folder(spark, "training")
     training_file = work_folder(spark, "training-file")
     read_table(spark, data_dir, "churn_train").write.options(**CSV_FORMAT).csv(training_file)
@@ -37,7 +41,10 @@ def train_churn_model(
 def tune_churn_forest(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Choose the forest's size and depth by cross-validation, and save the best model."""
+    """Try several forest sizes and depths, and save a model with the best.
+
+    One row per setting, with its accuracy over three folds that keep each customer's rows together.
+    """
     rows = read_table(spark, data_dir, "churn_train")
     return training.tune(rows, model_dir or work_folder(spark, "model"))
 
@@ -45,7 +52,11 @@ def tune_churn_forest(
 def retrain_from_change_log(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Retrain on the customers' latest captured rows, and save whichever model tests better."""
+    """Check whether the customers' latest captured rows make a better model, and save the winner.
+
+    One row each for the original and the retrained model, with its accuracy on the labelled lines
+    of the incoming files.
+    """
     training_sets = {
         "original": read_table(spark, data_dir, "churn_train"),
         "retrained": latest_state(inputs.customer_deliveries(spark, data_dir), CUSTOMERS),
@@ -61,7 +72,10 @@ def score_churn_files(
     model_dir: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
-    """Score the incoming CSV files with the saved model and write the predictions."""
+    """Predict churn for the customers in the incoming CSV files, with the saved model.
+
+    One row per well-formed line, also written as CSV; other lines go to a quarantine.
+    """
     return training.score_lines(
         inputs.incoming_lines(spark, data_dir),
         model_dir or _train_and_save(spark, data_dir),
@@ -73,7 +87,11 @@ def score_churn_files(
 def evaluate_churn_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Measure the model on the live customers at each decision threshold."""
+    """Test the model on the labelled live customers, to help choose when to act on a score.
+
+    One row per threshold from 5 to 95 percent, with confusion counts, accuracy and the overall ROC
+    area.
+    """
     live = read_table(spark, data_dir, "churn_live")
     return risk.threshold_table(_model(spark, data_dir, model_dir), live)
 
@@ -81,7 +99,11 @@ def evaluate_churn_model(
 def score_calibration(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, bands: int = 10
 ) -> DataFrame:
-    """Compare expected with observed churn among live customers, per band of scores."""
+    """Check whether scores can be read as probabilities.
+
+    One row per band of scores among the labelled live customers, with the expected and the observed
+    churn rate.
+    """
     live = read_table(spark, data_dir, "churn_live")
     return risk.calibration(_model(spark, data_dir, model_dir), live, bands)
 
@@ -89,20 +111,31 @@ def score_calibration(
 def feature_importance(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Tell which customer attributes weigh most in the model."""
+    """Rank the attributes by their weight in the model.
+
+    One row per attribute, with its share of the forest's fall in Gini impurity. It shows what the
+    scores rest on.
+    """
     return risk.ranked_importances(spark, _model(spark, data_dir, model_dir))
 
 
 def top_risk_customers(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, count: int = 100
 ) -> DataFrame:
-    """List the remaining customers of each contract who are most likely to leave."""
+    """Give a call list for retention: per contract, the `count` customers most likely to leave.
+
+    Only those who have not left are ranked. Each row also says among how many.
+    """
     live = read_table(spark, data_dir, "churn_live")
     return risk.riskiest_customers(_model(spark, data_dir, model_dir), live, count)
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Estimate departures and the monthly revenue at risk per contract and payment method."""
+    """Add up what churn is expected to cost.
+
+    One row per contract and payment method of the remaining customers, with the expected departures
+    and their monthly charges.
+    """
     live = read_table(spark, data_dir, "churn_live")
     return risk.expected_losses(_model(spark, data_dir, model_dir), live)
 
@@ -110,7 +143,11 @@ def revenue_at_risk(spark: SparkSession, data_dir: str, model_dir: str | None =
 def risk_shift_on_update(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Score both images of each update, to see which changes raise or lower the risk."""
+    """Tell what each update did to its customer's churn risk.
+
+    One row per update, with the scores of the old and the new row, so that offers such as a longer
+    contract can be judged.
+    """
     updates = typed_updates(inputs.customer_deliveries(spark, data_dir, only=["u"]), CUSTOMERS)
     return risk.risk_shifts(_model(spark, data_dir, model_dir), updates)
 
@@ -118,7 +155,11 @@ def risk_shift_on_update(
 def stream_score_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score the stream of customer changes, keep its history and publish the predictions."""
+    """Score each customer change as it arrives, keep it in the history and publish the prediction.
+
+    Gives the history, one row per record. Deletes have no score, and unusable records go to a
+    quarantine. `score_stream` runs the same job against Kafka and a database.
+    """
     records = inputs.record_stream(spark, data_dir)
     return _score_stream(records, data_dir, output_dir, model_dir).history.read()
 
@@ -126,7 +167,11 @@ def stream_score_changes(
 def index_prediction_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Carry scored changes through the prediction topic into the index that dashboards read."""
+    """Score the change stream, then index the published predictions for dashboards.
+
+    Two streams are joined by the prediction topic. Gives one row per document, read back from the
+    index, with the record that it came from.
+    """
     records = inputs.record_stream(spark, data_dir)
     return _index_predictions(_score_stream(records, data_dir, output_dir, model_dir))
 
@@ -149,14 +194,22 @@ def capture_score_and_index(
 def stream_score_with_batch_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score the change stream the legacy way, with codes learned anew on each padded batch."""
+    """Score the change stream with codes learned anew on each padded batch.
+
+    This reproduces deployments that saved a forest without its codes. It gives the same history as
+    `stream_score_changes`, except that scores depend on the rest of their batch.
+    """
     return _refit_history(spark, data_dir, output_dir, _model(spark, data_dir, model_dir))
 
 
 def refit_prediction_flips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Count per day the predictions that the legacy way gets differently from the saved codes."""
+    """Measure what scoring with per-batch codes costs.
+
+    One row per day of arrival, with the predictions that differ from those under the saved codes,
+    and the accuracy of both.
+    """
     model = _model(spark, data_dir, model_dir)
     return refit.prediction_flips(model, _refit_history(spark, data_dir, output_dir, model))
 
@@ -164,7 +217,10 @@ def refit_prediction_flips(
 def stream_current_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Keep one up-to-date churn score per customer."""
+    """Keep each customer's churn risk current, for systems that look customers up.
+
+    One row per customer whose last change is no delete, with the score of that change.
+    """
     model = _saved_model(spark, data_dir, model_dir)
     job = scoring.CurrentRiskJob(spark, output_dir or work_folder(spark, "current-risk"), model)
     return job.catch_up(inputs.record_stream(spark, data_dir)).scores()
@@ -173,7 +229,10 @@ def stream_current_risk(
 def stream_daily_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Track the deployed model day by day against the labels that the changes carry."""
+    """Keep daily figures on how often the deployed model is right, to notice when it decays.
+
+    One row per day of arrival, comparing predictions with the labels that the changes carry.
+    """
     model = _saved_model(spark, data_dir, model_dir)
     job = scoring.DailyAccuracyJob(spark, output_dir or work_folder(spark, "accuracy"), model)
     return job.catch_up(inputs.record_stream(spark, data_dir)).figures()
