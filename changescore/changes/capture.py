@@ -2,8 +2,9 @@
 
 import time
 from collections.abc import Collection, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +13,7 @@ from changescore.changes.embedded_schema import describe, wire_row, wrap
 from changescore.changes.envelope import RECORD_ID, deliveries, distinct_records, with_payload
 from changescore.functions.json_text import nested_literal, row_json
 from changescore.schemas import CAPTURED_TABLES, SourceTable
+from changescore.session import concurrently
 from changescore.sinks.tables import StoredTable
 from changescore.sinks.topics import FolderTopic, Messages, Topic
 
@@ -59,18 +61,21 @@ def change_messages(
 
 
 def publish_snapshots(
+    spark: SparkSession,
     dumps: Mapping[SourceTable, DataFrame],
     topics_dir: str,
     include: Collection[str] = INCLUDED_TABLES,
 ) -> list[FolderTopic]:
     """Publish the dump of each included table to that table's topic, as of one instant."""
     captured_ms = _now_ms()
-    topics = []
-    for table, rows in dumps.items():
-        if table.qualified_name in include:
-            topics.append(FolderTopic(rows.sparkSession, topics_dir, table.topic))
-            topics[-1].publish(snapshot_messages(rows, table, captured_ms))
-    return topics
+
+    def publish(table: SourceTable) -> FolderTopic:
+        topic = FolderTopic(spark, topics_dir, table.topic)
+        topic.publish(snapshot_messages(dumps[table], table, captured_ms))
+        return topic
+
+    included = (table for table in dumps if table.qualified_name in include)
+    return concurrently(spark, (partial(publish, table) for table in included))
 
 
 def capture_dump(rows: DataFrame, table: SourceTable, folder: str, topic: Topic) -> DataFrame:

@@ -14,6 +14,8 @@ from changescore.metrics.rules import RuleSet, render
 from changescore.metrics.series import SERIES_ID
 from changescore.metrics.ticks import sliding_counts, tick_states
 from changescore.metrics.timeline import Clock, Timeline
+from changescore.operators.bounded import thin_out
+from changescore.workspace import materialize
 
 STATE_KEY = ("tick", "alert", "labels")
 RECEIVER = "slack"
@@ -28,6 +30,10 @@ _PASSES = """
         WHEN '!=' THEN value != threshold
     END
 """
+# With `value` as the lowest reading: unless the threshold lies among them, all compare alike.
+_MAY_HIT = f"""
+    shape != 'threshold' OR coalesce(threshold BETWEEN lowest AND highest OR {_PASSES}, true)
+"""
 _HIT_LABELS = """
     CASE
         WHEN shape IN ('threshold', 'ratio', 'changes') THEN label_map
@@ -47,12 +53,13 @@ _HIT_VALUE = """
 
 def find_hits(timeline: Timeline, rules: RuleSet) -> DataFrame:
     """The tick, alert, labels and value of every hit of every rule."""
+    roles = materialize(_roles(timeline, rules), "alert-roles")
     counting = rules.of_shape("changes").rules
-    parts = [_instant_hits(timeline, RuleSet(set(rules.rules) - set(counting)))]
+    hits = [_instant_hits(timeline, RuleSet(set(rules.rules) - set(counting)), roles)]
     for window_s in sorted({rule.window_s for rule in counting}):
         alike = RuleSet(rule for rule in counting if rule.window_s == window_s)
-        parts.append(_change_hits(timeline, alike))
-    return reduce(DataFrame.unionByName, parts)
+        hits.append(_change_hits(timeline, alike, roles))
+    return reduce(DataFrame.unionByName, hits)
 
 
 def alert_states(timeline: Timeline, rules: RuleSet, carried: DataFrame | None = None) -> DataFrame:
@@ -165,15 +172,11 @@ def digests(states: DataFrame, rules: RuleSet, clock: Clock, receiver: str = REC
 
 
 def rule_coverage(timeline: Timeline, rules: RuleSet) -> DataFrame:
-    """Per rule: the series it selects, its hits and runs, and how many runs fired.
-
-    A rule that selects nothing guards nothing, and one with many runs that never fire is flapping.
-    """
-    _, parts = _series_of(timeline, rules)
+    """Per rule: the series it selects, its hits and runs, and how many runs fired."""
     hits = alert_states(timeline, rules).where("state != 'resolved'")
     findings = (
-        rules.settings(parts.sparkSession).select("alert"),
-        parts.select("alert", "is_own"),
+        rules.settings(hits.sparkSession).select("alert"),
+        _selected(timeline, rules).select("alert", "is_own"),
         hits.selectExpr("alert", "tick = since AS opens_run", "is_news"),
     )
     united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
@@ -190,22 +193,30 @@ def _described(rows: DataFrame, rules: RuleSet) -> DataFrame:
     return known.withColumn("label_map", labels_of("labels")).withColumn("label_text", label_text())
 
 
-def _series_of(timeline: Timeline, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
-    """The points of the rules' metrics, and the part that each series plays in each rule."""
-    series = timeline.series.where(rules.reads_metric())
-    parts = rules.selected(series.names).withColumn("label_map", F.expr(_HIT_LABELS))
+def _selected(timeline: Timeline, rules: RuleSet) -> DataFrame:
+    return rules.selected(timeline.series.where(rules.reads_metric()).names)
+
+
+def _roles(timeline: Timeline, rules: RuleSet) -> DataFrame:
+    """The part that each series plays in each rule; none if it stays clear of the threshold."""
+    selected = _selected(timeline, rules).selectExpr("*", "lowest AS value").where(_MAY_HIT)
+    labelled = selected.withColumn("label_map", F.expr(_HIT_LABELS))
     settings = ("alert", "shape", "is_own", "window_s", "comparison", "threshold")
-    parts = parts.withColumn("labels", label_key()).selectExpr(*SERIES_ID, "labels", *settings)
-    return series.points, parts
+    return labelled.select(*SERIES_ID, label_key().alias("labels"), *settings)
+
+
+def _points(timeline: Timeline, rules: RuleSet, roles: DataFrame) -> DataFrame:
+    return thin_out(timeline.series.where(rules.reads_metric()).points, roles.select(*SERIES_ID))
 
 
-def _instant_hits(timeline: Timeline, rules: RuleSet) -> DataFrame:
+def _instant_hits(timeline: Timeline, rules: RuleSet, roles: DataFrame) -> DataFrame:
     """Sums, ratios, counts and absences all come from one aggregate per rule, labels and tick."""
-    points, parts = _series_of(timeline, rules)
+    roles = roles.where("shape != 'changes'")
+    points = _points(timeline, rules, roles)
     settings = rules.settings(points.sparkSession)
     terms = (
         tick_states(points, timeline, rules.longest_window_s)
-        .join(parts, list(SERIES_ID))
+        .join(roles, list(SERIES_ID))
         .where(f"shape != 'threshold' OR {_PASSES}")
         .selectExpr("tick", "alert", "labels", "is_own", "value", "age_s < window_s AS is_seen")
     )
@@ -232,11 +243,11 @@ def _instant_hits(timeline: Timeline, rules: RuleSet) -> DataFrame:
     return timeline.keep_ticks(hits) if outlasts_ticks else hits
 
 
-def _change_hits(timeline: Timeline, rules: RuleSet) -> DataFrame:
-    points, parts = _series_of(timeline, rules)
+def _change_hits(timeline: Timeline, rules: RuleSet, roles: DataFrame) -> DataFrame:
+    roles = roles.where(f"shape = 'changes' AND window_s = {rules.longest_window_s}")
     return (
-        sliding_counts(points, timeline, rules.longest_window_s)
-        .join(parts, list(SERIES_ID))
+        sliding_counts(_points(timeline, rules, roles), timeline, rules.longest_window_s)
+        .join(roles, list(SERIES_ID))
         .withColumn("value", F.expr("double(changes)"))
         .where(_PASSES)
         .select("tick", "alert", "labels", "value")

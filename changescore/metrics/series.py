@@ -41,18 +41,23 @@ class SeriesSet:
     def of(cls, rows: DataFrame, identity: Sequence[str] = ("metric",)) -> "SeriesSet":
         """A series is one value of the `identity` columns with one label set.
 
-        Both parts have those columns. `names` adds label_map without absent labels, label_text
-        and row_count.
+        Both parts have those columns. `names` adds label_map without absent labels, label_text,
+        row_count, and the series' lowest and highest reading.
         """
 
         def identified(labelled: DataFrame) -> DataFrame:
             return with_series_id(labelled.withColumn("pairs", label_pairs()), *identity, "pairs")
 
-        spellings = rows.groupBy(*identity, F.expr("map_entries(label_map) AS spelling")).count()
+        spellings = rows.groupBy(*identity, F.expr("map_entries(label_map) AS spelling")).agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"min({USABLE_READING}) AS lowest"),
+            F.expr(f"max({USABLE_READING}) AS highest"),
+        )
+        folds = ("sum(row_count) AS row_count", "min(lowest) AS lowest", "max(highest) AS highest")
         names = (
             identified(spellings.withColumn("label_map", F.map_from_entries("spelling")))
             .groupBy(*SERIES_ID, *identity, "pairs")
-            .agg(F.expr("sum(count) AS row_count"))
+            .agg(*map(F.expr, folds))
             .selectExpr("* EXCEPT (pairs)", "map_from_entries(pairs) AS label_map")
             .withColumn("label_text", label_text())
         )

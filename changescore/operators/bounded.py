@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from changescore.functions.json_text import nested_literal
 
@@ -54,7 +54,13 @@ def collect_settings(table: DataFrame, what: str) -> list[Row]:
 
 def settings_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """Settings as a table for a broadcast join; the opposite of `collect_settings`."""
-    table = spark.range(1, numPartitions=1).select(
-        F.inline(nested_literal(rows, f"array<struct<{schema}>>"))
-    )
+    table = literal_table(spark, rows, schema)
     return F.broadcast(table) if len(rows) <= SETTINGS_ROWS else table
+
+
+def literal_table(spark: SparkSession, rows: Sequence[dict | tuple], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan. Unlike `createDataFrame`, it needs no Python worker."""
+    names = StructType.fromDDL(schema).names
+    named = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
+    table = nested_literal(named, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))

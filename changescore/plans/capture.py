@@ -26,11 +26,12 @@ def load_churn_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     `well_formed`; it goes to a quarantine, so that one bad line does not stop a load.
     """
     output_dir = output_dir or work_folder(spark, "csv-load")
-    lines = read_table(spark, data_dir, "churn_csv")
-    parsed = materialize(parse_lines(lines, CUSTOMERS), "csv-lines")
-    StoredTable(spark, f"{output_dir}/customers").replace(sound_rows(parsed))
-    Quarantine(spark, f"{output_dir}/quarantine").replace(broken_lines(parsed))
-    return parsed.drop("line_text")
+    parsed = parse_lines(read_table(spark, data_dir, "churn_csv"), CUSTOMERS)
+    sound = StoredTable(spark, f"{output_dir}/customers").replace(sound_rows(parsed))
+    broken = Quarantine(spark, f"{output_dir}/quarantine").replace(broken_lines(parsed))
+    return sound.unionByName(broken, allowMissingColumns=True).selectExpr(
+        "file_name", "line_no", "line_text IS NULL AS well_formed", *CUSTOMERS.columns
+    )
 
 
 def insert_csv_customers(
@@ -65,7 +66,8 @@ def capture_table_snapshot(
         CUSTOMERS: read_table(spark, data_dir, "churn_live"),
         IDENTITIES: read_table(spark, data_dir, "identity_base"),
     }
-    topics = capture.publish_snapshots(dumps, output_dir or work_folder(spark, "snapshot"), include)
+    output_dir = output_dir or work_folder(spark, "snapshot")
+    topics = capture.publish_snapshots(spark, dumps, output_dir, include)
     if not topics:
         raise ValueError(f"none of {include} is a known table")
     records = reduce(DataFrame.union, (topic.read() for topic in topics))

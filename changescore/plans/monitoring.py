@@ -1,12 +1,14 @@
 """Jobs that turn raw readings into samples, and samples into charts and reports."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changescore.metrics import charts, naming, reports, targets
 from changescore.metrics.ingest import ingest, unusable_readings
 from changescore.plans.inputs import naming_rules, timeline
+from changescore.session import concurrently
 from changescore.sinks.quarantine import Quarantine
 from changescore.sinks.tables import StoredTable
 from changescore.sources.tables import read_table, stream_table
@@ -66,10 +68,10 @@ def ingest_pod_metrics(
     """
     output_dir = output_dir or work_folder(spark, "ingest")
     rules = naming_rules(spark, data_dir)
-    readings = read_table(spark, data_dir, "raw_readings")
-    unusable = unusable_readings(readings, read_table(spark, data_dir, "scrape_targets"), rules)
-    Quarantine(spark, f"{output_dir}/unusable").replace(unusable)
-    return _store_samples(spark, data_dir, output_dir, job, rules)
+    store = partial(_store_samples, spark, data_dir, output_dir, job, rules)
+    report = partial(_report_unusable, spark, data_dir, output_dir, rules)
+    samples, _ = concurrently(spark, [store, report])
+    return samples
 
 
 def ingest_container_metrics(
@@ -234,3 +236,11 @@ def _store_samples(
     samples = ingest(readings, read_table(spark, data_dir, "scrape_targets"), [job], rules)
     stored = StoredTable(spark, f"{output_dir}/samples").replace(samples)
     return stored.selectExpr("target_id", "metric", "label_text", "sample_ts AS read_ts", "reading")
+
+
+def _report_unusable(
+    spark: SparkSession, data_dir: str, output_dir: str, rules: Sequence[naming.NamingRule]
+) -> DataFrame:
+    readings = read_table(spark, data_dir, "raw_readings")
+    unusable = unusable_readings(readings, read_table(spark, data_dir, "scrape_targets"), rules)
+    return Quarantine(spark, f"{output_dir}/unusable").replace(unusable)

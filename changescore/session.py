@@ -1,10 +1,15 @@
-"""Spark sessions and their settings."""
+"""Spark sessions, their settings, and running several actions in one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_ACTIONS = 8
+
 # These affect only speed, and can be applied to a session that is already running.
 TUNING = {
     # Messages and label sets compress fifty to one, so Spark's smallest pieces of input and of
@@ -65,6 +70,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent actions side by side, so that each uses the cores the others leave idle.
+
+    They inherit the caller's job group, and a failure is raised only when all have ended.
+    """
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [action.result() for action in pending]
+
+
 def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

@@ -112,7 +112,8 @@ class _SampleArchive:
     def after(self, seconds: int) -> SeriesSet:
         """The points after an instant, and at least the names of their series."""
         points = self._points.read().where(f"sample_ts > timestamp_seconds({seconds})")
-        names = self._names.read().where(f"hour >= {seconds // HOUR_S}")
+        unknown = dict.fromkeys(("lowest", "highest"), F.expr("double(NULL)"))
+        names = self._names.read().where(f"hour >= {seconds // HOUR_S}").withColumns(unknown)
         may_repeat = self._names.commit_count() > 1
         return SeriesSet(points, names.dropDuplicates(list(SERIES_ID)) if may_repeat else names)
 
