@@ -40,11 +40,15 @@ _IS_WRAPPED = """
     envelope.payload IS NOT NULL
     OR envelope IS NOT NULL AND array_contains(json_object_keys(text), 'payload')
 """
+_AFTER_SCHEMA = """substring_index(text, '"payload"', -1)"""
 _IMAGE_PATH = "if(is_wrapped, '.payload.', '.') || name"
 _IMAGES = f"""
-    zip_with(array('before', 'after'), array(payload.before, payload.after),
-             (name, parsed) -> {object_sql("text", _IMAGE_PATH, "parsed")}) AS images
+    zip_with(
+        array('before', 'after'),
+        array(payload.before, payload.after),
+        (name, parsed) -> {object_sql("text", _IMAGE_PATH, "parsed", _AFTER_SCHEMA)}) AS images
 """
+_ESCAPED_LETTER = r"\u00"
 _MAX_MILLIS = (2**63 - 1) // 1000
 _PROBLEM = f"""
     CASE
@@ -104,8 +108,8 @@ def deliveries(
     """
     wanted = F.isnull("problem")
     if only is not None:
-        spellings = [spelling for op in only for spelling in (f'"{op}"', rf"\u{ord(op):04x}")]
-        mentions = (f"contains(string(record_value), {text_sql(each)})" for each in spellings)
+        signs = [*(f'"{op}"' for op in only), _ESCAPED_LETTER]
+        mentions = (f"contains(string(record_value), {text_sql(sign)})" for sign in signs)
         records = records.where(" OR ".join(mentions))
         wanted &= F.col("op").isin(*only)
     parsed = parse_records(records) if table is None else parse_topic(records, table)
@@ -143,12 +147,9 @@ def with_payload(records: DataFrame) -> DataFrame:
     `payload` is null unless the value is one JSON object with an object as payload, and
     `has_schema` says whether an object describes it.
     """
-    payload = f"""
-        CASE
-            WHEN is_wrapped THEN {object_sql("text", "'.payload'", "envelope.payload")}
-            WHEN envelope IS NOT NULL THEN {member_sql("text", "''")}
-        END
-    """
+    wrapped = object_sql("text", "'.payload'", "envelope.payload", _AFTER_SCHEMA)
+    bare = member_sql("text", "''")
+    payload = f"CASE WHEN is_wrapped THEN {wrapped} WHEN envelope IS NOT NULL THEN {bare} END"
     opened = _open(records, "payload string")
     described = computed_once(opened, payload=payload, has_schema=f"is_wrapped AND ({HAS_SCHEMA})")
     return described.select(*records.columns, "payload", "has_schema")

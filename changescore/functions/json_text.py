@@ -53,15 +53,15 @@ def member_sql(document: str, path: str) -> str:
     return _unescape_surrogates(f"""regexp_replace({member}, r'"{_NUMBER_MARK}([^"]*)"', '$1')""")
 
 
-def object_sql(document: str, path: str, parsed: str) -> str:
+def object_sql(document: str, path: str, parsed: str, likely_part: str) -> str:
     """Like `member_sql`, but null unless the member is an object, and nearly free as a rule.
 
-    `parsed` is the text that `from_json` gave for the member. If the document holds that very
-    text as a value, it was sent compact and needs no second look.
+    `parsed` is the text that `from_json` gave for the member. If the `likely_part` of the document
+    holds that very text as a value, it was sent compact and needs no second look.
     """
     return rf"""
         CASE WHEN startswith({parsed}, '{{') THEN
-            CASE WHEN contains({document}, ':' || {parsed}) THEN {parsed}
+            CASE WHEN contains({likely_part}, ':' || {parsed}) THEN {parsed}
             ELSE regexp_substr({member_sql(document, path)}, r'(?s)\A\{{.*') END
         END
     """
