@@ -25,6 +25,8 @@ RECORD_ID = ("record_offset", "partition_no", "topic")
 CHANGE_ID = ("lsn", "row_key", "op", "topic")
 LOG_ORDER = ("lsn", "partition_no", "record_offset")
 
+# Bytes that are no UTF-8 make a value unreadable; a parser would replace them silently.
+VALUE_TEXT = "try_validate_utf8(string(record_value)) AS text"
 # Whether the object in column `text` has an object as its schema; as a rule, that comes first.
 HAS_SCHEMA = f"""
     startswith(text, '{{"schema":{{')
@@ -188,7 +190,7 @@ def _typed_row(table: SourceTable, texts: str, image: str) -> Column:
 
 def _open(records: DataFrame, members: str) -> DataFrame:
     """Add the value's `text`, its `envelope` with the given members, and `is_wrapped`."""
-    texts = records.selectExpr("*", "string(record_value) AS text")
+    texts = records.selectExpr("*", VALUE_TEXT)
     opened = with_json_object(texts, "envelope", "text", members)
     return opened.selectExpr("*", f"{_IS_WRAPPED} AS is_wrapped")
 

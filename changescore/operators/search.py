@@ -30,4 +30,5 @@ def first_page(
         F.least(found, F.lit(total_cap)).alias("total_hits"),
         F.when(found > total_cap, "gte").otherwise("eq").alias("relation"),
     )
-    return top_per_key(hits, [search], order, page_size, "hit_no").join(totals, search)
+    page = top_per_key(hits, [search], order, page_size, "hit_no")
+    return page.join(totals, search).sortWithinPartitions(search, "hit_no")

@@ -59,6 +59,13 @@ def test_each_bad_record_gets_the_first_reason_that_applies(spark):
     assert in_order(parsed, "problem") == [(reason,) for _, reason in cases]
 
 
+def test_a_value_with_broken_bytes_is_refused_rather_than_mended(spark):
+    sound = record(0, payload("c", 1, after={"customerid": "?"}))
+    broken = sound | {"record_value": sound["record_value"].replace(b"?", bytes([0xFF]))}
+    parsed = parse_records(frame(spark, [sound, broken], "change_records"))
+    assert tuples_of(parsed, "problem") == [(None,), ("not_json",)]
+
+
 def test_the_key_is_found_wherever_it_stands(spark):
     images = [
         {"customerid": 'a","b'},
