@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_ACTIONS = 8
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # These affect only speed, and can be applied to a session that is already running.
 TUNING = {
@@ -48,8 +49,16 @@ def build_session(
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Apply those of the `TUNING` settings for which the session has no choice of its own."""
+    """Apply `TUNING` and size the shuffles, wherever the session has no choice of its own.
+
+    On a cluster, Spark's 200 shuffle partitions would leave most cores idle and spill on the
+    rest. Shuffles start with many instead, and adaptive execution merges what turns out small.
+    """
     _set_if_unset(spark, TUNING)
+    if not spark.conf.get("spark.sql.shuffle.partitions", None) and not runs_in_one_process(spark):
+        # The floor is for clusters that add their executors only when work is waiting.
+        partitions = max(2000, 8 * spark.sparkContext.defaultParallelism)
+        _set_if_unset(spark, {INITIAL_PARTITIONS_SETTING: str(partitions)})
     return spark
 
 

@@ -18,7 +18,7 @@ from changescore.metrics.timeline import DEFAULT_CLOCK, Clock, Timeline, time_sp
 from changescore.operators.bounded import lookup
 from changescore.sinks.tables import KeyedTable, StoredTable
 from changescore.streaming.job import StreamJob
-from changescore.workspace import cached
+from changescore.workspace import cached, materialize
 
 _SAMPLE_COLUMNS = ("metric", "label_map", "reading")
 _READING_COLUMNS = ("target_id", "read_ts", "is_bean", "raw_name", "label_map", "reading")
@@ -217,9 +217,9 @@ class MonitorJob(AlertJob):
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         with cached(batch.where("read_ts IS NOT NULL").select(*_READING_COLUMNS)) as readings:
             scraped = ingest(readings, self.targets, self.jobs, self.naming_rules)
-            scraped = scraped.drop("label_text")
-            named = batch.where("sample_ts IS NOT NULL").select(scraped.columns)
-            super().write_batch(scraped.union(named), tag)
+            scraped = materialize(scraped.select("sample_ts", *_SAMPLE_COLUMNS), "scraped")
+        named = batch.where("sample_ts IS NOT NULL").select(scraped.columns)
+        super().write_batch(scraped.union(named), tag)
 
     def report(self, states: DataFrame, revised: Column, tag: str) -> None:
         super().report(states, revised, tag)

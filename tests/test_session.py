@@ -4,7 +4,8 @@ from threading import Event
 
 import pytest
 
-from changescore.session import TUNING, concurrently, tuned
+from changescore.session import INITIAL_PARTITIONS_SETTING, TUNING, concurrently, tuned
+from changescore.workspace import work_folder
 
 
 def test_tuning_leaves_the_sessions_own_values(spark):
@@ -15,6 +16,22 @@ def test_tuning_leaves_the_sessions_own_values(spark):
     assert settings == {own: "7m", **{name: TUNING[name] for name in others}}
 
 
+def test_shuffles_are_sized_only_on_a_cluster_that_has_not_sized_them(spark, monkeypatch):
+    monkeypatch.setattr("changescore.session.runs_in_one_process", lambda _: False)
+    session = spark.newSession()
+    assert tuned(session).conf.get(INITIAL_PARTITIONS_SETTING, None) is None
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert tuned(session).conf.get(INITIAL_PARTITIONS_SETTING) == "2000"
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("changescore.workspace.runs_in_one_process", lambda _: False)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_folder(spark, "anything")
+
+
 def test_concurrent_actions_inherit_properties_and_keep_their_order(spark):
     context = spark.sparkContext
     context.setLocalProperty("test.owner", "caller")
