@@ -55,10 +55,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table
 
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """Just doc_id and text, so that no other column can clash; a null text is empty."""
+def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
+    """Just doc_id, text and `more`, so that no other column can clash; a null text is empty."""
     prepared(documents.sparkSession)
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    text = F.expr("coalesce(string(text), '') AS text")
+    return documents.select(F.expr("bigint(doc_id) AS doc_id"), text, *more)
 
 
 def text_bytes(texts: DataFrame) -> int:

@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 
 from changescore.functions.rows import text_sql
 from changescore.llm.corpus import hash_sample
+from changescore.llm.sql_text import WORD_PATTERN, let_sql
 from changescore.operators.projection import computed_once
 
 REPEAT_WINDOW = 5
-_WORD = r"r'[^\x20\x09-\x0D]+'"
 _CLOCK = "bigint(java_method('java.lang.System', 'nanoTime'))"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that evaluates `value` once, however often `body` uses it."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _repeated_words_sql() -> str:
     """Words covered by windows that occur twice: sort the windows and compare neighbours."""
     members = ", ".join(f"words[i + {step}]" for step in range(REPEAT_WINDOW))
@@ -37,9 +32,9 @@ def _repeated_words_sql() -> str:
         transform(starts, (start, i) -> least({REPEAT_WINDOW}, get(starts, i + 1) - start)),
         0, (total, more) -> total + more
     )"""
-    counted = _let("ranked", ranked, _let("starts", starts, covered))
+    counted = let_sql("ranked", ranked, let_sql("starts", starts, covered))
     unless_distinct = f"if(size(array_distinct(grams)) = size(grams), 0, {counted})"
-    return f"if(size(words) <= {REPEAT_WINDOW}, 0, {_let('grams', windows, unless_distinct)})"
+    return f"if(size(words) <= {REPEAT_WINDOW}, 0, {let_sql('grams', windows, unless_distinct)})"
 
 
 # What a rule can ask about a document, as SQL over its `text` and its `words`.
@@ -47,10 +42,10 @@ MEASURES = {
     "n_words": "size(words)",
     "word_chars": "length(concat_ws('', words))",
     "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
-    "n_lines": f"size(filter(split(text, '\\n'), line -> line RLIKE {_WORD}))",
-    "n_dup_lines": _let(
+    "n_lines": f"size(filter(split(text, '\\n'), line -> line RLIKE {WORD_PATTERN}))",
+    "n_dup_lines": let_sql(
         "filled",
-        f"filter(split(text, '\\n'), line -> line RLIKE {_WORD})",
+        f"filter(split(text, '\\n'), line -> line RLIKE {WORD_PATTERN})",
         "size(filled) - size(array_distinct(filled))",
     ),
     "n_repeat_words": _repeated_words_sql(),
@@ -178,7 +173,7 @@ def _cascade_sql(documents: DataFrame, rules: Sequence[Rule], measured: Sequence
 
 def _with_words(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("text", F.expr("coalesce(string(text), '')"))
-    return computed_once(rows, words=f"regexp_extract_all(text, {_WORD}, 0)")
+    return computed_once(rows, words=f"regexp_extract_all(text, {WORD_PATTERN}, 0)")
 
 
 def _rejected(counts: Mapping[tuple[int, ...], int], place: int) -> int:

@@ -7,11 +7,16 @@ between runs. Call the operators themselves for the real outputs.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changescore.llm.corpus import read_corpus_table
+from changescore.llm import web_archives
+from changescore.llm.corpus import read_corpus_table, store
+from changescore.llm.jaccard_join import Similarity, near_duplicate_groups
+from changescore.llm.nearest_neighbours import VectorIndex
 from changescore.llm.packing import pack_documents
 from changescore.llm.quality import BASE_RULES, judge_documents
+from changescore.llm.substring_dedup import remove_repeated_passages
 from changescore.llm.token_files import read_token_files, write_token_files
 from changescore.llm.tokenizing import tokenizer_file
+from changescore.llm.word_table_bpe import decode_documents, encode_documents
 from changescore.workspace import work_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -36,6 +41,69 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("id_bytes").alias("ids_crc32"))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents every run of 35 or more words that occurs twice.
+
+    One row per document: doc_id, n_words, n_removed and kept_sha256, the hash of the remaining
+    words joined by single spaces.
+    """
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=35)
+    single_spaced = F.trim(F.regexp_replace("text", r"(?! [^ \t-\r])[ \t-\r]+", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents with the byte-level tokenizer and decode their ids again.
+
+    One row per document: doc_id, n_tokens, ids_sha256 and decoded_sha256.
+    """
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    figures = {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2("id_bytes", 256)}
+    decoded = decode_documents(encoded.withColumns(figures), tokenizer, ["doc_id", *figures])
+    return decoded.select("doc_id", *figures, F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 largest inner products among all embeddings for each whose id is divisible by 20.
+
+    One row per neighbour: query_id, rank, vec_id and score, then the leaf_visits of the search and
+    the calibrated_recall that they reached against a full scan.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where("vec_id % 20 = 0")
+    index = VectorIndex.build(embeddings)
+    calibration = index.calibrate(queries, count=20)
+    found = index.search(queries, 20, calibration.leaf_visits)
+    return found.withColumns(
+        {"leaf_visits": F.lit(calibration.leaf_visits), "calibrated_recall": F.lit(calibration.recall)}
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of three-word shingles are at least 90 percent alike.
+
+    One row per document: doc_id, n_shingles and component_id, the smallest id of its group.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, Similarity(shingle_words=3, min_percent=90))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to ZIP-packaged web archives and read every record back by range.
+
+    One row per page: page_id, payload_bytes, payload_digest, record_type (response or revisit) and
+    refers_to, the page whose response a revisit stands for.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    packages = web_archives.write_packages(pages, output_dir or work_folder(spark, "web-archives"))
+    records = web_archives.read_records(web_archives.locate_records(packages))
+    sizes = records.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload")
+    resolved = web_archives.resolve_revisits(store(sizes, "records"))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents, each ending in id 0, into sequences of at most 2048 ids.
 
