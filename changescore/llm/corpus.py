@@ -15,7 +15,12 @@ from changescore.workspace import work_folder
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 8 << 20
+_ARROW_BATCH_BYTES = 4 << 20
+_WORKER_ENVIRONMENT = {
+    "TOKENIZERS_PARALLELISM": "false",
+    # Arrow's own allocator would keep its peak for the life of the worker, on top of NumPy's.
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
 _LEAST_TASK_BYTES = 2 << 20
 _SMALL_FILE_BYTES = 128 << 20
 
@@ -39,7 +44,7 @@ def prepared(spark: SparkSession) -> SparkSession:
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     paths = dict.fromkeys(filter(None, [*known, str(Path(changescore.__file__).parents[1])]))
     environment["PYTHONPATH"] = os.pathsep.join(paths)
-    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
+    environment.update(_WORKER_ENVIRONMENT | environment)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
     return tuned(spark)
