@@ -27,7 +27,7 @@ from changescore.llm.corpus import (
     text_bytes,
     texts_of,
 )
-from changescore.llm.tokenizing import TextEncoder, WordIndex, byte_alphabet
+from changescore.llm.tokenizing import ID_TYPE, TextEncoder, WordIndex, byte_alphabet
 
 BLOCK_BYTES = 192 << 20
 BLOCK_WORDS = 1_500_000
