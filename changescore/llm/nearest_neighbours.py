@@ -10,7 +10,6 @@ blocks and each pair of blocks is one matrix product.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Self
 
 import numpy as np

@@ -27,8 +27,9 @@ ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 2_000_000
 
 # A word ends before white space that follows anything else, and between a letter and a stop.
-_WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ſ"
+# The dotted capital I is left out of the letters, since in lower case it ends in a mark.
+_WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f"
 _STOPS = ".,;:!?"
 _WORD = (
     f"(?s)(?=.)(?:[{_WHITE_SPACE}]++|[{_STOPS}])?+"
