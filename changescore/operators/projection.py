@@ -1,10 +1,14 @@
 """Costly columns that are computed once per row."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from changescore.functions.json_text import parse_sql
 
 _END_MARK = "_end_of_parsed_text"
+# No input can know this value, so none can pretend to have ended.
+_END_VALUE = secrets.token_hex(16)
 
 
 def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -37,13 +41,13 @@ def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> Dat
 
 def _parse_enclosed(text: str, *members: str) -> str:
     """Parse the text as the first item of a list whose second item marks the end."""
-    enclosed = f"""concat('{{"items":[', {text}, ',{{"{_END_MARK}":true}}]}}')"""
+    enclosed = f"""concat('{{"items":[', {text}, ',{{"{_END_MARK}":"{_END_VALUE}"}}]}}')"""
     return parse_sql(enclosed, f"items array<struct<{_marked(*members)}>>, _damaged string")
 
 
 def _marked(*members: str) -> str:
-    return ", ".join([*members, f"{_END_MARK} boolean"])
+    return ", ".join([*members, f"{_END_MARK} string"])
 
 
 def _is_whole(parsed: str) -> str:
-    return f"{parsed}._damaged IS NULL AND get({parsed}.items, 1).{_END_MARK}"
+    return f"{parsed}._damaged IS NULL AND get({parsed}.items, 1).{_END_MARK} = '{_END_VALUE}'"

@@ -31,6 +31,7 @@ def test_only_one_complete_object_counts_as_json(spark):
         *("", "null", "7", '"{}"', "[]", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1} x'),
         *('{"a":1}{"a":1}', '{"a":1},{"a":1}', "{'a':1}", '{"a":1,}', '{"b":NaN}', '{"b":[1,]}'),
         *('{"b":01}', '{"b":"\\x"}', '{"b":"line\nbreak"}', '{"a":tru,"b":1}'),
+        *('{"a":1},{"_end_of_parsed_text":true}', '{},{"_end_of_parsed_text":true}]} x'),
     ]
     texts = frame(spark, [(text,) for text in objects + others], "text string")
     parsed = with_json_object(texts, "parsed", "text", "a int")
