@@ -1,9 +1,13 @@
 """Spark sessions, their settings, and running several actions in one."""
 
+import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from pathlib import Path
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -35,6 +39,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_defaults_in_use: Counter[tuple[str, str]] = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(
     app_name: str = "changescore",
@@ -62,6 +69,14 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def importable_in_workers(spark: SparkSession) -> SparkSession:
+    """Let Python workers look for this package where the application found it, too."""
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    return spark
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master
@@ -70,13 +85,23 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those SQL settings that the session leaves unset."""
-    applied = _set_if_unset(spark, settings)
+    """Apply, for the length of a block, those SQL settings that the session leaves unset.
+
+    Blocks may overlap in several threads; a setting then stays until the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _defaults_lock:
+        shared = [name for name in settings if (session, name) in _defaults_in_use]
+        held = [(session, name) for name in [*shared, *_set_if_unset(spark, settings)]]
+        _defaults_in_use.update(held)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            _defaults_in_use.subtract(held)
+            for key in (key for key in held if not _defaults_in_use[key]):
+                del _defaults_in_use[key]
+                spark.conf.unset(key[1])
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

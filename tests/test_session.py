@@ -1,10 +1,17 @@
 """Sessions keep their own choices, and concurrent actions behave like the calling thread."""
 
+from contextlib import ExitStack
 from threading import Event
 
 import pytest
 
-from changescore.session import INITIAL_PARTITIONS_SETTING, TUNING, concurrently, tuned
+from changescore.session import (
+    INITIAL_PARTITIONS_SETTING,
+    TUNING,
+    concurrently,
+    default_settings,
+    tuned,
+)
 from changescore.workspace import work_folder
 
 
@@ -16,6 +23,17 @@ def test_tuning_leaves_the_sessions_own_values(spark):
     assert settings == {own: "7m", **{name: TUNING[name] for name in others}}
 
 
+def test_a_default_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.parquet.outputTimestampType"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(default_settings(spark, {name: "TIMESTAMP_MICROS"}))
+    first.close()
+    assert spark.conf.get(name, None) == "TIMESTAMP_MICROS"
+    second.close()
+    assert spark.conf.get(name, None) is None
+
+
 def test_shuffles_are_sized_only_on_a_cluster_that_has_not_sized_them(spark, monkeypatch):
     monkeypatch.setattr("changescore.session.runs_in_one_process", lambda _: False)
     session = spark.newSession()
