@@ -35,6 +35,13 @@ def label_text(labels: str = "label_map") -> Column:
     return F.expr(f"concat_ws(',', {pairs})")
 
 
+def escaped_label_text(labels: str = "label_map") -> Column:
+    """`label_text` with backslashes, commas and equals signs escaped, so no two sets share it."""
+    name, value = (rf"regexp_replace(pair.{part}, r'[\\,=]', r'\\$0')" for part in ("key", "value"))
+    pairs = f"transform({_sorted_entries(labels)}, pair -> concat({name}, '=', {value}))"
+    return F.expr(f"concat_ws(',', {pairs})")
+
+
 def label_key(labels: str = "label_map") -> Column:
     """The set as sorted JSON. Unlike a map, it can be grouped and joined on."""
     return F.expr(f"to_json(map_from_entries({_sorted_entries(labels)}))")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changescore.functions.labels import escaped_label_text
 from changescore.functions.sketches import distinct_sketch, percentiles
 from changescore.functions.times import period_no, period_start
 from changescore.metrics.series import SERIES_ID, USABLE_READING, SeriesSet, distinct_samples
@@ -58,7 +59,7 @@ def series_profiles(samples: DataFrame) -> DataFrame:
             F.expr("max(greatest(gap, gap_before)) div 1000 AS longest_gap_ms"),
         )
     )
-    return series.named(profiles, "metric", "label_text")
+    return series.named(profiles, "metric", escaped_label_text().alias("label_key"), "label_text")
 
 
 def label_cardinalities(samples: DataFrame) -> DataFrame:

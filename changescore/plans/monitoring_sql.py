@@ -175,18 +175,27 @@ WITH readings AS ({_PLAIN_READINGS}), targets AS (
 {_stored("kept")}
 """
 
-SERIES_PROFILES = f"""
-WITH {SAMPLES}, gaps AS (
-    SELECT metric, label_text, make_timestamp(min(micros)) AS first_ts,
-        make_timestamp(max(micros)) AS last_ts, max(micros - prior_micros) // 1000 AS longest_gap_ms
-    FROM samples GROUP BY ALL
+SERIES_PROFILES = rf"""
+WITH {SAMPLES}, keyed AS (
+    SELECT *, coalesce(array_to_string([
+        regexp_replace(pair.key, '[\\,=]', '\\\0', 'g') || '='
+            || regexp_replace(pair.value, '[\\,=]', '\\\0', 'g')
+        FOR pair IN map_entries(labels)], ','), '') AS label_key
+    FROM instants
+), steps AS (
+    SELECT *, micros - lag(micros) OVER (PARTITION BY metric, label_key ORDER BY micros) AS gap
+    FROM keyed WHERE reading IS NOT NULL
+), gaps AS (
+    SELECT metric, label_key, make_timestamp(min(micros)) AS first_ts,
+        make_timestamp(max(micros)) AS last_ts, max(gap) // 1000 AS longest_gap_ms
+    FROM steps GROUP BY ALL
 ), counts AS (
-    SELECT metric, label_text, count(reading) AS samples,
+    SELECT metric, label_key, label_text, count(reading) AS samples,
         count(*) - count(reading) AS stale_markers, sum(row_count - 1)::BIGINT AS extra_rows,
         count(*) FILTER (readings > 1) AS conflicts
-    FROM instants GROUP BY ALL
+    FROM keyed GROUP BY ALL
 )
-SELECT * FROM counts LEFT JOIN gaps USING (metric, label_text)
+SELECT * FROM counts LEFT JOIN gaps USING (metric, label_key)
 """
 
 COUNTER_INCREASES = f"""
