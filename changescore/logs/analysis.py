@@ -9,7 +9,9 @@ from changescore.functions.labels import label, label_text, labels_of
 from changescore.functions.times import period_no, period_start
 from changescore.logs.entries import distinct_lines, log_entries, path_part
 from changescore.metrics.timeline import Clock
+from changescore.operators.bounded import thin_out
 from changescore.operators.search import first_page
+from changescore.workspace import materialize
 
 _WORD_CHARACTER = "[A-Za-z0-9_]"
 
@@ -64,7 +66,8 @@ def incident_logs(runs: DataFrame, lines: DataFrame, clock: Clock, lead_s: int =
 
     A range join would pair every entry of a busy pod with each of its runs. Instead, time is cut
     into cells, even ones for the ticks and odd ones for the time between. Entries are summed up
-    per cell, and each run looks up its cells.
+    per cell, and each run looks up its cells. Only the lines of pods with a run are parsed, and only
+    the entries in their cells shuffled.
     """
     lead_ticks, rest = divmod(lead_s, clock.step_s)
     if rest:
@@ -81,13 +84,15 @@ def incident_logs(runs: DataFrame, lines: DataFrame, clock: Clock, lead_s: int =
         .where("pod != ''")
         .selectExpr(*run, f"explode(sequence(2 * (since - {lead_ticks}), 2 * last_hit)) AS cell")
     )
+    cells = materialize(cells, "incident-cells")
+    lines = thin_out(lines.select("*", path_part("pod")), cells.select("pod").distinct())
     cell = period_no("entry_ts", clock.step_s) + F.expr(clock.tick_sql("unix_micros(entry_ts)"))
     error = "if(log_stream = 'stderr', struct(entry_ts, file_id, byte_offset, message), NULL)"
     entries = log_entries(lines).select(
-        "file_id", "byte_offset", path_part("pod"), cell.alias("cell"), F.expr(f"{error} AS error")
+        "file_id", "byte_offset", "pod", cell.alias("cell"), F.expr(f"{error} AS error")
     )
     logged = (
-        distinct_lines(entries)
+        distinct_lines(thin_out(entries, cells.select("cell", "pod")))
         .groupBy("cell", "pod")
         .agg(
             F.count("*").alias("entries"),

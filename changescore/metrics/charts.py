@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from changescore.functions.labels import label
 from changescore.metrics.rules import Matcher, matching
-from changescore.metrics.series import SeriesSet
+from changescore.metrics.series import SERIES_ID, SeriesSet
 from changescore.metrics.ticks import sliding_counts, tick_states, tick_values
 from changescore.metrics.timeline import Timeline
+from changescore.operators.bounded import thin_out
 from changescore.workspace import materialize
 
 # The metrics that the panels read, as the exporters name them.
@@ -140,7 +141,10 @@ def container_incarnations(timeline: Timeline) -> DataFrame:
 
 def _series(timeline: Timeline, metrics: Sequence[str], *matchers: Matcher) -> SeriesSet:
     series = timeline.series.where(F.col("metric").isin(*metrics))
-    return SeriesSet(series.points, matching(series.names, matchers)) if matchers else series
+    if not matchers:
+        return series
+    names = materialize(matching(series.names, matchers), "matching-series")
+    return SeriesSet(thin_out(series.points, names.select(*SERIES_ID)), names)
 
 
 def _labels(*names: str) -> list[Column]:

@@ -7,40 +7,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from changescore.functions.json_text import nested_literal
+from changescore.functions.rows import text_sql
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 SETTINGS_ROWS = 10_000
+POINT_LOOKUPS = 200
 
 
-def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
+def broadcast_if_small(keys: DataFrame, row_count: int, text_bytes: int | None = 0) -> DataFrame:
     """Broadcast a narrow table of known size if it is small; otherwise let the join shuffle."""
-    return F.broadcast(keys) if row_count <= BROADCAST_ROWS else keys
+    return F.broadcast(keys) if _is_small(row_count, text_bytes) else keys
 
 
 def thin_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, where they are read, the rows that a later join with `keys` would drop.
 
-    If there are too many keys to broadcast, this leaves all the work to that join.
+    If the keys are too large to broadcast, this leaves all the work to that join.
     """
-    is_small = keys.count() <= BROADCAST_ROWS
+    is_small = _is_small(*keys.selectExpr(*_size_sql(keys)).first())
     return rows.join(F.broadcast(keys), keys.columns, "semi") if is_small else rows
 
 
 def lookup(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """The rows of a large table that share their keys with a row of a batch.
 
-    Matching rows must be equal in `position` too. Its range in the batch reaches the scan, which
-    skips the files outside it, and a small batch is broadcast so that the table stays in place.
-    `wanted` is read twice, so it should be cached or stored.
+    Matching rows must be equal in `position` too. Its values in the batch, or their range if there
+    are many, reach the scan, which skips the files and pages without them. A small batch is
+    broadcast so that the table stays in place. `wanted` is read up to three times, so it should be
+    cached or stored.
     """
     is_time = wanted.schema[position].dataType == TimestampType()
-    measured = F.unix_micros(position) if is_time else F.col(position)
-    low, high, count = wanted.agg(F.min(measured), F.max(measured), F.count("*")).first()
+    measured = f"unix_micros({position})" if is_time else position
+
+    def literal(value: int | str) -> str:
+        plain = text_sql(value) if isinstance(value, str) else str(value)
+        return f"timestamp_micros({plain})" if is_time else plain
+
+    own_keys = wanted.select(*keys)
+    extent = wanted.selectExpr(f"min({measured})", f"max({measured})", *_size_sql(own_keys))
+    low, high, count, text_bytes = extent.first()
     if not count:
         return stored.limit(0)
-    bounds = (F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in (low, high))
-    nearby = stored.where(F.col(position).between(*bounds))
-    matching = nearby.join(broadcast_if_small(wanted.select(*keys), count), list(keys), "semi")
+    is_near = f"{position} BETWEEN {literal(low)} AND {literal(high)}"
+    if count <= POINT_LOOKUPS and low != high:
+        values = {value for (value,) in wanted.selectExpr(measured).collect()}
+        is_near = _any_sql([f"{position} = {literal(value)}" for value in sorted(values)])
+    matching = stored.where(is_near).join(broadcast_if_small(own_keys, count, text_bytes), list(keys), "semi")
     return matching.select(stored.columns)
 
 
@@ -64,3 +77,19 @@ def literal_table(spark: SparkSession, rows: Sequence[dict | tuple], schema: str
     named = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
     table = nested_literal(named, f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
+def _size_sql(keys: DataFrame) -> tuple[str, str]:
+    """Aggregates for the number of rows and the bytes in their columns of varying length."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in keys.dtypes if kind in ("string", "binary"))
+    return "count(*)", f"sum({' + '.join(['0L', *texts])})"
+
+
+def _is_small(row_count: int, text_bytes: int | None) -> bool:
+    return row_count <= BROADCAST_ROWS and (text_bytes or 0) <= BROADCAST_BYTES
+
+
+def _any_sql(conditions: Sequence[str]) -> str:
+    """A shallow tree of ORs. Parquet tests each against a page, but of an IN only its range."""
+    half = len(conditions) // 2
+    return f"({_any_sql(conditions[:half])} OR {_any_sql(conditions[half:])})" if half else conditions[0]

@@ -104,7 +104,7 @@ def scan(
     chunk_keys = [*keys, "_chunk"]
     chunked = rows.withColumn("_chunk", chunk)
     position = F.struct(*order)
-    summaries = chunked.groupBy(*chunk_keys).agg(
+    summaries = chunked.dropna(subset="_chunk").groupBy(*chunk_keys).agg(
         *(each.summary(each.value, position).alias(name) for name, each in measures.items())
     )
     carried = summaries.select(
