@@ -2,7 +2,8 @@
 
 import time
 from collections.abc import Collection, Mapping
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from changescore.changes.envelope import RECORD_ID, deliveries, distinct_records
 from changescore.functions.json_text import nested_literal, row_json
 from changescore.schemas import CAPTURED_TABLES, SourceTable
 from changescore.session import concurrently
-from changescore.sinks.tables import StoredTable
-from changescore.sinks.topics import FolderTopic, Messages, Topic
+from changescore.sinks.topics import FolderTopic, Messages
+from changescore.sources.tables import input_tag
 
 INCLUDED_TABLES = tuple(table.qualified_name for table in CAPTURED_TABLES)
 
@@ -28,6 +29,11 @@ _SOURCE = (
 _TRANSACTION = "struct<id string, total_order bigint, data_collection_order bigint>"
 
 
+def now_ms() -> int:
+    """The present in milliseconds since 1970."""
+    return time.time_ns() // 1_000_000
+
+
 def snapshot_messages(
     rows: DataFrame, table: SourceTable, captured_ms: int | None = None
 ) -> Messages:
@@ -60,44 +66,35 @@ def change_messages(
     return _messages(changes, new.schema, table, captured_ms, is_snapshot=False)
 
 
-def publish_snapshots(
-    spark: SparkSession,
-    dumps: Mapping[SourceTable, DataFrame],
-    topics_dir: str,
-    include: Collection[str] = INCLUDED_TABLES,
-) -> list[FolderTopic]:
-    """Publish the dump of each included table to that table's topic, as of one instant."""
-    captured_ms = _now_ms()
+def included_tables(include: Collection[str], server: str = SourceTable.server) -> list[SourceTable]:
+    """The known tables that an include list names as `schema.table`, placed on a server."""
+    known = {table.name: table for table in CAPTURED_TABLES}
+    names = (qualified.rpartition(".") for qualified in dict.fromkeys(include))
+    tables = [
+        replace(known[name], namespace=namespace, server=server)
+        for namespace, _, name in names
+        if namespace and name in known
+    ]
+    if not tables:
+        raise ValueError(f"none of {include} is a known table")
+    return tables
 
-    def publish(table: SourceTable) -> FolderTopic:
-        topic = FolderTopic(spark, topics_dir, table.topic)
-        topic.publish(snapshot_messages(dumps[table], table, captured_ms))
-        return topic
 
-    included = (table for table in dumps if table.qualified_name in include)
-    return concurrently(spark, (partial(publish, table) for table in included))
+def publish_snapshots(
+    spark: SparkSession, dumps: Mapping[SourceTable, DataFrame], topics_dir: str
+) -> DataFrame:
+    """Publish each table's dump to its topic, unless those very files were published before.
 
+    Returns the records of these dumps.
+    """
+    captured_ms = now_ms()
 
-def capture_dump(rows: DataFrame, table: SourceTable, folder: str, topic: Topic) -> DataFrame:
-    """Publish a table's newest dump: as a snapshot the first time, then as what changed since.
+    def publish(table: SourceTable) -> DataFrame:
+        topic, tag = FolderTopic(spark, topics_dir, table.topic), f"snapshot.{input_tag(dumps[table])}"
+        topic.publish(snapshot_messages(dumps[table], table, captured_ms), tag)
+        return topic.read(tag)
 
-    The dump is kept in `folder` before it is published, so a call after a failure completes the
-    interrupted capture instead of starting another. Returns the log of finished captures.
-    """
-    spark = rows.sparkSession
-    finished = StoredTable(spark, f"{folder}/captures")
-    number = finished.commit_count()
-    tag = f"dump-{number}"
-    new = StoredTable(spark, f"{folder}/{tag}").append(rows, tag)
-    if number == 0:
-        topic.publish(snapshot_messages(new, table), tag)
-    else:
-        old = StoredTable(spark, f"{folder}/dump-{number - 1}").read()
-        topic.publish(change_messages(old, new, table), tag)
-    finished.append(
-        new.selectExpr(f"{number} AS capture_no", "count(*) AS table_rows", "now() AS finished_at")
-    )
-    return finished.read()
+    return reduce(DataFrame.union, concurrently(spark, (partial(publish, each) for each in dumps)))
 
 
 def route_changes(
@@ -131,7 +128,7 @@ def _messages(
     captured_ms: int | None,
     is_snapshot: bool,
 ) -> Messages:
-    captured_ms = _now_ms() if captured_ms is None else captured_ms
+    captured_ms = now_ms() if captured_ms is None else captured_ms
     payload = F.struct(
         "before",
         "after",
@@ -170,7 +167,3 @@ def _source(table: SourceTable, captured_ms: int, is_snapshot: bool) -> Column:
         "lsn": captured_ms,
     }
     return nested_literal(source, _SOURCE)
-
-
-def _now_ms() -> int:
-    return time.time_ns() // 1_000_000

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changescore.schemas import SourceTable
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.tables import BatchTable
 from changescore.workspace import materialize
 
 _VERDICT = """
@@ -17,7 +17,7 @@ _VERDICT = """
 
 
 def insert_rows(
-    target: StoredTable, rejects: StoredTable, lines: DataFrame, table: SourceTable
+    target: BatchTable, rejects: BatchTable, lines: DataFrame, table: SourceTable
 ) -> DataFrame:
     """Append the acceptable `lines` to `target`, the others to `rejects`, and return them all.
 

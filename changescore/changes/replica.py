@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changescore.changes.envelope import LOG_ORDER, deliveries, typed_key, with_rows
 from changescore.changes.replay import contenders, last_changes
 from changescore.schemas import SourceTable
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.state import StateTable
 
 CHANGE_COLUMNS = ("row_key", "op", *LOG_ORDER)
 
@@ -25,7 +25,7 @@ class Replica:
 
     def __init__(self, spark: SparkSession, path: str, table: SourceTable) -> None:
         self.table = table
-        self.versions = StoredTable(spark, path, condense=contenders)
+        self.versions = StateTable(spark, path, contenders, order=["row_key"])
 
     def load_dump(self, dump: DataFrame) -> None:
         """Store the table's first dump, which any change overrides. Later calls do nothing."""
@@ -37,7 +37,7 @@ class Replica:
             "bigint(NULL) AS record_offset",
             f"struct({', '.join(self.table.columns)}) AS row",
         )
-        self.versions.append(rows, _DUMP_TAG)
+        self.versions.append(rows.repartitionByRange("row_key"), _DUMP_TAG)
 
     def new_versions(self, delivered: DataFrame) -> DataFrame:
         """What a merge of these deliveries would store."""

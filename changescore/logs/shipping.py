@@ -5,17 +5,9 @@ from pyspark.sql import functions as F
 
 from changescore.functions.json_text import row_json
 from changescore.functions.times import utc_text
-from changescore.logs.entries import (
-    LINE_ID,
-    distinct_lines,
-    file_chunk,
-    parse_log_lines,
-    unparsed_lines,
-)
+from changescore.logs.entries import file_chunk, parse_log_lines
 from changescore.operators.ordered import scan, sum_before
-from changescore.sinks.quarantine import Quarantine
-from changescore.sinks.topics import PARTITIONS, Messages, Topic
-from changescore.workspace import materialize
+from changescore.sinks.topics import PARTITIONS
 
 # The name that existing dashboards expect of a day's index.
 INDEX_NAME = ".ds-filebeat-8.5.3-%s-000001"
@@ -27,13 +19,14 @@ def shippable(lines: DataFrame) -> DataFrame:
     return parse_log_lines(lines).withColumn("raw_line", raw_line).drop("log")
 
 
-def entry_json() -> Column:
-    """An entry as a nested JSON document."""
+def entry_json(names_file: bool = False) -> Column:
+    """An entry as a nested JSON document; `names_file` adds the file's id to its path."""
+    file = "file_path AS path, string(file_id) AS id" if names_file else "file_path AS path"
     return row_json(
         F.struct(
             utc_text("entry_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
             F.expr("struct(host_name AS name) AS host"),
-            F.expr("struct(byte_offset AS offset, struct(file_path AS path) AS file) AS log"),
+            F.expr(f"struct(byte_offset AS offset, struct({file}) AS file) AS log"),
             F.expr("log_stream AS stream"),
             "message",
             F.expr("struct('container' AS type) AS input"),
@@ -73,30 +66,21 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def publish_entries(
-    lines: DataFrame, topic: Topic, quarantine: Quarantine, partitions: int = PARTITIONS
-) -> DataFrame:
-    """Publish each entry once, without a key, and return the messages with their partitions.
+def dealt_messages(entries: DataFrame, dealt: DataFrame | None, names_file: bool) -> DataFrame:
+    """Entries as messages, which each agent deals to the partitions in turn.
 
-    Each agent deals its entries to the partitions in turn. Their numbers come from an ordered
-    scan over pieces of files, so a busy agent is not a single task.
+    It goes on after the `entries` that it has `dealt` before. Turns come from an ordered scan over
+    pieces of files, so a busy agent is not a single task.
     """
-    parsed = materialize(distinct_lines(shippable(lines)), "log-lines")
-    quarantine.append(unparsed_lines(parsed))
-    numbered = scan(
-        parsed.where("entry_ts IS NOT NULL"),
-        ["agent_id"],
-        ["file_id", "byte_offset"],
-        F.struct("file_id", file_chunk()),
-        turn=sum_before(F.lit(1)),
-    )
-    dealt = numbered.select(
+    order, chunk = ["file_id", "byte_offset"], F.struct("file_id", file_chunk())
+    numbered = scan(entries, ["agent_id"], order, chunk, turn=sum_before(F.lit(1)))
+    if dealt is not None:
+        numbered = numbered.join(dealt, "agent_id", "left")
+        numbered = numbered.withColumn("turn", F.col("turn") + F.zeroifnull("entries"))
+    return numbered.select(
         "file_id",
         "byte_offset",
         "agent_id",
-        F.pmod("turn", F.lit(partitions)).cast("int").alias("partition_no"),
-        entry_json().alias("record_value"),
+        F.pmod("turn", F.lit(PARTITIONS)).cast("int").alias("partition_no"),
+        entry_json(names_file).alias("record_value"),
     )
-    dealt = materialize(dealt, "log-messages")
-    topic.publish(Messages(dealt, LINE_ID, F.col("record_value"), partition=F.col("partition_no")))
-    return dealt

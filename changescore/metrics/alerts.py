@@ -1,6 +1,6 @@
 """Evaluating alert rules: hits, their runs and states, and the messages about them.
 
-All rules share one pass over the samples, plus one per window length of the `changes` rules.
+All rules share one pass over the samples for the names of the series, and one for their points.
 Inside this module a label set is its `label_key`, in column `labels`, and time is a tick number.
 """
 
@@ -54,14 +54,24 @@ _HIT_VALUE = """
 def find_hits(timeline: Timeline, rules: RuleSet) -> DataFrame:
     """The tick, alert, labels and value of every hit of every rule."""
     roles = materialize(_roles(timeline, rules), "alert-roles")
+    points = thin_out(timeline.series.where(rules.reads_metric()).points, roles.select(*SERIES_ID))
     counting = rules.of_shape("changes").rules
-    hits = [_instant_hits(timeline, RuleSet(set(rules.rules) - set(counting)), roles)]
+    if counting:
+        points = materialize(points, "alert-points")
+    hits = [_instant_hits(points, timeline, RuleSet(set(rules.rules) - set(counting)), roles)]
     for window_s in sorted({rule.window_s for rule in counting}):
         alike = RuleSet(rule for rule in counting if rule.window_s == window_s)
-        hits.append(_change_hits(timeline, alike, roles))
+        hits.append(_change_hits(points, timeline, alike, roles))
     return reduce(DataFrame.unionByName, hits)
 
 
+def alerts_around(timeline: Timeline, rules: RuleSet, series_ids: DataFrame) -> DataFrame:
+    """The alerts, by alert and labels, in which some series play a part, with all their series."""
+    roles = _roles(timeline, rules).select("alert", "labels", *SERIES_ID)
+    touched = roles.join(series_ids, list(SERIES_ID), "semi").select("alert", "labels")
+    return roles.join(touched, ["alert", "labels"], "semi")
+
+
 def alert_states(timeline: Timeline, rules: RuleSet, carried: DataFrame | None = None) -> DataFrame:
     """Every hit with its `state`, pending or firing, and the first tick of its run, `since`.
 
@@ -205,14 +215,12 @@ def _roles(timeline: Timeline, rules: RuleSet) -> DataFrame:
     return labelled.select(*SERIES_ID, label_key().alias("labels"), *settings)
 
 
-def _points(timeline: Timeline, rules: RuleSet, roles: DataFrame) -> DataFrame:
-    return thin_out(timeline.series.where(rules.reads_metric()).points, roles.select(*SERIES_ID))
-
-
-def _instant_hits(timeline: Timeline, rules: RuleSet, roles: DataFrame) -> DataFrame:
+def _instant_hits(
+    points: DataFrame, timeline: Timeline, rules: RuleSet, roles: DataFrame
+) -> DataFrame:
     """Sums, ratios, counts and absences all come from one aggregate per rule, labels and tick."""
     roles = roles.where("shape != 'changes'")
-    points = _points(timeline, rules, roles)
+    points = points.where(rules.reads_metric())
     settings = rules.settings(points.sparkSession)
     terms = (
         tick_states(points, timeline, rules.longest_window_s)
@@ -243,10 +251,12 @@ def _instant_hits(timeline: Timeline, rules: RuleSet, roles: DataFrame) -> DataF
     return timeline.keep_ticks(hits) if outlasts_ticks else hits
 
 
-def _change_hits(timeline: Timeline, rules: RuleSet, roles: DataFrame) -> DataFrame:
+def _change_hits(
+    points: DataFrame, timeline: Timeline, rules: RuleSet, roles: DataFrame
+) -> DataFrame:
     roles = roles.where(f"shape = 'changes' AND window_s = {rules.longest_window_s}")
     return (
-        sliding_counts(_points(timeline, rules, roles), timeline, rules.longest_window_s)
+        sliding_counts(points.where(rules.reads_metric()), timeline, rules.longest_window_s)
         .join(roles, list(SERIES_ID))
         .withColumn("value", F.expr("double(changes)"))
         .where(_PASSES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changescore.functions.times import MICROS
 from changescore.metrics.series import SeriesSet
 from changescore.operators.bounded import broadcast_if_small
+from changescore.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,18 @@ class Clock:
         """The timestamp of the tick that a SQL expression gives."""
         return F.expr(f"timestamp_seconds({tick} * {self.step_s})")
 
-    def tick_from(self, micros: int) -> int:
-        """The first tick at or after an instant."""
-        return -(-micros // (self.step_s * MICROS))
+    def beats(self, samples: DataFrame) -> DataFrame:
+        """The time, in `micros`, of the latest row up to each tick, or `slot`, since the one before.
 
-    def tick_until(self, micros: int) -> int:
-        """The last tick at or before an instant."""
-        return micros // (self.step_s * MICROS)
+        That is all there is to know about when monitoring was alive.
+        """
+        slot = F.expr(self.tick_sql("unix_micros(sample_ts)")).alias("slot")
+        return samples.groupBy(slot).agg(F.expr("unix_micros(max(sample_ts)) AS micros"))
+
+    def span(self, beats: DataFrame) -> tuple[int, int] | None:
+        """The first tick at or after any of some beats, and the last at or before any."""
+        first, latest = beats.agg(F.min("slot"), F.max("micros")).first()
+        return None if first is None else (first, latest // (self.step_s * MICROS))
 
 
 DEFAULT_CLOCK = Clock()
@@ -51,32 +57,28 @@ DEFAULT_CLOCK = Clock()
 class Timeline:
     """The ticks from `first` to `last` at which monitoring was alive.
 
-    It was alive if any of the `series` has a row within the lookback. During a longer outage there
+    It was alive if one of the `beats` lies within the lookback. During a longer outage there
     are no ticks, so that silence is not mistaken for the absence of every series.
     """
 
     clock: Clock
     series: SeriesSet
+    beats: DataFrame
     first: int
     last: int
 
     @classmethod
     def of(cls, samples: DataFrame, clock: Clock = DEFAULT_CLOCK) -> "Timeline":
         """The ticks of a whole table of samples, up to its latest row."""
-        series, span = SeriesSet.of(samples), time_span(samples)
-        if span is None:
-            return cls(clock, series, 0, -1)
-        return cls(clock, series, clock.tick_from(span[0]), clock.tick_until(span[1]))
+        beats = materialize(clock.beats(samples), "beats")
+        return cls(clock, SeriesSet.of(samples), beats, *(clock.span(beats) or (0, -1)))
 
     @cached_property
     def ticks(self) -> DataFrame:
-        """One row per `tick`. Only the latest row between any two ticks matters for that."""
-        slot = F.expr(self.clock.tick_sql("unix_micros(sample_ts)")).alias("slot")
-        latest = F.expr("unix_micros(max(sample_ts)) AS micros")
-        beats = self.series.points.groupBy(slot).agg(latest)
+        """One row per `tick`."""
         expiry = self.clock.tick_sql("micros", self.clock.lookback_s)
         first, last = f"greatest(slot, {self.first})", f"least({expiry} - 1, {self.last})"
-        return each_tick(beats, first, last).distinct()
+        return each_tick(self.beats, first, last).distinct()
 
     def keep_ticks(self, rows: DataFrame) -> DataFrame:
         """The rows whose `tick` is one of the timeline's."""
@@ -84,12 +86,6 @@ class Timeline:
         return rows.join(ticks, "tick", "semi")
 
 
-def time_span(samples: DataFrame) -> tuple[int, int] | None:
-    """The earliest and latest `sample_ts` in microseconds; None without rows."""
-    span = samples.selectExpr("unix_micros(min(sample_ts))", "unix_micros(max(sample_ts))").first()
-    return None if span[0] is None else tuple(span)
-
-
 def each_tick(rows: DataFrame, first: str, last: str, *kept: str) -> DataFrame:
     """Repeat the `kept` columns for each `tick` between two SQL expressions, both included."""
     return rows.selectExpr(*kept, f"{first} AS _first", f"{last} AS _last").selectExpr(

@@ -1,4 +1,4 @@
-"""From customer attributes to feature vectors.
+"""From customer attributes to feature vectors of frequency codes and one-hot slots.
 
 A category's k known levels have the codes 0 to k - 1; null and unseen levels share code k, so
 no customer is ever refused.
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from changescore.functions.json_text import nested_literal
 from changescore.model.attributes import CATEGORIES, CHARGES, CODED, ONE_HOT, levels
 from changescore.operators.ordered import scan_evenly, sum_before
-from changescore.operators.picking import top_per_key
 from changescore.workspace import materialize
 
 INLINE_LEVELS = 1000
@@ -42,13 +41,6 @@ def category_codes(customers: DataFrame, columns: Sequence[str] = CATEGORIES) ->
     return assign_codes(count_levels(customers, columns))
 
 
-def commonest_levels(counts: DataFrame, max_levels: int) -> list[Row]:
-    """Fetch the rows of the code table that have a code below `max_levels`."""
-    order = [F.desc("row_count"), "level_text"]
-    top = top_per_key(counts, ["column_name"], order, max_levels, "code")
-    return top.withColumn("code", F.col("code") - 1).collect()
-
-
 @dataclass(frozen=True)
 class Encoding:
     """The commonest levels of each category in code order, small enough to be part of a plan."""
@@ -64,10 +56,6 @@ class Encoding:
                 known[row.column_name].append(row.level_text)
         return cls(known)
 
-    @property
-    def sizes(self) -> dict[str, int]:
-        return {name: len(known) for name, known in self.levels.items()}
-
     def with_codes(self, customers: DataFrame) -> DataFrame:
         """Add `_code_<name>` for each category."""
         known = nested_literal([self.levels[name] for name in CATEGORIES], "array<array<string>>")
@@ -79,19 +67,6 @@ class Encoding:
         )
         return customers.withColumn("_levels", known).selectExpr("* EXCEPT (_levels)", *codes)
 
-    def encode(self, customers: DataFrame) -> DataFrame:
-        """Add `features`, an array of doubles. A plain projection, so it works on streams."""
-        return _assemble(self.with_codes(customers), self.sizes)
-
-    def slots(self) -> list[tuple[str, int | None]]:
-        """Per feature slot: its attribute, and how many values it has unless it is a number."""
-        sizes = self.sizes
-        return [
-            *((name, sizes[name] + 1) for name in CODED),
-            *((name, 2) for name in ONE_HOT for _ in range(sizes[name] + 1)),
-            *((name, None) for name in CHARGES),
-        ]
-
 
 def encode_with_table(
     customers: DataFrame, codes: DataFrame, inline_levels: int = INLINE_LEVELS

@@ -1,20 +1,22 @@
 """The churn classifier: a random forest together with the encoding it was trained on."""
 
-import json
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changescore.model.attributes import ATTRIBUTES, CATEGORIES, LABEL, label_index, labelled
-from changescore.model.encoding import Encoding, commonest_levels, count_levels
-from changescore.workspace import cached, matching_paths
+from changescore.model.attributes import ATTRIBUTES, LABEL, label_index, labelled
+from changescore.model.shares import FEATURES, TABLE_SCHEMA, LevelShares
+from changescore.session import concurrently
+from changescore.workspace import cached, matching_paths, rename
 
 _FEWEST_TASK_ROWS = 6_000
 _MOST_TASK_ROWS = 1_000_000
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -34,25 +36,31 @@ DEFAULT_FOREST = ForestSettings()
 class ChurnModel:
     """A forest and its encoding. They travel together, so a level means the same in any batch."""
 
-    encoding: Encoding
+    encoding: LevelShares
     forest: RandomForestClassificationModel
 
     @classmethod
     def train(cls, customers: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> "ChurnModel":
         """Learn encoding and forest from the labelled rows, which are read twice."""
-        rows = labelled(customers).select(LABEL, *ATTRIBUTES)
-        encoding, row_count = learn_encoding(rows, settings.bins)
-        with cached(training_vectors(rows, encoding, row_count)) as vectors:
+        rows = labelled(customers).select("customerid", LABEL, *ATTRIBUTES)
+        encoding = LevelShares.learn(rows)
+        with cached(training_vectors(rows, encoding)) as vectors:
             return cls(encoding, fit_forest(vectors, settings))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, model_dir: str) -> bool:
+        """Whether a folder holds a model."""
+        return bool(_saved_versions(spark, model_dir))
+
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "ChurnModel":
         """Load the model that was last saved in a folder."""
         versions = _saved_versions(spark, model_dir)
         if not versions:
             raise FileNotFoundError(f"no model has been saved in {model_dir}")
-        levels = json.loads(spark.read.text(f"{versions[-1]}/encoding").first().value)
-        return cls(Encoding(levels), RandomForestClassificationModel.load(f"{versions[-1]}/forest"))
+        levels = spark.read.schema(TABLE_SCHEMA).parquet(f"{versions[-1]}/encoding")
+        forest = partial(RandomForestClassificationModel.load, f"{versions[-1]}/forest")
+        return cls(*concurrently(spark, [partial(LevelShares.of, levels), forest]))
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Save the model as the folder's current one.
@@ -61,67 +69,37 @@ class ChurnModel:
         still find the earlier model whole.
         """
         versions = _saved_versions(spark, model_dir)
-        number = int(versions[-1].rsplit("-", 2)[1]) + 1 if versions else 0
-        folder = f"{model_dir}/version-{number:06d}-{uuid.uuid4().hex[:8]}"
-        self.forest.save(f"{folder}/forest")
-        levels = F.lit(json.dumps(self.encoding.levels))
-        spark.range(1, numPartitions=1).select(levels).write.text(f"{folder}/encoding")
+        number = int(versions[-1].rpartition("-")[2]) + 1 if versions else 0
+        draft = f"{model_dir}/_drafts/{uuid.uuid4().hex}"
+        levels = partial(self.encoding.table.write.parquet, f"{draft}/encoding")
+        concurrently(spark, [levels, partial(self.forest.save, f"{draft}/forest")])
+        rename(spark, draft, f"{model_dir}/version-{number:06d}")
 
     def score(self, customers: DataFrame, output: str = "probability_yes") -> DataFrame:
-        """Add the probability that each customer leaves. Needs no shuffle and works on streams."""
-        return score_vectors(self.forest, with_vectors(customers, self.encoding), output)
+        """Add the probability that each customer leaves. Works on streams."""
+        return score_vectors(self.forest, self.encoding.with_vectors(customers), output)
 
     def importances(self) -> dict[str, float]:
         """Each attribute's share of the forest's fall in Gini impurity."""
-        shares = dict.fromkeys(ATTRIBUTES, 0.0)
-        slots = zip(self.encoding.slots(), self.forest.featureImportances.toArray(), strict=True)
-        for (attribute, _), share in slots:
-            shares[attribute] += float(share)
-        return shares
-
-
-def learn_encoding(rows: DataFrame, bins: int) -> tuple[Encoding, int]:
-    """The encoding for a forest on these labelled rows, and their number, from one pass.
-
-    A tree tells apart no more values of a feature than it has bins or rows, so any rarer levels
-    share the code of the unseen ones. This also bounds the encoding's size.
-    """
-    codes = commonest_levels(count_levels(rows, [*CATEGORIES, LABEL]), bins)
-    row_count = sum(code.row_count for code in codes if code.column_name == LABEL)
-    if not row_count:
-        raise ValueError("no row is labelled Yes or No")
-    return Encoding.from_codes(codes, min(bins, row_count) - 1), row_count
+        shares = dict(zip(FEATURES, self.forest.featureImportances.toArray(), strict=True))
+        return {attribute: float(shares[attribute]) for attribute in ATTRIBUTES}
 
 
-def training_vectors(
-    rows: DataFrame, encoding: Encoding, row_count: int, concurrent_fits: int = 1
-) -> DataFrame:
+def training_vectors(rows: DataFrame, encoding: LevelShares, concurrent_fits: int = 1) -> DataFrame:
     """Rows with `features` in place of their attributes, dealt evenly for a forest's many passes.
 
-    Every task sends statistics for every open node, so there are no more than keep the cores busy.
-    Bagging draws by position, so each partition is sorted: one that is lost and computed again
-    then gets the same draws.
+    Bagging draws by partition and position. Both follow from the rows alone, so the same rows give
+    the same forest on any cluster, also if a partition is lost and computed again.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism // concurrent_fits
-    tasks = max(min(cores, row_count // _FEWEST_TASK_ROWS), row_count // _MOST_TASK_ROWS + 1)
-    dealt = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
-    return with_vectors(dealt, encoding).drop(*ATTRIBUTES)
-
-
-def with_vectors(customers: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add `features` as an MLlib vector whose metadata marks the categorical slots."""
-    slots = list(enumerate(values for _, values in encoding.slots()))
-    attributes = {
-        "nominal": [{"idx": slot, "num_vals": values} for slot, values in slots if values],
-        "numeric": [{"idx": slot} for slot, values in slots if not values],
-    }
-    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-    vector = array_to_vector("features").alias("features", metadata=metadata)
-    return encoding.encode(customers).withColumn("features", vector)
+    row_count, content = encoding.row_count, F.xxhash64(*rows.columns)
+    fewest_tasks = min(_USUAL_TASKS // concurrent_fits, row_count // _FEWEST_TASK_ROWS)
+    tasks = max(fewest_tasks, row_count // _MOST_TASK_ROWS + 1)
+    vectors = encoding.with_vectors(rows.withColumn("_content", content)).drop("customerid", *ATTRIBUTES)
+    return vectors.repartition(tasks, "_content").sortWithinPartitions("_content").drop("_content")
 
 
 def fit_forest(vectors: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
-    """Fit a forest to labelled rows that `with_vectors` has prepared."""
+    """Fit a forest to labelled rows that have `features`."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = label_index().cast("double").alias("label", metadata=two_classes)
     classifier = RandomForestClassifier(
@@ -156,5 +134,4 @@ def accuracy(scored: DataFrame) -> float | None:
 
 
 def _saved_versions(spark: SparkSession, model_dir: str) -> list[str]:
-    parts = matching_paths(spark, f"{model_dir}/version-*/encoding/part-*")
-    return sorted({part.rsplit("/", 2)[0] for part in parts})
+    return sorted(matching_paths(spark, f"{model_dir}/version-*"))

@@ -11,15 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changescore.functions.times import utc_day
-from changescore.model.attributes import CATEGORIES
-from changescore.model.encoding import (
-    Encoding,
-    assign_codes,
-    category_codes,
-    commonest_levels,
-    count_levels,
-)
+from changescore.model.attributes import CATEGORIES, LABEL
+from changescore.model.encoding import assign_codes, category_codes, count_levels
 from changescore.model.forest import ChurnModel, predicted_label
+from changescore.model.shares import LevelShares
 from changescore.schemas import CUSTOMERS
 from changescore.workspace import materialize
 
@@ -32,15 +27,15 @@ def pad(history: DataFrame, padding: DataFrame) -> DataFrame:
 def refitted(model: ChurnModel, padded: DataFrame) -> ChurnModel:
     """The model's forest under the codes of this batch.
 
-    The forest has a fixed number of slots per category, so each keeps its trained size: surplus
-    levels count as unseen, and missing ones leave their slots unused.
+    Every level of the batch gets a code by its frequency there, and the forest takes it for the level
+    that had this code in training. A code that training never gave out counts as unseen.
     """
-    sizes = model.encoding.sizes
-    most = max(sizes.values())
-    codes = commonest_levels(count_levels(padded, CATEGORIES), most)
-    learned = Encoding.from_codes(codes, most).levels
-    levels = {name: [*learned[name], *[None] * size][:size] for name, size in sizes.items()}
-    return replace(model, encoding=Encoding(levels))
+    trained = model.encoding.table
+    is_label = F.col("column_name") == LABEL
+    meanings = assign_codes(trained.where(~is_label)).drop("level_text")
+    mistaken = category_codes(padded).drop("row_count").join(meanings, ["column_name", "code"])
+    table = trained.where(is_label).unionByName(mistaken.drop("code"))
+    return replace(model, encoding=LevelShares.of(materialize(table, "level-shares")))
 
 
 def prediction_flips(model: ChurnModel, refit_history: DataFrame) -> DataFrame:

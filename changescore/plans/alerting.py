@@ -1,11 +1,13 @@
 """Jobs that evaluate the alert rules."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changescore.metrics import alerts
 from changescore.metrics.timeline import DEFAULT_CLOCK, Clock
 from changescore.plans.inputs import alert_rules, naming_rules, timeline
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.tables import replace_output
 from changescore.sources.tables import read_table, stream_table
 from changescore.streaming.metrics import AlertJob, MonitorJob
 from changescore.workspace import materialize, work_folder
@@ -25,8 +27,8 @@ def evaluate_alert_rules(
     """
     rules, clock = alert_rules(spark, data_dir), Clock(step_s, lookback_s)
     states = alerts.alert_states(timeline(spark, data_dir, clock), rules)
-    table = StoredTable(spark, output_dir or work_folder(spark, "alert-states"))
-    return table.replace(alerts.state_table(states, rules, clock))
+    table = alerts.state_table(states, rules, clock)
+    return replace_output(table, output_dir or work_folder(spark, "alerts"), "states")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,31 +63,31 @@ def notify_alert_digest(
     """
     rules = alert_rules(spark, data_dir)
     states = materialize(alerts.alert_states(timeline(spark, data_dir), rules), "alert-states")
-    outbox = StoredTable(spark, output_dir or work_folder(spark, "outbox"))
-    return outbox.replace(alerts.digests(states, rules, DEFAULT_CLOCK, receiver))
+    messages = alerts.digests(states, rules, DEFAULT_CLOCK, receiver)
+    return replace_output(messages, output_dir or work_folder(spark, "alerts"), "outbox")
 
 
 def stream_threshold_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep a table of when each series' threshold alerts fired and were resolved.
 
     Waiting times carry over batches and restarts, and late samples correct the table.
     """
-    return _transitions(spark, data_dir, output_dir, "threshold").select(
+    return _transitions(spark, data_dir, output_dir, interval, "threshold").select(
         "alert", "label_text", "eval_ts", "state", "active_since", "alert_value"
     )
 
 
 def stream_absence_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep a table of when alerts on missing series fired and were resolved.
 
     A series counts as missing only while other samples still arrive, so an outage of monitoring
     itself raises none of them.
     """
-    return _transitions(spark, data_dir, output_dir, "absent").select(
+    return _transitions(spark, data_dir, output_dir, interval, "absent").select(
         "alert", "eval_ts", "state", "severity", "active_since"
     )
 
@@ -102,18 +104,17 @@ def monitor_scrapes_to_digests(
         spark,
         output_dir or work_folder(spark, "monitor"),
         alert_rules(spark, data_dir),
-        read_table(spark, data_dir, "scrape_targets"),
+        partial(read_table, spark, data_dir, "scrape_targets"),
         naming_rules(spark, data_dir),
     )
     readings = stream_table(spark, data_dir, "raw_readings")
     samples = stream_table(spark, data_dir, "metric_samples")
-    job.start(job.inputs(readings, samples), interval).awaitTermination()
-    return job.outbox.read()
+    return job.run(job.inputs(readings, samples), interval).outbox.read()
 
 
 def _transitions(
-    spark: SparkSession, data_dir: str, output_dir: str | None, shape: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, interval: str | None, shape: str
 ) -> DataFrame:
     rules = alert_rules(spark, data_dir).of_shape(shape)
     job = AlertJob(spark, output_dir or work_folder(spark, "alerts"), rules)
-    return job.catch_up(stream_table(spark, data_dir, "metric_samples")).transitions.read()
+    return job.run(stream_table(spark, data_dir, "metric_samples"), interval).transitions.read()

@@ -1,22 +1,32 @@
 """Getting rows into the source tables, and their changes onto topics."""
 
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changescore.changes import capture
-from changescore.changes.envelope import deliveries, distinct_records
-from changescore.changes.history import history_messages, history_rows
+from changescore.changes.envelope import deliveries
 from changescore.changes.inserts import insert_rows
 from changescore.plans import inputs
-from changescore.schemas import CUSTOMERS, IDENTITIES
-from changescore.sinks.quarantine import Quarantine
-from changescore.sinks.tables import StoredTable
+from changescore.schemas import CUSTOMERS, IDENTITIES, SourceTable
+from changescore.sinks.quarantine import replace_quarantine
+from changescore.sinks.tables import BatchTable, replace_output
 from changescore.sinks.topics import FolderTopic
 from changescore.sources.csv_files import broken_lines, parse_lines, sound_rows
-from changescore.sources.tables import read_table
-from changescore.workspace import materialize, work_folder
+from changescore.sources.tables import input_tag, read_table
+from changescore.streaming.capture import CaptureJob
+from changescore.streaming.changes import PublishedHistoryJob
+from changescore.workspace import cached, work_folder
+
+_MESSAGE_COLUMNS = (
+    "topic",
+    "string(record_key) AS record_key",
+    "op",
+    "before AS before_json",
+    "after AS after_json",
+)
 
 
 def load_churn_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,9 +36,9 @@ def load_churn_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     `well_formed`; it goes to a quarantine, so that one bad line does not stop a load.
     """
     output_dir = output_dir or work_folder(spark, "csv-load")
-    parsed = parse_lines(read_table(spark, data_dir, "churn_csv"), CUSTOMERS)
-    sound = StoredTable(spark, f"{output_dir}/customers").replace(sound_rows(parsed))
-    broken = Quarantine(spark, f"{output_dir}/quarantine").replace(broken_lines(parsed))
+    with cached(parse_lines(read_table(spark, data_dir, "churn_csv"), CUSTOMERS)) as parsed:
+        sound = replace_output(sound_rows(parsed), output_dir, "customers")
+        broken = replace_quarantine(broken_lines(parsed), output_dir)
     return sound.unionByName(broken, allowMissingColumns=True).selectExpr(
         "file_name", "line_no", "line_text IS NULL AS well_formed", *CUSTOMERS.columns
     )
@@ -43,11 +53,11 @@ def insert_csv_customers(
     lines are stored too, and a second run inserts nothing.
     """
     output_dir = output_dir or work_folder(spark, "csv-insert")
-    customers = StoredTable(spark, f"{output_dir}/customers")
+    customers = BatchTable(spark, f"{output_dir}/customers")
     if not customers.exists():
         customers.append(read_table(spark, data_dir, "churn_base"))
     rows = sound_rows(parse_lines(inputs.incoming_lines(spark, data_dir), CUSTOMERS))
-    judged = insert_rows(customers, StoredTable(spark, f"{output_dir}/rejected"), rows, CUSTOMERS)
+    judged = insert_rows(customers, BatchTable(spark, f"{output_dir}/rejected"), rows, CUSTOMERS)
     return judged.select("file_name", "line_no", "customerid", "verdict", "long_column")
 
 
@@ -60,24 +70,14 @@ def capture_table_snapshot(
     """Send every row of the included tables as a snapshot message.
 
     This is how a new consumer gets its starting state. Each table has its own topic; the result is
-    the messages as read back, with their keys and rows as JSON.
+    the messages as read back, with their keys and rows as JSON. A dump that has been sent to
+    `output_dir` before is not sent again.
     """
-    dumps = {
-        CUSTOMERS: read_table(spark, data_dir, "churn_live"),
-        IDENTITIES: read_table(spark, data_dir, "identity_base"),
-    }
-    output_dir = output_dir or work_folder(spark, "snapshot")
-    topics = capture.publish_snapshots(spark, dumps, output_dir, include)
-    if not topics:
-        raise ValueError(f"none of {include} is a known table")
-    records = reduce(DataFrame.union, (topic.read() for topic in topics))
-    return deliveries(records).selectExpr(
-        "topic",
-        "string(record_key) AS record_key",
-        "op",
-        "before AS before_json",
-        "after AS after_json",
-    )
+    names = {CUSTOMERS.name: "churn_live", IDENTITIES.name: "identity_base"}
+    tables = capture.included_tables(include)
+    dumps = {table: read_table(spark, data_dir, names[table.name]) for table in tables}
+    records = capture.publish_snapshots(spark, dumps, output_dir or work_folder(spark, "snapshot"))
+    return deliveries(records).selectExpr(*_MESSAGE_COLUMNS)
 
 
 def capture_table_changes(
@@ -86,16 +86,53 @@ def capture_table_changes(
     """Send what changed between the two customer dumps as change messages.
 
     This stands in for log-based capture where only dumps are at hand. The result has one row per
-    inserted, updated or deleted customer, read back from the topic.
+    inserted, updated or deleted customer, read back from the topic. A pair of dumps that has been
+    sent to `output_dir` before is not sent again.
     """
     topic = FolderTopic(spark, output_dir or work_folder(spark, "capture"), CUSTOMERS.topic)
     old, new = (read_table(spark, data_dir, name) for name in ("churn_base", "churn_live"))
-    topic.publish(capture.change_messages(old, new, CUSTOMERS))
-    return deliveries(topic.read(), CUSTOMERS).selectExpr(
+    tag = f"changes.{input_tag(old, new)}"
+    topic.publish(capture.change_messages(old, new, CUSTOMERS), tag)
+    return deliveries(topic.read(tag), CUSTOMERS).selectExpr(
         "row_key AS customerid", "op", "before AS before_json", "after AS after_json"
     )
 
 
+def capture_across_restarts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    include: Collection[str] = capture.INCLUDED_TABLES,
+    server: str = SourceTable.server,
+) -> DataFrame:
+    """Rehearse the life of the capture job on the dumps, to see what its consumers must cope with.
+
+    In round 1 it starts and snapshots both tables. In round 2 the customers have become the live
+    ones, and it publishes the changes. In round 3 it starts anew on the restored first dump and
+    snapshots again. Gives this run's messages, tombstones aside, with their round_no and lsn. The
+    command `capture` runs the same job against a database.
+    """
+    output_dir = output_dir or work_folder(spark, "capture")
+    names = {CUSTOMERS.name: "churn_base", IDENTITIES.name: "identity_base"}
+
+    def dump(table: SourceTable) -> DataFrame:
+        return read_table(spark, data_dir, names[table.name])
+
+    sources = {table: partial(dump, table) for table in capture.included_tables(include, server)}
+    topics = partial(FolderTopic, spark, f"{output_dir}/topics")
+    job = CaptureJob(spark, output_dir, sources, topics)
+    positions = [job.start()]
+    names[CUSTOMERS.name] = "churn_live"
+    positions.append(job.poll())
+    names[CUSTOMERS.name] = "churn_base"
+    positions.append(CaptureJob(spark, output_dir, sources, topics).start())
+
+    records = reduce(DataFrame.union, (topics(table.topic).read() for table in sources))
+    round_no = F.array_position(F.lit(positions), F.col("lsn")).cast("int")
+    messages = deliveries(records).withColumn("round_no", round_no).where("round_no > 0")
+    return messages.selectExpr("round_no", *_MESSAGE_COLUMNS, "lsn")
+
+
 def route_included_tables(
     spark: SparkSession,
     data_dir: str,
@@ -110,20 +147,21 @@ def route_included_tables(
     """
     output_dir = output_dir or work_folder(spark, "routing")
     routed = capture.route_changes(inputs.records(spark, data_dir), server, include)
-    table = StoredTable(spark, output_dir, partition_by=["target_topic"])
-    return table.replace(routed).select(routed.columns).drop("record_key")
+    stored = replace_output(routed, output_dir, "routed", partitionBy="target_topic")
+    return stored.drop("record_key")
 
 
 def publish_identity_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Send the identity history as flat messages that carry their own schema.
 
     Sinks such as document indexes take no others. Gives each record's schema and payload as JSON.
+    A rerun sends only the records that are new.
     """
     name = f"{IDENTITIES.name}_captured"
-    delivered = deliveries(inputs.records(spark, data_dir), IDENTITIES)
-    history = materialize(history_rows(distinct_records(delivered), IDENTITIES), "history")
-    messages = history_messages(history, name, required=[IDENTITIES.key.title])
-    FolderTopic(spark, output_dir or work_folder(spark, "identities"), name).publish(messages)
-    return messages.rows
+    output_dir = output_dir or work_folder(spark, "identities")
+    topic = FolderTopic(spark, f"{output_dir}/topics", name)
+    job = PublishedHistoryJob(spark, output_dir, IDENTITIES, topic)
+    job.run(inputs.record_stream(spark, data_dir), interval)
+    return job.messages(job.history.read()).rows

@@ -7,11 +7,31 @@ from changescore.plans.inputs_sql import (
     IDENTITY_HISTORY,
     RECORDS,
 )
+from changescore.schemas import CUSTOMERS
 
 IDENTITY_HISTORY_ROWS = f"WITH {IDENTITY_HISTORY} SELECT * FROM history"
 
 CUSTOMER_HISTORY_ROWS = f"WITH {CUSTOMER_HISTORY} SELECT * FROM history"
 
+_CUSTOMER_MEMBERS = ", ".join(f"{name} := {name}" for name in CUSTOMERS.columns)
+
+STORED_HISTORIES = f"""
+SELECT 'person_churn_history_captured' AS table_name,
+    to_json(struct_pack({_CUSTOMER_MEMBERS}))::VARCHAR AS row_json,
+    previous_data, operation, ts_ms, recorded_ts,
+    recorded_ts IS NOT NULL AND operation <> 'd' AS is_scored
+FROM (FROM ({CUSTOMER_HISTORY_ROWS}) UNION ALL BY NAME SELECT *, 'r' AS operation FROM churn_base)
+UNION ALL
+SELECT 'person_identity_captured',
+    to_json(struct_pack(
+        id, login_date := login_date - DATE '1970-01-01', first_name, last_name, address, active
+    ))::VARCHAR,
+    previous_data, operation, ts_ms, recorded_ts, false
+FROM (
+    FROM ({IDENTITY_HISTORY_ROWS}) UNION ALL BY NAME SELECT *, 'r' AS operation FROM identity_base
+)
+"""
+
 CHANGE_DOCUMENTS = f"WITH {DOCUMENTS} SELECT index_name, doc_id, document FROM indexed"
 
 DISTINCT_CHANGES = f"""

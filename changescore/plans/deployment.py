@@ -4,43 +4,51 @@ Unlike the other jobs they need no folder of input tables. Addresses and credent
 the environment; see `changescore.settings`.
 """
 
-from dataclasses import replace
+from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changescore.changes.capture import capture_dump
+from changescore.changes.capture import INCLUDED_TABLES, included_tables
 from changescore.changes.history import DATABASE_KEY
+from changescore.logs.tailing import LogTailer
 from changescore.model import training
 from changescore.model.forest import DEFAULT_FOREST, ChurnModel, ForestSettings
-from changescore.schemas import CAPTURED_TABLES, SourceTable
+from changescore.schemas import CAPTURED_TOPICS, SourceTable
 from changescore.settings import ScoringSettings, database_from_environment
-from changescore.sinks.database import DatabaseTable
+from changescore.sinks.database import DatabaseTable, KeylessTable
+from changescore.sinks.index import DocumentIndexes
 from changescore.sinks.topics import open_topic
+from changescore.sources.database import Database
 from changescore.sources.tables import stream_records
-from changescore.sources.text_files import read_lines, stream_text
+from changescore.sources.text_files import read_lines
+from changescore.streaming.capture import CaptureJob
 from changescore.streaming.changes import IndexJob
-from changescore.streaming.logs import LogFileJob
-from changescore.streaming.scoring import ScoringJob
+from changescore.streaming.job import keep_polling
+from changescore.streaming.logs import LogShippingJob
+from changescore.streaming.scoring import ScoringJob, run_both_histories
 
 
 def capture(
     spark: SparkSession,
-    table: str,
     output_dir: str,
-    kafka_servers: str | None = None,
+    include: Collection[str] = INCLUDED_TABLES,
     server: str = SourceTable.server,
-    namespace: str = SourceTable.namespace,
-) -> DataFrame:
-    """Publish a database table: all its rows the first time, then what changed since."""
-    known = {each.name: each for each in CAPTURED_TABLES}
-    if table not in known:
-        raise ValueError(f"the table must be one of {', '.join(known)}")
-    database = database_from_environment()
-    if database is None:
-        raise ValueError("set CHANGESCORE_JDBC_URL")
-    source = replace(known[table], server=server, namespace=namespace)
-    topic = open_topic(spark, source.topic, f"{output_dir}/topics", kafka_servers)
-    return capture_dump(database.dump(spark, source), source, f"{output_dir}/{table}", topic)
+    kafka_servers: str | None = None,
+    interval: str | None = None,
+    resume: bool = False,
+) -> None:
+    """Publish a snapshot of the included database tables and, at each `interval`, their changes.
+
+    With `resume`, tables that were captured before get no new snapshot, only what changed since.
+    """
+    database = _required_database()
+    sources = {each: partial(database.dump, spark, each) for each in included_tables(include, server)}
+    topics = partial(open_topic, spark, topics_dir=f"{output_dir}/topics", kafka_servers=kafka_servers)
+    job = CaptureJob(spark, output_dir, sources, topics)
+    (job.poll if resume else job.start)()
+    if interval:
+        keep_polling(spark, interval, job.poll)
 
 
 def train(
@@ -71,10 +79,7 @@ def score_stream(spark: SparkSession, catch_up: bool = False) -> None:
     """
     settings = ScoringSettings.from_environment()
     topics_dir, servers = f"{settings.output_dir}/topics", settings.kafka_servers
-    if servers:
-        records = open_topic(spark, settings.source_topic, topics_dir, servers).stream()
-    else:
-        records = stream_records(spark, settings.source_dir)
+    records = _records(spark, settings, [settings.source_topic])
     history = None
     if settings.database:
         history = DatabaseTable(spark, settings.database, settings.history_table, DATABASE_KEY)
@@ -86,7 +91,23 @@ def score_stream(spark: SparkSession, catch_up: bool = False) -> None:
         history,
         settings.source_table,
     )
-    job.start(records, None if catch_up else settings.interval).awaitTermination()
+    job.run(records, None if catch_up else settings.interval)
+
+
+def stream_histories(spark: SparkSession, catch_up: bool = False) -> None:
+    """Append customer and identity changes to existing history tables that have no key.
+
+    The settings are those of `score_stream`, and it keeps running likewise.
+    """
+    settings, database = ScoringSettings.from_environment(), _required_database()
+    run_both_histories(
+        _records(spark, settings, CAPTURED_TOPICS),
+        settings.output_dir,
+        ChurnModel.load(spark, settings.model_dir),
+        KeylessTable(spark, database, settings.history_table),
+        KeylessTable(spark, database, settings.identity_table),
+        None if catch_up else settings.interval,
+    )
 
 
 def index_topic(
@@ -99,7 +120,7 @@ def index_topic(
 ) -> None:
     """Write a topic's messages as documents of an index; with an `interval` it keeps running."""
     records = open_topic(spark, topic, topics_dir, kafka_servers).stream()
-    IndexJob(spark, output_dir).start(records, interval).awaitTermination()
+    IndexJob(spark, output_dir).run(records, interval)
 
 
 def index_log_files(
@@ -108,8 +129,40 @@ def index_log_files(
     output_dir: str,
     host_name: str,
     agent_id: str = "changescore",
+    index_dir: str | None = None,
+    topic: str | None = None,
+    kafka_servers: str | None = None,
     interval: str | None = None,
-) -> None:
-    """Write the container log files that match a glob as documents of dated indexes."""
-    job = LogFileJob(spark, output_dir, host_name, agent_id)
-    job.start(stream_text(spark, pattern), interval).awaitTermination()
+) -> DataFrame:
+    """Follow the log files that match a glob, and ship their lines to dated indexes and a `topic`.
+
+    It takes up what has been appended or rotated since the last run, and with an `interval` keeps
+    doing so. Gives the files seen, with their file_id and generation.
+    """
+    tailer = LogTailer(spark, f"{output_dir}/spool", pattern, host_name, agent_id)
+    indexes = DocumentIndexes(spark, index_dir or f"{output_dir}/indexes")
+    messages = topic and open_topic(spark, topic, f"{output_dir}/topics", kafka_servers)
+    job = LogShippingJob(spark, output_dir, indexes, messages, names_files=True)
+
+    def ship() -> None:
+        tailer.poll()
+        job.run(tailer.stream())
+
+    ship()
+    if interval:
+        keep_polling(spark, interval, ship)
+    return tailer.files()
+
+
+def _records(spark: SparkSession, settings: ScoringSettings, topics: Collection[str]) -> DataFrame:
+    if not settings.kafka_servers:
+        return stream_records(spark, settings.source_dir)
+    streams = (open_topic(spark, name, None, settings.kafka_servers).stream() for name in topics)
+    return reduce(DataFrame.union, streams)
+
+
+def _required_database() -> Database:
+    database = database_from_environment()
+    if database is None:
+        raise ValueError("set CHANGESCORE_JDBC_URL")
+    return database

@@ -12,7 +12,7 @@ from changescore.model.forest import DEFAULT_FOREST
 from changescore.model.training import split_by_customer
 from changescore.plans.inputs import customer_deliveries, padding_rows, record_stream
 from changescore.schemas import CUSTOMERS
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.tables import replace_output
 from changescore.sources.tables import read_table
 from changescore.streaming.scoring import UnseenLevelsJob
 from changescore.workspace import materialize, work_folder
@@ -34,7 +34,7 @@ def category_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     their meaning when other rows are scored.
     """
     codes = category_codes(read_table(spark, data_dir, "churn_train"), [*CATEGORIES, LABEL])
-    return StoredTable(spark, output_dir or work_folder(spark, "codes")).replace(codes)
+    return replace_output(codes, output_dir or work_folder(spark, "encoding"), "codes")
 
 
 def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def split_train_test(
     rows = split_by_customer(read_table(spark, data_dir, "churn_train"), seed=seed)
     for side in ("train", "test"):
         own = rows.where(F.col("side") == side).drop("side")
-        StoredTable(spark, f"{output_dir}/{side}").replace(own)
+        replace_output(own, output_dir, side)
     return rows.groupBy("customerid", "side").agg(F.count("*").alias("row_count"))
 
 
@@ -84,7 +84,7 @@ def refit_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unseen_levels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep a list of the levels in the changes that never occurred in training.
 
@@ -94,7 +94,7 @@ def stream_unseen_levels(
     training = read_table(spark, data_dir, "churn_train")
     known = materialize(count_levels(training, CATEGORIES), "levels")
     job = UnseenLevelsJob(spark, output_dir or work_folder(spark, "unseen-levels"), known)
-    return job.catch_up(record_stream(spark, data_dir)).totals.read()
+    return job.run(record_stream(spark, data_dir), interval).totals.read()
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

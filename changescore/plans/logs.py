@@ -5,51 +5,53 @@ from pyspark.sql import DataFrame, SparkSession
 from changescore.logs import analysis, repair, shipping
 from changescore.metrics.alerts import alert_states, fired_runs
 from changescore.plans.inputs import alert_rules, timeline
-from changescore.sinks.quarantine import Quarantine
+from changescore.sinks.index import DocumentIndexes
 from changescore.sinks.topics import FolderTopic
 from changescore.sources.tables import read_table, stream_table
-from changescore.streaming.logs import LogIndexJob, LogVolumeJob
+from changescore.streaming.logs import LogShippingJob, LogVolumeJob
 from changescore.workspace import work_folder
 
 
 def ship_logs_to_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Write the stream of container log lines as documents, one index per day.
 
     Gives one row per entry, read back from the indexes. Lines that are no entries go to a
     quarantine.
     """
-    job = LogIndexJob(spark, output_dir or work_folder(spark, "log-index"))
-    job.catch_up(stream_table(spark, data_dir, "container_logs"))
+    output_dir = output_dir or work_folder(spark, "log-index")
+    job = LogShippingJob(spark, output_dir, DocumentIndexes(spark, f"{output_dir}/indexes"))
+    job.run(stream_table(spark, data_dir, "container_logs"), interval)
     return shipping.flatten_documents(job.indexes.read())
 
 
 def ship_logs_to_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str = "container-logs"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str = "container-logs",
+    interval: str | None = None,
 ) -> DataFrame:
     """Send each container log entry as a JSON message, for other consumers.
 
     Every agent deals its entries to the three partitions in turn, so a busy host does not overload
-    one. Gives the messages with their partitions.
+    one. Gives all messages sent so far with their partitions; a rerun sends only new entries.
     """
     output_dir = output_dir or work_folder(spark, "log-topic")
-    return shipping.publish_entries(
-        read_table(spark, data_dir, "container_logs"),
-        FolderTopic(spark, f"{output_dir}/topics", topic),
-        Quarantine(spark, f"{output_dir}/quarantine"),
-    )
+    job = LogShippingJob(spark, output_dir, topic=FolderTopic(spark, f"{output_dir}/topics", topic))
+    return job.run(stream_table(spark, data_dir, "container_logs"), interval).messages.read()
 
 
 def stream_log_volume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep counts of how much each container logs, to find noisy and failing ones.
 
     One row per container and five minutes, with its entries, those on stderr, and their bytes.
     """
     job = LogVolumeJob(spark, output_dir or work_folder(spark, "log-volume"))
-    return job.catch_up(stream_table(spark, data_dir, "container_logs")).totals.read()
+    return job.run(stream_table(spark, data_dir, "container_logs"), interval).totals.read()
 
 
 def join_split_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

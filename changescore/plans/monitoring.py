@@ -9,8 +9,8 @@ from changescore.metrics import charts, naming, reports, targets
 from changescore.metrics.ingest import ingest, unusable_readings
 from changescore.plans.inputs import naming_rules, timeline
 from changescore.session import concurrently
-from changescore.sinks.quarantine import Quarantine
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.quarantine import replace_quarantine
+from changescore.sinks.tables import replace_output
 from changescore.sources.tables import read_table, stream_table
 from changescore.streaming.metrics import LatestSamplesJob, RollupJob
 from changescore.workspace import work_folder
@@ -106,7 +106,8 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of the sample store.
 
     One row per series, with its first and last sample, longest gap, stale markers, surplus rows and
-    instants with conflicting readings.
+    instants with conflicting readings. Its label_key is the label text with its separators escaped,
+    which tells apart label sets that read alike.
     """
     return reports.series_profiles(read_table(spark, data_dir, "metric_samples"))
 
@@ -203,7 +204,7 @@ def container_restart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_samples(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the current value of every series, for status pages.
 
@@ -211,18 +212,18 @@ def stream_latest_samples(
     since.
     """
     job = LatestSamplesJob(spark, output_dir or work_folder(spark, "latest-samples"))
-    return job.catch_up(stream_table(spark, data_dir, "metric_samples")).latest.read()
+    return job.run(stream_table(spark, data_dir, "metric_samples"), interval).latest.read()
 
 
 def stream_metric_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep five-minute figures per series, which are cheaper to chart and retain than samples.
 
     Each row has the count, extremes, mean and last value. Late samples correct their own window.
     """
     job = RollupJob(spark, output_dir or work_folder(spark, "rollup"))
-    return job.catch_up(stream_table(spark, data_dir, "metric_samples")).figures.read()
+    return job.run(stream_table(spark, data_dir, "metric_samples"), interval).figures.read()
 
 
 def _store_samples(
@@ -234,7 +235,7 @@ def _store_samples(
 ) -> DataFrame:
     readings = read_table(spark, data_dir, "raw_readings")
     samples = ingest(readings, read_table(spark, data_dir, "scrape_targets"), [job], rules)
-    stored = StoredTable(spark, f"{output_dir}/samples").replace(samples)
+    stored = replace_output(samples, output_dir, "samples")
     return stored.selectExpr("target_id", "metric", "label_text", "sample_ts AS read_ts", "reading")
 
 
@@ -243,4 +244,4 @@ def _report_unusable(
 ) -> DataFrame:
     readings = read_table(spark, data_dir, "raw_readings")
     unusable = unusable_readings(readings, read_table(spark, data_dir, "scrape_targets"), rules)
-    return Quarantine(spark, f"{output_dir}/unusable").replace(unusable)
+    return replace_quarantine(unusable, output_dir, "unusable")

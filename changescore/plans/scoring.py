@@ -1,24 +1,30 @@
 """Jobs that train the churn model and apply it.
 
-The jobs that apply it use the model saved in `model_dir`. Without one, they first train a model
-on the training table.
+Models are saved in `model_dir`, by default the folder `model` in `output_dir`. A job that applies
+one and finds that default empty first trains it on the training table, so a restart keeps its model.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changescore.changes.capture import change_messages
+from changescore.changes.capture import now_ms
 from changescore.changes.documents import prediction_fields
+from changescore.changes.history import dump_as_history, stored_history
 from changescore.changes.replay import latest_state
 from changescore.changes.updates import typed_updates
 from changescore.model import refit, risk, training
 from changescore.model.forest import ChurnModel
 from changescore.plans import inputs
-from changescore.schemas import CUSTOMERS, PREDICTION_TOPIC
+from changescore.schemas import CUSTOMERS, IDENTITIES, PREDICTION_TOPIC
+from changescore.settings import chosen_database
+from changescore.sinks.database import KeylessTable
 from changescore.sinks.topics import FolderTopic
 from changescore.sources.csv_files import CSV_FORMAT, parse_lines, sound_rows
+from changescore.sources.database import Database
 from changescore.sources.tables import read_table
 from changescore.streaming import scoring
+from changescore.streaming.capture import TableCapture
 from changescore.streaming.changes import IndexJob
+from changescore.streaming.job import run_together
 from changescore.workspace import materialize, work_folder
 
 
@@ -34,23 +40,23 @@ def train_churn_model(
     training_file = work_folder(spark, "training-file")
     read_table(spark, data_dir, "churn_train").write.options(**CSV_FORMAT).csv(training_file)
     return training.train_from_csv(
-        spark, training_file, output_dir, model_dir or f"{output_dir}/model", multi_line=True
+        spark, training_file, output_dir, _model_dir(spark, output_dir, model_dir), multi_line=True
     )
 
 
 def tune_churn_forest(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Try several forest sizes and depths, and save a model with the best.
 
     One row per setting, with its accuracy over three folds that keep each customer's rows together.
     """
     rows = read_table(spark, data_dir, "churn_train")
-    return training.tune(rows, model_dir or work_folder(spark, "model"))
+    return training.tune(rows, _model_dir(spark, output_dir, model_dir))
 
 
 def retrain_from_change_log(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Check whether the customers' latest captured rows make a better model, and save the winner.
 
@@ -62,7 +68,7 @@ def retrain_from_change_log(
         "retrained": latest_state(inputs.customer_deliveries(spark, data_dir), CUSTOMERS),
     }
     test_rows = sound_rows(parse_lines(inputs.incoming_lines(spark, data_dir), CUSTOMERS))
-    return training.choose_model(training_sets, test_rows, model_dir or work_folder(spark, "model"))
+    return training.choose_model(training_sets, test_rows, _model_dir(spark, output_dir, model_dir))
 
 
 def score_churn_files(
@@ -76,12 +82,10 @@ def score_churn_files(
 
     One row per well-formed line, also written as CSV; other lines go to a quarantine.
     """
-    return training.score_lines(
-        inputs.incoming_lines(spark, data_dir),
-        model_dir or _train_and_save(spark, data_dir),
-        output_dir or work_folder(spark, "scoring"),
-        single_file,
-    )
+    output_dir = output_dir or work_folder(spark, "scoring")
+    model_dir = model_dir or _trained_model_dir(spark, data_dir, output_dir)
+    lines = inputs.incoming_lines(spark, data_dir)
+    return training.score_lines(lines, model_dir, output_dir, single_file)
 
 
 def evaluate_churn_model(
@@ -153,27 +157,66 @@ def risk_shift_on_update(
 
 
 def stream_score_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Score each customer change as it arrives, keep it in the history and publish the prediction.
 
     Gives the history, one row per record. Deletes have no score, and unusable records go to a
     quarantine. `score_stream` runs the same job against Kafka and a database.
     """
+    job = _scoring_job(spark, data_dir, output_dir, model_dir)
+    return job.run(inputs.record_stream(spark, data_dir), interval).history.read()
+
+
+def stream_into_existing_histories(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    customer_table: str = f"{CUSTOMERS.name}_captured",
+    identity_table: str = f"{IDENTITIES.name}_captured",
+    database: Database | None = None,
+) -> DataFrame:
+    """Append scored customer changes and identity changes to database tables without any key.
+
+    Tables that are missing are first made from the dumps. Gives every row of both as read back, old
+    or new. The database is the given one, else that of the environment, else one embedded in
+    `output_dir`, which works only in local mode. The command `stream_histories` keeps this running.
+    """
+    output_dir = output_dir or work_folder(spark, "histories")
+    database = database or chosen_database(spark, output_dir)
+    customers = KeylessTable(spark, database, customer_table)
+    identities = KeylessTable(spark, database, identity_table)
+    dumped = dump_as_history(read_table(spark, data_dir, "churn_base"))
+    customers.create(risk.scored_history(None, dumped))
+    identities.create(dump_as_history(read_table(spark, data_dir, "identity_base")))
+
+    model = _saved_model(spark, data_dir, output_dir, model_dir)
     records = inputs.record_stream(spark, data_dir)
-    return _score_stream(records, data_dir, output_dir, model_dir).history.read()
+    scoring.run_both_histories(records, output_dir, model, customers, identities)
+    return stored_history(customers.read(), CUSTOMERS, customer_table).union(
+        stored_history(identities.read(), IDENTITIES, identity_table)
+    )
 
 
 def index_prediction_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Score the change stream, then index the published predictions for dashboards.
 
     Two streams are joined by the prediction topic. Gives one row per document, read back from the
     index, with the record that it came from.
     """
-    records = inputs.record_stream(spark, data_dir)
-    return _index_predictions(_score_stream(records, data_dir, output_dir, model_dir))
+    scorer = _scoring_job(spark, data_dir, output_dir, model_dir)
+    return _score_and_index(scorer, inputs.record_stream(spark, data_dir), interval)
 
 
 def capture_score_and_index(
@@ -182,24 +225,29 @@ def capture_score_and_index(
     """Go the whole way from table to dashboard: capture, score and index what changed.
 
     The differences between the two customer dumps are published, the scoring stream reads that
-    topic, and its predictions become documents.
+    topic, and its predictions become documents. A rerun takes up what has changed since.
     """
     output_dir = output_dir or work_folder(spark, "capture-scoring")
     topic = FolderTopic(spark, f"{output_dir}/topics", CUSTOMERS.topic)
-    old, new = (read_table(spark, data_dir, name) for name in ("churn_base", "churn_live"))
-    topic.publish(change_messages(old, new, CUSTOMERS), "dumps")
-    return _index_predictions(_score_stream(topic.stream(), data_dir, output_dir, model_dir))
+    capture = TableCapture(spark, f"{output_dir}/capture", CUSTOMERS, topic)
+    capture.begin_with(read_table(spark, data_dir, "churn_base"))
+    capture.poll(read_table(spark, data_dir, "churn_live"), max(now_ms(), capture.position() + 1))
+    return _score_and_index(_scoring_job(spark, data_dir, output_dir, model_dir), topic.stream())
 
 
 def stream_score_with_batch_refit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Score the change stream with codes learned anew on each padded batch.
 
     This reproduces deployments that saved a forest without its codes. It gives the same history as
     `stream_score_changes`, except that scores depend on the rest of their batch.
     """
-    return _refit_history(spark, data_dir, output_dir, _model(spark, data_dir, model_dir))
+    return _refit_stream(spark, data_dir, output_dir, model_dir, interval).history.read()
 
 
 def refit_prediction_flips(
@@ -210,57 +258,77 @@ def refit_prediction_flips(
     One row per day of arrival, with the predictions that differ from those under the saved codes,
     and the accuracy of both.
     """
-    model = _model(spark, data_dir, model_dir)
-    return refit.prediction_flips(model, _refit_history(spark, data_dir, output_dir, model))
+    job = _refit_stream(spark, data_dir, output_dir, model_dir)
+    return refit.prediction_flips(job.model, job.history.read())
 
 
 def stream_current_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each customer's churn risk current, for systems that look customers up.
 
     One row per customer whose last change is no delete, with the score of that change.
     """
-    model = _saved_model(spark, data_dir, model_dir)
-    job = scoring.CurrentRiskJob(spark, output_dir or work_folder(spark, "current-risk"), model)
-    return job.catch_up(inputs.record_stream(spark, data_dir)).scores()
+    output_dir = output_dir or work_folder(spark, "current-risk")
+    model = _saved_model(spark, data_dir, output_dir, model_dir)
+    job = scoring.CurrentRiskJob(spark, output_dir, model)
+    return job.run(inputs.record_stream(spark, data_dir), interval).scores()
 
 
 def stream_daily_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep daily figures on how often the deployed model is right, to notice when it decays.
 
     One row per day of arrival, comparing predictions with the labels that the changes carry.
     """
-    model = _saved_model(spark, data_dir, model_dir)
-    job = scoring.DailyAccuracyJob(spark, output_dir or work_folder(spark, "accuracy"), model)
-    return job.catch_up(inputs.record_stream(spark, data_dir)).figures()
+    output_dir = output_dir or work_folder(spark, "accuracy")
+    model = _saved_model(spark, data_dir, output_dir, model_dir)
+    job = scoring.DailyAccuracyJob(spark, output_dir, model)
+    return job.run(inputs.record_stream(spark, data_dir), interval).figures()
 
 
-def _score_stream(
-    records: DataFrame, data_dir: str, output_dir: str | None, model_dir: str | None
+def _scoring_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None
 ) -> scoring.ScoringJob:
-    spark = records.sparkSession
     output_dir = output_dir or work_folder(spark, "stream-scoring")
     predictions = FolderTopic(spark, f"{output_dir}/topics", PREDICTION_TOPIC)
-    model = _saved_model(spark, data_dir, model_dir)
-    return scoring.ScoringJob(spark, output_dir, model, predictions).catch_up(records)
+    model = _saved_model(spark, data_dir, output_dir, model_dir)
+    return scoring.ScoringJob(spark, output_dir, model, predictions)
 
 
-def _index_predictions(scorer: scoring.ScoringJob) -> DataFrame:
+def _score_and_index(
+    scorer: scoring.ScoringJob, records: DataFrame, interval: str | None = None
+) -> DataFrame:
     indexer = IndexJob(scorer.spark, f"{scorer.folder}/index")
-    return prediction_fields(indexer.catch_up(scorer.predictions.stream()).indexes.read())
+    if interval:
+        run_together({scorer: records, indexer: scorer.predictions.stream()}, interval)
+    else:
+        indexer.run(scorer.run(records).predictions.stream())
+    return prediction_fields(indexer.indexes.read())
 
 
-def _refit_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None, model: ChurnModel
-) -> DataFrame:
+def _refit_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    model_dir: str | None,
+    interval: str | None = None,
+) -> scoring.RefitScoringJob:
     output_dir = output_dir or work_folder(spark, "refit-scoring")
     predictions = FolderTopic(spark, f"{output_dir}/topics", PREDICTION_TOPIC)
+    model = _saved_model(spark, data_dir, output_dir, model_dir)
     padding = materialize(inputs.padding_rows(spark, data_dir), "padding")
     job = scoring.RefitScoringJob(spark, output_dir, model, predictions, padding)
-    return job.catch_up(inputs.record_stream(spark, data_dir)).history.read()
+    return job.run(inputs.record_stream(spark, data_dir), interval)
 
 
 def _model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ChurnModel:
@@ -269,11 +337,18 @@ def _model(spark: SparkSession, data_dir: str, model_dir: str | None = None) ->
     return ChurnModel.train(read_table(spark, data_dir, "churn_train"))
 
 
-def _saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> ChurnModel:
-    return ChurnModel.load(spark, model_dir or _train_and_save(spark, data_dir))
+def _model_dir(spark: SparkSession, output_dir: str | None, model_dir: str | None = None) -> str:
+    return model_dir or f"{output_dir or work_folder(spark, 'training')}/model"
+
+
+def _saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str | None
+) -> ChurnModel:
+    return ChurnModel.load(spark, model_dir or _trained_model_dir(spark, data_dir, output_dir))
 
 
-def _train_and_save(spark: SparkSession, data_dir: str) -> str:
-    model_dir = work_folder(spark, "model")
-    _model(spark, data_dir).save(spark, model_dir)
+def _trained_model_dir(spark: SparkSession, data_dir: str, output_dir: str) -> str:
+    model_dir = _model_dir(spark, output_dir)
+    if not ChurnModel.is_saved(spark, model_dir):
+        _model(spark, data_dir).save(spark, model_dir)
     return model_dir

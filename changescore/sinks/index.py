@@ -1,11 +1,15 @@
 """Document indexes as folders of JSON lines, ready for bulk loading into a search engine."""
 
+import uuid
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changescore.sinks.tables import StoredTable
-from changescore.workspace import matching_paths
+from changescore.sinks.tables import write_draft
+from changescore.workspace import matching_paths, path_exists, rename
 
+_LINE_SCHEMA = "value string, index_name string, batch_id string"
 _SOURCE_MEMBER = ',"_source":'
 
 
@@ -17,31 +21,30 @@ class DocumentIndexes:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._lines = StoredTable(
-            spark,
-            path,
-            "value string, index_name string",
-            file_format="text",
-            partition_by=["index_name"],
-        )
+        self._spark = spark
+        self._path = path
 
     def append(self, documents: DataFrame, tag: str | None = None) -> None:
-        """Add documents whose ids are new to their index."""
+        """Add documents whose ids are new to their index; each index takes a tag only once."""
         head = F.expr(
             "to_json(named_struct('_id', doc_id, '_key', doc_key), map('ignoreNullFields', 'true'))"
         )
         line = F.concat(F.rtrim(head, F.lit("}")), F.lit(_SOURCE_MEMBER), "document", F.lit("}"))
-        self._lines.append(documents.select(line.alias("value"), "index_name"), tag)
+        lines = documents.select(line.alias("value"), "index_name")
+        draft = write_draft(lines, self._path, format="text", partitionBy="index_name")
+        for index in matching_paths(self._spark, f"{draft}/index_name=*"):
+            batch = f"{self._path}/{basename(index)}/batch_id={tag or uuid.uuid4().hex}"
+            if not path_exists(self._spark, batch):
+                rename(self._spark, index, batch)
 
     def read(self) -> DataFrame:
         """All documents of all indexes."""
         head = f"substring_index(value, '{_SOURCE_MEMBER}', 1)"
         rest = f"substring(value, length({head}) + {len(_SOURCE_MEMBER) + 1})"
-        lines = self._lines.read()
-        patterns = (f"{commit}/index_name=*" for commit in self._lines.folders())
-        if not any(matching_paths(lines.sparkSession, pattern) for pattern in patterns):
-            # Without any index folder, Spark would look for `index_name` inside the files.
-            lines = lines.limit(0)
+        if matching_paths(self._spark, f"{self._path}/index_name=*"):
+            lines = self._spark.read.schema(_LINE_SCHEMA).text(self._path)
+        else:
+            lines = self._spark.createDataFrame([], _LINE_SCHEMA).limit(0)
         parts = lines.selectExpr("index_name", f"{head} || '}}' AS head", f"{rest} AS rest")
         return parts.selectExpr(
             "index_name",

@@ -4,21 +4,24 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.tables import BatchTable, replace_output
 
 _log = logging.getLogger(__name__)
 
 
-class Quarantine(StoredTable):
-    """A stored table that warns whenever rows are set aside in it."""
+class Quarantine(BatchTable):
+    """A stream's table that warns whenever rows are set aside in it."""
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        return self._report(super().append(rows, tag))
+        return _reported(super().append(rows, tag), self.path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return self._report(super().replace(rows))
 
-    def _report(self, stored: DataFrame) -> DataFrame:
-        if count := stored.count():
-            _log.warning("set aside %d rows in %s", count, self.path)
-        return stored
+def replace_quarantine(rows: DataFrame, output_dir: str, name: str = "quarantine") -> DataFrame:
+    """Write what one run of a batch job has set aside, with a warning; returns it as stored."""
+    return _reported(replace_output(rows, output_dir, name), f"{output_dir}/{name}")
+
+
+def _reported(stored: DataFrame, path: str) -> DataFrame:
+    if count := stored.count():
+        _log.warning("set aside %d rows in %s", count, path)
+    return stored

@@ -1,232 +1,129 @@
-"""Tables of plain files that are written in commits.
+"""Outputs as plain folders of files, which any reader can use.
 
-Each commit is one Spark write into a new folder, `commit=<first>-<last>-<tag>-<random>`, and
-counts once its `_SUCCESS` marker exists. So readers never see half a write, a failed write needs
-no repair, and a batch costs what it holds rather than what the table holds. A folder whose range
-of commit numbers covers others supersedes them. Nothing is ever deleted here; `superseded()`
-names what a retention job may drop. A table has one writer at a time.
+Every output is one ordinary Spark write into a hidden draft, which is then renamed into place. So
+readers never see half a write, and a failed write needs no repair. Nothing is ever deleted here:
+what an output replaces is kept in a hidden `_replaced` folder. An output has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from posixpath import basename, dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changescore.operators.picking import last_per_key
 from changescore.session import default_settings
-from changescore.workspace import matching_paths
+from changescore.workspace import matching_paths, path_exists, rename
 
-Transform = Callable[[DataFrame], DataFrame]
-
-FAN_IN = 16
-
-_COMMIT_FOLDER = re.compile(r".*/commit=(\d+)-(\d+)-([\w.-]*)-[0-9a-f]{8}")
 # Spark's default timestamp encoding has no statistics, so time filters could not skip files.
 _PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-@dataclass(frozen=True)
-class _Commit:
-    first: int
-    last: int
-    tag: str
-    folder: str
+def write_draft(rows: DataFrame, parent: str, **options) -> str:
+    """Write rows, by default as Parquet, to a new folder that readers of `parent` pass over."""
+    draft = f"{parent}/_drafts/{uuid.uuid4().hex}"
+    with default_settings(rows.sparkSession, _PRUNABLE_TIMES):
+        rows.write.save(draft, **{"format": "parquet"} | options)
+    return draft
+
+
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Keep an earlier output, if there is one, where readers no longer see it."""
+    if path_exists(spark, folder):
+        rename(spark, folder, f"{dirname(folder)}/_replaced/{uuid.uuid4().hex}/{basename(folder)}")
+
 
+def replace_output(rows: DataFrame, output_dir: str, name: str, **options) -> DataFrame:
+    """Make `rows` the whole content of the folder `name` in `output_dir`; returns them as stored."""
+    spark, folder = rows.sparkSession, f"{output_dir}/{name}"
+    draft = write_draft(rows, output_dir, **options)
+    set_aside(spark, folder)
+    rename(spark, draft, folder)
+    options.pop("partitionBy", None)
+    stored = spark.read.load(folder, schema=rows.schema, **{"format": "parquet"} | options)
+    return stored.select(rows.columns)
 
-class StoredTable:
-    """A table that is appended to or replaced as a whole.
 
-    Every `fan_in` commits are compacted into one folder, every `fan_in` of those again, and so
-    on, which keeps the folders to read logarithmic in the number of commits. `condense` may thin
-    out the rows on that occasion.
+def replace_days(
+    rows: DataFrame, folder: str, column: str, first: date | None, last: date | None
+) -> DataFrame:
+    """Put `rows` in place of the days from `first` to `last`, where None leaves an end open.
+
+    Each value of the date `column` has one folder. Returns all days as stored.
     """
+    spark = rows.sparkSession
+    # Without rebalancing, every task would write a small file into every day's folder.
+    draft = write_draft(rows.hint("rebalance", column), folder, partitionBy=column)
+    for day in matching_paths(spark, f"{folder}/{column}=*"):
+        if str(first or date.min) <= day.rpartition("=")[2] <= str(last or date.max):
+            set_aside(spark, day)
+    for day in matching_paths(spark, f"{draft}/{column}=*"):
+        set_aside(spark, f"{folder}/{basename(day)}")
+        rename(spark, day, f"{folder}/{basename(day)}")
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
+class BatchTable:
+    """A Parquet table that grows by a partition, `batch_id=<number>-<tag>`, per append."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None = None,
-        *,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-        partition_by: Sequence[str] = (),
-        condense: Transform | None = None,
-        fan_in: int | None = FAN_IN,
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
     ) -> None:
         self.spark = spark
         self.path = path
         self._schema = schema
-        self._format = file_format
-        self._options = dict(options or {})
-        self._partition_by = list(partition_by)
-        self._condense = condense or (lambda rows: rows)
-        self._fan_in = fan_in
+        self._options = options
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._commits)
+        """Whether anything has been appended."""
+        return bool(self._batches)
+
+    def batch_count(self) -> int:
+        """How many appends the table has seen."""
+        return next(reversed(self._batches.values()), -1) + 1
 
-    def commit_count(self) -> int:
-        """How many appends and replacements the table has seen."""
-        return max((commit.last for commit in self._commits), default=-1) + 1
+    def tags(self) -> list[str]:
+        """The tags of the batches, oldest first."""
+        return list(self._batches)
 
     def has(self, tag: str | None) -> bool:
-        """Whether a commit carries this tag."""
-        return self._tagged(tag) is not None
+        """Whether a batch carries this tag."""
+        return tag in self._batches
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add `rows` and return them as stored. A tag that was committed before adds nothing."""
-        self._schema = rows.schema
-        commit = self._tagged(tag)
-        if commit is None:
-            number = self.commit_count()
-            commit = self._write(rows, number, number, tag)
-            self._compact(number)
-        return self._load([commit.folder])
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content, in one step, and return them as stored."""
-        self._schema = rows.schema
-        return self._load([self._write(rows, 0, self.commit_count()).folder])
-
-    def read(self) -> DataFrame:
-        """The committed rows."""
-        return self._load(self.folders())
-
-    def folders(self) -> list[str]:
-        """The folders that hold the table's content, oldest first."""
-        return [commit.folder for commit in self._live()]
-
-    def superseded(self) -> list[str]:
-        """The folders that later commits have made unnecessary."""
-        live = set(self._live())
-        return [commit.folder for commit in self._commits if commit not in live]
-
-    @cached_property
-    def _commits(self) -> list[_Commit]:
-        markers = matching_paths(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        names = (_COMMIT_FOLDER.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        return [_Commit(int(name[1]), int(name[2]), name[3], name[0]) for name in names if name]
-
-    def _live(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in sorted(self._commits, key=lambda commit: (-commit.last, commit.first)):
-            if not live or commit.last < live[-1].first:
-                live.append(commit)
-        return live[::-1]
-
-    def _tagged(self, tag: str | None) -> _Commit | None:
-        return next((commit for commit in self._commits if tag and commit.tag == tag), None)
-
-    def _write(self, rows: DataFrame, first: int, last: int, tag: str | None = None) -> _Commit:
-        folder = f"{self.path}/commit={first:08d}-{last:08d}-{tag or ''}-{uuid.uuid4().hex[:8]}"
-        if not _COMMIT_FOLDER.fullmatch(folder):
+        """Add `rows` and return them as stored. A tag that was used before adds nothing."""
+        tag = tag or uuid.uuid4().hex
+        if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag may hold only letters, digits and _.- but is {tag!r}")
-        options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        with default_settings(rows.sparkSession, _PRUNABLE_TIMES):
-            rows.write.save(folder, self._format, partitionBy=self._partition_by, **options)
-        self._commits.append(_Commit(first, last, tag or "", folder))
-        return self._commits[-1]
-
-    def _compact(self, newest: int) -> None:
-        """Fold the commits before the newest together; that one keeps its tag for a retry."""
-        span = 1
-        while self._fan_in and newest and newest % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        due = [commit for commit in self._live() if newest - span <= commit.last < newest]
-        if len(due) > 1:
-            rows = self._condense(self._load([commit.folder for commit in due]))
-            self._write(rows, due[0].first, due[-1].last)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            if self._schema is None:
-                raise FileNotFoundError(f"nothing has been committed to {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        options = {**self._options, "basePath": self.path}
-        return self.spark.read.load(folders, self._format, self._schema, **options).drop("commit")
-
-
-class DailyTable(StoredTable):
-    """A table with one folder per value of a date column; a commit replaces a range of days."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
-        super().__init__(spark, path, partition_by=[column], fan_in=None)
-
-    def replace_days(self, rows: DataFrame, first: date | None, last: date | None) -> None:
-        """Put `rows` in place of all days from `first` to `last`; None leaves that end open."""
         self._schema = rows.schema
-        number = self.commit_count()
-        # Without this, every task would write a small file into every day's folder.
-        by_day = rows.hint("rebalance", *self._partition_by)
-        self._write(by_day, number, number, f"{first or date.min}_{last or date.max}")
-
-    def folders(self) -> list[str]:
-        days: dict[str, str] = {}
-        for commit in self._live():
-            first, _, last = commit.tag.partition("_")
-            days = {day: folder for day, folder in days.items() if not first <= day <= last}
-            for folder in matching_paths(self.spark, f"{commit.folder}/*=*"):
-                days[folder.rsplit("=", 1)[1]] = folder
-        return list(days.values())
-
-
-class MergedTable(StoredTable):
-    """A table whose commits are partial results that `merge` folds into one row per key.
-
-    `merge` must return the columns it is given, and merging in parts must equal merging at once.
-    The rows of one commit must be merged already.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, merge: Transform, **layout) -> None:
-        super().__init__(spark, path, condense=merge, **layout)
+        if not self.has(tag):
+            number, draft = self.batch_count(), write_draft(rows, self.path, **self._options)
+            rename(self.spark, draft, self._folder(tag, number))
+            self._batches[tag] = number
+        return self.read_batches(tag)
 
     def read(self) -> DataFrame:
-        rows = super().read()
-        return self._condense(rows) if len(self.folders()) > 1 else rows
-
+        """All rows."""
+        return self.read_batches(*self._batches)
 
-class KeyedTable:
-    """A table in which the latest commit decides each key's row."""
+    def read_batches(self, *tags: str) -> DataFrame:
+        """The rows that were appended under some tags."""
+        return self._load([self._folder(tag, self._batches[tag]) for tag in tags])
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout) -> None:
-        def latest(rows: DataFrame) -> DataFrame:
-            return last_per_key(rows, keys, ["_version", "_present"]).select(rows.columns)
-
-        self._versions = MergedTable(spark, path, latest, **layout)
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._versions.exists()
-
-    def has(self, tag: str | None) -> bool:
-        """Whether a commit carries this tag."""
-        return self._versions.has(tag)
-
-    def upsert(
-        self, rows: DataFrame, tag: str | None = None, replacing: Column | None = None
-    ) -> DataFrame:
-        """Set the rows of some keys and return them as stored.
-
-        Other keys that satisfy `replacing` are removed in the same commit.
-        """
-        versions = rows.withColumn("_present", F.lit(True))
-        if replacing is not None and self.exists():
-            outdated = self.read().where(replacing).withColumn("_present", F.lit(False))
-            versions = versions.unionByName(outdated)
-        version = F.lit(self._versions.commit_count()).cast("bigint")
-        return self._present(self._versions.append(versions.withColumn("_version", version), tag))
+    @cached_property
+    def _batches(self) -> dict[str, int]:
+        folders = sorted(matching_paths(self.spark, f"{self.path}/batch_id=*"))
+        names = (folder.rpartition("=")[2].partition("-") for folder in folders)
+        return {tag: int(number) for number, _, tag in names}
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        return self._present(self._versions.read())
+    def _folder(self, tag: str, number: int) -> str:
+        return f"{self.path}/batch_id={number:09d}-{tag}"
 
-    @staticmethod
-    def _present(versions: DataFrame) -> DataFrame:
-        return versions.where("_present").drop("_version", "_present")
+    def _load(self, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.load(folders, "parquet", self._schema)
+        if self._schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self.spark.createDataFrame([], self._schema).limit(0)

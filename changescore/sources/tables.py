@@ -1,5 +1,7 @@
 """The input tables of a data folder, each one Parquet file or folder named `<table>.parquet`."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changescore.schemas import RECORD_SCHEMA, TABLE_SCHEMAS
@@ -13,6 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tuned(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def input_tag(*tables: DataFrame) -> str:
+    """A tag that stays the same as long as the files behind some freshly read tables do."""
+    file = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
+    files = (table.selectExpr(f"xxhash64({file}) AS file").distinct() for table in tables)
+    return reduce(DataFrame.union, files).selectExpr("hex(coalesce(bit_xor(file), 0))").first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, in place; files added to its folder arrive as new batches."""
     # The braces make a glob, the only form in which a stream accepts a single file.

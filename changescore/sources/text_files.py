@@ -7,24 +7,19 @@ from changescore.operators.ordered import scan, sum_before
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files under `path`; see `number_lines`."""
-    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return number_lines(_with_origin(files))
-
-
-def stream_text(spark: SparkSession, pattern: str) -> DataFrame:
-    """The lines of files as they appear under a glob. Pass each batch to `number_lines`."""
-    return _with_origin(spark.readStream.text(pattern, lineSep="\n"))
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give file_name, line_no (from 1), byte_offset and line_text for lines fresh from a scan.
+    """Give file_name, line_no (from 1), byte_offset and line_text for all files under `path`.
 
     Spark reads a large file in many blocks, each in order. Every block numbers its own lines
     and adds the totals of the blocks before it, so no task sees a whole file.
     """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS arrival",
+        "value AS line_text",
+    )
     numbered = scan(
-        lines.withColumn("arrival", F.monotonically_increasing_id()),
+        lines,
         ["file_name"],
         ["block_start", "arrival"],
         F.col("block_start"),
@@ -34,11 +29,3 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.selectExpr(
         "file_name", "lines_before + 1 AS line_no", "byte_offset", "line_text"
     )
-
-
-def _with_origin(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block_start",
-        "value AS line_text",
-    )

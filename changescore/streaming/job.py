@@ -4,8 +4,11 @@ Spark runs a batch again after a failure. Every batch therefore has a tag, and e
 a tag only once, so a job that stops between two of its outputs completes just the missing ones.
 """
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changescore.operators.bounded import lookup
-from changescore.session import default_settings
-from changescore.sinks.tables import MergedTable, StoredTable
+from changescore.session import concurrently, default_settings
+from changescore.sinks.state import MergedTable, StateTable
 from changescore.workspace import cached, own_work_folders
 
 _STATE_OFF_HEAP = {
@@ -25,6 +28,14 @@ _STATE_OFF_HEAP = {
 }
 
 
+def keep_polling(spark: SparkSession, interval: str, poll: Callable[[], object]) -> None:
+    """Call `poll` once per `interval`, such as "5 seconds", until it raises."""
+    period = spark.range(1).select(F.expr(f"INTERVAL {interval}")).first()[0].total_seconds()
+    while True:
+        time.sleep(-time.monotonic() % period)
+        poll()
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its tables in one folder.
 
@@ -58,9 +69,9 @@ class StreamJob(ABC):
         with default_settings(self.spark, _STATE_OFF_HEAP):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> Self:
-        """Work off all present input, then stop."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> Self:
+        """Work off all present input and stop, or with an `interval` keep running."""
+        self.start(stream, interval).awaitTermination()
         return self
 
     def _write_tagged(self, batch: DataFrame, batch_id: int) -> None:
@@ -71,21 +82,35 @@ class StreamJob(ABC):
             self.write_batch(batch, f"{query_id[:8]}.{batch_id}")
 
 
+def run_together(inputs: Mapping[StreamJob, DataFrame], interval: str | None = None) -> None:
+    """Run several jobs on their streams side by side; if one fails, the others are stopped."""
+    with ExitStack() as running:
+        queries = []
+        for job, stream in inputs.items():
+            queries.append(job.start(stream, interval))
+            running.callback(queries[-1].stop)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+
+
 class DedupedJob(StreamJob):
     """A job that sees each row once, however often and however late it is repeated.
 
     Repeats can come after any watermark, so a state store would have to hold every id for ever,
     and all copies of a row would meet in one task. Instead, copies within a batch collapse before
-    the shuffle, and the ids seen so far are a Parquet table of which a batch reads only the files
-    that overlap its range of `position`, a column in which repeats are equal.
+    the shuffle, and the ids seen so far are a Parquet table. Rows come in `lanes`, such as topic
+    partitions or files, along which their `position` usually rises. One beyond all that its lane has
+    brought is new for certain, so only late rows and repeats are looked up at all.
     """
 
-    identity: ClassVar[Sequence[str]]
+    lanes: ClassVar[Sequence[str]]
     position: ClassVar[str]
+    identity: ClassVar[Sequence[str]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._seen = StoredTable(spark, f"{folder}/seen")
+        self._seen = StateTable(spark, f"{folder}/seen", order=[*self.lanes, self.position])
+        self._reached = MergedTable(spark, f"{folder}/reached", self._furthest)
 
     @abstractmethod
     def deliver(self, fresh: DataFrame, tag: str) -> None:
@@ -97,16 +122,26 @@ class DedupedJob(StreamJob):
         ids = list(self.identity)
         with cached(batch.dropDuplicates(ids)) as arrived:
             if self._seen.exists():
-                repeats = lookup(self._seen.read(), arrived, ids, self.position)
+                repeats = self._repeats(arrived)
                 with cached(arrived.join(repeats, ids, "anti").select(batch.columns)) as fresh:
                     self._admit(fresh, tag)
             else:
                 self._admit(arrived, tag)
 
+    def _repeats(self, arrived: DataFrame) -> DataFrame:
+        reached = self._reached.read().withColumnRenamed(self.position, "_reached")
+        placed = arrived.select(*self.identity).join(reached, list(self.lanes))
+        doubtful = placed.where(F.col(self.position) <= F.col("_reached"))
+        return lookup(self._seen.read(), doubtful, self.identity, self.position)
+
     def _admit(self, fresh: DataFrame, tag: str) -> None:
         """Ids are noted last, so a batch that failed half way finds the same rows fresh."""
-        self.deliver(fresh, tag)
-        self._seen.append(fresh.select(*dict.fromkeys([*self.identity, self.position])), tag)
+        note_reach = partial(self._reached.append, self._furthest(fresh), tag)
+        concurrently(self.spark, [partial(self.deliver, fresh, tag), note_reach])
+        self._seen.append(fresh.select(*self.identity), tag)
+
+    def _furthest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.lanes).agg(F.max(self.position).alias(self.position))
 
 
 class TallyJob(DedupedJob):

@@ -5,63 +5,68 @@ from pyspark.sql import functions as F
 
 from changescore.logs.analysis import entry_sizes, log_volume
 from changescore.logs.entries import LINE_ID, unparsed_lines
-from changescore.logs.shipping import entry_documents, shippable
+from changescore.logs.shipping import dealt_messages, entry_documents, shippable
 from changescore.sinks.index import DocumentIndexes
 from changescore.sinks.quarantine import Quarantine
-from changescore.sources.text_files import number_lines
+from changescore.sinks.state import MergedTable
+from changescore.sinks.tables import BatchTable
+from changescore.sinks.topics import Messages, Topic
 from changescore.streaming.job import DedupedJob, TallyJob
 
 
-class LogIndexJob(DedupedJob):
-    """Writes each log entry as a document of its day's index, and sets other lines aside."""
+class LogShippingJob(DedupedJob):
+    """Ships each log entry once, and sets other lines aside.
 
-    identity = LINE_ID
-    position = "file_id"
+    With `indexes` an entry becomes a document of its day's index. With a `topic` it becomes a
+    message without a key, of which `messages` keeps a copy; `names_files` puts the file's id into
+    it, by which readers can tell the generations of a path apart.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    identity = LINE_ID
+    lanes = ("file_id",)
+    position = "byte_offset"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        indexes: DocumentIndexes | None = None,
+        topic: Topic | None = None,
+        names_files: bool = False,
+    ) -> None:
         super().__init__(spark, folder)
-        self.indexes = DocumentIndexes(spark, f"{folder}/indexes")
+        self.indexes = indexes
+        self.topic = topic
+        self.names_files = names_files
+        self.messages = BatchTable(spark, f"{folder}/messages")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
+        self._dealt = MergedTable(spark, f"{folder}/dealt", _entries_per_agent)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return shippable(stream)
 
     def deliver(self, fresh: DataFrame, tag: str) -> None:
         self.quarantine.append(unparsed_lines(fresh), tag)
-        self.indexes.append(entry_documents(fresh.where("entry_ts IS NOT NULL")), tag)
-
+        entries = fresh.where("entry_ts IS NOT NULL")
+        if self.indexes:
+            self.indexes.append(entry_documents(entries), tag)
+        if self.topic:
+            self._publish(entries, tag)
 
-class LogFileJob(LogIndexJob):
-    """Indexes log files straight from `stream_text`.
-
-    Spark reads each file once, when it appears, so this is meant for rotated files.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, host_name: str, agent_id: str) -> None:
-        super().__init__(spark, folder)
-        self.host_name = host_name
-        self.agent_id = agent_id
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
-    def write_batch(self, batch: DataFrame, tag: str) -> None:
-        lines = number_lines(batch).select(
-            F.xxhash64("file_name").alias("file_id"),
-            "byte_offset",
-            F.lit(self.host_name).alias("host_name"),
-            F.lit(self.agent_id).alias("agent_id"),
-            F.parse_url("file_name", F.lit("PATH")).alias("file_path"),
-            F.col("line_text").alias("raw_line"),
-        )
-        super().write_batch(shippable(lines), tag)
+    def _publish(self, entries: DataFrame, tag: str) -> None:
+        dealt = self._dealt.read() if self._dealt.exists() else None
+        rows = self.messages.append(dealt_messages(entries, dealt, self.names_files), tag)
+        value, partition = F.col("record_value"), F.col("partition_no")
+        self.topic.publish(Messages(rows, LINE_ID, value, partition=partition), tag)
+        self._dealt.append(_entries_per_agent(rows.withColumn("entries", F.lit(1))), tag)
 
 
 class LogVolumeJob(TallyJob):
     """Counts entries, error entries and bytes per container and five minutes."""
 
     identity = LINE_ID
-    position = "entry_ts"
+    lanes = ("file_id",)
+    position = "byte_offset"
     groups = ("namespace", "pod", "container", "window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -69,3 +74,7 @@ class LogVolumeJob(TallyJob):
 
     def tally(self, fresh: DataFrame) -> DataFrame:
         return log_volume(fresh)
+
+
+def _entries_per_agent(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("agent_id").agg(F.sum("entries").alias("entries"))

@@ -1,26 +1,29 @@
 """Streaming jobs on monitoring data. Late samples always count at their own time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changescore.functions.labels import label_pairs, label_text
-from changescore.functions.times import HOUR_S, MICROS, period_start
-from changescore.metrics.alerts import STATE_KEY, alert_states, digests, state_table
-from changescore.metrics.ingest import ingest
+from changescore.functions.times import HOUR_S, period_no, period_start
+from changescore.metrics.alerts import STATE_KEY, alert_states, alerts_around, digests, state_table
+from changescore.metrics.ingest import ingest, unusable_readings
 from changescore.metrics.naming import NamingRule
 from changescore.metrics.reports import WINDOW_S, rollup
 from changescore.metrics.rules import RuleSet
 from changescore.metrics.series import SERIES_ID, USABLE_READING, SeriesSet, with_series_id
 from changescore.metrics.targets import SCRAPE_JOBS, ScrapeJob
-from changescore.metrics.timeline import DEFAULT_CLOCK, Clock, Timeline, time_span
+from changescore.metrics.timeline import DEFAULT_CLOCK, Clock, Timeline
 from changescore.operators.bounded import lookup
-from changescore.sinks.tables import KeyedTable, StoredTable
+from changescore.sinks.quarantine import Quarantine
+from changescore.sinks.state import KeyedTable, StateTable
 from changescore.streaming.job import StreamJob
 from changescore.workspace import cached, materialize
 
 _SAMPLE_COLUMNS = ("metric", "label_map", "reading")
+_SORTED_PERIOD_S = 600
 _READING_COLUMNS = ("target_id", "read_ts", "is_bean", "raw_name", "label_map", "reading")
 
 
@@ -74,7 +77,7 @@ class RollupJob(StreamJob):
         self.figures = KeyedTable(
             spark, f"{folder}/rollup", ["metric", "label_text", "window_start"]
         )
-        self._samples = StoredTable(spark, f"{folder}/samples")
+        self._samples = StateTable(spark, f"{folder}/samples")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(f"{USABLE_READING} IS NOT NULL").select("sample_ts", *_SAMPLE_COLUMNS)
@@ -83,7 +86,7 @@ class RollupJob(StreamJob):
         series = SeriesSet.of(batch)
         window = period_start("sample_ts", self.window_s)
         points = self._samples.append(series.points.withColumn("window_start", window), tag)
-        if self._samples.commit_count() > 1:
+        if self._samples.batch_count() > 1:
             touched = points.select(*self._WINDOW).distinct()
             points = lookup(self._samples.read(), touched, self._WINDOW, "window_start")
         figures = series.named(rollup(points, self.window_s), "metric", "label_text")
@@ -94,37 +97,38 @@ class _SampleArchive:
     """The samples so far as narrow points; a series' labels are stored once per hour of input."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._points = StoredTable(spark, f"{folder}/points")
-        self._names = StoredTable(spark, f"{folder}/names")
+        order = [period_no("sample_ts", _SORTED_PERIOD_S), SERIES_ID[0]]
+        self._points = StateTable(spark, f"{folder}/points", order=order)
+        self._names = StateTable(spark, f"{folder}/names")
 
-    def append(self, samples: DataFrame, tag: str) -> tuple[int, int] | None:
-        """Store a batch and give its `time_span`."""
+    def append(self, samples: DataFrame, tag: str) -> DataFrame:
+        """Store a batch and give its points."""
         series = SeriesSet.of(samples)
-        span = time_span(self._points.append(series.points, tag))
-        hour = F.lit(span[1] // MICROS // HOUR_S if span else 0)
+        points = self._points.append(series.points, tag)
+        hour = F.lit(points.agg(F.max(period_no("sample_ts", HOUR_S))).first()[0] or 0)
         names = series.names.select(*SERIES_ID, "metric", "label_map", hour.alias("hour"))
         if self._names.exists():
             known = self._names.read().where(F.col("hour") == hour)
             names = names.join(known, list(SERIES_ID), "anti")
         self._names.append(names, tag)
-        return span
+        return points
 
     def after(self, seconds: int) -> SeriesSet:
         """The points after an instant, and at least the names of their series."""
         points = self._points.read().where(f"sample_ts > timestamp_seconds({seconds})")
         unknown = dict.fromkeys(("lowest", "highest"), F.expr("double(NULL)"))
         names = self._names.read().where(f"hour >= {seconds // HOUR_S}").withColumns(unknown)
-        may_repeat = self._names.commit_count() > 1
+        may_repeat = self._names.batch_count() > 1
         return SeriesSet(points, names.dropDuplicates(list(SERIES_ID)) if may_repeat else names)
 
 
 class AlertJob(StreamJob):
     """Keeps the states of alert rules current over a stream of samples.
 
-    A batch can affect only the ticks from its earliest row on, and those not evaluated yet. It
-    reads the stored samples that reach these ticks, takes over the runs that were pending or
-    firing just before them, and replaces the states from there on. A stream that arrives in
-    order thus reads minutes of history per batch, while a late sample still corrects the past.
+    A batch evaluates all rules at the ticks that are new. It reads the stored samples that reach
+    these ticks and takes over the runs that were pending or firing just before them. Late rows then
+    cost only their own alerts: the ticks evaluated before are corrected for the alerts and label
+    sets in which the late series play a part, from the samples of just those.
     """
 
     def __init__(
@@ -138,7 +142,7 @@ class AlertJob(StreamJob):
         )
         self._samples = _SampleArchive(spark, f"{folder}/samples")
         self._states = KeyedTable(spark, f"{folder}/states", STATE_KEY)
-        self._horizon = StoredTable(spark, f"{folder}/horizon", condense=_last_tick)
+        self._beats = StateTable(spark, f"{folder}/beats", _latest_beats)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Rows that no rule reads still show that monitoring is alive, so they keep their time."""
@@ -147,38 +151,67 @@ class AlertJob(StreamJob):
         return stream.select("sample_ts", *columns)
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
-        if self._horizon.has(tag):
+        if self._beats.has(tag):
             return
-        span = self._samples.append(batch, tag)
-        timeline = self._affected_ticks(span)
-        carried = None
-        if self._states.exists():
-            carried = self._states.read().where(F.col("tick") == timeline.first - 1)
-        states = self._states.upsert(
-            alert_states(timeline, self.rules, carried),
-            tag,
-            replacing=F.col("tick").between(timeline.first, timeline.last),
-        )
-        revised = F.col("eval_ts").between(self._time(timeline.first), self._time(timeline.last))
-        self.report(states, revised, tag)
-        if span:
-            self._horizon.append(self.spark.sql(f"SELECT {timeline.last}L AS tick"), tag)
+        points = self._samples.append(batch, tag)
+        arrived = beats = materialize(self.clock.beats(points), "beats")
+        span, known = self.clock.span(arrived), self._beats.exists() and self.clock.span(self._beats.read())
+        first, last = span or (0, -1)
+        if span and known:
+            beats, late_from = self._beats.read().union(arrived), first
+            first, last = self._first_new_tick(arrived, late_from, known[1]), max(last, known[1])
+            if late_from < first:
+                self._correct(self._timeline(beats, late_from, first - 1), points, f"{tag}.late")
+        if first <= last or not self._beats.exists():
+            self._evaluate(self._timeline(beats, first, last), tag)
+        self._beats.append(arrived, tag)
 
     def report(self, states: DataFrame, revised: Column, tag: str) -> None:
         """Write what readers see of the new states, in place of the rows that are `revised`."""
         news = state_table(states.where("is_news"), self.rules, self.clock)
         self.transitions.upsert(news, tag, replacing=revised)
 
-    def _affected_ticks(self, span: tuple[int, int] | None) -> Timeline:
-        if span is None:
-            return Timeline(self.clock, self._samples.after(0).where(F.lit(False)), 0, -1)
-        first, last = self.clock.tick_from(span[0]), self.clock.tick_until(span[1])
-        if self._horizon.exists():
-            evaluated = _last_tick(self._horizon.read()).first().tick
-            first, last = min(first, evaluated + 1), max(last, evaluated)
+    def _first_new_tick(self, arrived: DataFrame, first: int, evaluated: int) -> int:
+        """The tick after the last one `evaluated`, unless late rows show that an outage was none."""
+        if first > evaluated:
+            return evaluated + 1
+        late = self._timeline(arrived, first, evaluated)
+        unknown = late.ticks.subtract(replace(late, beats=self._beats.read()).ticks)
+        return unknown.selectExpr(f"coalesce(min(tick), {evaluated + 1})").first()[0]
+
+    def _correct(self, timeline: Timeline, points: DataFrame, tag: str) -> None:
+        late = points.where(self.rules.reads_metric() & (F.col("sample_ts") <= self._time(timeline.last)))
+        if late.isEmpty():
+            return
+        members = materialize(alerts_around(timeline, self.rules, late), "late-alerts")
+        if members.isEmpty():
+            return
+        series = SeriesSet(
+            lookup(timeline.series.points, members, SERIES_ID, SERIES_ID[0]),
+            timeline.series.names.join(members, list(SERIES_ID), "semi"),
+        )
+        self._evaluate(replace(timeline, series=series), tag, members.select("alert", "labels"))
+
+    def _evaluate(self, timeline: Timeline, tag: str, only: DataFrame | None = None) -> None:
+        """Replace the states at the ticks of a timeline, for all alerts or `only` some."""
+        carried = None
+        if self._states.exists():
+            carried = self._states.read().where(F.col("tick") == timeline.first - 1)
+        states = alert_states(timeline, self.rules, carried)
+        is_revised = F.col("tick").between(timeline.first, timeline.last)
+        if only is None:
+            states = self._states.upsert(states, tag, is_revised)
+        else:
+            own = states.join(only, only.columns, "semi").select(states.columns)
+            self._states.upsert(own, tag, is_revised, among=only)
+            states = self._states.read().where(is_revised)
+        revised = F.col("eval_ts").between(self._time(timeline.first), self._time(timeline.last))
+        self.report(states, revised, tag)
+
+    def _timeline(self, beats: DataFrame, first: int, last: int) -> Timeline:
         reach_s = max(self.clock.lookback_s, self.rules.longest_window_s)
         within_reach = self._samples.after(first * self.clock.step_s - reach_s)
-        return Timeline(self.clock, within_reach, first, last)
+        return Timeline(self.clock, within_reach, beats, first, last)
 
     def _time(self, tick: int) -> Column:
         return self.clock.time_of(f"{tick}L")
@@ -188,6 +221,7 @@ class MonitorJob(AlertJob):
     """Monitoring from end to end: raw readings become samples, alert states and digests.
 
     The outbox holds the digests; sending them is left to others. Its input comes from `inputs`.
+    Each batch asks for the `targets` anew, and reports the readings that it cannot use.
     """
 
     def __init__(
@@ -195,7 +229,7 @@ class MonitorJob(AlertJob):
         spark: SparkSession,
         folder: str,
         rules: RuleSet,
-        targets: DataFrame,
+        targets: Callable[[], DataFrame],
         naming_rules: Sequence[NamingRule],
         jobs: Sequence[ScrapeJob] = SCRAPE_JOBS,
         clock: Clock = DEFAULT_CLOCK,
@@ -205,6 +239,7 @@ class MonitorJob(AlertJob):
         self.naming_rules = naming_rules
         self.jobs = jobs
         self.outbox = KeyedTable(spark, f"{folder}/outbox", ["eval_ts"])
+        self.unusable = Quarantine(spark, f"{folder}/unusable")
 
     @staticmethod
     def inputs(readings: DataFrame, samples: DataFrame) -> DataFrame:
@@ -216,7 +251,9 @@ class MonitorJob(AlertJob):
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         with cached(batch.where("read_ts IS NOT NULL").select(*_READING_COLUMNS)) as readings:
-            scraped = ingest(readings, self.targets, self.jobs, self.naming_rules)
+            targets = self.targets()
+            self.unusable.append(unusable_readings(readings, targets, self.naming_rules), tag)
+            scraped = ingest(readings, targets, self.jobs, self.naming_rules)
             scraped = materialize(scraped.select("sample_ts", *_SAMPLE_COLUMNS), "scraped")
         named = batch.where("sample_ts IS NOT NULL").select(scraped.columns)
         super().write_batch(scraped.union(named), tag)
@@ -226,5 +263,5 @@ class MonitorJob(AlertJob):
         self.outbox.upsert(digests(states, self.rules, self.clock), tag, replacing=revised)
 
 
-def _last_tick(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.max("tick").alias("tick"))
+def _latest_beats(beats: DataFrame) -> DataFrame:
+    return beats.groupBy("slot").agg(F.max("micros").alias("micros"))

@@ -62,7 +62,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob, on whichever file system it names."""
     file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    # Joined in the JVM, since each call from Python takes as long as listing many files.
+    joined = found and spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not taken yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def _shared_folder(spark: SparkSession) -> str:

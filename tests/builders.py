@@ -47,7 +47,9 @@ def add_file(data_dir: Path, table: str, rows: Iterable[dict | tuple]) -> Path:
     """Add one Parquet file to an input table of a data folder, and give the table's folder."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, table), folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow_table(rows, table), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return folder
 
 
@@ -109,6 +111,14 @@ def sample(metric: str, seconds: float, reading: float | None, **labels: str | N
     }
 
 
+def threshold_rule(metric: str, threshold: float) -> dict:
+    """A row of alert_rules that fires as soon as a series of the metric is above the threshold."""
+    unused = dict.fromkeys(["other_metric", "by_label", "severity", "summary", "description"], "")
+    unused |= {"matchers": [], "other_matchers": [], "window_s": 0, "for_s": 0}
+    own = {"alert": "High", "shape": "threshold", "metric": metric}
+    return unused | own | {"comparison": ">", "threshold": threshold}
+
+
 def log_line(log: object, seconds: float = 0, stream: object = "stdout") -> str:
     """A line as the container runtime writes it."""
     return to_json({"log": log, "stream": stream, "time": f"{at(seconds):%Y-%m-%dT%H:%M:%S.%fZ}"})

@@ -11,6 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from changescore.schemas import TABLE_SCHEMAS
+from tests.builders import seconds_of
 
 
 def sql_rows(sql: str, data_dir: str | Path) -> list[dict]:
@@ -39,6 +40,14 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=_natural_order)
 
 
+def in_seconds(frame: DataFrame, *columns: str) -> list[tuple]:
+    """`tuples_of` with each timestamp as the seconds that `builders.at` takes."""
+    return [
+        tuple(seconds_of(value) if isinstance(value, datetime) else value for value in row)
+        for row in tuples_of(frame, *columns)
+    ]
+
+
 def plan_of(frame: DataFrame) -> str:
     """A DataFrame's physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

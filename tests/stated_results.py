@@ -17,6 +17,7 @@ from changescore.plans import (
     logs_sql,
     monitoring,
     monitoring_sql,
+    scoring,
 )
 
 STATED_RESULTS = {
@@ -48,6 +49,7 @@ STATED_RESULTS = {
     change_audits.search_change_indexes: change_audits_sql.FIRST_DOCUMENTS,
     change_streams.stream_identity_history: change_streams_sql.IDENTITY_HISTORY_ROWS,
     change_streams.stream_churn_history_restart: change_streams_sql.CUSTOMER_HISTORY_ROWS,
+    scoring.stream_into_existing_histories: change_streams_sql.STORED_HISTORIES,
     change_streams.index_change_documents: change_streams_sql.CHANGE_DOCUMENTS,
     change_streams.stream_drop_redeliveries: change_streams_sql.DISTINCT_CHANGES,
     change_streams.stream_match_tombstones: change_streams_sql.DELETES_WITH_TOMBSTONES,
@@ -97,6 +99,9 @@ STATED_RESULTS = {
 # The streaming jobs among them that can be run again on new files, with the table they follow.
 FOLLOWED_TABLES = {
     change_streams.stream_identity_history: "change_records",
+    change_streams.stream_churn_history_restart: "change_records",
+    capture.publish_identity_messages: "change_records",
+    scoring.stream_into_existing_histories: "change_records",
     change_streams.index_change_documents: "change_records",
     change_streams.stream_drop_redeliveries: "change_records",
     change_streams.stream_match_tombstones: "change_records",

@@ -10,7 +10,8 @@ from changescore.metrics.targets import DISCOVERY
 from changescore.metrics.timeline import DEFAULT_CLOCK, Clock, Timeline
 from changescore.plans import alerting
 from changescore.plans.alerting_sql import DIGESTS
-from tests.builders import add_file, frame, sample, seconds_of
+from changescore.streaming.metrics import MonitorJob
+from tests.builders import add_file, at, frame, sample, seconds_of, threshold_rule
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
 
 HIGH = AlertRule("High", "threshold", Selector("m"), threshold=5, for_s=40)
@@ -113,3 +114,29 @@ def test_monitoring_raw_readings_gives_the_digests_of_their_samples(spark, odd_t
         add_file(stored, "metric_samples", named + labelled)
         outbox = alerting.monitor_scrapes_to_digests(spark, str(live), str(tmp_path / "output"))
     assert_same_rows(rows_of(outbox), sql_rows(DIGESTS, stored))
+
+
+def test_a_node_added_while_the_monitor_runs_raises_its_alert(spark, odd_tables, tmp_path, monkeypatch):
+    def add_node(target_id, seconds):
+        node = {f"{DISCOVERY}node_name": f"node {target_id}"}
+        add_file(tmp_path, "scrape_targets", [(target_id, "kubelet", node)])
+        readings = [(target, at(seconds), False, "m", {}, 9) for target in (target_id, 99)]
+        add_file(tmp_path, "raw_readings", readings)
+
+    def run_two_batches(job, stream, interval):
+        query = job.start(stream, interval)
+        query.processAllAvailable()
+        add_node(2, 30)
+        query.processAllAvailable()
+        query.stop()
+        return job
+
+    add_file(tmp_path, "naming_rules", odd_tables["naming_rules"])
+    add_file(tmp_path, "alert_rules", [threshold_rule("m", 5)])
+    add_file(tmp_path, "metric_samples", [])
+    add_node(1, 0)
+    monkeypatch.setattr(MonitorJob, "run", run_two_batches)
+    outbox = alerting.monitor_scrapes_to_digests(spark, str(tmp_path), f"{tmp_path}/out", "1 second")
+    assert tuples_of(outbox, "firing") == [(1,), (2,)]
+    unusable = spark.read.parquet(f"{tmp_path}/out/unusable")
+    assert tuples_of(unusable, "target_id", "reason") == [(99, "unknown_target")] * 2

@@ -4,27 +4,30 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changescore.changes.capture import capture_dump
 from changescore.changes.embedded_schema import describe, schema_violations, spark_type
 from changescore.changes.envelope import deliveries
 from changescore.changes.replay import latest_state
 from changescore.plans import capture, change_log
+from changescore.plans.capture_sql import CAPTURE_ROUNDS
 from changescore.schemas import CUSTOMERS, IDENTITIES, Field, SourceTable
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.tables import BatchTable
 from changescore.sinks.topics import FolderTopic
 from changescore.sources.database import Database
 from changescore.sources.tables import read_table
+from changescore.streaming.capture import TableCapture
 from tests.builders import add_file, customer, frame, payload, record
-from tests.compare import rows_of, tuples_of
+from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
 
 
 def test_replaying_successive_captures_gives_the_newest_dump(spark, odd_dir, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topics", CUSTOMERS.topic)
-    for name in ("churn_base", "churn_live"):
+    job = TableCapture(spark, f"{tmp_path}/dumps", CUSTOMERS, topic)
+    for lsn, (name, step) in enumerate({"churn_base": job.snapshot, "churn_live": job.poll}.items()):
         dump = read_table(spark, odd_dir, name)
-        capture_dump(dump, CUSTOMERS, f"{tmp_path}/dumps", topic)
+        step(dump, lsn)
         replayed = latest_state(deliveries(topic.read(), CUSTOMERS), CUSTOMERS)
         assert tuples_of(replayed, *CUSTOMERS.columns) == tuples_of(dump)
     assert schema_violations(topic.read()).isEmpty()
@@ -36,13 +39,52 @@ def test_replaying_successive_captures_gives_the_newest_dump(spark, odd_dir, tmp
     assert tombstones == [(partition, offset + 1, key) for partition, offset, key in deletes]
 
 
+def test_each_start_takes_a_snapshot_and_positions_and_offsets_rise(spark, odd_dir, tmp_path):
+    messages = capture.capture_across_restarts(spark, odd_dir, str(tmp_path))
+    assert_same_rows(rows_of(messages.drop("lsn")), sql_rows(CAPTURE_ROUNDS, odd_dir))
+    rounds, positions = zip(*tuples_of(messages.select("round_no", "lsn").distinct()))
+    assert rounds == (1, 2, 3) and list(positions) == sorted(set(positions))
+    records = spark.read.parquet(f"{tmp_path}/topics/{CUSTOMERS.topic}").where("partition_no = 0")
+    assert tuples_of(records, "record_offset") == list(zip(range(records.count())))
+
+
+def test_an_interrupted_poll_is_completed_and_an_idle_one_leaves_no_trace(spark, tmp_path):
+    def job(topic):
+        return TableCapture(spark, f"{tmp_path}/capture", IDENTITIES, topic)
+
+    old, new = (frame(spark, [{"id": key}], "identity_base") for key in (1, 2))
+    topic = FolderTopic(spark, str(tmp_path), IDENTITIES.topic)
+    job(topic).begin_with(old)
+    with pytest.raises(AttributeError):
+        job(None).poll(new, 1)
+    job(topic).poll(new, 2)
+    assert tuples_of(deliveries(topic.read()), "op", "row_key", "lsn") == [("c", "2", 1), ("d", "1", 1)]
+    assert job(topic).position() == 1
+
+
+@pytest.mark.parametrize("job", [capture.capture_table_changes, capture.capture_table_snapshot])
+def test_a_rerun_publishes_only_dumps_that_are_new(spark, tmp_path, job):
+    def counts():
+        returned = job(spark, str(tmp_path), f"{tmp_path}/out").count()
+        return returned, FolderTopic(spark, f"{tmp_path}/out", CUSTOMERS.topic).read().count()
+
+    for name, rows in {"churn_base": [], "identity_base": [], "churn_live": [customer("a")]}.items():
+        add_file(tmp_path, name, rows)
+    assert counts() == counts() == (1, 1)
+    add_file(tmp_path, "churn_live", [customer("b")])
+    assert counts() == (2, 3)
+
+
 def test_a_dump_by_ranges_of_a_text_key_has_each_row_once(spark, tmp_path):
     table = SourceTable("notes", (Field("code"), Field("amount", "int")), namespace="app")
     rows = [(code, 1) for code in ("", "-", "0000", "1250", "1250-A", "5", "9999", "a", "é")]
+    rows = sorted([*rows, *((f"o'{number}", 1) for number in range(39))])
     database = Database.embedded(spark, f"{tmp_path}/database")
     writer = frame(spark, rows, table.schema).write
     writer.option("createTableColumnTypes", "code VARCHAR(9)").jdbc(database.url, table.name)
-    assert tuples_of(database.dump(spark, table)) == rows
+    dump = database.dump(spark, table)
+    assert tuples_of(dump) == rows
+    assert tuples_of(dump.groupBy(F.spark_partition_id()).count(), "count") == [(6,)] * 8
 
 
 def test_a_snapshot_covers_only_included_tables_and_says_what_it_is(spark, odd_dir, tmp_path):
@@ -99,7 +141,7 @@ def test_a_second_insert_of_the_same_files_adds_nothing(spark, odd_dir, odd_tabl
     first, second = ([r["customerid"] for r in run if r["verdict"] == "inserted"] for run in runs)
     assert first and not second
     dumped = [row["customerid"] for row in odd_tables["churn_base"]]
-    stored = StoredTable(spark, f"{tmp_path}/customers").read()
+    stored = BatchTable(spark, f"{tmp_path}/customers").read()
     assert tuples_of(stored, "customerid") == sorted(zip(dumped + first))
 
 

@@ -82,15 +82,16 @@ def test_capturing_a_database_table_twice_publishes_what_changed(spark, tmp_path
     monkeypatch.setenv("CHANGESCORE_JDBC_URL", database.url)
     table = f"app.{IDENTITIES.name}"
     frame(spark, [{"id": 1}, {"id": 2}], "identity_base").write.jdbc(database.url, table)
-    options = {"table": IDENTITIES.name, "namespace": "app", "output_dir": tmp_path}
+    options = {"include": table, "output_dir": tmp_path}
     run("capture", **options)
     database.execute(spark, f'UPDATE {table} SET "active" = true WHERE "id" = 2')
-    run("capture", **options)
+    run("capture", "--resume", **options)
     records = FolderTopic(spark, f"{tmp_path}/topics", f"crm.{table}").read()
     assert tuples_of(deliveries(records), "op", "row_key") == [("r", "1"), ("r", "2"), ("u", "2")]
 
 
 def test_log_files_are_indexed_once_as_they_appear(spark, tmp_path):
+    run("index_log_files", pattern=tmp_path / "*.log", output_dir=tmp_path, host_name="host")
     for name in ("first", "second"):
         (tmp_path / f"{name}.log").write_text(f"plain text\n{log_line(name)}\n")
         run("index_log_files", pattern=tmp_path / "*.log", output_dir=tmp_path, host_name="host")

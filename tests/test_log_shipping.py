@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+from changescore.logs.tailing import LogTailer, match_files
 from changescore.plans import logs
 from changescore.plans.logs_sql import LOG_MESSAGES
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.tables import BatchTable
 from changescore.sinks.topics import FolderTopic
+from tests.builders import add_file, log_line
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
 
 
@@ -24,4 +26,49 @@ def test_each_agent_deals_its_entries_over_the_partitions(spark, data_dir, tmp_p
     assert tuples_of(published) == tuples_of(shipped, "partition_no", "record_value")
 
     lines = sql_rows("SELECT DISTINCT file_id, byte_offset FROM container_logs", data_dir)
-    assert StoredTable(spark, f"{tmp_path}/quarantine").read().count() == len(lines) - len(entries)
+    assert BatchTable(spark, f"{tmp_path}/quarantine").read().count() == len(lines) - len(entries)
+
+
+def test_a_rerun_sends_only_new_entries_and_the_turns_go_on(spark, tmp_path):
+    for offsets in ([0, 100], [100, 200, 300], []):
+        lines = [(1, offset, "host", "agent", "/a.log", log_line("same")) for offset in offsets]
+        add_file(tmp_path, "container_logs", lines)
+        shipped = logs.ship_logs_to_topic(spark, str(tmp_path), f"{tmp_path}/out", "logs")
+    assert tuples_of(shipped, "byte_offset", "partition_no") == [(0, 0), (100, 1), (200, 2), (300, 0)]
+    assert spark.read.parquet(f"{tmp_path}/out/topics/logs").count() == 4
+
+
+def test_the_tailer_follows_growth_rotation_and_truncation(spark, tmp_path):
+    def poll_after(name, mode, data):
+        with open(tmp_path / name, mode) as file:
+            file.write(data)
+        tailer = LogTailer(spark, f"{tmp_path}/spool", f"{tmp_path}/*.log", "host", "agent", 3)
+        tailer.poll()
+        return tailer
+
+    poll_after("a b+.log", "ab", b"same\nsame\n\ncaf\xc3")
+    (tmp_path / "a b+.log").rename(tmp_path / "a b+.log.20240301-120000")
+    (tmp_path / "a b+.log").write_bytes(b"same\nsame\n\ncaf\xc3\xa9 again\n")
+    poll_after("a b+.log.20240301-120000", "ab", b"\xa9\r\nnever finished")
+    files = poll_after("a b+.log", "wb", b"new\n").files()
+    lines = BatchTable(spark, f"{tmp_path}/spool/lines").read().join(files, ["file_id", "file_path"])
+    assert set(tuples_of(lines, "file_path")) == {(f"{tmp_path}/a b+.log",)}
+    assert tuples_of(lines, "generation", "byte_offset", "raw_line") == [
+        *((1, *line) for line in [(0, "same"), (5, "same"), (10, ""), (11, "café\r")]),
+        *((2, *line) for line in [(0, "same"), (5, "same"), (10, ""), (11, "café again")]),
+        (3, 0, "new"),
+    ]
+
+
+def test_rotated_files_are_known_again_when_their_numbers_shift():
+    def file(name, size, modified, **more):
+        return {"name": name, "size": size, "modified": modified, "head": b"alike", **more}
+
+    known = [
+        file("a.log.2", 10, 1, generation=1, was_current=False),
+        file("a.log.1", 20, 2, generation=2, was_current=False),
+        file("a.log", 25, 3, generation=3, was_current=True),
+    ]
+    listed = [file("a.log.2", 20, 2), file("a.log.1", 30, 4), file("a.log", 40, 5)]
+    matched = match_files(listed, known, generations=3)
+    assert [(each["generation"], each["copied"]) for each in matched] == [(2, 20), (3, 25), (4, 0)]

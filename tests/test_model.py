@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import fmean
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.ml.feature import StringIndexer
 from changescore.model import encoding, risk, training
 from changescore.model.attributes import ATTRIBUTES, CATEGORIES
 from changescore.model.forest import ChurnModel, ForestSettings
+from changescore.model.shares import LevelShares
 from changescore.plans import features, scoring
 from changescore.plans.capture_sql import TYPED_CSV_LINES
 from changescore.plans.change_log_sql import CHANGED_FIELDS, LATEST_CUSTOMERS
-from changescore.sinks.tables import StoredTable
+from changescore.schemas import CUSTOMERS
+from changescore.sources.csv_files import read_csv
 from changescore.sources.tables import read_table
 from tests.builders import add_file, customer, frame
 from tests.compare import assert_same_rows, only, roc_area, rows_of, sql_rows, tuples_of
@@ -40,7 +43,7 @@ def test_training_beats_the_commoner_label_on_held_out_rows(spark, sample_dir, t
         assert row["accuracy"] == pytest.approx(accuracy)
         assert row["prob_0"] + row["prob_1"] == pytest.approx(1)
         assert row["prediction"] == (row["prob_1"] > row["prob_0"])
-    files = tmp_path.glob("predictions/*/*.csv")
+    files = tmp_path.glob("predictions/*.csv")
     written = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert len(written) == len(held_out)
     assert ChurnModel.load(spark, f"{tmp_path}/model").forest.getNumTrees == 15
@@ -70,6 +73,44 @@ def test_training_takes_one_label_no_levels_and_more_levels_than_bins(spark):
         ChurnModel.train(table.limit(0))
 
 
+def test_levels_beyond_the_number_of_bins_are_told_apart(spark):
+    rows = [
+        customer("k", tenure=months, paymentmethod=f"way {copy * months % 150}", churn=label)
+        for months, label in enumerate(["No"] * 130 + ["Yes"] * 30)
+        for copy in range(12 if months < 100 else 8)
+    ]
+    model = ChurnModel.train(frame(spark, rows, "churn_train"))
+    table = frame(spark, [customer("k", tenure=months) for months in range(160)], "churn_live")
+    assert [len(model.encoding.inlined[name]) for name in ("tenure", "paymentmethod")] == [160, 150]
+    scores = tuples_of(model.score(table), "tenure", "probability_yes")
+    assert max(score for _, score in scores[:130]) + 0.1 < min(score for _, score in scores[130:])
+
+    joined = replace(model, encoding=LevelShares.of(model.encoding.table, inline_levels=1))
+    assert "tenure" not in joined.encoding.inlined
+    assert tuples_of(joined.score(table), "tenure", "probability_yes") == scores
+
+
+def test_the_forest_depends_on_the_rows_and_not_on_the_cluster(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("changescore.model.forest._FEWEST_TASK_ROWS", 1000)
+    rows, scores = read_table(spark, sample_dir, "churn_train"), []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = ChurnModel.train(rows.repartition(cores), ForestSettings(trees=3))
+        scores.append(tuples_of(model.score(rows), "probability_yes"))
+    assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_training_files_follow_the_rules_of_scoring(spark, tmp_path, multi_line):
+    sound = list(customer("k", tenure="n/a", monthlycharges="29.85", totalcharges="1889.5").values())
+    with open(tmp_path / "customers.csv", "w", newline="") as file:
+        csv.writer(file).writerows([CUSTOMERS.columns, sound, [*sound, "surplus"], sound[1:]])
+    parsed = read_csv(spark, str(tmp_path), CUSTOMERS, multi_line)
+    figures = ("tenure", "monthlycharges", "totalcharges")
+    assert tuples_of(parsed.where("well_formed"), *figures) == [(None, 29, 1889)]
+    assert parsed.where("NOT well_formed").count() == 2
+
+
 def test_codes_agree_with_those_of_mllib(spark, odd_dir):
     rows = read_table(spark, odd_dir, "churn_train")
     outputs = [f"{name}_index" for name in CATEGORIES]
@@ -91,7 +132,7 @@ def test_a_customers_side_depends_only_on_the_id(spark, sample_dir, tmp_path):
     few = frame(spark, map(customer, list(sides)[::50]), "churn_train").repartition(3)
     for key, side in tuples_of(training.split_by_customer(few), "customerid", "side"):
         assert side == sides[key]
-    stored = tuples_of(StoredTable(spark, f"{tmp_path}/test").read(), "customerid")
+    stored = tuples_of(spark.read.parquet(f"{tmp_path}/test"), "customerid")
     assert {key for (key,) in stored} == {key for key, side in sides.items() if side == "test"}
 
 
@@ -102,28 +143,33 @@ def test_tuning_saves_the_most_accurate_setting(spark, sample_dir, tmp_path):
     for row in rows:
         assert 0.72 <= row["mean_accuracy"] <= best["mean_accuracy"]
         assert row["min_accuracy"] <= row["mean_accuracy"] <= row["max_accuracy"]
-    forest = ChurnModel.load(spark, str(tmp_path)).forest
+    forest = ChurnModel.load(spark, f"{tmp_path}/model").forest
     assert (forest.getNumTrees, forest.getMaxDepth()) == (best["trees"], best["max_depth"])
 
 
-def test_retraining_counts_each_customer_once_and_picks_the_better_model(spark, sample_dir):
-    rows = rows_of(scoring.retrain_from_change_log(spark, sample_dir))
+def test_retraining_counts_customers_once_and_scoring_uses_the_winner(spark, sample_dir, tmp_path):
+    rows = rows_of(scoring.retrain_from_change_log(spark, sample_dir, str(tmp_path)))
     original, retrained = sorted(rows, key=lambda row: row["model_name"])
     assert retrained["train_rows"] == sum(map(is_labelled, sql_rows(LATEST_CUSTOMERS, sample_dir)))
     assert original["accuracy"] >= 0.75
     assert original["is_chosen"] == (original["accuracy"] >= retrained["accuracy"])
     assert original["is_chosen"] != retrained["is_chosen"]
+    scored = filter(is_labelled, rows_of(scoring.score_churn_files(spark, sample_dir, str(tmp_path))))
+    accuracy = fmean(row["prediction"] == row["churn_index"] for row in scored)
+    assert accuracy == pytest.approx(max(row["accuracy"] for row in rows))
+    assert len(list(tmp_path.glob("model/version-*"))) == 1
 
 
 def test_every_sound_line_is_scored_and_the_rest_set_aside(spark, sample_dir, model_dir, tmp_path):
-    job = scoring.score_churn_files(spark, sample_dir, str(tmp_path), model_dir, single_file=True)
+    for single_file in (False, True):
+        job = scoring.score_churn_files(spark, sample_dir, str(tmp_path), model_dir, single_file)
     lines = sql_rows(f"FROM ({TYPED_CSV_LINES}) WHERE file_name LIKE 'test/%'", sample_dir)
     scored, sound = rows_of(job), [line for line in lines if line["well_formed"]]
     columns = ("file_name", "line_no", "customerid", "churn")
     assert_same_rows(only(scored, *columns), only(sound, *columns))
     assert roc_area(scored, "prob_1") >= 0.8
-    assert StoredTable(spark, f"{tmp_path}/quarantine").read().count() == len(lines) - len(sound)
-    assert len(list(tmp_path.glob("predictions/*/*.csv"))) == 1
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(lines) - len(sound)
+    assert len(list(tmp_path.glob("predictions/*.csv"))) == 1
 
 
 def test_importances_tell_signal_from_noise(spark, sample_dir):

@@ -13,7 +13,7 @@ from changescore.plans.change_audits_sql import BAD_RECORDS
 from changescore.plans.change_log_sql import LATEST_CUSTOMERS
 from changescore.plans.change_streams_sql import CUSTOMER_HISTORY_ROWS
 from changescore.schemas import CUSTOMERS, PREDICTION_TOPIC
-from changescore.sinks.tables import StoredTable
+from changescore.sinks.tables import BatchTable
 from changescore.sinks.topics import FolderTopic
 from tests.builders import add_file, customer, frame
 from tests.compare import assert_same_rows, only, roc_area, rows_of, sql_rows, tuples_of
@@ -72,7 +72,7 @@ def test_a_crash_between_history_and_topic_leaves_both_whole(
     assert by_record(history, "ProbabilityYes") == pytest.approx(by_record(written, "score"))
     assert len(json.loads(messages.first().record_value)["schema"]["fields"]) == 28
     bad = sql_rows(f"FROM ({BAD_RECORDS}) WHERE topic = '{CUSTOMERS.topic}'", tmp_path)
-    quarantined = rows_of(StoredTable(spark, f"{tmp_path}/quarantine").read())
+    quarantined = rows_of(BatchTable(spark, f"{tmp_path}/quarantine").read())
     assert_same_rows(only(quarantined, *bad[0]), bad)
 
 
@@ -122,12 +122,22 @@ def test_daily_accuracy_counts_each_record_once(spark, odd_tables, model_dir, wr
 
 
 def test_a_refit_gives_the_commonest_level_of_the_batch_the_first_code(spark, model):
-    contracts = ["Two year", "Two year", "Month-to-month"]
+    contracts = ["Two year"] * 3 + ["Month-to-month"] * 2 + [f"new {number}" for number in range(30)]
     batch = frame(spark, [customer("k", contract=each) for each in contracts], "churn_train")
-    encoding = refitted(model, batch).encoding
-    assert model.encoding.levels["contract"][0] == "Month-to-month"
-    assert encoding.levels["contract"][:2] == ["Two year", "Month-to-month"]
-    assert encoding.sizes == model.encoding.sizes
+    trained, mistaken = (each.encoding.inlined["contract"] for each in (model, refitted(model, batch)))
+    assert mistaken["Two year"] == trained["Month-to-month"] != mistaken["Month-to-month"]
+    assert sorted(mistaken.values()) == sorted(trained.values())
+
+
+def test_a_rerun_keeps_its_model_and_indexes_just_the_new_customers(spark, odd_tables, tmp_path):
+    add_file(tmp_path, "churn_train", odd_tables["churn_train"])
+    add_file(tmp_path, "churn_base", [customer("old")])
+    for arrivals in (["old", "first"], ["second", "third"], []):
+        add_file(tmp_path, "churn_live", map(customer, arrivals))
+        indexed = rows_of(scoring.capture_score_and_index(spark, str(tmp_path), f"{tmp_path}/out"))
+        add_file(tmp_path, "churn_train", [customer("k", churn="Yes")] * 100)
+    assert sorted(row["customerID"] for row in indexed) == ["first", "second", "third"]
+    assert len({row["ProbabilityYes"] for row in indexed}) == 1
 
 
 def test_refit_scoring_drops_its_padding_and_its_flips_are_counted(

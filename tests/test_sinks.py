@@ -6,13 +6,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from changescore import workspace
-from changescore.sinks.database import DatabaseTable
+from changescore.sinks.database import DatabaseTable, KeylessTable
 from changescore.sinks.index import DocumentIndexes
 from changescore.sinks.quarantine import Quarantine
-from changescore.sinks.tables import DailyTable, KeyedTable, StoredTable
+from changescore.sinks.state import KeyedTable, StateTable
+from changescore.sinks.tables import BatchTable, replace_days, replace_output
 from changescore.sinks.topics import FolderTopic, Messages, from_kafka_rows, to_kafka_rows
 from changescore.sources.database import Database
 from tests.builders import frame
@@ -26,42 +28,49 @@ def pairs(spark):
 
 def test_a_tag_is_committed_once_even_after_reopening(spark, tmp_path, pairs):
     for text in ("first", "again"):
-        StoredTable(spark, str(tmp_path)).append(pairs((1, text)), "batch-0")
-    assert tuples_of(StoredTable(spark, str(tmp_path)).read()) == [(1, "first")]
-
-
-def test_a_write_without_its_marker_is_not_part_of_the_table(spark, tmp_path, pairs):
-    StoredTable(spark, str(tmp_path)).append(pairs((1, "half")), "batch-0")
-    next(tmp_path.glob("*/_SUCCESS")).unlink()
-    table = StoredTable(spark, str(tmp_path))
+        BatchTable(spark, str(tmp_path)).append(pairs((1, text)), "batch-0")
+    assert tuples_of(BatchTable(spark, str(tmp_path)).read()) == [(1, "first")]
+
+
+def test_a_failed_write_is_not_part_of_any_output(spark, tmp_path, pairs):
+    failing = spark.range(2).selectExpr("id", "if(id = 0, 'half', raise_error('made up')) AS text")
+    replace_output(pairs((1, "old")), str(tmp_path), "replaced")
+    with pytest.raises(PySparkException):
+        replace_output(failing, str(tmp_path), "replaced")
+    with pytest.raises(PySparkException):
+        BatchTable(spark, f"{tmp_path}/appended").append(failing, "batch-0")
+    table = BatchTable(spark, f"{tmp_path}/appended")
     assert not table.exists()
     table.append(pairs((1, "whole")), "batch-0")
-    assert tuples_of(table.read()) == [(1, "whole")]
+    assert tuples_of(spark.read.parquet(table.path), "id", "text") == [(1, "whole")]
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/replaced")) == [(1, "old")]
 
 
-def test_replacing_hides_earlier_rows_but_deletes_nothing(spark, tmp_path, pairs):
-    table = StoredTable(spark, str(tmp_path))
-    earlier = table.append(pairs((1, "old")))
-    table.replace(pairs((2, "new")))
-    assert tuples_of(StoredTable(spark, str(tmp_path)).read()) == [(2, "new")]
-    assert tuples_of(earlier) == [(1, "old")]
-    assert len(table.superseded()) == 1
+def test_replacing_hides_earlier_rows_from_plain_readers_but_deletes_nothing(spark, tmp_path, pairs):
+    replace_output(pairs((1, "old")), str(tmp_path), "table")
+    replace_output(pairs((2, "new")), str(tmp_path), "table")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/table")) == [(2, "new")]
+    [kept] = tmp_path.glob("_replaced/*/table")
+    assert tuples_of(spark.read.parquet(str(kept))) == [(1, "old")]
 
 
-def test_compaction_keeps_all_rows_in_few_folders(spark, tmp_path, pairs):
+def test_merging_keeps_all_rows_in_few_folders(spark, tmp_path, pairs):
     for number in range(9):
-        StoredTable(spark, str(tmp_path), fan_in=2).append(pairs((number, "x")), f"batch-{number}")
-    table = StoredTable(spark, str(tmp_path))
+        StateTable(spark, str(tmp_path), fan_in=2).append(pairs((number, "x")), f"batch-{number}")
+    table = StateTable(spark, str(tmp_path))
     assert tuples_of(table.read(), "id") == list(zip(range(9)))
-    assert len(table.folders()) == 2
+    assert len(table.parts()) == 2
+    assert table.tags() == ["batch-6", "batch-7", "batch-8"]
 
 
 def test_replacing_days_also_empties_those_that_have_no_new_rows(spark, tmp_path):
     days = [date(2024, 3, day) for day in (1, 2, 3, 4)]
-    schema, table = "text string, day date", DailyTable(spark, str(tmp_path), "day")
-    table.replace_days(frame(spark, [("old", day) for day in days], schema), None, None)
-    table.replace_days(frame(spark, [("new", days[1])], schema), days[1], days[2])
-    assert tuples_of(table.read()) == [("new", days[1]), ("old", days[0]), ("old", days[3])]
+    schema, place = "text string, day date", (str(tmp_path), "day")
+    replace_days(frame(spark, [("old", day) for day in days], schema), *place, None, None)
+    stored = replace_days(frame(spark, [("new", days[1])], schema), *place, days[1], days[2])
+    assert tuples_of(stored) == [("new", days[1]), ("old", days[0]), ("old", days[3])]
+    assert tuples_of(spark.read.parquet(str(tmp_path))) == tuples_of(stored)
+    assert len(list(tmp_path.glob("day=*"))) == 3
 
 
 def test_an_upsert_sets_its_keys_and_removes_the_others_it_replaces(spark, tmp_path, pairs):
@@ -113,10 +122,41 @@ def test_documents_are_stored_as_json_lines_in_a_folder_per_index(spark, tmp_pat
     schema = "index_name string, doc_id string, doc_key string, document string"
     DocumentIndexes(spark, str(tmp_path)).append(frame(spark, rows, schema))
     assert tuples_of(DocumentIndexes(spark, str(tmp_path)).read()) == rows
-    [stored] = tmp_path.glob("*/index_name=plain/part-*")
+    [stored] = tmp_path.glob("index_name=plain/*/part-*")
     assert json.loads(stored.read_text()) == {"_id": "id", "_key": '{"key":1}', "_source": {}}
 
 
+def test_an_index_stays_one_folder_with_each_document_once_over_many_batches(spark, tmp_path):
+    schema = "index_name string, doc_id string, doc_key string, document string"
+    for number in [*range(18), 17]:
+        document = frame(spark, [("logs", f"id {number}", None, "{}")], schema)
+        DocumentIndexes(spark, str(tmp_path)).append(document, f"batch-{number}")
+    assert [folder.name for folder in tmp_path.glob("index_name=*")] == ["index_name=logs"]
+    ids = tuples_of(spark.read.json(str(tmp_path)), "_id")
+    assert ids == sorted((f"id {number}",) for number in range(18))
+
+
+def test_a_keyless_table_takes_an_interrupted_batch_once(spark, tmp_path, pairs, monkeypatch):
+    database = Database.embedded(spark, f"{tmp_path}/database")
+    create = "CREATE TABLE history (text VARCHAR(5), id INTEGER, ts_ms FLOAT)"
+    database.execute(spark, create, "INSERT INTO history VALUES ('same', 1, NULL)")
+    batch = pairs((1, "same"), (1, "same"), (2, None)).withColumn("record_offset", F.lit(7))
+    load = DatabaseTable.append
+
+    def load_then_crash(*arguments):
+        load(*arguments)
+        raise OSError("crash made up for the test")
+
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(DatabaseTable, "append", load_then_crash)
+        KeylessTable(spark, database, "history").append(batch, "batch-0")
+    for _ in range(2):
+        table = KeylessTable(spark, database, "history")
+        table.create(pairs((9, "first")))
+        table.append(batch, "batch-0")
+    assert tuples_of(table.read()) == [(None, 2, None), *[("same", 1, None)] * 3]
+
+
 def test_a_repeated_database_load_adds_only_what_is_missing(spark, tmp_path, pairs):
     database = Database.embedded(spark, f"{tmp_path}/database")
     rows = [(-5, None), (1, "é😀"), (900, "x" * 70_000)]
