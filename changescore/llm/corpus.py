@@ -1,15 +1,12 @@
 """Reading the corpus tables, and the DataFrame steps that all operators share."""
 
 import math
-import os
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import changescore
-from changescore.session import default_settings, tuned
+from changescore.session import default_settings, importable_in_workers, tuned
 from changescore.workspace import work_folder
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -37,13 +34,9 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def prepared(spark: SparkSession) -> SparkSession:
     """Make a session ready to run this package's code in Python workers.
 
-    Workers look for the package where the application found it, besides their own path. Each has
-    one core, and gets batches small enough to be expanded to a value per word.
+    Each worker has one core, and gets batches small enough to be expanded to a value per word.
     """
-    environment = spark.sparkContext.environment
-    known = environment.get("PYTHONPATH", "").split(os.pathsep)
-    paths = dict.fromkeys(filter(None, [*known, str(Path(changescore.__file__).parents[1])]))
-    environment["PYTHONPATH"] = os.pathsep.join(paths)
+    environment = importable_in_workers(spark).sparkContext.environment
     environment.update(_WORKER_ENVIRONMENT | environment)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 _MAX_REQUEST_BYTES = 8 << 20
 _MAX_GAP_BYTES = 4 << 10
+_WRITE_BUFFER_BYTES = 1 << 20
 
 Range = tuple[str, int, int]
 
@@ -36,7 +37,7 @@ def create_file(uri: str) -> pa.NativeFile:
     """Open a new file for writing."""
     file_system, path = FileSystem.from_uri(uri)
     file_system.create_dir(path.rpartition("/")[0])
-    return file_system.open_output_stream(path, compression=None)
+    return file_system.open_output_stream(path, compression=None, buffer_size=_WRITE_BUFFER_BYTES)
 
 
 def open_file(uri: str) -> pa.NativeFile:

@@ -191,10 +191,10 @@ def _tiles(representatives: DataFrame, min_percent: int) -> DataFrame:
     again under each shingle that they share.
     """
 
-    def band(size: Column) -> Column:
-        return F.floor(F.log(size) / (2 * math.log(100 / min(min_percent, 99))))
+    def band(size: str) -> Column:
+        return F.floor(F.log(F.expr(size)) / (2 * math.log(100 / min(min_percent, 99))))
 
-    bands = F.sequence(band(F.col("n_shingles")), band(F.expr(f"n_shingles * 100 div {min_percent}")))
+    bands = F.sequence(band("n_shingles"), band(f"n_shingles * 100 div {min_percent}"))
     banded = representatives.select("doc_id", "leading", F.explode(bands).alias("band"))
     entries = banded.select("doc_id", "band", F.explode("leading").alias("shingle"))
     shared = with_group_totals(
@@ -252,7 +252,9 @@ def _candidates(
     return in_order.mapInArrow(compare, "left bigint, right bigint, is_over_quota boolean")
 
 
-def _compare_cell(cell: pa.RecordBatch, similarity: Similarity, quota: int | None) -> pa.RecordBatch:
+def _compare_cell(
+    cell: pa.RecordBatch, similarity: Similarity, quota: int | None
+) -> pa.RecordBatch:
     ids, labels, sizes = (cell[name].to_numpy() for name in ("doc_id", "label", "n_shingles"))
     is_asker = cell["is_asker"].to_numpy(zero_copy_only=False)
     askers, partners = np.flatnonzero(is_asker), np.flatnonzero(~is_asker)
@@ -261,7 +263,8 @@ def _compare_cell(cell: pa.RecordBatch, similarity: Similarity, quota: int | Non
     total_sizes = sizes[askers, None] + sizes[partners]
     smaller_sizes = np.minimum(sizes[askers, None], sizes[partners])
     most_overlap = np.minimum((total_sizes - differences) // 2, smaller_sizes)
-    allowed = similarity.links(most_overlap, total_sizes) & (labels[askers, None] != labels[partners])
+    allowed = similarity.links(most_overlap, total_sizes)
+    allowed &= labels[askers, None] != labels[partners]
     is_over_quota = allowed.sum(axis=1) > (quota or len(partners))
     for asker in np.flatnonzero(is_over_quota):
         options = np.flatnonzero(allowed[asker])

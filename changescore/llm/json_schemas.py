@@ -42,8 +42,8 @@ def violations_sql(value: str, schema: Mapping | bool, path: str = "$") -> str:
     if unknown := schema.keys() - KEYWORDS:
         raise ValueError(f"the schema at {path} uses unsupported keywords: {sorted(unknown)}")
     name = f"value_{len(path)}"
-    found = [_noted("false", path, ""), *_own_checks(name, schema, path), *_inner_checks(name, schema, path)]
-    return let_sql(name, value, f"concat({', '.join(found)})")
+    checks = [*_own_checks(name, schema, path), *_inner_checks(name, schema, path)]
+    return let_sql(name, value, f"concat({', '.join(['array()::array<string>', *checks])})")
 
 
 def _own_checks(value: str, schema: Mapping, path: str) -> Iterator[str]:
@@ -52,7 +52,8 @@ def _own_checks(value: str, schema: Mapping, path: str) -> Iterator[str]:
         yield _noted(f"NOT ({' OR '.join(_is(value, kind) for kind in kinds)})", path, "type")
     if "enum" in schema:
         choices = (f"to_json(parse_json({text_sql(json.dumps(one))}))" for one in schema["enum"])
-        yield _noted(f"coalesce(to_json({value}), 'null') NOT IN ({', '.join(choices)})", path, "enum")
+        is_other = f"coalesce(to_json({value}), 'null') NOT IN ({', '.join(choices)})"
+        yield _noted(is_other, path, "enum")
     if "pattern" in schema:
         differs = f"string({value}) NOT RLIKE {text_sql(schema['pattern'])}"
         yield _only_for(value, "string", _noted(differs, path, "pattern"))

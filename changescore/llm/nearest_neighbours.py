@@ -25,6 +25,7 @@ from changescore.llm.kmeans_tree import KMeansTree
 
 _BLOCK_SCHEMA = "leaf int, ids array<bigint>, vectors binary"
 _FOUND_SCHEMA = "query_id bigint, vec_id array<bigint>, score array<double>, leaf array<int>"
+_RANKED_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double, leaf int"
 _LEAST_LEAF_VECTORS = 32
 _SAMPLES_PER_LEAF = 40
 _MAX_SAMPLE_NUMBERS = 1 << 24
@@ -60,7 +61,8 @@ class _Layout:
         for start in range(0, len(ids), self.block_vectors):
             own = slice(start, start + self.block_vectors)
             vectors = matrix[own].astype(self.number_type).tobytes()
-            yield pa.record_batch({"leaf": np.int32([leaf]), "ids": [ids[own]], "vectors": [vectors]})
+            block = {"leaf": np.int32([leaf]), "ids": [ids[own]], "vectors": [vectors]}
+            yield pa.record_batch(block)
 
 
 @dataclass(frozen=True)
@@ -113,12 +115,13 @@ class VectorIndex:
         # Rebalancing, unlike repartitioning, divides a leaf that is too large for one task.
         in_order = filed.hint("rebalance", "leaf").sortWithinPartitions("leaf", "vec_id")
         blocks = store(in_order.mapInArrow(pack, _BLOCK_SCHEMA), "vector-blocks")
-        return cls(tree, dict(blocks.groupBy("leaf").agg(F.sum(F.size("ids"))).collect()), blocks, layout)
+        leaf_sizes = dict(blocks.groupBy("leaf").agg(F.sum(F.size("ids"))).collect())
+        return cls(tree, leaf_sizes, blocks, layout)
 
     def calibrate(
         self, queries: DataFrame, count: int, recall: float = 0.95, probes: int = 500
     ) -> Calibration:
-        """Widen the visits until up to `probes` of the queries reach `recall` against a full scan."""
+        """Widen the visits until up to `probes` queries reach `recall` against a full scan."""
         queries = _usable(queries)
         ids, matrix = _collect_sample(queries, probes, queries.count(), self.layout)
 
@@ -166,13 +169,13 @@ class VectorIndex:
                     rows = np.flatnonzero(np.unpackbits(visitors[leaf]))
                     yield from layout.blocks(leaf, ids[rows], matrix[rows])
 
+        def best_of(pair: pa.StructScalar) -> pa.RecordBatch:
+            ids, matrix = _unpacked(pair["query_ids"], pair["queries"], layout.dimensions)
+            return _best_in_block(ids, matrix, pair, count)
+
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (
-                _best_in_block(*_unpacked(pair["query_ids"], pair["queries"], layout.dimensions), pair, count)
-                for batch in batches
-                for pair in batch.to_struct_array()
-            )
-            return _merged(found, count)
+            pairs = (pair for batch in batches for pair in batch.to_struct_array())
+            return _merged(map(best_of, pairs), count)
 
         dealt = queries.repartition(part_count(spark, queries.count(), _QUERIES_PER_TASK), "vec_id")
         visits = dealt.sortWithinPartitions("vec_id").mapInArrow(route, _BLOCK_SCHEMA)
@@ -183,9 +186,12 @@ class VectorIndex:
 def _usable(embeddings: DataFrame) -> DataFrame:
     prepared(embeddings.sparkSession)
     element = "float" if _number_type(embeddings) == "<f4" else "double"
-    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"embedding::array<{element}> AS embedding")
+    vectors = embeddings.selectExpr(
+        "bigint(vec_id) AS vec_id", f"embedding::array<{element}> AS embedding"
+    )
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return one_row_per_id(vectors, "vec_id").where(f"{is_finite} AND exists(embedding, x -> x != 0)")
+    is_nonzero = "exists(embedding, x -> x != 0)"
+    return one_row_per_id(vectors, "vec_id").where(f"{is_finite} AND {is_nonzero}")
 
 
 def _number_type(vectors: DataFrame) -> str:
@@ -265,13 +271,14 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
         for batch in batches:
             flat = {name: batch[name].flatten() for name in batch.schema.names[1:]}
             query_ids = batch["query_id"].take(batch["vec_id"].value_parent_indices())
-            earlier = [rows.drop_columns("rank") for rows in unfinished]
-            rows = pa.Table.from_batches([*earlier, pa.record_batch({"query_id": query_ids, **flat})])
-            best, kept = _best(rows, count)
-            ranked = best.add_column(1, "rank", pa.array(ranges(np.ones_like(kept), kept), pa.int32()))
+            rows = pa.record_batch({"query_id": query_ids, **flat})
+            earlier = [each.drop_columns("rank") for each in unfinished]
+            best, kept = _best(pa.Table.from_batches([*earlier, rows]), count)
+            ranks = pa.array(ranges(np.ones_like(kept), kept), pa.int32())
+            ranked = best.add_column(1, "rank", ranks)
             yield ranked.slice(0, len(ranked) - kept[-1])
             unfinished = [ranked.slice(len(ranked) - kept[-1])]
         yield from unfinished
 
     in_order = found.repartition("query_id").sortWithinPartitions("query_id")
-    return in_order.mapInArrow(rank, "query_id bigint, rank int, vec_id bigint, score double, leaf int")
+    return in_order.mapInArrow(rank, _RANKED_SCHEMA)

@@ -53,7 +53,9 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode all documents with the byte-level tokenizer and decode their ids again.
 
     One row per document: doc_id, n_tokens, ids_sha256 and decoded_sha256.
@@ -76,9 +78,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     index = VectorIndex.build(embeddings)
     calibration = index.calibrate(queries, count=20)
     found = index.search(queries, 20, calibration.leaf_visits)
-    return found.withColumns(
-        {"leaf_visits": F.lit(calibration.leaf_visits), "calibrated_recall": F.lit(calibration.recall)}
-    )
+    figures = {"leaf_visits": calibration.leaf_visits, "calibrated_recall": calibration.recall}
+    return found.withColumns({name: F.lit(figure) for name, figure in figures.items()})
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents, each ending in id 0, into sequences of at most 2048 ids.
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.

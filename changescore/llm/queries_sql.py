@@ -14,7 +14,8 @@ def _windows(window: int) -> str:
             SELECT
                 doc_id,
                 unnest(starts) AS start,
-                unnest([array_to_string(words[i : i + {window - 1}], ' ') FOR i IN starts]) AS content
+                unnest([array_to_string(words[i : i + {window - 1}], ' ') FOR i IN starts])
+                    AS content
             FROM (SELECT *, range(1, len(words) - {window - 2}) AS starts FROM split)
         )
     """

@@ -30,6 +30,8 @@ SHORTEST_WINDOW = 8
 
 # A document's stretches: the word at which each starts, and its number of words.
 _SPANS = "span_starts array<bigint>, span_lengths array<bigint>"
+_SURVIVOR_SCHEMA = f"doc_id bigint, text string, {_SPANS}"
+_CLEANED_SCHEMA = f"doc_id bigint, text string, n_words bigint, n_removed bigint, {_SPANS}"
 
 
 def remove_repeated_passages(
@@ -58,7 +60,7 @@ def remove_repeated_passages(
         return map(_without_spans, batches)
 
     marked = rows.join(repeated.drop("text"), "doc_id", "left")
-    schema = StructType.fromDDL(f"doc_id bigint, text string, n_words bigint, n_removed bigint, {_SPANS}")
+    schema = StructType.fromDDL(_CLEANED_SCHEMA)
     return marked.mapInArrow(remove, schema.add(marked.schema["details"]))
 
 
@@ -95,7 +97,7 @@ def _levels(
     survivors = texts
     for length in lengths:
         level = partial(_Level, length=length, window=window)
-        found = with_frequencies(survivors, level, f"doc_id bigint, text string, {_SPANS}", block_bytes)
+        found = with_frequencies(survivors, level, _SURVIVOR_SCHEMA, block_bytes)
         survivors = store(found, f"repeats-{length}")
         yield length, survivors
         if survivors.isEmpty():

@@ -176,11 +176,11 @@ def _write_shards(
     """Write frames to as many shards as they need, and give their index entries."""
     for number, first in zip(count(), frames):
         name = files.task_file_name(number, ".tokens")
-        with files.create_file(f"{uri}/{name}") as file, pa.output_stream(file, None, 1 << 20) as out:
-            offset, start = out.write(header), 0
+        with files.create_file(f"{uri}/{name}") as file:
+            offset, start = file.write(header), 0
             for doc_id, n_tokens, frame in chain([first], frames):
                 yield doc_id, name, offset, len(frame), start, n_tokens
-                offset += out.write(frame)
+                offset += file.write(frame)
                 start += n_tokens
                 if offset >= shard_bytes:
                     break

@@ -40,7 +40,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     texts = texts_of(documents, F.col("source").cast("string"), F.col("lang").cast("string"))
     counts = texts.mapInArrow(count, "doc_id bigint, source string, lang string, n_tokens bigint")
-    return counts.withColumn("tokenizer", F.lit(encoder.value.version)).select("doc_id", *GROUP, "n_tokens")
+    versioned = counts.withColumn("tokenizer", F.lit(encoder.value.version))
+    return versioned.select("doc_id", *GROUP, "n_tokens")
 
 
 def inserted(counts: DataFrame) -> DataFrame:

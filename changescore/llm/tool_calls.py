@@ -45,7 +45,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     ignored, and no messages give no rows. No conversation is ever gathered in one task.
     """
     log = store(_distinct_messages(messages), "messages")
-    calls, results = _calls(log), log.where("role = 'tool'").withColumnRenamed("tool_call_id", "call_id")
+    calls = _calls(log)
+    results = log.where("role = 'tool'").withColumnRenamed("tool_call_id", "call_id")
     links = store(_links(calls, results), "links")
     events = (
         _message_events(log.where("role IS DISTINCT FROM 'tool'"))
@@ -120,7 +121,7 @@ def _waves_sql() -> str:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per identifier, its first call and first result; both sides are unique, so a hash join fits."""
+    """Each identifier's first call and first result. No key repeats, so a hash join is safe."""
     first_call = F.min(F.struct("turn", "message", "listed", "wave", "name")).alias("call")
     first_result = F.min(F.struct("turn", "message")).alias("result")
     made = calls.where("call_id IS NOT NULL").groupBy(*_LINK).agg(first_call)
@@ -142,9 +143,10 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping
     linked = calls.join(links, _LINK, "left").join(unmet, ["conv_id", *_PLACE], "left")
     parsed = computed_once(linked, parsed="try_parse_json(coalesce(arguments, '{}'))")
     known = f"array({', '.join(map(text_sql, tools))})::array<string>"
+    owns_id = "(call.turn, call.message, call.listed) = (turn, message, listed)"
     problems = _problems_sql(
         missing_id="call_id IS NULL",
-        repeated_id="call IS NOT NULL AND (call.turn, call.message, call.listed) != (turn, message, listed)",
+        repeated_id=f"call IS NOT NULL AND NOT {owns_id}",
         unanswered="result IS NULL",
         unmet_dependency="is_unmet",
         circular_dependency=f"wave = {_NEVER}",
@@ -168,11 +170,14 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping
 def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
     is_first = "(result.turn, result.message) = (turn, message)"
     own_place = {"turn": "turn", "message": "message", "wave": "-1", "listed": "0"}
-    linked = results.join(links, _LINK, "left").withColumn(
-        "problems",
-        F.expr(_problems_sql(no_such_call="call IS NULL", repeated_result=f"call IS NOT NULL AND NOT {is_first}")),
+    problems = _problems_sql(
+        no_such_call="call IS NULL", repeated_result=f"call IS NOT NULL AND NOT {is_first}"
     )
-    place = {name: F.expr(f"if(size(problems) = 0, call.{name}, {own})") for name, own in own_place.items()}
+    linked = results.join(links, _LINK, "left").withColumn("problems", F.expr(problems))
+    place = {
+        name: F.expr(f"if(size(problems) = 0, call.{name}, {own})")
+        for name, own in own_place.items()
+    }
     placed = linked.withColumns(place | {"phase": F.lit(1)})
     members = {"content": "text", "id": "call_id", "name": "call.name"}
     return _events(placed, "tool_result", members, "problems")
@@ -182,7 +187,9 @@ def _events(rows: DataFrame, kind: str, members: Mapping[str, str], problems: st
     members = {**members, "type": f"'{kind}'"}
     fields = ", ".join(f"'{name}', {members[name]}" for name in sorted(members))
     serialized = f"to_json(named_struct({fields}), map('ignoreNullFields', 'false')) AS json"
-    return rows.selectExpr("conv_id", *_PLACE, f"'{kind}' AS kind", serialized, f"{problems} AS problems")
+    return rows.selectExpr(
+        "conv_id", *_PLACE, f"'{kind}' AS kind", serialized, f"{problems} AS problems"
+    )
 
 
 def _problems_sql(**conditions: str) -> str:

@@ -7,15 +7,14 @@ table can be filtered like any other, and its ranges are then fetched by as many
 calls for. Nothing is extracted.
 """
 
+import gzip
 import hashlib
 import json
 import re
 import uuid
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from io import BufferedWriter
 from itertools import batched, chain, count, pairwise
 from posixpath import basename
 
@@ -45,6 +44,7 @@ _RANGE_TYPE = pa.struct(
 _RECORD_TYPE = pa.struct(
     dict.fromkeys(Record._fields, pa.string()) | {"page_id": pa.int64(), "payload": pa.binary()}
 )
+_ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _URL_PARTS = re.compile(r"(?:[a-z]+://)?(?:www\.)?([^/?#]*)([^#]*)")
 _MAX_PACKAGE_RECORDS = 200_000
 _TASK_BYTES = 64 << 20
@@ -82,7 +82,7 @@ def write_packages(
         records = (_record(stamp, **page) for batch in batches for page in batch.to_pylist())
         for number, first in zip(count(), records):
             name = files.task_file_name(number, ".wacz")
-            with BufferedWriter(files.create_file(f"{uri}/packages/{name}"), 1 << 20) as file:
+            with files.create_file(f"{uri}/packages/{name}") as file:
                 written = _write_package(file, chain([first], records), package_bytes, level)
             yield pa.record_batch({"name": [name], "records": [written]})
 
@@ -100,7 +100,7 @@ def written_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_packages(spark: SparkSession, pattern: str) -> DataFrame:
     """The files that match a glob, as packages; for archives that other tools have made."""
-    return spark.read.format("binaryFile").load(pattern).selectExpr("_metadata.file_path AS package")
+    return spark.read.load(pattern, "binaryFile").selectExpr("_metadata.file_path AS package")
 
 
 def locate_records(packages: DataFrame) -> DataFrame:
@@ -146,7 +146,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     borrowed = [name for name in records.columns if name.startswith("payload")]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     others = records.where(~is_revisit)
-    originals = others.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *borrowed)
+    originals = others.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", *borrowed
+    )
     revisits = records.where(is_revisit).drop(*borrowed).join(originals, "refers_to_record", "left")
     return others.unionByName(revisits, allowMissingColumns=True)
 
@@ -159,7 +161,9 @@ def _revisits(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     return firsts.where("page_id > original_id").drop("content")
 
 
-def _record(date: str, page_id: int, url: str | None, payload: bytes, original_id: int | None) -> Record:
+def _record(
+    date: str, page_id: int, url: str | None, payload: bytes, original_id: int | None
+) -> Record:
     digest = warc_records.payload_digest(payload)
 
     def record_id(page: int) -> str:
@@ -170,31 +174,34 @@ def _record(date: str, page_id: int, url: str | None, payload: bytes, original_i
     return Record(kind, record_id(page_id), refers_to, page_id, url, date, digest, payload)
 
 
-def _write_package(file: BufferedWriter, records: Iterable[Record], size: int, level: int) -> int:
+def _write_package(file: pa.NativeFile, records: Iterable[Record], size: int, level: int) -> int:
     """Write records until the package is full; returns their number."""
     lines, offset, checksum = [], 0, hashlib.sha256()
     with zipfile.ZipFile(file, "w") as package:
-        with package.open("archive/data.warc.gz", "w", force_zip64=True) as member:
+        with package.open(_ARCHIVE, "w", force_zip64=True) as member:
             for record in records:
-                data = zlib.compress(warc_records.format_record(record), level, warc_records.GZIP_FORMAT)
-                lines.append(_index_line(record, basename(member.name), offset, len(data)))
+                data = gzip.compress(warc_records.format_record(record), level, mtime=0)
+                lines.append(_index_line(record, offset, len(data)))
                 checksum.update(data)
                 offset += member.write(data)
                 if offset >= size or len(lines) == _MAX_PACKAGE_RECORDS:
                     break
         index = "".join(sorted(lines)).encode()
-        package.writestr("indexes/index.cdxj", index, zipfile.ZIP_DEFLATED, level)
-        contents = [(member.name, offset, checksum), ("indexes/index.cdxj", len(index), hashlib.sha256(index))]
+        package.writestr(_INDEX, index, zipfile.ZIP_DEFLATED, level)
         resources = [
-            {"name": basename(path), "path": path, "bytes": length, "hash": f"sha256:{digest.hexdigest()}"}
-            for path, length, digest in contents
+            _resource(_ARCHIVE, offset, checksum.hexdigest()),
+            _resource(_INDEX, len(index), hashlib.sha256(index).hexdigest()),
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         package.writestr("datapackage.json", json.dumps(description, indent=2))
     return len(lines)
 
 
-def _index_line(record: Record, filename: str, offset: int, length: int) -> str:
+def _resource(path: str, size: int, sha256: str) -> dict:
+    return {"name": basename(path), "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
+
+
+def _index_line(record: Record, offset: int, length: int) -> str:
     url = warc_records.target_uri(record.url)
     host, path = _URL_PARTS.match(url.lower()).groups()
     key = f"{','.join(reversed(host.split('.')))}){path or '/'}"
@@ -205,7 +212,7 @@ def _index_line(record: Record, filename: str, offset: int, length: int) -> str:
         "digest": f"sha1:{record.payload_digest}",
         "offset": offset,
         "length": length,
-        "filename": filename,
+        "filename": basename(_ARCHIVE),
     }
     return f"{key} {re.sub('[^0-9]', '', record.date)} {json.dumps(entry)}\n"
 
@@ -216,7 +223,7 @@ def _ranges(uri: str) -> Iterator[tuple]:
         warcs = [member for member in members if member.name.endswith((".warc", ".warc.gz"))]
         if compressed := [member.name for member in warcs if member.method != STORED]:
             raise ValueError(f"{uri} has compressed {compressed[0]}, which cannot be read by range")
-        by_name = {name: member for member in warcs for name in (basename(member.name), member.name)}
+        by_name = {name: each for each in warcs for name in (basename(each.name), each.name)}
         unindexed = dict.fromkeys(warcs)
         for index in members:
             for entry in _index_entries(file, index):
@@ -227,7 +234,8 @@ def _ranges(uri: str) -> Iterator[tuple]:
                 unindexed.pop(member, None)
                 yield uri, member.name, member.offset + offset, size, entry.get("url")
         for member in unindexed:
-            ends = warc_records.record_ends(member_chunks(file, member), member.name.endswith(".gz"))
+            chunks = member_chunks(file, member)
+            ends = warc_records.record_ends(chunks, member.name.endswith(".gz"))
             for start, end in pairwise(chain([0], ends)):
                 yield uri, member.name, member.offset + start, end - start, None
 

@@ -88,7 +88,8 @@ def _widened(numbers: list[int], extra: bytes) -> list[int]:
             raise ValueError("a directory entry lacks its ZIP64 field")
         kind, size = struct.unpack_from("<HH", extra, position)
         if kind == _ZIP64_FIELD:
-            wide = iter(struct.unpack_from(f"<{numbers.count(_SEE_ZIP64_FIELD)}Q", extra, position + 4))
+            layout = f"<{numbers.count(_SEE_ZIP64_FIELD)}Q"
+            wide = iter(struct.unpack_from(layout, extra, position + 4))
             return [next(wide) if number == _SEE_ZIP64_FIELD else number for number in numbers]
         position += 4 + size
     return numbers

@@ -12,7 +12,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, table, words_of
 
 def shingles(text, length):
     words = [word.encode().lower() for word in words_of(text)]
-    return frozenset(tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words))))
+    return frozenset(
+        tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))
+    )
 
 
 def all_links(sets, percent):
@@ -48,7 +50,9 @@ def families(random):
     return random.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 90, cell_side=4, block_bytes=30_000), Similarity(5, 80)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(3, 90, cell_side=4, block_bytes=30_000), Similarity(5, 80)]
+)
 def test_groups_equal_brute_force(spark, similarity):
     texts = families(Random(similarity.min_percent))
     sets = [shingles(text, similarity.shingle_words) for text in texts]
@@ -61,7 +65,9 @@ def test_pairs_and_membership_hold_every_link(spark):
     exact = prose(Random(1), 102)
     texts = [*families(Random(0)), *(" ".join(exact[:size]) for size in (102, 92, 91))]
     sets = [shingles(text, 3) for text in texts]
-    pairs, members = similar_pairs(documents(spark, enumerate(texts)), Similarity(3, 90, cell_side=8))
+    pairs, members = similar_pairs(
+        documents(spark, enumerate(texts)), Similarity(3, 90, cell_side=8)
+    )
     firsts = [sets.index(own) if own else at for at, own in enumerate(sets)]
     assert sorted(members.collect()) == [(at, len(own), firsts[at]) for at, own in enumerate(sets)]
     expected = {
@@ -75,7 +81,15 @@ def test_pairs_and_membership_hold_every_link(spark):
 
 
 def test_odd_ids_are_settled(spark):
-    rows = [(-5, "same"), (2**62, "same"), (2**62, "same"), (None, "same"), (1, "a"), (1, "same"), (2, None)]
+    rows = [
+        (-5, "same"),
+        (2**62, "same"),
+        (2**62, "same"),
+        (None, "same"),
+        (1, "a"),
+        (1, "same"),
+        (2, None),
+    ]
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert sorted(found) == [(-5, 1, -5), (1, 1, -5), (2, 0, 2), (2**62, 1, -5)]
 
@@ -87,6 +101,11 @@ def test_no_documents_give_no_rows(spark):
 def test_components_of_a_shuffled_chain_and_of_random_links(spark):
     random = Random(0)
     chain = random.sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((random.randrange(40, 99), random.randrange(40, 99)) for _ in range(40))]
+    links = [
+        *zip(chain, chain[1:]),
+        *((random.randrange(40, 99), random.randrange(40, 99)) for _ in range(40)),
+    ]
     roots = connected_components(table(spark, links, "left bigint, right bigint")).collect()
-    assert sorted(roots) == [pair for pair in enumerate(smallest_reachable(99, links)) if pair[0] != pair[1]]
+    assert sorted(roots) == [
+        pair for pair in enumerate(smallest_reachable(99, links)) if pair[0] != pair[1]
+    ]

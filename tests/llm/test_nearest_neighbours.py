@@ -16,13 +16,17 @@ def embeddings(spark, rows, element="float"):
 
 def clustered(count):
     random = np.random.default_rng(0)
-    points = random.normal(size=(30, 16))[random.integers(30, size=count)] + random.normal(0, 0.4, (count, 16))
+    points = random.normal(size=(30, 16))[random.integers(30, size=count)] + random.normal(
+        0, 0.4, (count, 16)
+    )
     return (points * random.uniform(0.7, 1.4, (count, 1))).astype(np.float32).astype(np.float64)
 
 
 def exact_neighbours(vectors, query, count):
     scores = (vectors * vectors[query]).sum(axis=1)
-    return [other for other in np.argsort(-scores, kind="stable").tolist() if other != query][:count]
+    return [
+        other for other in np.argsort(-scores, kind="stable").tolist() if other != query
+    ][:count]
 
 
 def test_the_traversal_reaches_every_leaf_once():
@@ -43,18 +47,27 @@ def test_calibrated_recall_holds_for_other_queries_with_few_visits(spark):
     assert calibration.recall >= 0.95 and calibration.leaf_visits < len(index.leaf_sizes) / 4
 
     found = index.search(rows.where("vec_id % 20 = 0"), 10, calibration.leaf_visits).collect()
-    wanted = {(query, other) for query in range(0, 4000, 20) for other in exact_neighbours(vectors, query, 10)}
+    wanted = {
+        (query, other)
+        for query in range(0, 4000, 20)
+        for other in exact_neighbours(vectors, query, 10)
+    }
     assert len(found) == len(wanted)
     assert len(wanted & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(wanted)
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score))
-    assert all(row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], 1e-12) for row in found)
+    assert all(
+        row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], 1e-12)
+        for row in found
+    )
 
 
 def test_visiting_all_leaves_is_exact_when_a_third_of_the_vectors_tie(spark):
     vectors = clustered(600)
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()), "double")
-    found = VectorIndex.build(rows, block_vectors=16).search(rows.where("vec_id < 30"), 20, 10**6).collect()
+    found = VectorIndex.build(rows, block_vectors=16).search(
+        rows.where("vec_id < 30"), 20, 10**6
+    ).collect()
     assert sorted(row[:3] for row in found) == [
         (query, rank, other)
         for query in range(30)
@@ -64,7 +77,13 @@ def test_visiting_all_leaves_is_exact_when_a_third_of_the_vectors_tie(spark):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    usable = [(10, [1.0, 2.0]), (11, [-1.0, 0.0]), (11, [-1.0, 0.0]), (12, [3.0]), (None, [9.0, 9.0])]
+    usable = [
+        (10, [1.0, 2.0]),
+        (11, [-1.0, 0.0]),
+        (11, [-1.0, 0.0]),
+        (12, [3.0]),
+        (None, [9.0, 9.0]),
+    ]
     rows = embeddings(spark, [*enumerate(unusable), *usable])
     found = VectorIndex.build(rows).search(rows.where("vec_id <= 10"), 20, 1).collect()
     assert sorted(found) == [(10, 1, 12, 3.0), (10, 2, 11, -1.0)]

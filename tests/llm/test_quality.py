@@ -59,7 +59,9 @@ def test_each_rule_rejects_its_junk_without_python(spark):
 
 def test_kept_rows_keep_all_columns_whatever_their_ids(spark):
     good = [(None, CLEAN[0]), (1, CLEAN[1]), (1, CLEAN[1])]
-    kept = keep_good_documents(documents(spark, [*good, (2, None), (3, ""), *enumerate(JUNK.values())]))
+    kept = keep_good_documents(
+        documents(spark, [*good, (2, None), (3, ""), *enumerate(JUNK.values())])
+    )
     assert Counter(kept.collect()) == Counter(documents(spark, good).collect())
     assert kept.columns == documents(spark, good).columns
 
@@ -75,7 +77,11 @@ def test_the_plan_measures_cost_and_selectivity(spark):
     dear = Rule("dear", "$n_repeat_words >= 0 AND $n_words = 1000")
     idle, cheap = Rule("idle", "$n_words < 0"), Rule("cheap", "$n_words = 1001")
     plan = plan_cascade(corpus, [idle, dear, cheap])
-    assert [(one.rule, one.rejected_share) for one in plan] == [(cheap, 0.5), (dear, 0.5), (idle, 0)]
+    assert [(one.rule, one.rejected_share) for one in plan] == [
+        (cheap, 0.5),
+        (dear, 0.5),
+        (idle, 0),
+    ]
 
 
 def test_no_documents_give_no_rows(spark):

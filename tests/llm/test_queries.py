@@ -45,7 +45,9 @@ def packed(ids):
 def test_a_query_equals_its_sql(spark, small_dir, query, sql):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
-        assert sorted(query(spark, small_dir).collect()) == sorted(connection.execute(sql).fetchall())
+        assert sorted(query(spark, small_dir).collect()) == sorted(
+            connection.execute(sql).fetchall()
+        )
 
 
 def test_the_checksums_of_ids_are_those_of_the_library(spark, small_dir):
@@ -77,13 +79,22 @@ def test_the_sample_search_finds_nine_neighbours_in_ten(spark, sample_dir):
     embeddings = column(sample_dir, "embeddings", "vec_id", "embedding")
     ids, vectors = list(embeddings), np.array(list(embeddings.values()))
     asked = [place for place, vec_id in enumerate(ids) if vec_id % 20 == 0]
-    wanted = {(ids[query], ids[other]) for query in asked for other in exact_neighbours(vectors, query, 20)}
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, sample_dir).collect()}
+    wanted = {
+        (ids[query], ids[other])
+        for query in asked
+        for other in exact_neighbours(vectors, query, 20)
+    }
+    found = {
+        (row.query_id, row.vec_id)
+        for row in queries.nearest_embeddings(spark, sample_dir).collect()
+    }
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
 
 def test_the_sample_pages_come_back_with_their_digests(spark, small_dir):
-    payloads = {at: html.encode() for at, html in column(small_dir, "pages", "page_id", "html").items()}
+    payloads = {
+        at: html.encode() for at, html in column(small_dir, "pages", "page_id", "html").items()
+    }
     assert sorted(row[:3] for row in queries.archived_pages(spark, small_dir).collect()) == [
         (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         for page_id, payload in payloads.items()
@@ -92,7 +103,9 @@ def test_the_sample_pages_come_back_with_their_digests(spark, small_dir):
 
 def test_each_stage_of_the_pipeline_acts_on_its_planted_case(spark):
     random = Random(0)
-    clean, original, passage, before, after = (" ".join(prose(random, size)) for size in (80, 200, 60, 70, 90))
+    clean, original, passage, before, after = (
+        " ".join(prose(random, size)) for size in (80, 200, 60, 70, 90)
+    )
     texts = {
         1: f"  {clean}\n",
         2: original,
@@ -119,7 +132,9 @@ def test_each_stage_of_the_pipeline_acts_on_its_planted_case(spark):
         (doc_id, text, None, "web", len(text), "extra") for doc_id, text in kept.items()
     ]
     pieces = {row.doc_id: unpacked(row.id_bytes) for row in pack(spark, docs, "").collect()}
-    assert pieces == {doc_id: [*library_ids(WORD_TOKENIZER, text), 0] for doc_id, text in kept.items()}
+    assert pieces == {
+        doc_id: [*library_ids(WORD_TOKENIZER, text), 0] for doc_id, text in kept.items()
+    }
 
 
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):

@@ -11,7 +11,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
 def removed_places(texts, window):
     split = [words_of(text) for text in texts]
-    windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in split]
+    windows = [
+        [tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in split
+    ]
     counts = Counter(one for own in windows for one in own)
     return [
         {at + step for at, one in enumerate(own) if counts[one] > 1 for step in range(window)}
@@ -35,27 +37,45 @@ def patchwork(random):
 
 
 def test_levels_double_up_to_the_window():
-    assert [level_lengths(window) for window in (1, 14, 35, 64)] == [[1], [14], [9, 18, 35], [8, 16, 32, 64]]
+    assert [level_lengths(window) for window in (1, 14, 35, 64)] == [
+        [1],
+        [14],
+        [9, 18, 35],
+        [8, 16, 32, 64],
+    ]
 
 
 @pytest.mark.parametrize("window", [2, 35])
 def test_removal_equals_brute_force(spark, window):
     texts = patchwork(Random(window))
-    cleaned = remove_repeated_passages(documents(spark, enumerate(texts)), window, block_bytes=40_000)
+    cleaned = remove_repeated_passages(
+        documents(spark, enumerate(texts)), window, block_bytes=40_000
+    )
     rows = sorted(cleaned.collect())
     for row, text, gone in zip(rows, texts, removed_places(texts, window), strict=True):
         words = words_of(text)
         assert (row.n_words, row.n_removed) == (len(words), len(gone))
         assert words_of(row.text) == [word for at, word in enumerate(words) if at not in gone]
         spans = zip(row.span_starts, row.span_lengths)
-        assert [at for start, length in spans for at in range(start, start + length)] == sorted(gone)
+        assert [
+            at for start, length in spans for at in range(start, start + length)
+        ] == sorted(gone)
         assert gone or row.text == (text or "")
         assert row.details.n_removed == "extra"
 
 
 def test_white_space_survives_and_odd_ids_are_settled(spark):
-    rows = [(1, " a\nb  X Y\tZ c\n\nd X Y Z "), (2, "p q r"), (2, "p q r"), (None, "p q r"), (3, "m"), (3, "n")]
-    cleaned = remove_repeated_passages(documents(spark, rows), 3).select("doc_id", "text", "n_removed")
+    rows = [
+        (1, " a\nb  X Y\tZ c\n\nd X Y Z "),
+        (2, "p q r"),
+        (2, "p q r"),
+        (None, "p q r"),
+        (3, "m"),
+        (3, "n"),
+    ]
+    cleaned = remove_repeated_passages(documents(spark, rows), 3).select(
+        "doc_id", "text", "n_removed"
+    )
     assert sorted(cleaned.collect()) == [(1, "a\nb  c\n\nd", 6), (2, "p q r", 0), (3, "n", 0)]
 
 

@@ -18,7 +18,9 @@ ROWS = [(7 * place - 20, text) for place, text in enumerate([*TEXTS, " ".join(TE
 
 
 def write(spark, rows, folder, end_id=1, **options):
-    write_token_files(documents(spark, rows), str(folder), tokenizer_file(WORD_TOKENIZER), end_id, **options)
+    write_token_files(
+        documents(spark, rows), str(folder), tokenizer_file(WORD_TOKENIZER), end_id, **options
+    )
 
 
 def read(spark, folder, only=None):

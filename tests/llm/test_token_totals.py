@@ -19,34 +19,51 @@ def counts(spark, *rows):
 
 def test_every_row_is_counted_like_the_library_does(spark):
     texts = [*ODD_TEXTS, " ".join(prose(Random(0), 20_000))]
-    rows = [(place, text, "web", None) for place, text in enumerate(texts)] + [(None, "a b", None, "en")] * 2
+    rows = [(place, text, "web", None) for place, text in enumerate(texts)] + [
+        (None, "a b", None, "en")
+    ] * 2
     found = count_tokens(table(spark, rows, DOCUMENTS), tokenizer_file(BYTE_TOKENIZER)).collect()
     version = found[0].tokenizer
     assert version.startswith("byte_bpe_50k@")
-    expected = [(at, *group, version, len(library_ids(BYTE_TOKENIZER, text))) for at, text, *group in rows]
+    expected = [
+        (at, *group, version, len(library_ids(BYTE_TOKENIZER, text))) for at, text, *group in rows
+    ]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
 def test_inserts_revisions_and_deletes_apply_once(spark, tmp_path):
     totals = TokenTotals(spark, str(tmp_path))
     web, book, unknown = ("web", "en", "v1"), ("book", "de", "v1"), (None, None, "v1")
-    first = inserted(counts(spark, (*web, 10), (*web, 10), (*book, 7), (*unknown, None), ("web", "en", "v2", 4)))
+    first = inserted(
+        counts(spark, (*web, 10), (*web, 10), (*book, 7), (*unknown, None), ("web", "en", "v2", 4))
+    )
     assert totals.commit(0, first)
-    changes = revised(counts(spark, (*web, 10)), counts(spark, (*unknown, 3))), deleted(counts(spark, (*book, 7)))
+    changes = revised(counts(spark, (*web, 10)), counts(spark, (*unknown, 3))), deleted(
+        counts(spark, (*book, 7))
+    )
     assert totals.commit("fix 1/2*", *changes)
 
     reopened = TokenTotals(spark, str(tmp_path))
     assert not reopened.commit(0, first) and not reopened.commit("fix 1/2*", *changes)
-    assert set(reopened.read().collect()) == {(*web, 1, 10), (*unknown, 2, 3), ("web", "en", "v2", 1, 4)}
+    assert set(reopened.read().collect()) == {
+        (*web, 1, 10),
+        (*unknown, 2, 3),
+        ("web", "en", "v2", 1, 4),
+    }
     overall = reopened.with_subtotals().where("all_sources AND all_langs")
-    assert set(overall.select("tokenizer", "n_documents", "n_tokens").collect()) == {("v1", 3, 13), ("v2", 1, 4)}
+    assert set(overall.select("tokenizer", "n_documents", "n_tokens").collect()) == {
+        ("v1", 3, 13),
+        ("v2", 1, 4),
+    }
 
 
 def test_a_crash_before_the_commit_changes_nothing(spark, tmp_path, monkeypatch):
     def crash(*_):
         raise OSError("made up for the test")
 
-    totals, change = TokenTotals(spark, str(tmp_path)), inserted(counts(spark, ("web", "en", "v1", 5)))
+    totals, change = TokenTotals(spark, str(tmp_path)), inserted(
+        counts(spark, ("web", "en", "v1", 5))
+    )
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(TokenTotals, "_rename", crash)
         totals.commit(1, change)
@@ -56,7 +73,9 @@ def test_a_crash_before_the_commit_changes_nothing(spark, tmp_path, monkeypatch)
 
 
 def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path, monkeypatch):
-    totals, change = TokenTotals(spark, str(tmp_path)), deleted(counts(spark, ("web", "en", "v1", 5)))
+    totals, change = TokenTotals(spark, str(tmp_path)), deleted(
+        counts(spark, ("web", "en", "v1", 5))
+    )
     totals.commit(1, change)
     with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="already exists"):
         patch.setattr(TokenTotals, "_versions", lambda _: [])
@@ -66,5 +85,7 @@ def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path, monkeypatch)
 
 def test_no_documents_give_no_totals(spark, tmp_path):
     totals = TokenTotals(spark, str(tmp_path))
-    assert totals.commit(0, inserted(count_tokens(table(spark, [], DOCUMENTS), tokenizer_file(BYTE_TOKENIZER))))
+    assert totals.commit(
+        0, inserted(count_tokens(table(spark, [], DOCUMENTS), tokenizer_file(BYTE_TOKENIZER)))
+    )
     assert totals.read().collect() == []

@@ -14,7 +14,11 @@ from changescore.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from changescore.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, library_ids
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2000\u2028\u3000.,;!'aZé×ÿŁſİΣ1\u0301語🙂", "'s", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \t\n\r\x0b\x1c\x85\xa0\u2000\u2028\u3000.,;!'aZé×ÿŁſİΣ1\u0301語🙂",
+    "'s",
+    "<|endoftext|>",
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 

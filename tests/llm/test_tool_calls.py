@@ -23,7 +23,11 @@ FORECAST = {
         "stops": {
             "type": "array",
             "maxItems": 2,
-            "items": {"type": "object", "required": ["at"], "additionalProperties": {"type": "number"}},
+            "items": {
+                "type": "object",
+                "required": ["at"],
+                "additionalProperties": {"type": "number"},
+            },
         },
     },
     "required": ["city"],
@@ -75,7 +79,10 @@ def test_calls_come_in_the_waves_of_a_topological_sort(spark):
     random, rows, expected = Random(0), [], {}
     for conv_id in range(30):
         ids = [f"c{place}" for place in range(random.randint(1, 12))]
-        needs = {one: random.sample(ids[:at], min(at, random.randint(0, 3))) for at, one in enumerate(ids)}
+        needs = {
+            one: random.sample(ids[:at], min(at, random.randint(0, 3)))
+            for at, one in enumerate(ids)
+        }
         random.shuffle(ids)
         rows += [asks(conv_id, 5, *(call(one, *needs[one]) for one in ids))]
         rows += [answers(conv_id, random.randrange(10), one) for one in ids]
@@ -83,7 +90,9 @@ def test_calls_come_in_the_waves_of_a_topological_sort(spark):
         sorter = TopologicalSorter(needs)
         sorter.prepare()
         while wave := sorted(sorter.get_ready(), key=ids.index):
-            expected[conv_id] += [(kind, one) for kind in ("tool_call", "tool_result") for one in wave]
+            expected[conv_id] += [
+                (kind, one) for kind in ("tool_call", "tool_result") for one in wave
+            ]
             sorter.done(*wave)
     assert linked(spark, rows) == expected
 
@@ -134,8 +143,16 @@ def test_schemas_are_checked_at_every_depth(spark):
         "null": ["$: type"],
         '{"City": "Oslo"}': ["$.city: required", "$.*: not allowed"],
         '{"city": null, "days": "3"}': ["$.city: type", "$.days: type"],
-        '{"city": "x", "days": 8}': ["$.city: pattern", "$.city: minLength", "$.days: exclusiveMaximum"],
-        '{"city": "Oslo", "days": 0.5, "unit": "1"}': ["$.days: type", "$.days: minimum", "$.unit: enum"],
+        '{"city": "x", "days": 8}': [
+            "$.city: pattern",
+            "$.city: minLength",
+            "$.days: exclusiveMaximum",
+        ],
+        '{"city": "Oslo", "days": 0.5, "unit": "1"}': [
+            "$.days: type",
+            "$.days: minimum",
+            "$.unit: enum",
+        ],
         '{"city": "Oslo", "stops": [{}, 1, {"at": true}]}': [
             "$.stops: maxItems",
             "$.stops[].at: required",
@@ -144,15 +161,24 @@ def test_schemas_are_checked_at_every_depth(spark):
         ],
     }
     texts = table(spark, [(text,) for text in cases], "text string")
-    assert dict(texts.selectExpr("text", violations_sql("parse_json(text)", FORECAST)).collect()) == cases
+    assert dict(
+        texts.selectExpr("text", violations_sql("parse_json(text)", FORECAST)).collect()
+    ) == cases
     with pytest.raises(ValueError, match="oneOf"):
         violations_sql("value", {"items": {"oneOf": []}})
 
 
 def test_a_huge_conversation_with_odd_rows_is_numbered_and_cut_into_parts(spark, tiny_chunks):
     rows = [(1, turn // 2, "user", str(turn)) for turn in range(248)]
-    rows += [(1, None, None, None), (1, -1, "system", "long " * 200_000), (None, 0, "user", "lost"), (2, 0, "user", "")]
-    parts = sorted(transcripts(link_tool_calls(table(spark, rows, PLAIN), {}), part_events=100).collect())
+    rows += [
+        (1, None, None, None),
+        (1, -1, "system", "long " * 200_000),
+        (None, 0, "user", "lost"),
+        (2, 0, "user", ""),
+    ]
+    parts = sorted(
+        transcripts(link_tool_calls(table(spark, rows, PLAIN), {}), part_events=100).collect()
+    )
     assert [row[:3] for row in parts] == [(1, 0, 100), (1, 1, 100), (1, 2, 50), (2, 0, 1)]
     first, *middle, last = [event["content"] for row in parts[:3] for event in json.loads(row.json)]
     assert (len(first), last) == (1_000_000, None)

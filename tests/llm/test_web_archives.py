@@ -1,4 +1,4 @@
-"""Pages survive the round trip, and packages of other writers can be read. All pages are made up."""
+"""Pages survive the round trip, and other writers' packages can be read. All pages are made up."""
 
 import base64
 import gzip
@@ -25,16 +25,22 @@ def read(packages):
 
 
 def foreign_record(name):
-    return f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n http://example.org/{name}\r\nContent-Length: {len(name)}\r\n\r\n{name}\r\n\r\n".encode()
+    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n http://example.org/{name}"
+    return f"{header}\r\nContent-Length: {len(name)}\r\n\r\n{name}\r\n\r\n".encode()
 
 
 @pytest.mark.parametrize("revisit_bytes", [0, 4])
 def test_pages_come_back_and_copies_are_revisits(spark, tmp_path, revisit_bytes):
     nested = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
     htmls = [*ODD_TEXTS, nested, " ".join(prose(Random(0), 100_000))] * 2
-    rows = [(page_id - 3, f"https://www.example.com/{page_id}", html) for page_id, html in enumerate(htmls)]
+    rows = [
+        (page_id - 3, f"https://www.example.com/{page_id}", html)
+        for page_id, html in enumerate(htmls)
+    ]
     pages = table(spark, rows, PAGES)
-    found = read(web_archives.write_packages(pages, str(tmp_path), revisit_bytes, package_bytes=1500))
+    found = read(
+        web_archives.write_packages(pages, str(tmp_path), revisit_bytes, package_bytes=1500)
+    )
 
     expected, firsts = [], {}
     for page_id, url, html in rows:
@@ -42,7 +48,16 @@ def test_pages_come_back_and_copies_are_revisits(spark, tmp_path, revisit_bytes)
         refers_to = firsts.get(payload) if len(payload) >= revisit_bytes else None
         firsts.setdefault(payload, page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, url, payload, digest, "response" if refers_to is None else "revisit", refers_to))
+        expected.append(
+            (
+                page_id,
+                url,
+                payload,
+                digest,
+                "response" if refers_to is None else "revisit",
+                refers_to,
+            )
+        )
     columns = ["page_id", "url", "payload", "payload_digest", "record_type", "refers_to"]
     assert sorted(tuple(row[name] for name in columns) for row in found) == expected
 
@@ -51,11 +66,19 @@ def test_pages_come_back_and_copies_are_revisits(spark, tmp_path, revisit_bytes)
     with zipfile.ZipFile(packages[0]) as package:
         assert gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/1.1\r\n")
         for resource in json.loads(package.read("datapackage.json"))["resources"]:
-            assert resource["hash"] == f"sha256:{hashlib.sha256(package.read(resource['path'])).hexdigest()}"
+            assert resource[
+                "hash"
+            ] == f"sha256:{hashlib.sha256(package.read(resource['path'])).hexdigest()}"
 
 
 def test_odd_ids_and_urls_are_settled(spark, tmp_path):
-    rows = [(1, None, "a"), (1, None, "a"), (None, "u", "b"), (2, "http://é/a {b\r\nWARC-Type: x", "c"), (3, "", "d")]
+    rows = [
+        (1, None, "a"),
+        (1, None, "a"),
+        (None, "u", "b"),
+        (2, "http://é/a {b\r\nWARC-Type: x", "c"),
+        (3, "", "d"),
+    ]
     found = read(web_archives.write_packages(table(spark, rows, PAGES), str(tmp_path)))
     assert sorted((row.page_id, row.url, row.record_type) for row in found) == [
         (1, None, "response"),
@@ -72,12 +95,18 @@ def test_foreign_packages_are_read_with_and_without_an_index(spark, tmp_path):
     zipped = gzip.compress(foreign_record("a"))
     entry = json.dumps({"offset": "0", "length": str(len(zipped)), "filename": "indexed.warc.gz"})
     with zipfile.ZipFile(tmp_path / "a crawl.wacz", "w") as package:
-        package.writestr("indexes/index.cdx.gz", gzip.compress(f"!meta 0 {{}}\nkey 2024 {entry}".encode()))
+        package.writestr(
+            "indexes/index.cdx.gz", gzip.compress(f"!meta 0 {{}}\nkey 2024 {entry}".encode())
+        )
         package.writestr("archive/indexed.warc.gz", zipped)
         package.writestr("archive/plain.warc", foreign_record("b") + foreign_record("cc"))
-        package.writestr("archive/bare.warc.gz", b"".join(gzip.compress(foreign_record(one)) for one in "de"))
+        package.writestr(
+            "archive/bare.warc.gz", b"".join(gzip.compress(foreign_record(one)) for one in "de")
+        )
     found = read(web_archives.find_packages(spark, f"{tmp_path}/*.wacz"))
-    expected = [(f"http://example.org/{name}", name.encode()) for name in ("a", "b", "cc", "d", "e")]
+    expected = [
+        (f"http://example.org/{name}", name.encode()) for name in ("a", "b", "cc", "d", "e")
+    ]
     assert sorted((row.url, row.payload) for row in found) == expected
 
 
@@ -91,11 +120,18 @@ def test_a_deflated_archive_is_refused(spark, tmp_path):
 @pytest.mark.parametrize("zip64_from", [zipfile.ZIP64_LIMIT, 10])
 def test_the_directory_parser_agrees_with_the_standard_library(tmp_path, monkeypatch, zip64_from):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
-    contents = {"empty": b"", "stored/é": Random(0).randbytes(3 << 20), "deflated": b"ab" * 9000, "end": b"x"}
+    contents = {
+        "empty": b"",
+        "stored/é": Random(0).randbytes(3 << 20),
+        "deflated": b"ab" * 9000,
+        "end": b"x",
+    }
     with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
         archive.comment = b"PK\x05\x06" + bytes(40)
         for name, content in contents.items():
-            archive.writestr(name, content, zipfile.ZIP_DEFLATED if name == "deflated" else zipfile.ZIP_STORED)
+            archive.writestr(
+                name, content, zipfile.ZIP_DEFLATED if name == "deflated" else zipfile.ZIP_STORED
+            )
     data = (tmp_path / "a.zip").read_bytes()
     assert (b"PK\x06\x06" in data[-200:]) == (zip64_from == 10)
     file = pa.BufferReader(data)

@@ -21,7 +21,9 @@ def test_ids_are_those_of_the_library_across_batches_and_blocks(spark, name):
     rows = [*enumerate([*ODD_TEXTS, *jumbles, " ".join(prose(random, 20_000))])]
     rows += [(None, "no id"), rows[5]]
     with default_settings(spark, SMALL_BATCHES):
-        found = encode_documents(documents(spark, rows), tokenizer_file(name), block_words=600).collect()
+        found = encode_documents(
+            documents(spark, rows), tokenizer_file(name), block_words=600
+        ).collect()
     assert all(unpacked(row.id_bytes) == row.ids for row in found)
     expected = [(doc_id, library_ids(name, text)) for doc_id, text in rows]
     assert sorted(((row.doc_id, row.ids) for row in found), key=repr) == sorted(expected, key=repr)
@@ -43,13 +45,19 @@ def test_any_ids_decode_as_in_the_library(spark):
     rows = [*enumerate(lists), (None, None), (None, [None, 64]), (None, [None, 64])]
     encoded = table(spark, rows, "doc_id bigint, ids array<int>")
     with default_settings(spark, SMALL_BATCHES):
-        found = decode_documents(encoded, tokenizer_file(BYTE_TOKENIZER), ["doc_id", "piece"]).collect()
+        found = decode_documents(
+            encoded, tokenizer_file(BYTE_TOKENIZER), ["doc_id", "piece"]
+        ).collect()
     decode = library(BYTE_TOKENIZER).decode
-    expected = [(place, "extra", decode(ids, skip_special_tokens=False)) for place, ids in enumerate(lists)]
+    expected = [
+        (place, "extra", decode(ids, skip_special_tokens=False)) for place, ids in enumerate(lists)
+    ]
     expected += [(None, "extra", text) for text in ("", "a", "a")]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
 def test_no_documents_give_no_rows(spark):
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    assert decode_documents(encode_documents(documents(spark, []), tokenizer), tokenizer).collect() == []
+    assert decode_documents(
+        encode_documents(documents(spark, []), tokenizer), tokenizer
+    ).collect() == []
