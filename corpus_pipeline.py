@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Junk goes first, so that the costly comparisons see less. Near copies are reduced to one before
-repeated passages are cut, or they would erase each other entirely. Each stage's result is written as
-Parquet and read again, so a lost executor never sends the work back to an earlier stage.
+repeated passages are cut, or they would erase each other entirely. Each stage's result is written
+as Parquet and read again, so a lost executor never sends the work back to an earlier stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
