@@ -66,7 +66,9 @@ def change_messages(
     return _messages(changes, new.schema, table, captured_ms, is_snapshot=False)
 
 
-def included_tables(include: Collection[str], server: str = SourceTable.server) -> list[SourceTable]:
+def included_tables(
+    include: Collection[str], server: str = SourceTable.server
+) -> list[SourceTable]:
     """The known tables that an include list names as `schema.table`, placed on a server."""
     known = {table.name: table for table in CAPTURED_TABLES}
     names = (qualified.rpartition(".") for qualified in dict.fromkeys(include))
@@ -90,7 +92,8 @@ def publish_snapshots(
     captured_ms = now_ms()
 
     def publish(table: SourceTable) -> DataFrame:
-        topic, tag = FolderTopic(spark, topics_dir, table.topic), f"snapshot.{input_tag(dumps[table])}"
+        topic = FolderTopic(spark, topics_dir, table.topic)
+        tag = f"snapshot.{input_tag(dumps[table])}"
         topic.publish(snapshot_messages(dumps[table], table, captured_ms), tag)
         return topic.read(tag)
 

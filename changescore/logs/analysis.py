@@ -65,8 +65,8 @@ def incident_logs(runs: DataFrame, lines: DataFrame, clock: Clock, lead_s: int =
     """For each of the `fired_runs` of a pod: what it logged from `lead_s` before to the last hit.
 
     A range join would pair every entry of a busy pod with each of its runs. Instead, time is cut
-    into cells, even ones for the ticks and odd ones for the time between. Entries are summed up
-    per cell, and each run looks up its cells. Only the lines of pods with a run are parsed, and only
+    into cells, even ones for the ticks and odd ones for the time between. Entries are summed up per
+    cell, and each run looks up its cells. Only the lines of pods with a run are parsed, and only
     the entries in their cells shuffled.
     """
     lead_ticks, rest = divmod(lead_s, clock.step_s)

@@ -48,8 +48,8 @@ class LogTailer:
     """Copies the finished lines of the files that match a glob into the spool in `folder`.
 
     A file is rotated by adding a dot and a number or date to its name. Its rest is then still read,
-    and the file that takes its path is the path's next *generation*, as is one that was truncated or
-    replaced. A line is copied once its line feed is there. After a crash it may be copied again
+    and the file that takes its path is the path's next *generation*, as is one that was truncated
+    or replaced. A line is copied once its line feed is there. After a crash it may be copied again
     under the same file_id and byte_offset, which the log jobs count once.
     """
 
@@ -87,7 +87,9 @@ class LogTailer:
 
     def stream(self) -> DataFrame:
         """The spool as a stream of rows of container_logs."""
-        return stream_folder(self.spark, f"{self._spool.path}/batch_id=*", TABLE_SCHEMAS["container_logs"])
+        return stream_folder(
+            self.spark, f"{self._spool.path}/batch_id=*", TABLE_SCHEMAS["container_logs"]
+        )
 
     def files(self) -> DataFrame:
         """The file_id, file_path and generation of every file seen so far."""
@@ -103,7 +105,9 @@ class LogTailer:
         if not globs:
             return None
         files = self.spark.read.load(globs, "binaryFile").selectExpr(
-            "_metadata.file_path AS name", "length AS size", "unix_millis(modificationTime) AS modified"
+            "_metadata.file_path AS name",
+            "length AS size",
+            "unix_millis(modificationTime) AS modified",
         )
         files = files.withColumn("uri", F.regexp_replace("name", _ROTATION_SUFFIX, ""))
         by_age = "struct(name = uri AS is_current, modified, length(name) AS digits, name, size)"
@@ -176,7 +180,10 @@ def _recognize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file in path["listed"]:
                 with _open(file["name"]) as content:
                     file["head"] = content.read(min(_HEAD_BYTES, file["size"]))
-            known = [file | {"was_current": file["name"] == path["uri"]} for file in path.get("files") or []]
+            known = [
+                file | {"was_current": file["name"] == path["uri"]}
+                for file in path.get("files") or []
+            ]
             generations = path.get("generations") or 0
             path["files"] = match_files(path["listed"], known, generations)
             path["generations"] = max(generations, *(file["generation"] for file in path["files"]))

@@ -37,7 +37,7 @@ class Clock:
         return F.expr(f"timestamp_seconds({tick} * {self.step_s})")
 
     def beats(self, samples: DataFrame) -> DataFrame:
-        """The time, in `micros`, of the latest row up to each tick, or `slot`, since the one before.
+        """Per tick, or `slot`, the time in `micros` of the latest row since the tick before.
 
         That is all there is to know about when monitoring was alive.
         """

@@ -94,8 +94,9 @@ def training_vectors(rows: DataFrame, encoding: LevelShares, concurrent_fits: in
     row_count, content = encoding.row_count, F.xxhash64(*rows.columns)
     fewest_tasks = min(_USUAL_TASKS // concurrent_fits, row_count // _FEWEST_TASK_ROWS)
     tasks = max(fewest_tasks, row_count // _MOST_TASK_ROWS + 1)
-    vectors = encoding.with_vectors(rows.withColumn("_content", content)).drop("customerid", *ATTRIBUTES)
-    return vectors.repartition(tasks, "_content").sortWithinPartitions("_content").drop("_content")
+    encoded = encoding.with_vectors(rows.withColumn("_content", content))
+    dealt = encoded.drop("customerid", *ATTRIBUTES).repartition(tasks, "_content")
+    return dealt.sortWithinPartitions("_content").drop("_content")
 
 
 def fit_forest(vectors: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:

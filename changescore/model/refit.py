@@ -27,8 +27,8 @@ def pad(history: DataFrame, padding: DataFrame) -> DataFrame:
 def refitted(model: ChurnModel, padded: DataFrame) -> ChurnModel:
     """The model's forest under the codes of this batch.
 
-    Every level of the batch gets a code by its frequency there, and the forest takes it for the level
-    that had this code in training. A code that training never gave out counts as unseen.
+    Every level of the batch gets a code by its frequency there, and the forest takes it for the
+    level that had this code in training. A code that training never gave out counts as unseen.
     """
     trained = model.encoding.table
     is_label = F.col("column_name") == LABEL

@@ -53,8 +53,8 @@ def lookup(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], position:
     if count <= POINT_LOOKUPS and low != high:
         values = {value for (value,) in wanted.selectExpr(measured).collect()}
         is_near = _any_sql([f"{position} = {literal(value)}" for value in sorted(values)])
-    matching = stored.where(is_near).join(broadcast_if_small(own_keys, count, text_bytes), list(keys), "semi")
-    return matching.select(stored.columns)
+    own_keys = broadcast_if_small(own_keys, count, text_bytes)
+    return stored.where(is_near).join(own_keys, list(keys), "semi").select(stored.columns)
 
 
 def collect_settings(table: DataFrame, what: str) -> list[Row]:
@@ -81,7 +81,11 @@ def literal_table(spark: SparkSession, rows: Sequence[dict | tuple], schema: str
 
 def _size_sql(keys: DataFrame) -> tuple[str, str]:
     """Aggregates for the number of rows and the bytes in their columns of varying length."""
-    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in keys.dtypes if kind in ("string", "binary"))
+    texts = (
+        f"coalesce(octet_length({name}), 0)"
+        for name, kind in keys.dtypes
+        if kind in ("string", "binary")
+    )
     return "count(*)", f"sum({' + '.join(['0L', *texts])})"
 
 
@@ -92,4 +96,6 @@ def _is_small(row_count: int, text_bytes: int | None) -> bool:
 def _any_sql(conditions: Sequence[str]) -> str:
     """A shallow tree of ORs. Parquet tests each against a page, but of an IN only its range."""
     half = len(conditions) // 2
-    return f"({_any_sql(conditions[:half])} OR {_any_sql(conditions[half:])})" if half else conditions[0]
+    if not half:
+        return conditions[0]
+    return f"({_any_sql(conditions[:half])} OR {_any_sql(conditions[half:])})"

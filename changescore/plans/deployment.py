@@ -43,8 +43,12 @@ def capture(
     With `resume`, tables that were captured before get no new snapshot, only what changed since.
     """
     database = _required_database()
-    sources = {each: partial(database.dump, spark, each) for each in included_tables(include, server)}
-    topics = partial(open_topic, spark, topics_dir=f"{output_dir}/topics", kafka_servers=kafka_servers)
+    sources = {
+        each: partial(database.dump, spark, each) for each in included_tables(include, server)
+    }
+    topics = partial(
+        open_topic, spark, topics_dir=f"{output_dir}/topics", kafka_servers=kafka_servers
+    )
     job = CaptureJob(spark, output_dir, sources, topics)
     (job.poll if resume else job.start)()
     if interval:

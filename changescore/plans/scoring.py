@@ -1,7 +1,7 @@
 """Jobs that train the churn model and apply it.
 
 Models are saved in `model_dir`, by default the folder `model` in `output_dir`. A job that applies
-one and finds that default empty first trains it on the training table, so a restart keeps its model.
+one and finds that default empty first trains it on the training table. A restart thus keeps it.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -76,7 +76,8 @@ class StateTable(BatchTable):
             return
         self._set_aside_merged()
         rows = self._condense(self._load(due))
-        draft = write_draft(rows.orderBy(*self._order) if self._order else rows, self.path, **self._options)
+        in_order = rows.orderBy(*self._order) if self._order else rows
+        draft = write_draft(in_order, self.path, **self._options)
         rename(self.spark, draft, self._merged_folder(end - span, end))
         self._merges.add((end - span, end))
 

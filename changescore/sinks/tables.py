@@ -36,7 +36,7 @@ def set_aside(spark: SparkSession, folder: str) -> None:
 
 
 def replace_output(rows: DataFrame, output_dir: str, name: str, **options) -> DataFrame:
-    """Make `rows` the whole content of the folder `name` in `output_dir`; returns them as stored."""
+    """Make `rows` all that the folder `name` in `output_dir` holds; returns them as stored."""
     spark, folder = rows.sparkSession, f"{output_dir}/{name}"
     draft = write_draft(rows, output_dir, **options)
     set_aside(spark, folder)

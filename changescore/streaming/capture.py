@@ -44,7 +44,7 @@ class TableCapture:
         self._publish_latest()
 
     def poll(self, rows: DataFrame, lsn: int) -> None:
-        """Publish what has changed since the latest dump; if nothing has, nothing is kept either."""
+        """Publish what has changed since the latest dump; if nothing has, nothing is kept."""
         self._publish_latest()
         with own_work_folders(rows.sparkSession):
             rows = materialize(rows, "dump")
@@ -62,7 +62,8 @@ class TableCapture:
         if kind == _SNAPSHOT:
             messages = snapshot_messages(rows, self.table, int(lsn))
         else:
-            messages = change_messages(self._dumps.read_batches(earlier[-1]), rows, self.table, int(lsn))
+            old = self._dumps.read_batches(earlier[-1])
+            messages = change_messages(old, rows, self.table, int(lsn))
         self.topic.publish(messages, tag)
         self._published.append(rows.sparkSession.sql("SELECT now() AS published_at"), tag)
 
@@ -71,7 +72,7 @@ class CaptureJob:
     """Captures several tables: a snapshot of each at every start, then their changes at each poll.
 
     `sources` tell how to dump each table, and `topics` opens a topic by its name. All messages of
-    one step share a log position, which is the time unless that would not be above all earlier ones.
+    one step share a log position, which follows the clock but always exceeds the earlier ones.
     """
 
     def __init__(
@@ -99,6 +100,8 @@ class CaptureJob:
 
     def _step(self, action: Callable[[TableCapture, DataFrame, int], None]) -> int:
         self._lsn = max(now_ms(), self._lsn + 1)
-        steps = (partial(action, each, self.sources[each.table](), self._lsn) for each in self.captures)
+        steps = (
+            partial(action, each, self.sources[each.table](), self._lsn) for each in self.captures
+        )
         concurrently(self.spark, steps)
         return self._lsn

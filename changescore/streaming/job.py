@@ -96,11 +96,11 @@ def run_together(inputs: Mapping[StreamJob, DataFrame], interval: str | None = N
 class DedupedJob(StreamJob):
     """A job that sees each row once, however often and however late it is repeated.
 
-    Repeats can come after any watermark, so a state store would have to hold every id for ever,
-    and all copies of a row would meet in one task. Instead, copies within a batch collapse before
-    the shuffle, and the ids seen so far are a Parquet table. Rows come in `lanes`, such as topic
-    partitions or files, along which their `position` usually rises. One beyond all that its lane has
-    brought is new for certain, so only late rows and repeats are looked up at all.
+    Repeats can come after any watermark, so a state store would have to hold every id for ever, and
+    all copies of a row would meet in one task. Instead, copies within a batch collapse before the
+    shuffle, and the ids seen so far are a Parquet table. Rows come in `lanes`, such as topic
+    partitions or files, along which their `position` usually rises. One beyond all that its lane
+    has brought is new for certain, so only late rows and repeats are looked up at all.
     """
 
     lanes: ClassVar[Sequence[str]]

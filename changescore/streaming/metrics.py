@@ -155,11 +155,12 @@ class AlertJob(StreamJob):
             return
         points = self._samples.append(batch, tag)
         arrived = beats = materialize(self.clock.beats(points), "beats")
-        span, known = self.clock.span(arrived), self._beats.exists() and self.clock.span(self._beats.read())
+        span = self.clock.span(arrived)
+        known = self.clock.span(self._beats.read()) if self._beats.exists() else None
         first, last = span or (0, -1)
         if span and known:
-            beats, late_from = self._beats.read().union(arrived), first
-            first, last = self._first_new_tick(arrived, late_from, known[1]), max(last, known[1])
+            beats, late_from, evaluated = self._beats.read().union(arrived), first, known[1]
+            first, last = self._first_new_tick(arrived, late_from, evaluated), max(last, evaluated)
             if late_from < first:
                 self._correct(self._timeline(beats, late_from, first - 1), points, f"{tag}.late")
         if first <= last or not self._beats.exists():
@@ -172,7 +173,7 @@ class AlertJob(StreamJob):
         self.transitions.upsert(news, tag, replacing=revised)
 
     def _first_new_tick(self, arrived: DataFrame, first: int, evaluated: int) -> int:
-        """The tick after the last one `evaluated`, unless late rows show that an outage was none."""
+        """The tick after the last one `evaluated`, unless late rows fill an outage before it."""
         if first > evaluated:
             return evaluated + 1
         late = self._timeline(arrived, first, evaluated)
@@ -180,7 +181,9 @@ class AlertJob(StreamJob):
         return unknown.selectExpr(f"coalesce(min(tick), {evaluated + 1})").first()[0]
 
     def _correct(self, timeline: Timeline, points: DataFrame, tag: str) -> None:
-        late = points.where(self.rules.reads_metric() & (F.col("sample_ts") <= self._time(timeline.last)))
+        late = points.where(
+            self.rules.reads_metric() & (F.col("sample_ts") <= self._time(timeline.last))
+        )
         if late.isEmpty():
             return
         members = materialize(alerts_around(timeline, self.rules, late), "late-alerts")

@@ -116,7 +116,9 @@ def test_monitoring_raw_readings_gives_the_digests_of_their_samples(spark, odd_t
     assert_same_rows(rows_of(outbox), sql_rows(DIGESTS, stored))
 
 
-def test_a_node_added_while_the_monitor_runs_raises_its_alert(spark, odd_tables, tmp_path, monkeypatch):
+def test_a_node_added_while_the_monitor_runs_raises_its_alert(
+    spark, odd_tables, tmp_path, monkeypatch
+):
     def add_node(target_id, seconds):
         node = {f"{DISCOVERY}node_name": f"node {target_id}"}
         add_file(tmp_path, "scrape_targets", [(target_id, "kubelet", node)])
@@ -136,7 +138,9 @@ def test_a_node_added_while_the_monitor_runs_raises_its_alert(spark, odd_tables,
     add_file(tmp_path, "metric_samples", [])
     add_node(1, 0)
     monkeypatch.setattr(MonitorJob, "run", run_two_batches)
-    outbox = alerting.monitor_scrapes_to_digests(spark, str(tmp_path), f"{tmp_path}/out", "1 second")
+    outbox = alerting.monitor_scrapes_to_digests(
+        spark, str(tmp_path), f"{tmp_path}/out", "1 second"
+    )
     assert tuples_of(outbox, "firing") == [(1,), (2,)]
     unusable = spark.read.parquet(f"{tmp_path}/out/unusable")
     assert tuples_of(unusable, "target_id", "reason") == [(99, "unknown_target")] * 2

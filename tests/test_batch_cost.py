@@ -18,7 +18,9 @@ def rows_read(spark):
         first_job = scala.dagScheduler().numTotalJobs()
         action()
         scala.listenerBus().waitUntilEmpty()
-        jobs = filter(None, map(tracker.getJobInfo, range(first_job, scala.dagScheduler().numTotalJobs())))
+        jobs = filter(
+            None, map(tracker.getJobInfo, range(first_job, scala.dagScheduler().numTotalJobs()))
+        )
         stages = {stage for job in jobs for stage in job.stageIds}
         return sum(scala.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
@@ -26,21 +28,31 @@ def rows_read(spark):
 
 
 def samples(seconds):
-    return [sample("m", second, 1, node=str(node)) for second in seconds for node in range(HISTORY // 20)]
+    return [
+        sample("m", second, 1, node=str(node))
+        for second in seconds
+        for node in range(HISTORY // 20)
+    ]
 
 
 def test_new_records_of_uneven_partitions_need_no_lookup(spark, tmp_path, rows_read):
     message, arguments = {"schema": {}, "payload": {}}, (spark, str(tmp_path), f"{tmp_path}/out")
     add_file(tmp_path, "change_records", [record(offset, message) for offset in range(HISTORY)])
     change_streams.index_change_documents(*arguments)
-    add_file(tmp_path, "change_records", [record(HISTORY, message), record(0, message, 1), record(7, message)])
+    add_file(
+        tmp_path,
+        "change_records",
+        [record(HISTORY, message), record(0, message, 1), record(7, message)],
+    )
     assert rows_read(lambda: change_streams.index_change_documents(*arguments)) < HISTORY / 10
     assert spark.read.json(f"{tmp_path}/out/indexes").count() == HISTORY + 2
 
 
 def test_new_log_lines_need_no_lookup(spark, tmp_path, rows_read):
     arguments = (spark, str(tmp_path), f"{tmp_path}/out")
-    lines = [(place % 10, place, "host", "agent", "/a.log", log_line("")) for place in range(HISTORY)]
+    lines = [
+        (place % 10, place, "host", "agent", "/a.log", log_line("")) for place in range(HISTORY)
+    ]
     add_file(tmp_path, "container_logs", lines[:-10])
     logs.ship_logs_to_index(*arguments)
     add_file(tmp_path, "container_logs", lines[-10:])
@@ -49,7 +61,9 @@ def test_new_log_lines_need_no_lookup(spark, tmp_path, rows_read):
 
 def test_contract_totals_read_only_the_pages_of_the_changed_customers(spark, tmp_path, rows_read):
     arguments = (spark, str(tmp_path), f"{tmp_path}/out")
-    add_file(tmp_path, "churn_base", [customer(f"{key * 7919 % HISTORY:05d}") for key in range(HISTORY)])
+    add_file(
+        tmp_path, "churn_base", [customer(f"{key * 7919 % HISTORY:05d}") for key in range(HISTORY)]
+    )
     add_file(tmp_path, "change_records", [])
     change_streams.stream_contract_totals(*arguments)
     deletes = [payload("d", 1, before=customer(key)) for key in ("00001", "39998")]
@@ -68,11 +82,18 @@ def test_a_late_sample_reads_only_the_series_that_it_affects(spark, tmp_path, ro
     add_file(tmp_path, "metric_samples", [sample("m", 30, 9, node="3")])
     assert rows_read(lambda: alerting.stream_threshold_alerts(*arguments)) < HISTORY / 2
     states = alerting.stream_threshold_alerts(*arguments).orderBy("eval_ts").collect()
-    assert [(row.label_text, row.state) for row in states] == [("node=3", "firing"), ("node=3", "resolved")]
+    assert [(row.label_text, row.state) for row in states] == [
+        ("node=3", "firing"),
+        ("node=3", "resolved"),
+    ]
 
 
 def test_evaluating_all_rules_reads_the_samples_three_times(spark, tmp_path, rows_read):
     changes = threshold_rule("offset", 0) | {"alert": "Moves", "shape": "changes", "window_s": 600}
     add_file(tmp_path, "alert_rules", [threshold_rule("m", 5), changes])
-    add_file(tmp_path, "metric_samples", [*samples(range(0, 600, 30)), sample("offset", 0, 1), sample("m", 0, 9)])
+    add_file(
+        tmp_path,
+        "metric_samples",
+        [*samples(range(0, 600, 30)), sample("offset", 0, 1), sample("m", 0, 9)],
+    )
     assert rows_read(lambda: alerting.evaluate_alert_rules(spark, str(tmp_path))) < 3.1 * HISTORY

@@ -25,7 +25,9 @@ from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
 def test_replaying_successive_captures_gives_the_newest_dump(spark, odd_dir, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topics", CUSTOMERS.topic)
     job = TableCapture(spark, f"{tmp_path}/dumps", CUSTOMERS, topic)
-    for lsn, (name, step) in enumerate({"churn_base": job.snapshot, "churn_live": job.poll}.items()):
+    for lsn, (name, step) in enumerate(
+        {"churn_base": job.snapshot, "churn_live": job.poll}.items()
+    ):
         dump = read_table(spark, odd_dir, name)
         step(dump, lsn)
         replayed = latest_state(deliveries(topic.read(), CUSTOMERS), CUSTOMERS)
@@ -58,7 +60,10 @@ def test_an_interrupted_poll_is_completed_and_an_idle_one_leaves_no_trace(spark,
     with pytest.raises(AttributeError):
         job(None).poll(new, 1)
     job(topic).poll(new, 2)
-    assert tuples_of(deliveries(topic.read()), "op", "row_key", "lsn") == [("c", "2", 1), ("d", "1", 1)]
+    assert tuples_of(deliveries(topic.read()), "op", "row_key", "lsn") == [
+        ("c", "2", 1),
+        ("d", "1", 1),
+    ]
     assert job(topic).position() == 1
 
 
@@ -68,7 +73,11 @@ def test_a_rerun_publishes_only_dumps_that_are_new(spark, tmp_path, job):
         returned = job(spark, str(tmp_path), f"{tmp_path}/out").count()
         return returned, FolderTopic(spark, f"{tmp_path}/out", CUSTOMERS.topic).read().count()
 
-    for name, rows in {"churn_base": [], "identity_base": [], "churn_live": [customer("a")]}.items():
+    for name, rows in {
+        "churn_base": [],
+        "identity_base": [],
+        "churn_live": [customer("a")],
+    }.items():
         add_file(tmp_path, name, rows)
     assert counts() == counts() == (1, 1)
     add_file(tmp_path, "churn_live", [customer("b")])

@@ -34,7 +34,12 @@ def test_a_rerun_sends_only_new_entries_and_the_turns_go_on(spark, tmp_path):
         lines = [(1, offset, "host", "agent", "/a.log", log_line("same")) for offset in offsets]
         add_file(tmp_path, "container_logs", lines)
         shipped = logs.ship_logs_to_topic(spark, str(tmp_path), f"{tmp_path}/out", "logs")
-    assert tuples_of(shipped, "byte_offset", "partition_no") == [(0, 0), (100, 1), (200, 2), (300, 0)]
+    assert tuples_of(shipped, "byte_offset", "partition_no") == [
+        (0, 0),
+        (100, 1),
+        (200, 2),
+        (300, 0),
+    ]
     assert spark.read.parquet(f"{tmp_path}/out/topics/logs").count() == 4
 
 
@@ -51,7 +56,9 @@ def test_the_tailer_follows_growth_rotation_and_truncation(spark, tmp_path):
     (tmp_path / "a b+.log").write_bytes(b"same\nsame\n\ncaf\xc3\xa9 again\n")
     poll_after("a b+.log.20240301-120000", "ab", b"\xa9\r\nnever finished")
     files = poll_after("a b+.log", "wb", b"new\n").files()
-    lines = BatchTable(spark, f"{tmp_path}/spool/lines").read().join(files, ["file_id", "file_path"])
+    lines = BatchTable(spark, f"{tmp_path}/spool/lines").read().join(
+        files, ["file_id", "file_path"]
+    )
     assert set(tuples_of(lines, "file_path")) == {(f"{tmp_path}/a b+.log",)}
     assert tuples_of(lines, "generation", "byte_offset", "raw_line") == [
         *((1, *line) for line in [(0, "same"), (5, "same"), (10, ""), (11, "café\r")]),

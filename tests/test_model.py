@@ -102,7 +102,9 @@ def test_the_forest_depends_on_the_rows_and_not_on_the_cluster(spark, sample_dir
 
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_training_files_follow_the_rules_of_scoring(spark, tmp_path, multi_line):
-    sound = list(customer("k", tenure="n/a", monthlycharges="29.85", totalcharges="1889.5").values())
+    sound = list(
+        customer("k", tenure="n/a", monthlycharges="29.85", totalcharges="1889.5").values()
+    )
     with open(tmp_path / "customers.csv", "w", newline="") as file:
         csv.writer(file).writerows([CUSTOMERS.columns, sound, [*sound, "surplus"], sound[1:]])
     parsed = read_csv(spark, str(tmp_path), CUSTOMERS, multi_line)
@@ -154,7 +156,9 @@ def test_retraining_counts_customers_once_and_scoring_uses_the_winner(spark, sam
     assert original["accuracy"] >= 0.75
     assert original["is_chosen"] == (original["accuracy"] >= retrained["accuracy"])
     assert original["is_chosen"] != retrained["is_chosen"]
-    scored = filter(is_labelled, rows_of(scoring.score_churn_files(spark, sample_dir, str(tmp_path))))
+    scored = filter(
+        is_labelled, rows_of(scoring.score_churn_files(spark, sample_dir, str(tmp_path)))
+    )
     accuracy = fmean(row["prediction"] == row["churn_index"] for row in scored)
     assert accuracy == pytest.approx(max(row["accuracy"] for row in rows))
     assert len(list(tmp_path.glob("model/version-*"))) == 1

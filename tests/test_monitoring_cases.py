@@ -43,16 +43,28 @@ def test_label_sets_that_read_alike_stay_apart_in_the_catalog(spark, stored):
 
 
 def test_free_space_needs_both_values_and_the_fallback_only_one(spark, stored):
-    broker, other = ({"persistentvolumeclaim": name} for name in ("data-a-kafka-0", "Data-a-kafka-0"))
+    broker, other = (
+        {"persistentvolumeclaim": name} for name in ("data-a-kafka-0", "Data-a-kafka-0")
+    )
     folder = stored(
-        *(sample(charts.VOLUME_AVAILABLE, *each, **broker) for each in [(0, 0), (1, 5), (90, None)]),
+        *(
+            sample(charts.VOLUME_AVAILABLE, *each, **broker)
+            for each in [(0, 0), (1, 5), (90, None)]
+        ),
         *(sample(charts.VOLUME_CAPACITY, *each, **broker) for each in [(30, 20), (31, 0)]),
-        *(sample(metric, 90, 7, **other) for metric in (charts.VOLUME_AVAILABLE, charts.VOLUME_CAPACITY)),
+        *(
+            sample(metric, 90, 7, **other)
+            for metric in (charts.VOLUME_AVAILABLE, charts.VOLUME_CAPACITY)
+        ),
     )
     free = monitoring.volume_free_percent(spark, folder)
     assert in_seconds(free, "eval_ts", "free_percent") == [(30, 25), (60, None)]
-    assert in_seconds(monitoring.volume_bytes_fallback(spark, folder), "eval_ts", "metric", "reading") == [
-        *((second, charts.VOLUME_AVAILABLE, value) for second, value in [(0, 0), (30, 5), (60, 5), (90, 7)]),
+    charted = monitoring.volume_bytes_fallback(spark, folder)
+    assert in_seconds(charted, "eval_ts", "metric", "reading") == [
+        *(
+            (second, charts.VOLUME_AVAILABLE, value)
+            for second, value in [(0, 0), (30, 5), (60, 5), (90, 7)]
+        ),
         (90, charts.VOLUME_CAPACITY, 0),
     ]
 
@@ -61,7 +73,10 @@ def test_lag_ties_go_to_the_least_text_and_an_idle_fleet_has_no_shares(spark, st
     folder = stored(
         sample(charts.CONSUMER_LAG, 0, 0, topic="t"),
         sample(charts.CONSUMER_LAG, 30, 2, topic="t"),
-        *(sample(charts.CONSUMER_LAG, 30, 3, consumergroup="g", partition=each) for each in ("9", "10")),
+        *(
+            sample(charts.CONSUMER_LAG, 30, 3, consumergroup="g", partition=each)
+            for each in ("9", "10")
+        ),
     )
     assert in_seconds(monitoring.consumer_lag_by_group(spark, folder)) == [
         (0, "", "t", 1, 0, 0, "", None),
@@ -73,7 +88,10 @@ def test_lag_ties_go_to_the_least_text_and_an_idle_fleet_has_no_shares(spark, st
 def test_an_offset_change_counts_while_both_its_samples_are_in_the_window(spark, stored):
     folder = stored(
         *(sample(charts.PARTITION_OFFSET, *each) for each in [(0, 5), (30, 4), (40, None)]),
-        *(sample(charts.PARTITION_OFFSET, each, 1, topic="__consumer_offsets") for each in (570, 630)),
+        *(
+            sample(charts.PARTITION_OFFSET, each, 1, topic="__consumer_offsets")
+            for each in (570, 630)
+        ),
     )
     counts = in_seconds(monitoring.partition_offset_changes(spark, folder))
     assert [row[1:] for row in counts] == [
@@ -83,12 +101,16 @@ def test_an_offset_change_counts_while_both_its_samples_are_in_the_window(spark,
     ]
 
 
-def test_a_container_is_overdue_from_exactly_ninety_seconds_and_restarts_count_series(spark, stored):
+def test_a_container_is_overdue_from_exactly_ninety_seconds_and_restarts_count_series(
+    spark, stored
+):
     def seen(seconds, last_seen_s, identity):
         value = None if last_seen_s is None else START.timestamp() + last_seen_s
         return sample(charts.CONTAINER_SEEN, seconds, value, container="box", id=identity)
 
-    folder = stored(seen(0, -60, "old"), seen(30, -59.5, "new"), seen(60, None, "old"), seen(60, None, "none"))
+    folder = stored(
+        seen(0, -60, "old"), seen(30, -59.5, "new"), seen(60, None, "old"), seen(60, None, "none")
+    )
     assert in_seconds(monitoring.containers_not_seen(spark, folder)) == [
         ("container=box,id=new", 60, 119.5, 0),
         ("container=box,id=old", 30, 90, 1),
@@ -100,7 +122,14 @@ def test_a_container_is_overdue_from_exactly_ninety_seconds_and_restarts_count_s
 
 
 def test_a_chain_of_pieces_ends_at_a_line_feed_another_stream_or_a_lost_line(spark, tmp_path):
-    pieces = [("é", 1), ("b\n\n", 2), ("cut", 3), ("error", 4, "stderr"), ("lost", 5, "stderr"), ("end\n", 6, "stderr")]
+    pieces = [
+        ("é", 1),
+        ("b\n\n", 2),
+        ("cut", 3),
+        ("error", 4, "stderr"),
+        ("lost", 5, "stderr"),
+        ("end\n", 6, "stderr"),
+    ]
     lines = log_file(1, "pod", [log_line(*piece) for piece in pieces])
     add_file(tmp_path, "container_logs", [*lines[:4], lines[5], lines[0]])
     messages = logs.join_split_log_lines(spark, str(tmp_path))
@@ -114,9 +143,17 @@ def test_a_chain_of_pieces_ends_at_a_line_feed_another_stream_or_a_lost_line(spa
 
 def test_an_incident_has_the_logs_from_five_minutes_before_to_its_last_hit(spark, stored, tmp_path):
     readings = [(600, 9), (630, 9), (660, 0)]
-    folder = stored(*(sample("m", *each, kubernetes_pod_name=pod) for each in readings for pod in "ab"))
+    folder = stored(
+        *(sample("m", *each, kubernetes_pod_name=pod) for each in readings for pod in "ab")
+    )
     add_file(tmp_path, "alert_rules", [threshold_rule("m", 5)])
-    entries = [("early", 299.999, "stderr"), ("in", 300), ("first", 630, "stderr"), ("tie", 630, "stderr"), ("late", 630.001)]
+    entries = [
+        ("early", 299.999, "stderr"),
+        ("in", 300),
+        ("first", 630, "stderr"),
+        ("tie", 630, "stderr"),
+        ("late", 630.001),
+    ]
     lines = [log_line(*entry) for entry in entries]
     add_file(tmp_path, "container_logs", log_file(1, "a", lines) * 2 + log_file(2, "other", lines))
     incidents = logs.logs_during_alerts(spark, folder).drop("alert", "label_text")

@@ -122,9 +122,13 @@ def test_daily_accuracy_counts_each_record_once(spark, odd_tables, model_dir, wr
 
 
 def test_a_refit_gives_the_commonest_level_of_the_batch_the_first_code(spark, model):
-    contracts = ["Two year"] * 3 + ["Month-to-month"] * 2 + [f"new {number}" for number in range(30)]
+    contracts = ["Two year"] * 3 + ["Month-to-month"] * 2 + [
+        f"new {number}" for number in range(30)
+    ]
     batch = frame(spark, [customer("k", contract=each) for each in contracts], "churn_train")
-    trained, mistaken = (each.encoding.inlined["contract"] for each in (model, refitted(model, batch)))
+    trained, mistaken = (
+        each.encoding.inlined["contract"] for each in (model, refitted(model, batch))
+    )
     assert mistaken["Two year"] == trained["Month-to-month"] != mistaken["Month-to-month"]
     assert sorted(mistaken.values()) == sorted(trained.values())
 

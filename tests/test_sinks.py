@@ -46,7 +46,9 @@ def test_a_failed_write_is_not_part_of_any_output(spark, tmp_path, pairs):
     assert tuples_of(spark.read.parquet(f"{tmp_path}/replaced")) == [(1, "old")]
 
 
-def test_replacing_hides_earlier_rows_from_plain_readers_but_deletes_nothing(spark, tmp_path, pairs):
+def test_replacing_hides_earlier_rows_from_plain_readers_but_deletes_nothing(
+    spark, tmp_path, pairs
+):
     replace_output(pairs((1, "old")), str(tmp_path), "table")
     replace_output(pairs((2, "new")), str(tmp_path), "table")
     assert tuples_of(spark.read.parquet(f"{tmp_path}/table")) == [(2, "new")]
