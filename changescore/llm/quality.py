@@ -20,10 +20,19 @@ REPEAT_WINDOW = 5
 _CLOCK = "bigint(java_method('java.lang.System', 'nanoTime'))"
 
 
+def _window_hashes_sql(length: int) -> str:
+    """A 64-bit hash of each window of words, from those of two windows half as long."""
+    if length == 1:
+        return "words"
+    step = length // 2
+    halves = (f"slice(halves, {first}, size(halves) - {step})" for first in (1, 1 + step))
+    joined = f"zip_with({', '.join(halves)}, (one, other) -> xxhash64(one, other))"
+    return let_sql("halves", _window_hashes_sql(length - step), joined)
+
+
 def _repeated_words_sql() -> str:
     """Words covered by windows that occur twice: sort the windows and compare neighbours."""
-    members = ", ".join(f"words[i + {step}]" for step in range(REPEAT_WINDOW))
-    windows = f"transform(sequence(0, size(words) - {REPEAT_WINDOW}), i -> concat_ws(' ', {members}))"
+    windows = _window_hashes_sql(REPEAT_WINDOW)
     ranked = "sort_array(transform(grams, (gram, i) -> named_struct('gram', gram, 'start', i)))"
     starts = """sort_array(filter(
         ranked, (own, i) -> own.gram = get(ranked, i - 1).gram OR own.gram = get(ranked, i + 1).gram
