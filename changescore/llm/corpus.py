@@ -83,7 +83,14 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    # Maps have no order, so whatever may hold one is compared as text.
+    columns = {"`{}`".format(name.replace("`", "``")): kind for name, kind in rows.dtypes}
+    order = (
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+        for name, kind in columns.items()
+    )
+    greatest = F.max_by(F.struct("*"), F.struct(*order)).alias("row")
+    return rows.groupBy(key).agg(greatest).select("row.*")
 
 
 def hash_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:

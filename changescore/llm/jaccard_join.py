@@ -109,7 +109,8 @@ def similar_pairs(
     """
     sets, copies, members = _prepare(documents, similarity)
     everyone = members.withColumns({"label": F.col("doc_id"), "asks": F.lit(True)})
-    pairs = _verified(_candidates(everyone, similarity, None, False), sets, similarity)
+    candidates = store(_candidates(everyone, similarity, None, False), "candidates")
+    pairs = _verified(candidates, sets, similarity)
     roots = copies.selectExpr("doc_id AS node", "representative_id AS root")
     return pairs, _labelled(sets.select("doc_id", "n_shingles"), roots, "representative_id")
 

@@ -179,7 +179,8 @@ class VectorIndex:
 
         dealt = queries.repartition(part_count(spark, queries.count(), _QUERIES_PER_TASK), "vec_id")
         visits = dealt.sortWithinPartitions("vec_id").mapInArrow(route, _BLOCK_SCHEMA)
-        pairs = visits.toDF("leaf", "query_ids", "queries").join(self.blocks, "leaf")
+        # Spark takes the visits to be as small as the queries, and might broadcast them.
+        pairs = visits.toDF("leaf", "query_ids", "queries").join(self.blocks.hint("merge"), "leaf")
         return _ranked(pairs.mapInArrow(compare, _FOUND_SCHEMA), count).drop("leaf")
 
 

@@ -38,10 +38,11 @@ CLASHING_NAMES = """
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """Rows in two partitions, with extra columns under all the clashing names."""
+    """Rows in two partitions, with extra columns under all the clashing names and a map."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     data = pa.Table.from_struct_array(pa.array(list(rows), pa.struct(fields)))
     extras = {name: F.lit("extra") for name in CLASHING_NAMES if name not in fields.names}
+    extras["odd. name"] = F.create_map(F.lit("key"), F.lit(1))
     return spark.createDataFrame(data).repartition(2).withColumns(extras)
 
 
