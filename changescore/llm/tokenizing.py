@@ -17,8 +17,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changescore.llm.arrays import binary_column, bounds_of, concatenated, flat_values
@@ -26,15 +24,11 @@ from changescore.llm.arrays import binary_column, bounds_of, concatenated, flat_
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 2_000_000
 
-# A word ends before white space that follows anything else, and between a letter and a stop.
+# A word ends where a run of white space begins in ASCII, and between a letter and a stop.
 # The dotted capital I is left out of the letters, since in lower case it ends in a mark.
 _WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f"
 _STOPS = ".,;:!?"
-_WORD = (
-    f"(?s)(?=.)(?:[{_WHITE_SPACE}]++|[{_STOPS}])?+"
-    f"(?:[^{_WHITE_SPACE}{_STOPS}]++|(?<![{_LETTERS}])[{_STOPS}])*+"
-)
 _WORD_END = re.compile(f"[{_WHITE_SPACE}{_STOPS}]")
 
 # The steps of a tokenizer file that are known never to look across the end of such a word.
@@ -107,7 +101,8 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.definition = Path(path).read_text(encoding="utf-8")
-        self.version = f"{Path(path).stem}@{hashlib.sha256(self.definition.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(self.definition.encode()).hexdigest()
+        self.version = f"{Path(path).stem}@{digest[:12]}"
         parts = json.loads(self.definition)
         normalizers = _steps(parts["normalizer"], "normalizers")
         splitters = _steps(parts["pre_tokenizer"], "pretokenizers")
@@ -134,14 +129,22 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def words(self, text: Column) -> Column:
-        """Cut a text, in Spark, into words whose ids add up to those of the text."""
-        return F.regexp_extract_all(text, F.lit(_WORD), 0) if self.works_by_word else F.array(text)
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts into words whose ids add up to the texts' own; gives words and bounds."""
+        data, bounds = flat_values(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self.works_by_word:
+            places = np.flatnonzero(data[2:] <= ord(max(_STOPS))) + 2
+            kinds, allowed = _cut_tables()
+            is_cut[places] = allowed[kinds[data[places]], data[places - 2], data[places - 1]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return binary_column(data, cuts), np.searchsorted(cuts, bounds)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if given, and the texts' bounds."""
         if self.works_by_word:
-            words, word_bounds = _split_words(texts)
+            words, word_bounds = self.split(texts)
             id_bytes = concatenated(self._remembered(words), word_bounds)
         else:
             id_bytes = self.encode_words(texts)
@@ -204,24 +207,12 @@ def _steps(step: dict | None, members: str) -> list[dict]:
 
 
 def _stays_inside_a_word(added: dict) -> bool:
-    """Whether an added token is found, whatever its surroundings, inside a word that isn't plain."""
+    """Whether an added token always lies inside one word, and never inside a plain one."""
     content = added["content"]
     looks_around = added["lstrip"] or added["rstrip"] or added["single_word"] or added["normalized"]
     return not (looks_around or content.isalpha() or _WORD_END.search(content))
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts like `TextEncoder.words`, but only before ASCII; gives words and their bounds."""
-    data, bounds = flat_values(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    places = np.flatnonzero(data[2:] <= ord(max(_STOPS))) + 2
-    kinds, allowed = _cut_tables()
-    is_cut[places] = allowed[kinds[data[places]], data[places - 2], data[places - 1]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_column(data, cuts), np.searchsorted(cuts, bounds)
-
-
 @cache
 def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
     """The kind of each byte, and whether a word starts there given the two bytes before it."""

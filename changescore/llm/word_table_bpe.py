@@ -1,6 +1,6 @@
 """Byte-pair encoding through a table of the corpus's distinct words, and decoding by a join.
 
-Spark splits the texts into words, and each distinct word of the whole corpus is encoded once. A
+Tasks split the texts into words, and each distinct word of the whole corpus is encoded once. A
 join with one row per position would shuffle several times the corpus and send every "the" to one
 task. So a *block* of documents lists its distinct words once and refers to them by their *slot* in
 that list. Only those lists are joined with the word table; the slots then put the ids in position.
@@ -16,7 +16,6 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from changescore.llm.arrays import binary_column, bounds_of, concatenated, flat_values, list_column
 from changescore.llm.corpus import (
@@ -47,8 +46,13 @@ _MAX_BUCKETS = 100_000
 def word_table(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each distinct word of the documents, as binary, with its id_bytes."""
     encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_file))
-    words = encoder.value.words(F.col("text")).cast("array<binary>")
-    return _encode_distinct(texts_of(documents).select(F.explode(words).alias("word")), encoder)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, _ = encoder.value.split(batch["text"])
+            yield pa.record_batch({"word": words.unique()})
+
+    return _encoded(texts_of(documents).mapInArrow(split, "word binary").distinct(), encoder)
 
 
 def encode_documents(
@@ -71,15 +75,17 @@ def encode_documents(
     tasks = part_count(spark, text_bytes(texts), block_bytes)
 
     def index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _indexed_batches(batches, block_bytes, block_words)
+        return _indexed_batches(batches, encoder.value, block_bytes, block_words)
 
-    split = texts.coalesce(tasks).select("doc_id", encoder.value.words(F.col("text")).alias("words"))
     buckets = min(_BUCKETS_PER_BLOCK * tasks, _MAX_BUCKETS)
-    batches = store_bucketed(split.mapInArrow(index_words, _BATCH_SCHEMA), "slots", "block", buckets)
+    indexed = texts.coalesce(tasks).mapInArrow(index_words, _BATCH_SCHEMA)
+    batches = store_bucketed(indexed, "slots", "block", buckets)
 
     listed = batches.selectExpr("block", "first_slot", "posexplode(new_words) AS (place, word)")
-    table = store(_encode_distinct(listed.select("word"), encoder), "word-table")
-    answered = listed.join(table, "word").selectExpr("block", "first_slot + place AS slot", "id_bytes")
+    listed = listed.selectExpr("word", "block", "first_slot + place AS slot")
+    distinct = listed.select("word").repartition(buckets, "word").distinct()
+    table = store_bucketed(_encoded(distinct, encoder), "word-table", "word", buckets)
+    answered = listed.join(table, "word").drop("word")
     by_block = store(answered, "block-ids").groupBy("block")
     lists = by_block.applyInArrow(_listed_ids, "block bigint, word_ids binary, id_counts binary")
     # The slots, by far the largest part, are bucketed by block and stay where they are.
@@ -94,7 +100,7 @@ def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
         raise ValueError(f"{tokenizer_file} has no byte-level decoder")
     vocabulary = encoder.tokenizer.get_vocab()
     if len(vocabulary) > MAX_VOCABULARY:
-        raise ValueError(f"a vocabulary of more than {MAX_VOCABULARY} ids is too large to broadcast")
+        raise ValueError(f"more than {MAX_VOCABULARY} pieces are too many to broadcast")
     byte_of = {character: byte for byte, character in enumerate(byte_alphabet())}
 
     def piece(token: str) -> bytes:
@@ -115,43 +121,33 @@ def decode_documents(
     replacement characters. Null or no ids give an empty text; each row is decoded on its own.
     """
     pieces = F.broadcast(piece_table(prepared(encoded.sparkSession), tokenizer_file))
-    kept = [f"kept_{place}" for place in range(len(keep))]
-    rows = encoded.select("ids", *keep).toDF("ids", *kept)
-    tokens = rows.selectExpr(*kept, "posexplode_outer(ids) AS (position, id)").join(pieces, "id", "left")
-    is_first = F.expr("coalesce(position, 0) = 0")
-    # A document's other columns travel with its first piece only.
-    marked = tokens.select(
-        is_first.alias("is_first"), "piece", *(F.when(is_first, F.col(name)).alias(name) for name in kept)
-    )
-    fields = [StructField(name, encoded.schema[name].dataType) for name in keep]
-    schema = StructType([*fields, StructField("text", StringType())])
-
-    def glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents in _whole_documents(batches):
-            firsts = np.flatnonzero(documents["is_first"].to_numpy(zero_copy_only=False))
-            glued = concatenated(documents["piece"], np.append(firsts, len(documents)))
-            texts = pa.array([text.decode(errors="replace") for text in glued.tolist()], pa.string())
-            yield pa.record_batch([*documents.select(list(kept)).take(firsts), texts], schema.names)
-
-    return marked.mapInArrow(glue, schema)
-
-
-def _encode_distinct(words: DataFrame, encoder: Broadcast) -> DataFrame:
+    kept = F.to_json(F.struct(*keep)).alias("kept")
+    tokens = encoded.select("ids", kept).selectExpr("kept", "posexplode_outer(ids) AS (place, id)")
+    # Spark pays for every column of every row that it hands to Python. So a document's other
+    # columns travel as one value, and only with its first piece, which this also marks.
+    opening = F.expr("if(coalesce(place, 0) = 0, kept, NULL) AS kept")
+    spelled = tokens.join(pieces, "id", "left").select(opening, "piece")
+    decoded = spelled.mapInArrow(_glued, "kept string, text string")
+    restored = F.from_json("kept", encoded.select(*keep).schema).alias("kept")
+    return decoded.select(restored, "text").select("kept.*", "text")
+
+
+def _encoded(words: DataFrame, encoder: Broadcast) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("id_bytes", encoder.value.encode_words(batch["word"]))
 
-    return words.distinct().mapInArrow(encode, "word binary, id_bytes binary")
+    return words.mapInArrow(encode, "word binary, id_bytes binary")
 
 
 def _indexed_batches(
-    batches: Iterator[pa.RecordBatch], block_bytes: int, block_words: int
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, block_bytes: int, block_words: int
 ) -> Iterator[pa.RecordBatch]:
     index, held = None, 0
     for batch in batches:
         if index is None or held >= block_bytes or len(index.words) >= block_words:
             index, held, block = WordIndex(), 0, uuid.uuid4().int % (1 << 62)
-        words = batch["words"].flatten().cast(pa.binary())
+        words, bounds = encoder.split(batch["text"])
         slots, new_words = index.add(words)
         held += words.total_values_length
         yield pa.record_batch(
@@ -160,7 +156,7 @@ def _indexed_batches(
                 "first_slot": pa.array([len(index.words) - len(new_words)], pa.int32()),
                 "new_words": list_column(new_words, [0, len(new_words)]),
                 "doc_ids": list_column(batch["doc_id"], [0, len(batch)]),
-                "word_counts": list_column(pc.list_value_length(batch["words"]), [0, len(batch)]),
+                "word_counts": list_column(np.diff(bounds).astype(np.int32), [0, len(batch)]),
                 "slots": [_compressed(slots)],
             }
         )
@@ -199,11 +195,22 @@ def _decompressed(value: pa.Scalar) -> np.ndarray:
     return planes.reshape(ID_TYPE.itemsize, -1).T.ravel().view(ID_TYPE)
 
 
+def _glued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in _whole_documents(batches):
+        texts = concatenated(pieces["piece"], np.append(_openings(pieces), len(pieces))).tolist()
+        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        yield pa.record_batch({"kept": pieces["kept"].drop_null(), "text": decoded})
+
+
+def _openings(pieces: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(pieces["kept"].is_valid().to_numpy(zero_copy_only=False))
+
+
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches of pieces anew, only where documents begin."""
     unfinished = []
     for batch in batches:
-        firsts = np.flatnonzero(batch["is_first"].to_numpy(zero_copy_only=False))
+        firsts = _openings(batch)
         if len(firsts):
             yield pa.concat_batches([*unfinished, batch.slice(0, firsts[-1])])
             unfinished, batch = [], batch.slice(firsts[-1])
