@@ -46,6 +46,7 @@ _DETAILS_TYPE = pa.struct(
 _TILE = ["leader", "band"]
 _CELL = [*_TILE, "grid_row", "grid_column"]
 _WORDS_COMPARED_AT_ONCE = 1 << 18
+_PAIR_BATCH_BYTES = 16 << 10
 _QUOTA_GROWTH = 32
 
 
@@ -225,32 +226,35 @@ def _candidates(
 ) -> DataFrame:
     """The pairs (left, right) with different labels that their bitmaps allow.
 
-    A tile's asking members are dealt over the rows of its grid, and all members over the columns.
     An asker takes at most `quota` of the closest partners in a cell, and the one with the smallest
     id; `is_over_quota` tells that it had more.
     """
 
-    def line(count: str) -> str:
-        return f"pmod(xxhash64(doc_id), {count})"
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (_compare_cell(cell, similarity, quota) for cell in groups(batches, _CELL))
-        for pairs in gathered(filter(len, found), 16 << 10):
+        for pairs in gathered(filter(len, found), _PAIR_BATCH_BYTES):
             yield from pairs.combine_chunks().to_batches()
 
-    side = similarity.cell_side
+    cells = _cells(members, similarity.cell_side, first_column_only)
+    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "doc_id")
+    return in_order.mapInArrow(compare, "left bigint, right bigint, is_over_quota boolean")
+
+
+def _cells(members: DataFrame, side: int, first_column_only: bool) -> DataFrame:
+    """Deal each tile's askers over the rows of a grid, and all its members over the columns.
+
+    The first column alone costs time in proportion to the tile, however large that is.
+    """
     sized = with_group_totals(
         members, _TILE, height=F.ceil(F.count_if("asks") / side), width=F.ceil(F.count("*") / side)
     )
+    row, column = (f"pmod(xxhash64(doc_id), {count})" for count in ("height", "width"))
+    last_column = "0L" if first_column_only else "width - 1"
     cell = "named_struct('grid_row', {}, 'grid_column', {}, 'is_asker', {})"
-    across = f"transform(sequence(0L, width - 1), i -> {cell.format(line('height'), 'i', 'true')})"
-    down = f"transform(sequence(0L, height - 1), i -> {cell.format('i', line('width'), 'false')})"
-    places = f"inline(if(asks, concat({across}, {down}), {down}))"
-    cells = sized.selectExpr(*_TILE, places, "doc_id", "label", "n_shingles", "bitmap")
-    if first_column_only:
-        cells = cells.where("grid_column = 0")
-    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "doc_id")
-    return in_order.mapInArrow(compare, "left bigint, right bigint, is_over_quota boolean")
+    across = f"transform(sequence(0L, {last_column}), i -> {cell.format(row, 'i', 'true')})"
+    down = f"transform(sequence(0L, height - 1), i -> {cell.format('i', column, 'false')})"
+    places = f"concat(if(asks, {across}, array()), if({column} <= {last_column}, {down}, array()))"
+    return sized.selectExpr(*_TILE, f"inline({places})", "doc_id", "label", "n_shingles", "bitmap")
 
 
 def _compare_cell(
