@@ -93,7 +93,11 @@ def stream_absence_alerts(
 
 
 def monitor_scrapes_to_digests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    readings_table: str = "raw_readings",
 ) -> DataFrame:
     """Run all of monitoring as one stream, from raw readings to the outbox of digests.
 
@@ -107,7 +111,7 @@ def monitor_scrapes_to_digests(
         partial(read_table, spark, data_dir, "scrape_targets"),
         naming_rules(spark, data_dir),
     )
-    readings = stream_table(spark, data_dir, "raw_readings")
+    readings = stream_table(spark, data_dir, readings_table)
     samples = stream_table(spark, data_dir, "metric_samples")
     return job.run(job.inputs(readings, samples), interval).outbox.read()
 

@@ -107,9 +107,9 @@ def capture_across_restarts(
 ) -> DataFrame:
     """Rehearse the life of the capture job on the dumps, to see what its consumers must cope with.
 
-    In round 1 it starts and snapshots both tables. In round 2 the customers have become the live
-    ones, and it publishes the changes. In round 3 it starts anew on the restored first dump and
-    snapshots again. Gives this run's messages, tombstones aside, with their round_no and lsn. The
+    It starts and snapshots both tables. Then the customers become the live ones, and it publishes
+    the changes. Last it starts anew on the restored first dump and snapshots again. Gives this
+    run's messages, tombstones aside, with their lsn and the number of their step as `round_no`. The
     command `capture` runs the same job against a database.
     """
     output_dir = output_dir or work_folder(spark, "capture")

@@ -52,7 +52,7 @@ FULL JOIN (SELECT customerid, to_json({CUSTOMER_ROW})::VARCHAR AS after_json FRO
 WHERE before_json IS DISTINCT FROM after_json
 """
 
-CAPTURE_ROUNDS = f"""
+MESSAGES_ACROSS_RESTARTS = f"""
 SELECT unnest([1, 3]) AS round_no, * FROM ({SNAPSHOT_MESSAGES.replace("churn_live", "churn_base")})
 UNION ALL
 SELECT 2, 'crm.public.person_churn_history', to_json(struct_pack(customerid))::VARCHAR,

@@ -99,6 +99,10 @@ RECORD_SCHEMA = (
 )
 _LABELS = "map<string,string>"
 _MATCHERS = "array<struct<label_name string, op string, operand string>>"
+_READINGS = (
+    "target_id bigint, read_ts timestamp, is_bean boolean, raw_name string, "
+    f"label_map {_LABELS}, reading double"
+)
 
 TABLE_SCHEMAS: Mapping[str, str] = {
     "churn_base": CUSTOMERS.schema,
@@ -112,10 +116,8 @@ TABLE_SCHEMAS: Mapping[str, str] = {
         "reading double, sample_ts timestamp"
     ),
     "scrape_targets": f"target_id bigint, scrape_job string, label_map {_LABELS}",
-    "raw_readings": (
-        "target_id bigint, read_ts timestamp, is_bean boolean, raw_name string, "
-        f"label_map {_LABELS}, reading double"
-    ),
+    "raw_readings": _READINGS,
+    "live_readings": _READINGS,
     "naming_rules": (
         "rule_no bigint, bean_regex string, name_template string, metric_type string, "
         "label_templates array<struct<label_name string, label_value string>>"

@@ -11,7 +11,7 @@ from changescore.changes.embedded_schema import describe, schema_violations, spa
 from changescore.changes.envelope import deliveries
 from changescore.changes.replay import latest_state
 from changescore.plans import capture, change_log
-from changescore.plans.capture_sql import CAPTURE_ROUNDS
+from changescore.plans.capture_sql import MESSAGES_ACROSS_RESTARTS
 from changescore.schemas import CUSTOMERS, IDENTITIES, Field, SourceTable
 from changescore.sinks.tables import BatchTable
 from changescore.sinks.topics import FolderTopic
@@ -43,9 +43,9 @@ def test_replaying_successive_captures_gives_the_newest_dump(spark, odd_dir, tmp
 
 def test_each_start_takes_a_snapshot_and_positions_and_offsets_rise(spark, odd_dir, tmp_path):
     messages = capture.capture_across_restarts(spark, odd_dir, str(tmp_path))
-    assert_same_rows(rows_of(messages.drop("lsn")), sql_rows(CAPTURE_ROUNDS, odd_dir))
-    rounds, positions = zip(*tuples_of(messages.select("round_no", "lsn").distinct()))
-    assert rounds == (1, 2, 3) and list(positions) == sorted(set(positions))
+    assert_same_rows(rows_of(messages.drop("lsn")), sql_rows(MESSAGES_ACROSS_RESTARTS, odd_dir))
+    steps, positions = zip(*tuples_of(messages.select("round_no", "lsn").distinct()))
+    assert steps == (1, 2, 3) and list(positions) == sorted(set(positions))
     records = spark.read.parquet(f"{tmp_path}/topics/{CUSTOMERS.topic}").where("partition_no = 0")
     assert tuples_of(records, "record_offset") == list(zip(range(records.count())))
 
