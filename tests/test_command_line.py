@@ -13,6 +13,7 @@ from changescore.settings import ScoringSettings
 from changescore.sinks.index import DocumentIndexes
 from changescore.sinks.topics import FolderTopic
 from changescore.sources.database import Database
+from changescore.streaming.job import keep_polling
 from tests.builders import add_file, customer, frame, log_line, payload, record
 from tests.compare import tuples_of
 
@@ -65,6 +66,39 @@ def test_the_scoring_stream_fills_a_database_and_an_index(spark, model_dir, tmp_
     assert DocumentIndexes(spark, f"{index_dir}/indexes").read().count() == 1
 
 
+def test_both_histories_go_into_existing_tables_without_a_key(
+    spark, model_dir, tmp_path, monkeypatch
+):
+    database = Database.embedded(spark, f"{tmp_path}/database")
+    audit = "previous_data CLOB, operation VARCHAR(10), ts_ms FLOAT, recorded_ts TIMESTAMP"
+    scores = "Prediction VARCHAR(10), ProbabilityNo FLOAT, ProbabilityYes FLOAT"
+    for table, more in ((CUSTOMERS, [scores, audit]), (IDENTITIES, [audit])):
+        own = [
+            f"{each.title} {f'VARCHAR({each.max_length})' if each.max_length else each.type}"
+            for each in table.fields
+        ]
+        database.execute(spark, f"CREATE TABLE {table.name}_captured ({', '.join(own + more)})")
+    insert, person = payload("c", 1, after=customer("k")), payload("c", 2, after={"id": 7})
+    records = [record(0, insert), record(1, insert), record(0, person, topic=IDENTITIES.topic)]
+    settings = {"MODEL_DIR": model_dir, "OUTPUT_DIR": tmp_path, "JDBC_URL": database.url}
+    settings["SOURCE_DIR"] = add_file(tmp_path, "change_records", records * 2)
+    for name, value in settings.items():
+        monkeypatch.setenv(f"CHANGESCORE_{name}", str(value))
+    run("stream_histories", "--catch-up")
+    customers = f"SELECT COUNT(Prediction), MAX(ts_ms) FROM {CUSTOMERS.name}_captured"
+    assert database.fetch(spark, customers) == (2, insert["ts_ms"])
+    assert database.fetch(
+        spark, f"SELECT COUNT(*), MAX(id) FROM {IDENTITIES.name}_captured"
+    ) == (1, 7)
+
+
+def test_polling_goes_on_until_a_poll_fails(spark):
+    waiting = [1, 2, 3]
+    with pytest.raises(IndexError):
+        keep_polling(spark, "20 milliseconds", waiting.pop)
+    assert not waiting
+
+
 def test_settings_name_what_is_missing_and_hide_the_password():
     with pytest.raises(ValueError, match="CHANGESCORE_MODEL_DIR"):
         ScoringSettings.from_environment({})
