@@ -8,13 +8,14 @@ as Parquet and read again, so a lost executor never sends the work back to an ea
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changescore.llm.corpus import one_row_per_id, read_corpus_table, store
+from changescore.llm.corpus import one_row_per_id, read_corpus_table
 from changescore.llm.jaccard_join import Similarity, near_duplicate_groups
 from changescore.llm.packing import pack_documents
 from changescore.llm.quality import keep_good_documents
 from changescore.llm.queries import WORD_TOKENIZER
 from changescore.llm.substring_dedup import remove_repeated_passages
 from changescore.llm.tokenizing import tokenizer_file
+from changescore.workspace import own_work_folders, work_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`; gives the packed pieces with their ids."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        folder = work_folder(spark, name)
+        with own_work_folders(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
