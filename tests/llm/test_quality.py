@@ -62,7 +62,7 @@ def test_kept_rows_keep_all_columns_whatever_their_ids(spark):
     kept = keep_good_documents(
         documents(spark, [*good, (2, None), (3, ""), *enumerate(JUNK.values())])
     )
-    assert Counter(kept.collect()) == Counter(documents(spark, good).collect())
+    assert sorted(kept.collect(), key=repr) == sorted(documents(spark, good).collect(), key=repr)
     assert kept.columns == documents(spark, good).columns
 
 
