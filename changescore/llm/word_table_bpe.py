@@ -8,6 +8,8 @@ that list. Only those lists are joined with the word table; the slots then put t
 
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +37,12 @@ MAX_VOCABULARY = 2_000_000
 # A batch of documents: its block, the words that it adds to the block's list from `first_slot` on,
 # and for each document the number of its words and, compressed together, their slots.
 _BATCH_SCHEMA = """
-    block bigint, first_slot int, new_words array<binary>,
+    block bigint, opens_block boolean, first_slot int, new_words array<binary>,
     doc_ids array<bigint>, word_counts array<int>, slots binary
 """
-_OUTPUT_BATCH_ROWS = 256
+_ENCODED_SCHEMA = "doc_id bigint, ids array<int>, id_bytes binary"
+_OUTPUT_BATCH_ROWS = 64
+_BLOCKS_READ_AHEAD = 3
 _BUCKETS_PER_BLOCK = 4
 _MAX_BUCKETS = 100_000
 
@@ -90,7 +94,8 @@ def encode_documents(
     lists = by_block.applyInArrow(_listed_ids, "block bigint, word_ids binary, id_counts binary")
     # The slots, by far the largest part, are bucketed by block and stay where they are.
     complete = batches.drop("first_slot", "new_words").join(lists.hint("merge"), "block")
-    return complete.mapInArrow(_in_position, "doc_id bigint, ids array<int>, id_bytes binary")
+    once = {name: F.when(F.col("opens_block"), F.col(name)) for name in ("word_ids", "id_counts")}
+    return complete.withColumns(once).mapInArrow(_in_position, _ENCODED_SCHEMA)
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
@@ -145,7 +150,8 @@ def _indexed_batches(
 ) -> Iterator[pa.RecordBatch]:
     index, held = None, 0
     for batch in batches:
-        if index is None or held >= block_bytes or len(index.words) >= block_words:
+        opens_block = index is None or held >= block_bytes or len(index.words) >= block_words
+        if opens_block:
             index, held, block = WordIndex(), 0, uuid.uuid4().int % (1 << 62)
         words, bounds = encoder.split(batch["text"])
         slots, new_words = index.add(words)
@@ -153,6 +159,7 @@ def _indexed_batches(
         yield pa.record_batch(
             {
                 "block": [block],
+                "opens_block": [opens_block],
                 "first_slot": pa.array([len(index.words) - len(new_words)], pa.int32()),
                 "new_words": list_column(new_words, [0, len(new_words)]),
                 "doc_ids": list_column(batch["doc_id"], [0, len(batch)]),
@@ -169,14 +176,23 @@ def _listed_ids(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows["block"][:1], **packed})
 
 
-def _in_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each slot by the ids of its word."""
-    block = None
-    for batch in (row for rows in batches for row in rows.to_struct_array()):
-        if batch["block"].as_py() != block:
-            block = batch["block"].as_py()
-            bounds = bounds_of(_decompressed(batch["id_counts"]))
-            by_slot = binary_column(_decompressed(batch["word_ids"]), bounds)
+def _in_position(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each slot by the ids of its word.
+
+    Whole blocks are read before anything is written. A worker that leaves megabytes of input unread
+    while a slow consumer holds up its output can stall its socket for good.
+    """
+    batches = (batch for some in rows for batch in some.to_struct_array())
+    blocks = (list(block) for _, block in groupby(batches, itemgetter("block")))
+    for block in chain.from_iterable(batched(blocks, _BLOCKS_READ_AHEAD)):
+        yield from _block_in_position(block)
+
+
+def _block_in_position(batches: Sequence[pa.StructScalar]) -> Iterator[pa.RecordBatch]:
+    opening = next(batch for batch in batches if batch["opens_block"].as_py())
+    bounds = bounds_of(_decompressed(opening["id_counts"]))
+    by_slot = binary_column(_decompressed(opening["word_ids"]), bounds)
+    for batch in batches:
         word_ids = by_slot.take(_decompressed(batch["slots"]))
         id_bytes = concatenated(word_ids, bounds_of(batch["word_counts"].values.to_numpy()))
         ids = list_column(*flat_values(id_bytes, "<i4"))
