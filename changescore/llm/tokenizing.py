@@ -129,6 +129,11 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def unload(self) -> None:
+        """Give back the memory of the library's tokenizer until it is needed again."""
+        vars(self).pop("tokenizer", None)
+        pa.system_memory_pool().release_unused()
+
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts into words whose ids add up to the texts' own; gives words and bounds."""
         data, bounds = flat_values(texts)

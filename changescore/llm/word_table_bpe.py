@@ -45,6 +45,9 @@ _OUTPUT_BATCH_ROWS = 64
 _BLOCKS_READ_AHEAD = 3
 _BUCKETS_PER_BLOCK = 4
 _MAX_BUCKETS = 100_000
+# Encoding and decoding in one task take two workers per core. This makes them give large buffers
+# back when freed, or all would keep the peak of the stages that they have taken turns at.
+_WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(512 << 10)}
 
 
 def word_table(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -75,6 +78,7 @@ def encode_documents(
     """
     spark = documents.sparkSession
     texts = texts_of(documents)
+    spark.sparkContext.environment.update(_WORKER_ENVIRONMENT)
     encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_file))
     tasks = part_count(spark, text_bytes(texts), block_bytes)
 
@@ -141,6 +145,7 @@ def _encoded(words: DataFrame, encoder: Broadcast) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("id_bytes", encoder.value.encode_words(batch["word"]))
+        encoder.value.unload()
 
     return words.mapInArrow(encode, "word binary, id_bytes binary")
 
