@@ -1,8 +1,11 @@
 """A small batch reads few rows, however long the history that its job has stored."""
 
+from random import Random
+
 import pytest
 
-from changescore.plans import alerting, change_streams, logs
+from changescore.model.forest import DEFAULT_FOREST
+from changescore.plans import alerting, change_streams, logs, scoring
 from tests.builders import add_file, customer, log_line, payload, record, sample, threshold_rule
 
 HISTORY = 40_000
@@ -97,3 +100,14 @@ def test_evaluating_all_rules_reads_the_samples_three_times(spark, tmp_path, row
         [*samples(range(0, 600, 30)), sample("offset", 0, 1), sample("m", 0, 9)],
     )
     assert rows_read(lambda: alerting.evaluate_alert_rules(spark, str(tmp_path))) < 3.1 * HISTORY
+
+
+def test_training_reads_each_row_once_per_level_of_the_trees(spark, tmp_path, rows_read):
+    random = Random(0)
+    rows = [
+        customer(str(key), tenure=key % 70, totalcharges=key, churn=random.choice(["Yes", "No"]))
+        for key in range(2000)
+    ]
+    add_file(tmp_path, "churn_train", rows)
+    passes = rows_read(lambda: scoring.feature_importance(spark, str(tmp_path))) / len(rows)
+    assert passes <= DEFAULT_FOREST.max_depth + 2
