@@ -1,41 +1,34 @@
 """Reports on the stored samples themselves, which need no ticks."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changescore.functions.labels import escaped_label_text
 from changescore.functions.sketches import distinct_sketch, percentiles
 from changescore.functions.times import period_no, period_start
-from changescore.metrics.series import SERIES_ID, USABLE_READING, SeriesSet, distinct_samples
+from changescore.metrics.series import CHUNK_S, SERIES_ID, SeriesSet, distinct_samples, instants
 from changescore.metrics.targets import discovered
 from changescore.operators.ordered import previous, scan, sum_before
+from changescore.workspace import materialize
 
 WINDOW_S = 300
 
-_CHUNK_S = 1800
-
 
 def series_profiles(samples: DataFrame) -> DataFrame:
     """Every series with its lifetime, longest gap, repeated rows and conflicting readings."""
     series = SeriesSet.of(samples)
-    instants = (
-        series.points.groupBy(*SERIES_ID, "sample_ts")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"min({USABLE_READING}) AS low"),
-            F.expr(f"max({USABLE_READING}) AS high"),
-        )
-        .withColumns(
-            {
-                "sampled": F.expr("if(high IS NULL, NULL, unix_micros(sample_ts))"),
-                "chunk": period_no("sample_ts", _CHUNK_S),
-            }
-        )
+    names = materialize(series.names, "series")
+    # Stored labels compress so well that far too many would pass for small enough to broadcast.
+    series = replace(series, names=names.hint("merge"))
+    timed = instants(series.points, names).withColumn(
+        "sampled", F.expr("if(high IS NULL, NULL, unix_micros(sample_ts))")
     )
     # Gaps are measured inside each chunk of time first, and then between the chunks.
     in_chunk = f"OVER (PARTITION BY {', '.join(SERIES_ID)}, chunk ORDER BY sampled)"
     chunks = (
-        instants.selectExpr("*", f"sampled - lag(sampled) {in_chunk} AS gap")
+        timed.selectExpr("*", f"sampled - lag(sampled) {in_chunk} AS gap")
         .groupBy(*SERIES_ID, "chunk")
         .agg(
             F.count("sampled").alias("samples"),
@@ -98,7 +91,7 @@ def rollup(points: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
 def counter_increases(samples: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """The growth of each counter per window. A fall is a reset, after which it grew from zero."""
     series = SeriesSet.of(samples.where(F.col("metric").endswith("_total")))
-    counters, chunk = distinct_samples(series.points), period_no("sample_ts", _CHUNK_S)
+    counters, chunk = distinct_samples(series.points), period_no("sample_ts", CHUNK_S)
     increases = (
         scan(counters, SERIES_ID, ["sample_ts"], chunk, prior=previous("reading"))
         .where("prior IS NOT NULL")
@@ -127,7 +120,7 @@ def latency_distribution(samples: DataFrame, window_s: int = WINDOW_S) -> DataFr
 def scrape_availability(samples: DataFrame, targets: DataFrame) -> DataFrame:
     """How many scrapes each target answered, and its longest streak of failed ones."""
     scrapes = distinct_samples(samples.where("metric = 'up'"), ["target_id"])
-    chunk = period_no("sample_ts", _CHUNK_S)
+    chunk = period_no("sample_ts", CHUNK_S)
     # Failures belong to one streak if the same number of successes lies before them.
     answered = sum_before(F.expr("int(reading != 0)"))
     streaks = (
