@@ -74,10 +74,9 @@ def label_cardinalities(samples: DataFrame) -> DataFrame:
 
 def rollup(points: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Count, extremes, mean and newest sample per series id and window."""
-    window = period_start("sample_ts", window_s).alias("window_start")
     return (
-        distinct_samples(points)
-        .groupBy(*SERIES_ID, window)
+        distinct_samples(points, chunk_s=window_s)
+        .groupBy(*SERIES_ID, F.col("chunk").alias("window_start"))
         .agg(
             F.count("*").alias("samples"),
             F.min("reading").alias("min_reading"),

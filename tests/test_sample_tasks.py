@@ -44,3 +44,9 @@ def test_the_catalog_is_exact_in_small_tasks(samples, small_tasks, tmp_path):
     series = SeriesSet.of(samples)
     assert largest_task(instants(series.points, series.names), "1") < 2 * TASK_ROWS
     assert_same_rows(rows_of(reports.series_profiles(samples)), sql_rows(SERIES_PROFILES, tmp_path))
+
+
+def test_the_rollup_counts_each_sample_once_in_small_tasks(samples, small_tasks):
+    figures = reports.rollup(SeriesSet.of(samples).points)
+    assert largest_task(figures, "samples") < 2 * TASK_ROWS
+    assert figures.agg(F.sum("samples")).first()[0] == 200 * 20 + 1000 - len(range(0, 1000, 7))
