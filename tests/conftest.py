@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
+        # Tests that count the rows read look up their stages, which Spark must not have forgotten.
+        "spark.ui.retainedStages": "100000",
         # Results are in UTC whatever the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
