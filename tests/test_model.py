@@ -57,6 +57,23 @@ def test_odd_ids_survive_the_training_and_prediction_files(spark, tmp_path):
     assert {row["customerid"] for row in held_out} == ids
 
 
+def test_a_large_table_is_exported_whole_in_small_training_files(spark, tmp_path, monkeypatch):
+    lines = []
+
+    def noted_read(*arguments):
+        parsed = read_csv(*arguments)
+        lines.extend(tuples_of(parsed, "file_name", "customerid"))
+        return parsed
+
+    monkeypatch.setattr(training, "read_csv", noted_read)
+    monkeypatch.setattr(scoring, "_MOST_FILE_ROWS", 100, raising=False)
+    keys = [str(key) for key in range(450)]
+    add_file(tmp_path, "churn_train", [customer(key) for key in keys])
+    scoring.train_churn_model(spark, str(tmp_path))
+    assert max(Counter(file for file, _ in lines).values()) == 100
+    assert Counter(key for _, key in lines) == Counter(keys)
+
+
 def test_saving_replaces_the_model_and_changes_no_score(spark, model, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "churn_train")
     ChurnModel.train(rows, ForestSettings(trees=2)).save(spark, str(tmp_path))
